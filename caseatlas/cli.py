@@ -1,4 +1,4 @@
-"""The command line. Every argument is checked before a session starts or a table is touched."""
+"""The command line. Every argument is checked before a table is touched."""
 
 import argparse
 import os
@@ -79,6 +79,12 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse.at(spark, args.warehouse, args.database and _database(spark, args.database))
 
 
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if not Location(spark, args.input).exists():
+        raise UsageError(f"argument --input: there is no snapshot at {args.input}")
+    return read_snapshot(spark, args.input)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -87,7 +93,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 
 def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    snapshot = read_snapshot(spark, args.input)
+    snapshot = _snapshot(spark, args)
     refresh.refresh_daily(snapshot, DayTable(spark, args.target), DayRange(args.start_date))
 
 
@@ -95,7 +101,7 @@ def _run_serving(spark: SparkSession, args: argparse.Namespace) -> None:
     schema, stage = _SERVING_STAGES[args.stage]
     daily = DayTable(spark, args.input)
     # A mistyped path would read as an empty table, and so empty the range.
-    if not daily.root.exists():
+    if not daily.exists():
         raise UsageError(f"argument --input: there is no daily table at {args.input}")
     if _is_jdbc(args.target):
         table = DatabaseTable(_database(spark, args.target), schema)
@@ -106,12 +112,12 @@ def _run_serving(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    snapshot = read_snapshot(spark, args.input)
+    snapshot = _snapshot(spark, args)
     refresh.refresh(snapshot, _warehouse(spark, args), args.run_date, args.start_date)
 
 
 def _run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    refresh.backfill(read_snapshot(spark, args.input), _warehouse(spark, args), args.day)
+    refresh.backfill(_snapshot(spark, args), _warehouse(spark, args), args.day)
 
 
 def _run_nightly(spark: SparkSession, args: argparse.Namespace) -> None:

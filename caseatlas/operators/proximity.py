@@ -50,7 +50,7 @@ def linked_cubes(located: DataFrame) -> DataFrame:
     )
     cubes, links = ["a_cube", "b_cube"], []
     for depth in count(1):
-        near = materialize(pairs.where(_box_gap() <= _REACH))
+        near = materialize(pairs.where(_box_gap() <= _REACH + _SLACK / 2))
         links.append(near.where(_sample_distance() <= _REACH + _SLACK).select(*cubes).distinct())
         undecided = materialize(near.join(links[-1], cubes, "left_anti"))
         if undecided.isEmpty():

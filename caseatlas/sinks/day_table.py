@@ -12,6 +12,7 @@ A load that stops before the commit changes nothing. One that stops after it is
 next load. A table takes one load at a time.
 """
 
+import re
 from collections.abc import Container, Sequence
 from datetime import date
 
@@ -30,6 +31,7 @@ MAX_ROWS_PER_FILE = 262_144
 
 # Spark's folder name for a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_DAY_FOLDER = re.compile(rf"\w+=({_UNDATED}|[+-]?[0-9]{{4,}}-[0-9]{{2}}-[0-9]{{2}})")
 _PLAN = "_plan.json"
 
 Days = Container[date | None]
@@ -79,6 +81,11 @@ class DayTable:
         self._superseded = self._pending / "superseded"
         self._history = self.root / "_history"
 
+    def exists(self) -> bool:
+        """Whether anything was ever loaded. A table that doesn't exist reads as empty."""
+        loaded = self._history.exists() or self._pending.exists()
+        return loaded or bool(self._folders(self.root, ALL_DAYS))
+
     def days_in(self, rows: DataFrame) -> set[date | None]:
         """The days that ``rows`` would be stored under: one value per folder."""
         days = rows.select(self.key).distinct().select(format_day(F.col(self.key)))
@@ -124,7 +131,8 @@ class DayTable:
         if not days:
             return days
 
-        rows = read_folders(self.spark, self.root, self._folders(self.root, days))
+        # With the columns of all files, not just those of ``schema``, so that none is lost.
+        rows = read_folders(self.spark, self.root, self._folders(self.root, days), mergeSchema=True)
         files_so_far = so_far(Window.partitionBy(self.key).orderBy("path"))
         offsets = self._count_files(rows).select(
             F.col("path").alias("_path"),
@@ -143,7 +151,8 @@ class DayTable:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _folders(self, parent: Location, days: Days) -> list[str]:
-        return [name for name in parent.names(f"{self.key}=*") if _folder_day(name) in days]
+        names = filter(_DAY_FOLDER.fullmatch, parent.names(f"{self.key}=*"))
+        return [name for name in names if _folder_day(name) in days]
 
     def _scan(self, parent: Location, folders: Sequence[str]) -> DataFrame:
         return read_folders(self.spark, parent, folders, self.schema).select(*self.schema.names)

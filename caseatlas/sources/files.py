@@ -53,7 +53,11 @@ def modification_time(spark: SparkSession, path: str | Location) -> datetime | N
 
 
 def read_folders(
-    spark: SparkSession, root: Location, folders: Sequence[str], schema: StructType | None = None
+    spark: SparkSession,
+    root: Location,
+    folders: Sequence[str],
+    schema: StructType | None = None,
+    **options: str | bool,
 ) -> DataFrame:
     """Read the named partition folders of ``root``, with their keys as columns.
 
@@ -63,7 +67,7 @@ def read_folders(
         if schema is None:
             raise FileNotFoundError(f"no partitions under {root}")
         return no_rows(spark, schema)
-    reader = _reader(spark, schema).option("basePath", str(root))
+    reader = _reader(spark, schema).options(basePath=str(root), **options)
     return reader.parquet(*(str(root / name) for name in folders))
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseatlas.days import DayRange
 from caseatlas.defaults import FIRST_DAY
-from caseatlas.schema import CHANGES, DAY, PLACE
 from caseatlas.session import new_workspace
 from caseatlas.sinks.day_table import DayTable
 from caseatlas.sources.tables import read_downloads, read_table
@@ -18,7 +17,7 @@ from caseatlas.streaming.replay import replay
 
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "reports").select(DAY, *PLACE, "id", *CHANGES, "load_time")
+    return read_table(spark, data_dir, "reports").select(*reports.LATEST_COLUMNS)
 
 
 def stream_daily(spark: SparkSession, data_dir: str, start: date = FIRST_DAY) -> DataFrame:

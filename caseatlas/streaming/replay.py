@@ -1,12 +1,14 @@
 """Feed a stored table to a streaming job, to build its tables from history or to try it out."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caseatlas.locations import Location
+from caseatlas.session import side_by_side
 from caseatlas.streaming.runner import catch_up, read_arrivals
 
 
@@ -19,17 +21,29 @@ def replay(
 ) -> None:
     """Deliver all ``rows`` as files, in about equal portions in order of the ``arrival`` column.
 
-    Rows that are equal in that column come together, and nulls come first. The job is stopped after
+    Rows that are equal in that column come together, and nulls come last. The job is stopped after
     each delivery and resumed from its checkpoint for the next.
     """
     spark = rows.sparkSession
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    limits = rows.select(F.percentile_approx(arrival, shares, 100)).scalar()
-    number = F.array_size(F.filter(F.col("limits"), lambda limit: limit < F.col(arrival)))
-    numbered = rows.withColumn("limits", limits).withColumn("delivery", F.zeroifnull(number))
     outbox, inbox = workspace / "outbox", (workspace / "inbox").make()
-    numbered.drop("limits").write.parquet(str(outbox), partitionBy="delivery")
+    names = [f"delivery_{number}" for number in range(deliveries)]
+    delivery = _delivery_number(rows, arrival, deliveries)
 
-    for delivery in outbox.names("delivery=*"):
-        (outbox / delivery).move_to(inbox / delivery)
+    def prepare(number: int) -> None:
+        rows.where(delivery == number).write.parquet(str(outbox / names[number]))
+
+    side_by_side(spark, *(partial(prepare, number) for number in range(deliveries)))
+    for name in names:
+        (outbox / name).move_to(inbox / name)
         catch_up(spark, follow(read_arrivals(spark, inbox, rows.schema)), workspace / "progress")
+
+
+def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
+    shares = [(number + 1) / deliveries for number in range(deliveries)]
+    # As text, so that the limits pass through Python without a change of time zone.
+    limits = rows.select(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
+    in_time_for = (
+        F.when(F.col(arrival) <= F.lit(limit).cast(rows.schema[arrival].dataType), number)
+        for number, limit in enumerate(limits or [])
+    )
+    return F.coalesce(*in_time_for, F.lit(deliveries - 1))

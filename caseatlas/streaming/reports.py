@@ -7,10 +7,12 @@ from caseatlas.days import DayRange
 from caseatlas.operators.cleaning import clean
 from caseatlas.operators.filters import drop_totals, not_null
 from caseatlas.operators.records import latest_reports
-from caseatlas.schema import CHANGES, DAY, require_report_columns
+from caseatlas.schema import CHANGES, DAY, PLACE, require_report_columns
 from caseatlas.sinks.day_table import DayTable
 from caseatlas.streaming.runner import on_changes
 
+LATEST_COLUMNS = (DAY, *PLACE, "id", *CHANGES, "load_time")
+
 
 def follow_daily(
     reports: DataFrame, daily: DayTable, days: DayRange, feed: str = "stream"
@@ -26,7 +28,7 @@ def follow_daily(
 
 
 def follow_latest_reports(reports: DataFrame, latest: DayTable) -> DataStreamWriter:
-    """Keep one current report per day and place in ``latest``, with its ``id`` and ``load_time``.
+    """Keep one current report per day and place in ``latest``, a table of ``LATEST_COLUMNS``.
 
     The table is its own state: new rows compete with the stored ones of their days, so an older
     record never displaces a newer one, in whatever order and however often they come.
@@ -36,4 +38,4 @@ def follow_latest_reports(reports: DataFrame, latest: DayTable) -> DataStreamWri
         days = latest.days_in(arrived)
         latest.replace(latest_reports(latest.read(days).unionByName(arrived), *CHANGES), days)
 
-    return on_changes(drop_totals(not_null(reports, DAY)).select(*latest.schema.names), merge)
+    return on_changes(drop_totals(not_null(reports, DAY)).select(*LATEST_COLUMNS), merge)
