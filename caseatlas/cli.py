@@ -159,7 +159,7 @@ def _build_parser() -> _Parser:
         "--days": {"type": int, "default": DASHBOARD_DAYS, "help": "days up to the run date"},
         "--country": {"required": True, "help": "country of the trend lines"},
         "--data": {"type": _folder, "required": True, "help": "folder of NAME.parquet tables"},
-        "--output": {"type": _folder, "help": "new folder for the result; default: print a few rows"},
+        "--output": {"type": _folder, "help": "new folder for the result; default: print it"},
     }
 
     def stage(name: str, run_stage, summary: str, *flags: str) -> _Parser:

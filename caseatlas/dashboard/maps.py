@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseatlas.functions.bands import THRESHOLDS, band
@@ -10,6 +10,7 @@ from caseatlas.functions.dates import week_start
 from caseatlas.functions.places import place_label
 from caseatlas.functions.positions import is_mappable
 from caseatlas.operators.cleaning import clean
+from caseatlas.operators.series import days_away, over_days
 from caseatlas.operators.summaries import sum_changes, sum_measures
 from caseatlas.schema import DAY, MEASURES, POINT, POSITION
 
@@ -35,15 +36,15 @@ def weekly_frames(reports: DataFrame) -> DataFrame:
 def band_transitions(regional: DataFrame) -> DataFrame:
     """How many points went from which case band to which, from each week to the next stored one."""
     weekly = sum_measures(regional, week_start(DAY).alias("week"), *POINT)
-    weeks = Window.partitionBy(*POINT).orderBy(F.unix_date("week"))
+    weeks = over_days(POINT, "week")
     banded = weekly.withColumn("band", band(F.col("confirmed"))).select(
         "week",
         "band",
-        F.max("band").over(weeks.rangeBetween(-7, -7)).alias("band_before"),
-        F.max("band").over(weeks.rangeBetween(7, 7)).alias("band_after"),
+        days_away("band", -7, weeks).alias("band_before"),
+        days_away("band", 7, weeks).alias("band_after"),
     )
 
-    def move(week, from_band, to_band):
+    def move(week: Column, from_band: Column, to_band: Column) -> Column:
         return F.struct(week.alias("week"), from_band.alias("from_band"), to_band.alias("to_band"))
 
     arrival = move(F.col("week"), F.coalesce("band_before", F.lit(ABSENT)), F.col("band"))
@@ -73,9 +74,10 @@ def grid_cells(regional: DataFrame, cell_degrees: Sequence[float] = CELL_DEGREES
         F.floor(F.col("longitude") / finest).alias("x"),
     )
     widths = F.lit([size / finest for size in cell_degrees])
-    cell = (F.floor(F.col(axis) / F.col("width")).cast("int").alias(f"cell_{axis}") for axis in "yx")
+    cell = {f"cell_{axis}": F.floor(F.col(axis) / F.col("width")).cast("int") for axis in "yx"}
     return (
         fine.select("*", F.posexplode(widths).alias("zoom", "width"))
+        .withColumns(cell)
         .groupBy("week", "zoom", *cell)
         .agg(F.count_distinct("region").alias("regions"), *(F.sum(m).alias(m) for m in MEASURES))
     )

@@ -143,7 +143,9 @@ def map_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.grid_cells(read_table(spark, data_dir, "regional_based"))
 
 
-def place_trends_smoothed(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
+def place_trends_smoothed(
+    spark: SparkSession, data_dir: str, days: DayRange = HISTORY
+) -> DataFrame:
     """A gap-free daily line for every place, with a seven-day mean and a running total."""
     return trends.smoothed_trends(read_table(spark, data_dir, "reports"), days)
 

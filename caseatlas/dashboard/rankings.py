@@ -9,7 +9,7 @@ from caseatlas.functions.places import place_label
 from caseatlas.operators.cleaning import countable
 from caseatlas.operators.filters import hide_zero, not_null
 from caseatlas.operators.ranking import TABLE_ROWS, largest_first, top_k, top_k_per_group
-from caseatlas.operators.series import fill_days, over_days
+from caseatlas.operators.series import days_away, fill_days, over_days
 from caseatlas.operators.summaries import sum_changes, sum_measures
 from caseatlas.schema import DAY, PLACE
 
@@ -19,9 +19,9 @@ def top_reported_regions(reports: DataFrame, days: DayRange, k: int = TABLE_ROWS
     totals = sum_changes(countable(reports, days), place_label().alias("region"))
     best = top_k(totals, largest_first("confirmed"), k)
     # At most k rows are left, so they can be numbered within one array.
-    in_order = F.sort_array(F.collect_list(F.struct((-F.col("confirmed")).alias("minus"), "region")))
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("confirmed"), "region", "confirmed")))
     return best.select(F.posexplode(in_order).alias("ahead", "row")).select(
-        (F.col("ahead") + 1).alias("rank"), "row.region", (-F.col("row.minus")).alias("metric")
+        (F.col("ahead") + 1).alias("rank"), "row.region", F.col("row.confirmed").alias("metric")
     )
 
 
@@ -33,13 +33,12 @@ def ranking_history(
     series = fill_days(sum_measures(regional, "region", DAY), ["region"], "confirmed", reach)
     trailing = F.sum("confirmed").over(over_days(["region"]).rangeBetween(-reach, 0))
     ranked = top_k_per_group(series.withColumn("metric", trailing), [DAY], largest_first(), k)
-    day_before = over_days(["region"]).rangeBetween(-1, -1)
     return ranked.join(regional.select(DAY).distinct(), DAY).select(
         F.col(DAY).alias("as_of"),
         "rank",
         "region",
         "metric",
-        F.max("rank").over(day_before).alias("previous_rank"),
+        days_away("rank", -1, over_days(["region"])).alias("previous_rank"),
     )
 
 
@@ -50,7 +49,8 @@ def top_divisions(reports: DataFrame, k: int = TABLE_ROWS) -> DataFrame:
     """
     groups, divisions = ["week", "country_region"], PLACE[1:]
     second_level = not_null(countable(reports), "admin_region_2")
-    weekly = hide_zero(sum_changes(second_level, week_start(DAY).alias("week"), *PLACE), "confirmed")
+    places = sum_changes(second_level, week_start(DAY).alias("week"), *PLACE)
+    weekly = hide_zero(places, "confirmed")
     totals = weekly.groupBy(*groups).agg(F.sum("confirmed").alias("total"))
     ranked = top_k_per_group(weekly, groups, largest_first("confirmed", divisions), k)
     share = (F.col("confirmed") / F.col("total")).alias("share")

@@ -1,13 +1,13 @@
 """Trend lines for every place and every level of the hierarchy."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.days import DayRange
 from caseatlas.functions.dates import week_start
 from caseatlas.operators.cleaning import countable
 from caseatlas.operators.filters import not_null
-from caseatlas.operators.series import fill_days, over_days, so_far
+from caseatlas.operators.series import days_away, fill_days, over_days, so_far
 from caseatlas.operators.summaries import daily_cases, sum_changes
 from caseatlas.schema import DAY, MEASURES, PLACE
 
@@ -42,6 +42,6 @@ def level_totals(reports: DataFrame) -> DataFrame:
     totals = divisions.groupingSets(sets, "week", *names).agg(
         level.alias("level"), *(F.sum(name).alias(name) for name in MEASURES)
     )
-    week_before = Window.partitionBy("level", *names).orderBy(F.unix_date("week")).rangeBetween(-7, -7)
-    growth = F.try_divide("confirmed", F.max("confirmed").over(week_before))
+    week_before = days_away("confirmed", -7, over_days(["level", *names], "week"))
+    growth = F.try_divide("confirmed", week_before)
     return totals.select("week", "level", *names, *MEASURES, growth.alias("growth"))

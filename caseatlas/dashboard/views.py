@@ -15,8 +15,12 @@ _DAYS_AGO = r"^now-([0-9]{1,4})d\z"
 
 def _bound(text: Column, now: Column) -> Column:
     """The day that ``now``, ``now-Nd`` or ``YYYY-MM-DD`` stands for; null for any other text."""
-    days_ago = F.when(text == "now", 0).otherwise(F.regexp_extract(text, _DAYS_AGO, 1).try_cast("int"))
-    return F.coalesce(F.date_sub(now, days_ago), parse_day(text))
+    days_ago = F.regexp_extract(text, _DAYS_AGO, 1).cast("int")
+    return (
+        F.when(text == "now", now)
+        .when(text.rlike(_DAYS_AGO), F.date_sub(now, days_ago))
+        .otherwise(parse_day(text))
+    )
 
 
 def resolve_ranges(views: DataFrame, *carry: str) -> DataFrame:
@@ -28,12 +32,13 @@ def resolve_ranges(views: DataFrame, *carry: str) -> DataFrame:
     # A relative lower bound falls in the middle of a day, after that day's midnight.
     after_midnight = F.col("viewed_at") > today.cast("timestamp_ntz")
     next_midnight = F.date_add(today, after_midnight.cast("int"))
-    bounds = views.select(
-        "view_id",
-        *carry,
-        _bound(F.coalesce("range_from", F.lit(DEFAULT_FROM)), next_midnight).alias("first_day"),
-        _bound(F.coalesce("range_to", F.lit(DEFAULT_TO)), today).alias("last_day"),
-    ).distinct()
+    lower = _bound(F.coalesce("range_from", F.lit(DEFAULT_FROM)), next_midnight)
+    upper = _bound(F.coalesce("range_to", F.lit(DEFAULT_TO)), today)
+    # Copies of a view are merged by an aggregate. Through ``distinct``, later filters would be
+    # pushed down, and each would parse the text again.
+    bounds = views.groupBy("view_id", *carry).agg(
+        F.min(lower).alias("first_day"), F.min(upper).alias("last_day")
+    )
 
     first, last = map(F.col, RANGE)
     usable = first <= last
@@ -69,7 +74,8 @@ def trends_per_view(views: DataFrame, countries: DataFrame, default_country: str
         asked.withColumn("week", F.explode(F.when(first <= last, weeks)))
         .join(countries.withColumn("week", week_start(DAY)), ["country", "week"])
         .where(F.col(DAY).between(first, last))
-        .select("view_id", F.col(DAY).alias("time"), *(F.col(name).cast("long") for name in MEASURES))
+        .withColumns({name: F.col(name).cast("long") for name in MEASURES})
+        .select("view_id", F.col(DAY).alias("time"), *MEASURES)
     )
 
 

@@ -13,6 +13,7 @@ HOME_COUNTRY = "Veldoria"
 
 HISTORY = DayRange(FIRST_DAY, TODAY)
 THIS_WEEK = DayRange.ending(TODAY)
+MONTH_START = TODAY.replace(day=1)
 LAST_WEEK_END = TODAY - timedelta(weeks=1)
 
 # A long reload spares the first week; a one-day reload picks a day well inside the history.

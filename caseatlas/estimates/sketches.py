@@ -31,14 +31,17 @@ def place_sketches(reports: DataFrame) -> DataFrame:
 
 def count_places(sketches: DataFrame) -> DataFrame:
     """Distinct places per country and week. A null country or week stands for all of them."""
-    places = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return sketches.cube("country_region", "week").agg(places.alias("places"))
+    keys = ["country_region", "week"]
+    places = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("places")
+    parts = sketches.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(places)
+    # On its own, because a cube has no grand total when nothing was reported.
+    return parts.unionByName(sketches.agg(places), allowMissingColumns=True)
 
 
 def percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
-    """One row per group and ``percent``: the exact ``row_count``, and a ``value`` of about that rank."""
+    """Per group and ``percent``: the exact ``row_count``, and a ``value`` of about that rank."""
     shares = [percent / 100 for percent in percents]
     groups = rows.groupBy(*keys).agg(
         F.count("*").alias("row_count"),

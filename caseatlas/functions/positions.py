@@ -30,7 +30,7 @@ def is_missing(coordinate: Column | str) -> Column:
 
 
 def on_sphere(radius: float) -> dict[str, Column]:
-    """The position as ``x``, ``y`` and ``z``, which have no seam at a pole or the 180th meridian."""
+    """The position as ``x``, ``y`` and ``z``, with no seam at a pole or the 180th meridian."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     return {
         "x": F.cos(latitude) * F.cos(longitude) * radius,

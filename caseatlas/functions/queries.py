@@ -18,10 +18,10 @@ def place_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_parse_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start of every logged time range as a date, where it was typed as one, and as text again."""
+    """The start of every logged range as a date, if it was typed as one, and as text again."""
     day = parse_day(F.col("range_from"))
-    views = read_table(spark, data_dir, "dashboard_views")
-    return views.select("view_id", "range_from", day.alias("day"), format_day(day).alias("day_text"))
+    views = read_table(spark, data_dir, "dashboard_views").select("view_id", "range_from")
+    return views.withColumns({"day": day, "day_text": format_day(day)})
 
 
 def band_absolute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,6 @@ def growth_rates(reports: DataFrame, days: DayRange, min_days: int = 14) -> Data
     return fits.where(F.col("days") >= min_days)
 
 
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-
-
 def death_lags(
     regional: DataFrame, days: DayRange, max_lag: int = MAX_DEATH_LAG, min_deaths: int = 100
 ) -> DataFrame:
@@ -46,30 +42,36 @@ def death_lags(
     ``days`` are the days of the deaths, and a day without rows counts as 0. The squared error of a
     lag is the sum of squared deaths less what the fit explains, so the best lag explains the most.
     """
-    span = DayRange(days.first - timedelta(max_lag), days.last)
-    length = (days.last - days.first).days + 1
-    regions = (
-        sum_measures(in_range(regional, span), "region", DAY)
+    case_days = DayRange(days.first - timedelta(max_lag), days.last)
+    # A region's series has one entry per day, so the range of days bounds its length.
+    series = (
+        sum_measures(in_range(regional, case_days), "region", DAY)
         .groupBy("region")
         .agg(
             F.sum(F.when(days.covers(), F.col("death"))).alias("deaths"),
             F.map_from_entries(F.collect_list(F.struct(DAY, F.struct(*MEASURES)))).alias("by_day"),
         )
         .where(F.col("deaths") >= min_deaths)
+        .withColumns({"x": _every_day("confirmed", case_days), "y": _every_day("death", days)})
+    )
+    lagged = F.slice("x", max_lag + 1 - F.col("lag_days"), F.size("y"))
+    xy, xx = F.col("xy"), F.col("xx")
+    explained, rate = xy * xy / xx, (xy / xx).alias("rate")
+    return (
+        series.withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
+        .withColumns({"xy": _dot(lagged, F.col("y")), "xx": _dot(lagged, lagged)})
+        .groupBy("region", "deaths")
+        .agg(F.min(F.when(xx > 0, F.struct(-explained, "lag_days", rate))).alias("best"))
+        .where(F.isnotnull("best"))
+        .select("region", "deaths", "best.lag_days", "best.rate")
     )
 
-    def series(measure: str, over: DayRange) -> Column:
-        calendar = F.sequence(day_literal(over.first), day_literal(over.last))
-        return F.transform(calendar, lambda day: F.coalesce(F.col("by_day")[day][measure], F.lit(0.0)))
 
-    dense = regions.select(
-        "region", "deaths", series("confirmed", span).alias("x"), series("death", days).alias("y")
-    )
-    lagged = F.slice("x", max_lag + 1 - F.col("lag"), length)
-    sums = dense.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag)))).select(
-        "region", "deaths", "lag", _dot(lagged, F.col("y")).alias("xy"), _dot(lagged, lagged).alias("xx")
-    )
-    xy, xx = F.col("xy"), F.col("xx")
-    fit = F.when(xx > 0, F.struct(-xy * xy / xx, F.col("lag").alias("lag_days"), (xy / xx).alias("rate")))
-    best = sums.groupBy("region", "deaths").agg(F.min(fit).alias("fit"))
-    return best.where(F.isnotnull("fit")).select("region", "deaths", "fit.lag_days", "fit.rate")
+def _every_day(measure: str, days: DayRange) -> Column:
+    """The measure on each of the days, out of the map ``by_day``."""
+    calendar = F.sequence(day_literal(days.first), day_literal(days.last))
+    return F.transform(calendar, lambda day: F.coalesce(F.col("by_day")[day][measure], F.lit(0.0)))
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)

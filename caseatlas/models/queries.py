@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseatlas.days import DayRange
 from caseatlas.defaults import HISTORY, LAST_WEEK_END, THIS_WEEK, TODAY
-from caseatlas.models import clusters, fits, forecasts, nowcast, waves
+from caseatlas.models import clusters, fits, forecasts, nowcast, transmission, waves
 from caseatlas.sources.tables import read_downloads, read_table
 
 
@@ -15,7 +15,9 @@ def hotspot_clusters(spark: SparkSession, data_dir: str, days: DayRange = THIS_W
     return clusters.outbreak_areas(read_table(spark, data_dir, "regional_based"), days)
 
 
-def map_marker_clusters(spark: SparkSession, data_dir: str, days: DayRange = THIS_WEEK) -> DataFrame:
+def map_marker_clusters(
+    spark: SparkSession, data_dir: str, days: DayRange = THIS_WEEK
+) -> DataFrame:
     """The case map reduced to at most 50 markers, placed where the cases are."""
     return clusters.map_markers(read_table(spark, data_dir, "regional_based"), days)
 
@@ -36,12 +38,16 @@ def death_lag_fit(spark: SparkSession, data_dir: str, history: DayRange = HISTOR
     return fits.death_lags(read_table(spark, data_dir, "regional_based"), days)
 
 
-def forecast_next_week(spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK_END) -> DataFrame:
+def forecast_next_week(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK_END
+) -> DataFrame:
     """Each place's forecast cases for the week after ``cutoff``, beside the actual ones."""
     return forecasts.forecast_cases(read_table(spark, data_dir, "reports"), cutoff)
 
 
-def band_rise_warning(spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK_END) -> DataFrame:
+def band_rise_warning(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK_END
+) -> DataFrame:
     """Each region's probability of a higher band in the week after ``cutoff``, and the outcome."""
     return forecasts.band_rise_odds(read_table(spark, data_dir, "regional_based"), cutoff)
 
@@ -54,3 +60,13 @@ def nowcast_recent_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def epidemic_waves(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each place's waves up to today, with start, peak and end, to annotate the trend lines."""
     return waves.find_waves(read_table(spark, data_dir, "reports"), DayRange(last=today))
+
+
+def reproduction_number(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
+    """How many cases each case led to, per place and day; above 1, an outbreak is growing."""
+    return transmission.reproduction_numbers(read_table(spark, data_dir, "reports"), days)
+
+
+def weekday_rhythm(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
+    """How far each country's cases usually lie above or below trend on each day of the week."""
+    return transmission.weekday_factors(read_table(spark, data_dir, "reports"), days)

@@ -16,9 +16,9 @@ def find_waves(
     """One row per place and wave, numbered from 1, with its first, highest and last reported day.
 
     A trough ends a wave if the smoothed curve is clearly above it both before and after: by
-    ``ratio`` times plus ``margin`` cases a day, which keeps the noise of small places out. A place's
-    waves hold all its cases, unless it never reaches ``margin`` and so has none. ``peak_level`` is
-    in cases a day, and a wave has ``subsided`` once the curve has fallen clearly below its peak.
+    ``ratio`` times plus ``margin`` cases a day, which keeps out the noise of small places. The
+    waves of a place hold all its cases, unless it never reaches ``margin`` and so has none.
+    ``peak_level`` is in cases a day. A wave has ``subsided`` if it ends clearly below its peak.
     """
 
     def clearly_above(high: Column, low: Column) -> Column:

@@ -11,7 +11,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.operators.joins import with_group_totals
@@ -41,7 +41,7 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    def step(start: str, end: str):
+    def step(start: str, end: str) -> Column:
         return F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
 
     return edges.select(F.inline(F.array(step("node", "parent"), step("parent", "node"))))
@@ -49,7 +49,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to the lowest of itself and its neighbours."""
-    around = with_group_totals(_both_ways(edges), ["node"], "neighbour", lowest=(F.min, "neighbour"))
+    steps = _both_ways(edges)
+    around = with_group_totals(steps, ["node"], "neighbour", lowest=(F.min, "neighbour"))
     higher = around.where(F.col("neighbour") > F.col("node"))
     return _downward(higher.select("neighbour", F.least("node", "lowest").alias("lowest")))
 
@@ -63,15 +64,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node is either below all its neighbours, or has just the one."""
-    nodes = _both_ways(edges).groupBy("node").agg(
-        F.min("neighbour").alias("lowest"), F.count("*").alias("neighbours")
-    )
+    around = _both_ways(edges).groupBy("node")
+    nodes = around.agg(F.min("neighbour").alias("lowest"), F.count("*").alias("neighbours"))
     return nodes.where((F.col("lowest") < F.col("node")) & (F.col("neighbours") > 1)).isEmpty()
 
 
 def _join_up_in_tasks(edges: DataFrame) -> DataFrame:
     # Nested functions are sent to the executors whole, so those need not have this package.
     def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Hook each link's higher root onto its lower one and shorten paths, until all agree."""
         root = np.arange(size)
         while (root[left] != root[right]).any():
             ends = root[left], root[right]
@@ -85,7 +86,8 @@ def _join_up_in_tasks(edges: DataFrame) -> DataFrame:
             links = pa.Table.from_batches(held)
             keys = pc.unique(pa.chunked_array(links["node"].chunks + links["parent"].chunks)).sort()
             ends = (pc.index_in(column, keys).to_numpy() for column in links.columns)
-            stars = pa.table({"node": keys, "parent": keys.take(lowest_connected(len(keys), *ends))})
-            yield from stars.filter(pc.not_equal(*stars.columns)).to_batches()
+            roots = keys.take(lowest_connected(len(keys), *ends))
+            stars = pa.table({"node": keys, "parent": roots})
+            yield from stars.filter(pc.not_equal(keys, roots)).to_batches()
 
     return edges.mapInArrow(join_up, edges.schema)

@@ -51,7 +51,11 @@ def non_negative(rows: DataFrame, columns: Sequence[str] = CHANGES) -> DataFrame
 
 def for_country(rows: DataFrame, country: str, column: str = "country") -> DataFrame:
     """Keep one country. The name is bound as a value, so quotes and wildcards are plain text."""
-    return rows.where(F.col(column) == F.lit(country))
+    stored, wanted = F.col(column), F.lit(country)
+    # A database may ignore case and trailing spaces, so what it selects is checked byte by byte.
+    # The scan gets a range, because after an equality Spark would optimise that check away.
+    same_bytes = stored.cast("binary") == wanted.cast("binary")
+    return rows.where(stored.between(wanted, wanted) & same_bytes)
 
 
 def hide_zero(rows: DataFrame, metric: str = "metric") -> DataFrame:

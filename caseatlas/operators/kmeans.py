@@ -111,9 +111,9 @@ def _is_settled(clusters: list[Row]) -> bool:
 
 def _with_worst_served(vectors: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
     """Make up for emptied clusters with centres on the points that cost the most."""
-    costs = vectors.withColumn("cost", _nearest("vector", centres, centres)["cost"] * F.col("weight"))
-    worst = top_k(costs, [F.desc("cost"), "vector"], k - len(centres)).collect()
-    return np.vstack([centres, *(point.vector for point in worst)])
+    cost = _nearest("vector", centres, centres)["cost"] * F.col("weight")
+    worst = top_k(vectors.withColumn("cost", cost), [F.desc("cost"), "vector"], k - len(centres))
+    return np.vstack([centres, *(point.vector for point in worst.collect())])
 
 
 def _seed(vectors: DataFrame, k: int) -> np.ndarray:
@@ -133,7 +133,7 @@ def _seed(vectors: DataFrame, k: int) -> np.ndarray:
     weights = np.maximum([point.weight for point in sample], cut)
     random = np.random.default_rng(0)
     trials = (_seed_once(points, weights, k, random) for _ in range(_SEED_TRIALS))
-    return min(trials, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
+    return min(trials, key=lambda trial: weights @ _squared_distances(points, trial).min(axis=1))
 
 
 def _seed_once(

@@ -8,6 +8,7 @@ position, and the graph of cubes is bounded by the Earth's surface, not by the d
 """
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 from itertools import count, product
 
@@ -58,7 +59,8 @@ def linked_cubes(located: DataFrame) -> DataFrame:
         members = materialize(_split(members, undecided, depth))
         boxes = _summarise(members, "parent")
         pairs = (
-            undecided.select(*cubes, *(F.col(f"{s}_box").alias(f"{s}_parent") for s in "ab"))
+            undecided.select(*cubes, "a_box", "b_box")
+            .withColumnsRenamed({"a_box": "a_parent", "b_box": "b_parent"})
             .join(_as_side(boxes, "a"), "a_parent")
             .join(_as_side(boxes, "b"), "b_parent")
         )
@@ -88,8 +90,8 @@ def _summarise(members: DataFrame, owner: str) -> DataFrame:
 
 def _split(members: DataFrame, undecided: DataFrame, depth: int) -> DataFrame:
     """The positions of the undecided boxes, each in a smaller ``box`` within its ``parent``."""
-    sides = (undecided.select(f"{side}_box", f"{side}_size").toDF("parent", "size") for side in "ab")
-    parents = DataFrame.union(*sides).distinct()
+    either_side = undecided.select("a_box", "a_size").union(undecided.select("b_box", "b_size"))
+    parents = either_side.distinct().toDF("parent", "size")
     smaller = F.when(F.col("size") <= _FEW_POSITIONS, F.array(*_AXES)).otherwise(_corner(depth))
     inside = members.select(F.col("box").alias("parent"), *_AXES).join(parents, "parent")
     return inside.select("parent", smaller.alias("box"), *_AXES)
@@ -99,14 +101,15 @@ def _as_side(boxes: DataFrame, side: str) -> DataFrame:
     return boxes.toDF(*(f"{side}_{name}" for name in boxes.columns))
 
 
-def _length(parts) -> Column:
+def _length(parts: Iterable[Column]) -> Column:
     return F.sqrt(sum(part * part for part in parts))
 
 
 def _box_gap() -> Column:
     """No two positions of the boxes are nearer to each other than this."""
     a_low, a_high, b_low, b_high = map(F.col, ("a_low", "a_high", "b_low", "b_high"))
-    return _length(F.greatest(a_low[i] - b_high[i], b_low[i] - a_high[i], F.lit(0)) for i in range(3))
+    gaps = (F.greatest(a_low[i] - b_high[i], b_low[i] - a_high[i], F.lit(0)) for i in range(3))
+    return _length(gaps)
 
 
 def _sample_distance() -> Column:

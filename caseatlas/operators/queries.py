@@ -11,7 +11,7 @@ from caseatlas.days import DayRange
 from caseatlas.defaults import FIRST_DAY, HOME_COUNTRY, RELOAD_DAY, THIS_WEEK, TODAY
 from caseatlas.operators import filters, summaries
 from caseatlas.operators.cleaning import clean, fill_numeric
-from caseatlas.operators.ranking import order_reports
+from caseatlas.operators.ranking import order_reports, preview
 from caseatlas.schema import DAY
 from caseatlas.sources.tables import read_table
 
@@ -73,6 +73,12 @@ def sort_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_reports(clean(read_table(spark, data_dir, "reports")))
 
 
+def limit_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest hundred rows of the country summary."""
+    totals = summaries.country_summary(clean(read_table(spark, data_dir, "reports")))
+    return preview(totals, [DAY, "country"])
+
+
 def agg_place_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases and deaths per day, place and position."""
     return summaries.sum_by_place_day(clean(read_table(spark, data_dir, "reports")))

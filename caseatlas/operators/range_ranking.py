@@ -35,7 +35,7 @@ def top_k_per_range(
     range_days = materialize(_days_of_ranges(ranges, daily))
 
     def ranked(pairs: DataFrame) -> DataFrame:
-        distinct = pairs.select(*ranges.columns, key).distinct()
+        distinct = materialize(pairs.select(*ranges.columns, key).distinct())
         summed = distinct.join(daily, key).where(F.col(DAY).between(first, last))
         totals = summed.groupBy(*distinct.columns).agg(F.sum("metric").alias("metric"))
         return top_k_per_group(totals, ranges.columns, largest_first(ties=[key]), k)
@@ -44,8 +44,8 @@ def top_k_per_range(
     # With fewer than k leaders, they are all the keys there are, and the weakest sets the bar.
     bars = ranked(leaders.join(range_days, DAY)).groupBy(*RANGE).agg(F.min("metric").alias("bar"))
     # A negative bar cannot be shared out, since a key may have rows on a single day only.
-    daily_bar = F.least("bar", F.expr("bar div days")).alias("daily_bar")
-    hurdles = materialize(range_days.join(bars, list(RANGE)).select(*ranges.columns, DAY, daily_bar))
+    daily_bar = F.least("bar", F.expr("bar div days"))
+    hurdles = materialize(range_days.join(bars, list(RANGE)).withColumn("daily_bar", daily_bar))
 
     lowest = hurdles.groupBy(DAY).agg(F.min("daily_bar").alias("lowest_bar"))
     strong_days = daily.join(lowest, DAY).where(F.col("metric") >= F.col("lowest_bar"))

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from caseatlas.schema import DAY, PLACE
 
 
-def over_days(keys: Sequence[str] = PLACE) -> WindowSpec:
+def over_days(keys: Sequence[str] = PLACE, day: str = DAY) -> WindowSpec:
     """A key's rows in date order. ``rangeBetween`` on it counts calendar days."""
-    return Window.partitionBy(*keys).orderBy(F.unix_date(DAY))
+    return Window.partitionBy(*keys).orderBy(F.unix_date(day))
+
+
+def days_away(column: str, days: int, window: WindowSpec) -> Column:
+    """The column's value exactly ``days`` later in an ``over_days`` window; null if none is."""
+    return F.first(column).over(window.rangeBetween(days, days))
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -22,6 +27,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def throughout(window: WindowSpec) -> WindowSpec:
+    """All rows of an ordered window, before and after the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def run_number(continues: Column, window: WindowSpec) -> Column:
     """Number the runs in an ordered window. A new one starts unless ``continues`` is true."""
     return F.sum(F.when(continues, 0).otherwise(1)).over(so_far(window))

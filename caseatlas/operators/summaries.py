@@ -4,7 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.functions.places import place_label
-from caseatlas.schema import DAY, MEASURES, PLACE, POINT, POSITION, REGIONAL
+from caseatlas.schema import (
+    COUNTRY,
+    DAY,
+    MEASURE_OF_CHANGE,
+    MEASURES,
+    PLACE,
+    POINT,
+    POSITION,
+    REGIONAL,
+)
 
 
 def sum_changes(reports: DataFrame, *keys: Column | str) -> DataFrame:
@@ -20,9 +29,11 @@ def sum_measures(summary: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def daily_cases(reports: DataFrame) -> DataFrame:
-    """``confirmed`` per place and day, whatever the position. At most one row a day is left of
-    any place, which is what makes windows over a place safe however often it reports."""
-    return sum_changes(reports, *PLACE, DAY).drop("death")
+    """``confirmed`` per place and day, whatever the position.
+
+    One row a day is left of a place, which makes windows over it safe however often it reports.
+    """
+    return reports.groupBy(*PLACE, DAY).agg(F.sum("confirmed_change").alias("confirmed"))
 
 
 def sum_by_place_day(daily: DataFrame) -> DataFrame:
@@ -47,8 +58,8 @@ def regional_summary(daily: DataFrame) -> DataFrame:
 
 def country_summary(daily: DataFrame, *carry: str) -> DataFrame:
     """The candidate rows of the country serving table, split further by the ``carry`` columns."""
-    totals = sum_by_country_day(daily, *carry)
-    return totals.select(DAY, F.col("country_region").alias("country"), "death", "confirmed", *carry)
+    totals = sum_by_country_day(daily, *carry).withColumnRenamed("country_region", "country")
+    return totals.select(*COUNTRY.columns, *carry)
 
 
 def sum_by_point(regional: DataFrame) -> DataFrame:
@@ -63,6 +74,13 @@ def sum_by_region(regional: DataFrame) -> DataFrame:
     return sum_measures(regional, "region")
 
 
+def day_totals(rows: DataFrame, *more: Column) -> DataFrame:
+    """``row_count``, both measures and any ``more`` aggregates per day, of reports or summaries."""
+    sums = (F.sum(name).alias(name) for name in MEASURES)
+    days = rows.withColumnsRenamed(MEASURE_OF_CHANGE).groupBy(DAY)
+    return days.agg(F.count("*").alias("row_count"), *sums, *more)
+
+
 def by_measure(totals: DataFrame) -> DataFrame:
     """Turn the two measure columns into rows of ``measure`` and ``metric``."""
     keys = [name for name in totals.columns if name not in MEASURES]

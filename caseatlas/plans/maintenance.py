@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseatlas.functions.dates import day_literal
 from caseatlas.functions.hashing import row_hash
-from caseatlas.operators.cleaning import clean
-from caseatlas.schema import DAY, MEASURES, REGIONAL, require_report_columns
+from caseatlas.operators.cleaning import clean, countable
+from caseatlas.operators.conform import conform
+from caseatlas.operators.summaries import country_summary
+from caseatlas.schema import COUNTRY, DAY, MEASURES, REGIONAL, require_report_columns
 from caseatlas.session import materialize
 from caseatlas.sinks.day_table import DayTable
+from caseatlas.sinks.versioned_table import VersionedTable
 
 
 def merge_country_totals(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -35,6 +37,15 @@ def merge_country_totals(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return merged.select(*keys, "figures.*", "action")
 
 
+def upsert_country_totals(snapshot: DataFrame, table: VersionedTable) -> None:
+    """Merge the snapshot's totals that fit the serving schema into ``table``, purging nothing.
+
+    The merged rows become a new version, so the old one stays readable if the merge fails.
+    """
+    fresh = conform(country_summary(countable(require_report_columns(snapshot))), COUNTRY).fitting
+    table.publish(merge_country_totals(table.read(), fresh))
+
+
 def drop_copies(regional: DataFrame) -> DataFrame:
     """Keep the lowest id of rows that are equal in all else; ``removed`` counts the others.
 
@@ -81,6 +92,6 @@ def reload_changed_days(snapshot: DataFrame, daily: DayTable) -> DataFrame:
     """
     cleaned = clean(require_report_columns(snapshot))
     comparison = materialize(compare_days(daily.read(), cleaned))
-    changed = daily.days_in(comparison.where(F.col("action") != "kept"))
-    daily.replace(cleaned.where(F.col(DAY).isin([day_literal(day) for day in changed])), changed)
+    changed = comparison.where(F.col("action") != "kept")
+    daily.replace(cleaned.join(changed, DAY, "left_semi"), daily.days_in(changed))
     return comparison

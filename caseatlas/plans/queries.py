@@ -4,31 +4,25 @@ Every call writes its tables into a new workspace in the shared folder and retur
 back from them.
 """
 
-import dataclasses
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from caseatlas import cli
 from caseatlas.days import ALL_DAYS, DATED, DayRange
-from caseatlas.defaults import FIRST_DAY, RELOAD_DAY, RELOAD_START, TODAY
-from caseatlas.locations import Location, unique_name
-from caseatlas.operators.cleaning import clean, countable
-from caseatlas.operators.conform import conform
-from caseatlas.operators.summaries import country_summary, regional_summary
-from caseatlas.plans import maintenance, refresh
-from caseatlas.plans.ingest import HeldSnapshot
-from caseatlas.plans.replay import land_downloads, monthly_deliveries
+from caseatlas.defaults import FIRST_DAY, MONTH_START, RELOAD_DAY, RELOAD_START, TODAY
+from caseatlas.operators.cleaning import clean
+from caseatlas.operators.summaries import country_summary, day_totals, regional_summary
+from caseatlas.plans import drills, maintenance, refresh, replay
 from caseatlas.plans.tables import ServingTarget, Warehouse
-from caseatlas.schema import COUNTRY, DAY, MEASURE_OF_CHANGE, MEASURES, POSITION, REGIONAL
+from caseatlas.schema import COUNTRY, DAY, POSITION, REGIONAL
 from caseatlas.session import new_workspace, runs_in_one_process, side_by_side
 from caseatlas.sinks.database import Database, DatabaseTable
 from caseatlas.sinks.day_table import DayTable
-from caseatlas.sinks.versioned_table import published
+from caseatlas.sinks.versioned_table import VersionedTable, published
 from caseatlas.sources.files import read_snapshot
 from caseatlas.sources.tables import read_downloads, read_table, table_path
 
@@ -37,37 +31,29 @@ def _snapshot(spark: SparkSession, data_dir: str, name: str = "reports") -> Data
     return read_snapshot(spark, table_path(data_dir, name))
 
 
-def _in_database(target: ServingTarget, database: Database | None) -> ServingTarget:
-    """The same target with a new table in ``database``; unchanged if there is no database."""
-    if database is None:
-        return target
-    table = DatabaseTable(database, target.schema, f"t{unique_name()}")
-    return dataclasses.replace(target, table=table.create())
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.at(spark, new_workspace(spark))
 
 
-def _day_totals(rows: DataFrame, *more) -> DataFrame:
-    rows = rows.withColumnsRenamed(MEASURE_OF_CHANGE)
-    sums = (F.sum(name).alias(name) for name in MEASURES)
-    return rows.groupBy(DAY).agg(F.count("*").alias("row_count"), *sums, *more)
-
-
-def _tables(warehouse: Warehouse) -> dict[str, DayTable | DatabaseTable]:
-    return {
-        "daily": warehouse.daily,
-        "regional": warehouse.regional.table,
-        "country": warehouse.country.table,
-    }
-
-
-def _inventory(warehouse: Warehouse, targets: Sequence[str] = refresh.STAGES) -> DataFrame:
-    """Rows, cases and deaths per table and stored day, counted from what is written."""
-
-    def count(target: str) -> DataFrame:
-        totals = _day_totals(_tables(warehouse)[target].read())
-        return totals.select(F.lit(target).alias("target"), "*")
-
-    counts = side_by_side(warehouse.daily.spark, *(partial(count, target) for target in targets))
-    return reduce(DataFrame.unionByName, counts)
+def _reload_stored_table(
+    spark: SparkSession,
+    data_dir: str,
+    stage: Callable[[DayTable, ServingTarget, DayRange], None],
+    target: ServingTarget,
+    database: Database | None,
+    days: DayRange,
+) -> DataFrame:
+    """Fill a serving table with its stored rows, reload ``days`` of it, and read all of it back."""
+    if database is not None:
+        target = replace(target, table=DatabaseTable.new(database, target.schema))
+    daily = DayTable(spark, new_workspace(spark) / "daily")
+    side_by_side(
+        spark,
+        partial(target.table.append, read_table(spark, data_dir, target.schema.name).drop("id")),
+        partial(refresh.refresh_daily, _snapshot(spark, data_dir), daily, days),
+    )
+    stage(daily, target, days)
+    return target.table.read().drop("id")
 
 
 def job_daily(spark: SparkSession, data_dir: str, start: date = FIRST_DAY) -> DataFrame:
@@ -83,15 +69,10 @@ def job_regional(spark: SparkSession, data_dir: str, start: date = RELOAD_START)
 
     The table grows with the places, so it goes to a folder unless the session names a database.
     """
-    warehouse = Warehouse.at(spark, new_workspace(spark))
-    target = _in_database(warehouse.regional, Database.configured(spark))
-    side_by_side(
-        spark,
-        lambda: target.table.append(read_table(spark, data_dir, REGIONAL.name).drop("id")),
-        lambda: refresh.refresh_daily(_snapshot(spark, data_dir), warehouse.daily, DayRange(start)),
+    target, database = _new_warehouse(spark).regional, Database.configured(spark)
+    return _reload_stored_table(
+        spark, data_dir, refresh.refresh_regional, target, database, DayRange(start)
     )
-    refresh.refresh_regional(warehouse.daily, target, DayRange(start))
-    return target.table.read().drop("id")
 
 
 def job_country(spark: SparkSession, data_dir: str, start: date = RELOAD_START) -> DataFrame:
@@ -99,124 +80,61 @@ def job_country(spark: SparkSession, data_dir: str, start: date = RELOAD_START)
 
     That is the session's database, or else an embedded one. A cluster with neither gets a folder.
     """
-    warehouse = Warehouse.at(spark, new_workspace(spark))
-    database = Database.configured(spark)
+    target, database = _new_warehouse(spark).country, Database.configured(spark)
     if database is None and runs_in_one_process(spark):
         database = Database.embedded(spark)
-    target = _in_database(warehouse.country, database)
-    side_by_side(
-        spark,
-        lambda: target.table.append(read_table(spark, data_dir, COUNTRY.name).drop("id")),
-        lambda: refresh.refresh_daily(_snapshot(spark, data_dir), warehouse.daily, DayRange(start)),
+    return _reload_stored_table(
+        spark, data_dir, refresh.refresh_country, target, database, DayRange(start)
     )
-    refresh.refresh_country(warehouse.daily, target, DayRange(start))
-    return target.table.read().drop("id")
 
 
-def job_incremental_refresh(spark: SparkSession, data_dir: str, run_date: date = TODAY) -> DataFrame:
+def job_incremental_refresh(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Load the previous snapshot, run the scheduled refresh with the new one, and take stock."""
-    warehouse = Warehouse.at(spark, new_workspace(spark))
+    warehouse = _new_warehouse(spark)
     refresh.load(_snapshot(spark, data_dir, "reports_prior"), warehouse, DATED)
-    refresh.refresh(_snapshot(spark, data_dir), warehouse, run_date)
-    return _inventory(warehouse)
+    refresh.refresh(_snapshot(spark, data_dir), warehouse, run_date=today)
+    return warehouse.inventory()
 
 
 def job_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole history into all three tables, and take stock."""
-    warehouse = Warehouse.at(spark, new_workspace(spark))
+    warehouse = _new_warehouse(spark)
     refresh.backfill(_snapshot(spark, data_dir), warehouse)
-    return _inventory(warehouse)
+    return warehouse.inventory()
 
 
 def job_backfill_day(spark: SparkSession, data_dir: str, day: date = RELOAD_DAY) -> DataFrame:
     """Load the previous snapshot, reload one day from the new one, and take stock."""
-    warehouse = Warehouse.at(spark, new_workspace(spark))
+    warehouse = _new_warehouse(spark)
     refresh.load(_snapshot(spark, data_dir, "reports_prior"), warehouse, DATED)
     refresh.backfill(_snapshot(spark, data_dir), warehouse, day)
-    return _inventory(warehouse)
+    return warehouse.inventory()
 
 
 def job_ingest_if_newer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each logged download in turn; report the decision and what is held afterwards."""
-    workspace = new_workspace(spark)
-    log = []
-    sizes = {None: (0, 0)}
-    for _, download in land_downloads(*read_downloads(spark, data_dir), workspace):
-        held = HeldSnapshot(spark, workspace / "source")
-        decision = held.ingest_if_newer(download)
-        held_id = held.file_id()
-        if held_id not in sizes:
-            rows, confirmed = held.read().agg(F.count("*"), F.sum("confirmed_change")).first()
-            sizes[held_id] = (rows, confirmed or 0)
-        log.append((download.file_id, decision, held_id, *sizes[held_id]))
-    return spark.createDataFrame(
-        log, "file_id long, decision string, held_file_id long, held_rows long, held_confirmed long"
-    )
+    return replay.replay_ingests(*read_downloads(spark, data_dir), new_workspace(spark))
 
 
 def job_nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every logged night (ingest if newer, then refresh), and return the country totals.
-
-    ``file_id`` travels through the daily table, so each total names the snapshot it came from.
-    """
-    workspace = new_workspace(spark)
-    totals = DayTable(
-        spark,
-        workspace / "country_totals",
-        StructType.fromDDL(f"{DAY} date, country string, death long, confirmed long, file_id long"),
-        sort_by=["country"],
-        small_days=True,
-    )
-    for run_date, download in land_downloads(*read_downloads(spark, data_dir), workspace):
-        held = HeldSnapshot(spark, workspace / "source")
-        held.ingest_if_newer(download)
-        if held.exists():
-            snapshot, days = held.read(), DayRange.looking_back(run_date)
-            daily = DayTable(spark, workspace / "daily", snapshot.schema)
-            refresh.refresh_daily(snapshot, daily, days)
-            totals.replace(country_summary(daily.read(days), "file_id"), days)
-    return totals.read()
-
-
-class _CutOffTable(DayTable):
-    """A table whose loads fail at the worst time: with their files written but not committed."""
-
-    def _write(self, rows: DataFrame, staging: Location) -> None:
-        super()._write(rows, staging)
-        raise InterruptedError(f"the load of {self.root} was cut off")
+    """Run every logged night (ingest if newer, then refresh), and return the country totals."""
+    return replay.replay_nights(*read_downloads(spark, data_dir), new_workspace(spark)).read()
 
 
 def job_restart_after_failure(
-    spark: SparkSession, data_dir: str, start: date = TODAY.replace(day=1)
+    spark: SparkSession, data_dir: str, start: date = MONTH_START
 ) -> DataFrame:
-    """A recovery drill: cut a refresh off in its country load, restart it, take stock each time."""
-    stages = ("daily", "country")
-    warehouse = Warehouse.at(spark, new_workspace(spark))
-    refresh.load(_snapshot(spark, data_dir, "reports_prior"), warehouse, DATED, stages)
-    run = partial(refresh.load, _snapshot(spark, data_dir), days=DayRange(start), stages=stages)
-
-    cut_off = _CutOffTable(spark, warehouse.country.table.root, sort_by=[], small_days=True)
-    failing = dataclasses.replace(warehouse.country, table=cut_off)
-    try:
-        run(dataclasses.replace(warehouse, country=failing))
-    except InterruptedError:
-        stopped = published(_inventory(warehouse, stages), "stopped")
-    else:
-        raise RuntimeError("the refresh did not report its failure")
-
-    run(warehouse)
-    restarted = _inventory(warehouse, stages)
-    return stopped.select(F.lit("stopped").alias("phase"), "*").unionByName(
-        restarted.withColumn("phase", F.lit("restarted"))
-    )
+    """Cut a refresh off in its country load and restart it, taking stock after both."""
+    warehouse = _new_warehouse(spark)
+    prior = _snapshot(spark, data_dir, "reports_prior")
+    refresh.load(prior, warehouse, DATED, drills.RESTART_STAGES)
+    return drills.restart_drill(_snapshot(spark, data_dir), warehouse, DayRange(start))
 
 
 def job_command_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make three good and three bad command-line calls, counting every table's rows after each."""
-    warehouse = Warehouse.at(spark, new_workspace(spark))
-    tables = _tables(warehouse).values()
-    source = table_path(data_dir, "reports")
-    daily, regional, country = (str(table.root) for table in tables)
+    warehouse, source = _new_warehouse(spark), table_path(data_dir, "reports")
+    daily, regional, country = (str(table.root) for table in warehouse.tables.values())
     calls = [
         ["daily", "--start-date", "2024-01-15", "--input", source, "--target", daily],
         ["country", "--start-date", "2024-01-01", "--input", daily, "--target", country],
@@ -225,27 +143,12 @@ def job_command_line(spark: SparkSession, data_dir: str) -> DataFrame:
         ["daily", "--start-date", "2024-01-01", "--input", source],
         ["daily", "--start-date", "2024-02-30", "--input", source, "--target", daily],
     ]
-
-    def count(table: DayTable) -> int:
-        return table.read().count()
-
-    log = []
-    for number, arguments in enumerate(calls, 1):
-        try:
-            cli.run(arguments, spark)
-            outcome = "done"
-        except cli.UsageError:
-            outcome = "refused"
-        counts = side_by_side(spark, *(partial(count, table) for table in tables))
-        log.append((number, outcome, *counts))
-    return spark.createDataFrame(
-        log, "call_no int, outcome string, daily_rows long, regional_rows long, country_rows long"
-    )
+    return drills.command_drill(calls, warehouse)
 
 
 def mart_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both summaries of the whole snapshot, and return the rows that were quarantined."""
-    warehouse = Warehouse.at(spark, new_workspace(spark))
+    warehouse = _new_warehouse(spark)
     daily = clean(_snapshot(spark, data_dir), ALL_DAYS)
 
     def quarantined(name: str, target: ServingTarget, summary: DataFrame) -> DataFrame:
@@ -267,20 +170,19 @@ def daily_append_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the reports month by month as they came, compact, and count rows and files a day."""
     snapshot = _snapshot(spark, data_dir)
     daily = DayTable(spark, new_workspace(spark) / "daily", snapshot.schema)
-    for delivery in monthly_deliveries(snapshot):
+    for delivery in replay.monthly_deliveries(snapshot):
         daily.append(clean(delivery))
     daily.compact()
-
-    month = F.struct(F.trunc(F.to_date("load_time"), "month"))
-    totals = _day_totals(daily.read(), F.count_distinct(month).alias("deliveries"))
+    totals = day_totals(daily.read(), F.count_distinct(replay.delivery_month()).alias("deliveries"))
     return totals.join(daily.files().groupBy(DAY).agg(F.count("*").alias("file_count")), DAY)
 
 
 def country_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshot's country totals into the stored ones by day and country."""
-    fresh = conform(country_summary(countable(_snapshot(spark, data_dir))), COUNTRY).fitting
-    stored = read_table(spark, data_dir, COUNTRY.name)
-    return published(maintenance.merge_country_totals(stored, fresh), COUNTRY.name)
+    table = VersionedTable(spark, new_workspace(spark) / COUNTRY.name)
+    table.publish(read_table(spark, data_dir, COUNTRY.name))
+    maintenance.upsert_country_totals(_snapshot(spark, data_dir), table)
+    return table.read()
 
 
 def regional_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +197,7 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = DayTable(spark, new_workspace(spark) / "daily", snapshot.schema)
     refresh.refresh_daily(_snapshot(spark, data_dir, "reports_prior"), daily, DATED)
     comparison = maintenance.reload_changed_days(snapshot, daily)
-    after = _day_totals(daily.read()).select(
+    after = day_totals(daily.read()).select(
         DAY, F.col("row_count").alias("rows_after"), F.col("confirmed").alias("confirmed_after")
     )
     return comparison.join(after, DAY, "left").na.fill(0)

@@ -1,22 +1,30 @@
-"""Play recorded history back to the jobs, in the portions in which it first arrived."""
+"""Play recorded history back to the jobs, in the portions in which it first arrived.
+
+``files`` is the log of downloads and ``rows`` their content. Nothing passes from one run to the
+next except through storage.
+"""
 
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseatlas.days import DayRange
 from caseatlas.locations import Location
-from caseatlas.plans.ingest import Download
+from caseatlas.operators.summaries import country_summary
+from caseatlas.plans.ingest import TAKEN, Download, HeldSnapshot
+from caseatlas.plans.refresh import refresh_daily
+from caseatlas.sinks.day_table import DayTable
 from caseatlas.sources.files import no_rows
 
 
 def land_downloads(
-    files: DataFrame, rows: DataFrame, workspace: Location
+    files: DataFrame, rows: DataFrame, landing: Location
 ) -> Iterator[tuple[date, Download]]:
-    """Put each logged download into a landing folder; yield them in order, with their run dates."""
-    landing = workspace / "landing"
-    rows.withColumn("download", F.col("file_id")).write.parquet(str(landing), partitionBy="download")
+    """Put each download into a folder under ``landing``; yield them in order with run dates."""
+    by_download = rows.withColumn("download", F.col("file_id")).write.partitionBy("download")
+    by_download.parquet(str(landing))
     # The log has one row per run, and the runs happen one after another.
     for file in files.orderBy("checked_at", "file_id").collect():
         folder = landing / f"download={file.file_id}"
@@ -26,8 +34,47 @@ def land_downloads(
         yield file.checked_at.date(), download
 
 
+def replay_ingests(files: DataFrame, rows: DataFrame, root: Location) -> DataFrame:
+    """Offer each download in turn; report the decision and what was held afterwards."""
+    spark = rows.sparkSession
+    log, size = [], (0, 0)
+    for _, download in land_downloads(files, rows, root / "landing"):
+        held = HeldSnapshot(spark, root / "source")
+        decision = held.ingest_if_newer(download)
+        if decision == TAKEN:
+            size = held.read().agg(F.count("*"), F.zeroifnull(F.sum("confirmed_change"))).first()
+        log.append((download.file_id, decision, held.file_id(), *size))
+    return spark.createDataFrame(
+        log, "file_id long, decision string, held_file_id long, held_rows long, held_confirmed long"
+    )
+
+
+def replay_nights(files: DataFrame, rows: DataFrame, root: Location) -> DayTable:
+    """Run every night again: ingest if newer, refresh the daily table, refresh the country totals.
+
+    Returns the totals. ``file_id`` travels through the daily table, so each total names the
+    snapshot that it came from. Missed nights are not caught up.
+    """
+    spark = rows.sparkSession
+    schema = country_summary(rows, "file_id").schema
+    totals = DayTable(spark, root / "country_totals", schema, sort_by=["country"], small_days=True)
+    daily = DayTable(spark, root / "daily", rows.schema)
+    for run_date, download in land_downloads(files, rows, root / "landing"):
+        held = HeldSnapshot(spark, root / "source")
+        held.ingest_if_newer(download)
+        if held.exists():
+            days = DayRange.looking_back(run_date)
+            refresh_daily(held.read(), daily, days)
+            totals.replace(country_summary(daily.read(days), "file_id"), days)
+    return totals
+
+
+def delivery_month() -> Column:
+    """The calendar month in which a report was loaded, as text that is never null."""
+    return F.coalesce(F.trunc(F.to_date("load_time"), "month").cast("string"), F.lit("unknown"))
+
+
 def monthly_deliveries(reports: DataFrame) -> Iterator[DataFrame]:
-    """Split reports by the calendar month of ``load_time``; those without one come together."""
-    month = F.trunc(F.to_date("load_time"), "month").cast("string").alias("month")
-    for (name,) in reports.select(month).distinct().orderBy("month").collect():
-        yield reports.where(month.eqNullSafe(name))
+    """Split reports by the month of ``load_time``; those without one come last, together."""
+    for (month,) in sorted(reports.select(delivery_month()).distinct().collect()):
+        yield reports.where(delivery_month() == month)

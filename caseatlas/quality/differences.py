@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.days import DayRange
@@ -61,3 +61,30 @@ def drift(regional: DataFrame, reports: DataFrame) -> DataFrame:
             for name in MEASURES
         ),
     )
+
+
+def country_losses(old: DataFrame, new: DataFrame, tolerance_percent: int = 2) -> DataFrame:
+    """Per country, whether the new snapshot still has what the old one had.
+
+    A snapshot holds the whole history, so its rows and cases should only grow, and loading one in
+    which they fell would wipe good days. ``verdict`` is ``missing``, ``new``, ``lost_rows``,
+    ``lost_cases`` or ``ok``.
+    """
+
+    def sizes(reports: DataFrame, side: str) -> DataFrame:
+        rows, cases = F.count("*"), F.sum("confirmed_change")
+        countries = countable(reports).groupBy("country_region")
+        return countries.agg(rows.alias(f"{side}_rows"), cases.alias(f"{side}_cases"))
+
+    def fell(size: str) -> Column:
+        return F.col(f"new_{size}") * 100 < F.col(f"old_{size}") * (100 - tolerance_percent)
+
+    verdict = (
+        F.when(F.isnull("new_rows"), "missing")
+        .when(F.isnull("old_rows"), "new")
+        .when(fell("rows"), "lost_rows")
+        .when(fell("cases"), "lost_cases")
+        .otherwise("ok")
+    )
+    both = sizes(old, "old").join(sizes(new, "new"), "country_region", "full")
+    return both.withColumn("verdict", verdict).na.fill(0)

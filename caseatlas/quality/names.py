@@ -1,6 +1,6 @@
 """Names that merge different places, or that split one."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseatlas.functions.places import fold_spelling, place_label
@@ -16,7 +16,7 @@ def _count_rows(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
-def _most_used_first(name: str):
+def _most_used_first(name: str) -> Column:
     """A value whose minimum holds the name with the most rows, and of several the lowest."""
     return F.struct((-F.col("row_count")).alias("minus_rows"), F.col(name).alias("name"))
 
@@ -31,8 +31,7 @@ def shared_labels(reports: DataFrame) -> DataFrame:
 
 
 def usual_spellings(reports: DataFrame) -> DataFrame:
-    """Map each spelling of a country to the most used one that differs only in case, accents or
-    outer spaces."""
+    """Map each spelling of a country to its most used one, ignoring case, accents and padding."""
     spellings = _count_rows(not_null(reports, "country_region"), "country_region")
     same_country = Window.partitionBy("folded")
     return spellings.withColumn("folded", fold_spelling("country_region")).select(

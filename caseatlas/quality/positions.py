@@ -45,12 +45,29 @@ def _lookups() -> Column:
     )
 
 
+def _last_known(donors: DataFrame, questions: DataFrame) -> DataFrame:
+    """For each place and day asked about, its position on the latest day up to then that has one.
+
+    This is an as-of join: both sides are merged into one row per place and day, along which the
+    position is carried forward. A whole country asking about one day is thus a single row.
+    """
+    asked = questions.select(*PLACE, DAY, F.lit(True).alias("asked"))
+    of_greatest_id = (F.max_by(name, "id").alias(name) for name in POSITION)
+    history = so_far(over_days())
+    return (
+        donors.select(*PLACE, DAY, "id", *POSITION)
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy(*PLACE, DAY)
+        .agg(F.max("asked").alias("asked"), *of_greatest_id)
+        .withColumns({name: F.last(name, ignorenulls=True).over(history) for name in POSITION})
+        .where("asked")
+    )
+
+
 def borrow_positions(reports: DataFrame) -> DataFrame:
     """Give each record without a usable position the last one known for its place or a parent.
 
-    ``origin`` says whose it is, or ``none``. This is an as-of join: the days that need a position
-    and the days that have one are merged into one row per place and day, on which the last known
-    position is carried forward. A whole country asking about one day is thus a single row.
+    ``origin`` says whose it is: ``place``, ``division``, ``country`` or ``none``.
     """
     dated = not_null(reports, DAY, "country_region")
     questions = (
@@ -61,17 +78,12 @@ def borrow_positions(reports: DataFrame) -> DataFrame:
         .where(F.isnotnull("lookup"))
         .select("id", DAY, "preference", "lookup.*")
     )
-    donors = dated.where(has_usable_position()).select(*PLACE, DAY, "id", *POSITION)
-    asked = questions.select(*PLACE, DAY, F.lit(True).alias("asked"))
-    timeline = (
-        donors.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*PLACE, DAY)
-        .agg(F.max("asked").alias("asked"), *(F.max_by(name, "id").alias(name) for name in POSITION))
+    answers = _last_known(dated.where(has_usable_position()), questions)
+    found = F.when(F.isnotnull("latitude"), F.struct("preference", "origin", *POSITION))
+    return (
+        join_alike(questions, answers, [*PLACE, DAY])
+        .groupBy("id")
+        .agg(F.min(found).alias("best"))
+        .withColumn("origin", F.coalesce("best.origin", F.lit("none")))
+        .select("id", "origin", "best.latitude", "best.longitude")
     )
-    last_known = {name: F.last(name, ignorenulls=True).over(so_far(over_days())) for name in POSITION}
-    answers = timeline.withColumns(last_known).where("asked")
-
-    answer = F.when(F.isnotnull("latitude"), F.struct("preference", "origin", *POSITION))
-    best = join_alike(questions, answers, [*PLACE, DAY]).groupBy("id").agg(F.min(answer).alias("best"))
-    origin = F.coalesce("best.origin", F.lit("none")).alias("origin")
-    return best.select("id", origin, "best.latitude", "best.longitude")

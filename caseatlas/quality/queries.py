@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caseatlas.days import DayRange
 from caseatlas.defaults import FIRST_DAY, HISTORY, TODAY
 from caseatlas.quality import audit, differences, hierarchy, names, positions, revisions, timelines
+from caseatlas.quality.repaired import repaired_country_cases
 from caseatlas.session import new_workspace
 from caseatlas.sinks.versioned_table import VersionedTable, published
 from caseatlas.sources.tables import read_downloads, read_table
@@ -109,3 +110,19 @@ def position_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A borrowed position for each report that would otherwise be drawn at (0, 0)."""
     return positions.borrow_positions(read_table(spark, data_dir, "reports"))
+
+
+def snapshot_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, whether the new snapshot lost rows or cases: a check to make before loading."""
+    old, new = (read_table(spark, data_dir, name) for name in ("reports_prior", "reports"))
+    return differences.country_losses(old, new)
+
+
+def spread_backlogs(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
+    """Daily cases with each report shared out over the days that it covers."""
+    return timelines.spread_over_gaps(read_table(spark, data_dir, "reports"), days)
+
+
+def country_totals_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cases per country after mending spellings, duplicates, corrections and levels."""
+    return repaired_country_cases(read_table(spark, data_dir, "reports"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseatlas.operators.cleaning import countable
-from caseatlas.operators.series import run_number, so_far
+from caseatlas.operators.series import run_number, so_far, throughout
 from caseatlas.operators.summaries import sum_changes
 from caseatlas.schema import DAY, MEASURES, PLACE
 from caseatlas.sources.downloads import versions
@@ -59,6 +59,5 @@ def change_ages(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
     # One row is left per day of age, so one task can accumulate them.
     by_age = Window.orderBy("age_days")
-    every_age = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    covered = F.sum("changes").over(so_far(by_age)) / F.sum("changes").over(every_age)
+    covered = F.sum("changes").over(so_far(by_age)) / F.sum("changes").over(throughout(by_age))
     return ages.withColumn("covered", covered)

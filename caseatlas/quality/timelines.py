@@ -8,7 +8,7 @@ from caseatlas.functions.dates import day_literal
 from caseatlas.operators.cleaning import countable
 from caseatlas.operators.filters import drop_totals, in_range, not_null
 from caseatlas.operators.records import latest_reports
-from caseatlas.operators.series import median, over_days, so_far
+from caseatlas.operators.series import median, over_days, so_far, throughout
 from caseatlas.operators.summaries import daily_cases
 from caseatlas.schema import DAY, PLACE
 
@@ -51,13 +51,16 @@ def apply_corrections(reports: DataFrame) -> DataFrame:
     highest never-falling curve that stays under the place's running total.
     """
     days = daily_cases(drop_totals(not_null(reports, DAY, "confirmed_change")))
-    # A growing frame in reverse order is linear; a shrinking frame would be quadratic.
-    from_the_end = so_far(Window.partitionBy(*PLACE).orderBy(F.desc(DAY)))
-    levels = days.withColumn("running", F.sum("confirmed").over(so_far(over_days()))).withColumn(
-        "level", F.greatest(F.min("running").over(from_the_end), F.lit(0))
+    # All from the last day backwards: that takes one sort, and only frames that grow.
+    backwards = Window.partitionBy(*PLACE).orderBy(F.desc(DAY))
+    later = F.sum("reported").over(so_far(backwards)) - F.col("reported")
+    return (
+        days.withColumnRenamed("confirmed", "reported")
+        .withColumn("running", F.sum("reported").over(throughout(backwards)) - later)
+        .withColumn("level", F.greatest(F.min("running").over(so_far(backwards)), F.lit(0)))
+        .withColumn("adjusted", F.col("level") - F.lead("level", default=0).over(backwards))
+        .drop("running", "level")
     )
-    adjusted = F.col("level") - F.lag("level", default=0).over(over_days())
-    return levels.select(*PLACE, DAY, F.col("confirmed").alias("reported"), adjusted.alias("adjusted"))
 
 
 def find_spikes(
@@ -76,3 +79,25 @@ def find_spikes(
     )
     judged = candidates.select(*PLACE, DAY, "confirmed", median(F.col("before")).alias("baseline"))
     return judged.where(F.col("confirmed") > F.col("baseline") * factor)
+
+
+def spread_over_gaps(reports: DataFrame, days: DayRange) -> DataFrame:
+    """Share each report's cases out evenly over the days since the place's previous report.
+
+    Places that report weekly or after a pause then compare with those that report daily. The
+    ``spread`` figures are whole numbers that add up to the reported ones; later days get the rest.
+    """
+    covered = F.coalesce(F.datediff(DAY, F.lag(DAY).over(over_days())), F.lit(1))
+    days_before, cases = F.col("days_before"), F.col("confirmed")
+    extra = (days_before < cases % F.col("covered")).cast("long")
+    return (
+        daily_cases(countable(reports, days))
+        .withColumn("covered", covered)
+        .withColumn("days_before", F.explode(F.sequence(F.lit(0), F.col("covered") - 1)))
+        .select(
+            *PLACE,
+            F.date_sub(DAY, days_before).alias(DAY),
+            F.when(days_before == 0, cases).alias("reported"),
+            (F.expr("confirmed div covered") + extra).alias("spread"),
+        )
+    )

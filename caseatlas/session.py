@@ -54,14 +54,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
-        folder = "file://" + tempfile.mkdtemp(prefix="caseatlas-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
+    context.setCheckpointDir("file://" + tempfile.mkdtemp(prefix="caseatlas-"))
+    return context.getCheckpointDir()
 
 
 def new_workspace(spark: SparkSession) -> Location:
@@ -70,9 +68,14 @@ def new_workspace(spark: SparkSession) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them.
+
+    Unlike a checkpoint, a Parquet table tells the planner its true size, so a later join can leave
+    a large side unshuffled, and it can be read a few columns at a time.
+    """
+    path = str(new_workspace(rows.sparkSession))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

@@ -7,6 +7,7 @@ from there into the serving table in one transaction.
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -39,6 +40,10 @@ _SQL_TYPES = {
 }
 
 
+def _unused_name(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 class Transaction:
     """Statements on one open connection. Dates are bound as values, never spliced in."""
 
@@ -139,6 +144,11 @@ class DatabaseTable:
         if not _TABLE_NAME.fullmatch(self.name):
             raise ValueError(f"not a plain table name: {self.name!r}")
 
+    @classmethod
+    def new(cls, database: Database, schema: ServingSchema) -> DatabaseTable:
+        """Create an empty table under a name that no other run uses."""
+        return cls(database, schema, _unused_name(schema.name)).create()
+
     def create(self) -> DatabaseTable:
         """Create the table, with an index on the day for range reads and replacements."""
         mysql = self.database.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
@@ -160,22 +170,24 @@ class DatabaseTable:
         """
         with self.database.transaction() as sql:
             within, bounds = sql.within(days)
-            lowest, highest = (
-                sql.number(f"SELECT {end}({sql.quoted('id')}) FROM {self.name} WHERE {within}", bounds)
-                for end in ("MIN", "MAX")
-            )
-        rows = self.database.spark.read.load(
+            id_column, chosen = sql.quoted("id"), f"FROM {self.name} WHERE {within}"
+            lowest = sql.number(f"SELECT MIN({id_column}) {chosen}", bounds)
+            highest = sql.number(f"SELECT MAX({id_column}) {chosen}", bounds)
+        stored = self.database.spark.read.load(
             format="jdbc",
             partitionColumn="id",
             lowerBound=lowest,
             upperBound=highest,
             **self.database.spark_options(self.name),
         )
-        not_a_number = {name: F.coalesce(name, F.lit(float("nan"))) for name in self.schema.coordinates}
-        return in_range(rows, days).withColumns(not_a_number).select("id", *self.schema.columns)
+        with_nan = {name: F.coalesce(name, F.lit(math.nan)) for name in self.schema.coordinates}
+        return in_range(stored, days).withColumns(with_nan).select("id", *self.schema.columns)
 
     def append(self, rows: DataFrame) -> None:
-        """Insert all rows exactly once, matching columns by name. Given ids are kept."""
+        """Insert all rows exactly once, matching columns by name.
+
+        Rows that bring their own ``id`` keep it. Not every database moves its counter past those.
+        """
         with self._staged(rows) as (staging, columns), self.database.transaction() as sql:
             self._insert(sql, staging, columns)
 
@@ -195,11 +207,11 @@ class DatabaseTable:
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[tuple[str, list[str]]]:
         """Hold exactly ``rows`` in a table of this load's own; yields its name and columns."""
-        columns = ["id"] * ("id" in rows.columns) + self.schema.columns
+        columns = ["id", *self.schema.columns] if "id" in rows.columns else self.schema.columns
         rows = rows.select(*columns).withColumns(
             {name: F.when(~F.isnan(name), F.col(name)) for name in self.schema.coordinates}
         )
-        staging = f"{self.name}_load_{uuid.uuid4().hex[:12]}"
+        staging = _unused_name(f"{self.name}_load")
         self._write(rows.where(F.lit(False)), staging, "errorifexists")
         try:
             self._fill(rows, staging)

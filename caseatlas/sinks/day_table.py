@@ -23,8 +23,9 @@ from pyspark.sql.types import StructType
 from caseatlas.days import ALL_DAYS
 from caseatlas.functions.dates import format_day
 from caseatlas.locations import Location, unique_name
-from caseatlas.operators.series import so_far
+from caseatlas.operators.series import so_far, throughout
 from caseatlas.schema import DAY, PLACE, REPORT_SCHEMA
+from caseatlas.session import materialize
 from caseatlas.sources.files import DATA_FILES, read_folders
 
 MAX_ROWS_PER_FILE = 262_144
@@ -114,9 +115,9 @@ class DayTable:
     def files(self) -> DataFrame:
         """One row per data file: its day, ``path`` and ``row_count``."""
         folders = self._folders(self.root, ALL_DAYS)
-        if not folders:
-            return self.spark.createDataFrame([], f"{self.key} date, path string, row_count long")
-        return self._count_files(read_folders(self.spark, self.root, folders, self.schema))
+        path = F.col("_metadata.file_path") if folders else F.lit("")
+        rows = read_folders(self.spark, self.root, folders, self.schema)
+        return rows.groupBy(self.key, path.alias("path")).agg(F.count("*").alias("row_count"))
 
     def compact(self) -> set[date | None]:
         """Rewrite the days that have more files than their rows need, and return those days.
@@ -125,31 +126,29 @@ class DayTable:
         a large day is rewritten by many tasks and still ends with the fewest files possible.
         """
         self._complete_pending_load()
-        needed = F.ceil(F.sum("row_count") / self.max_rows_per_file)
-        surplus = self.files().groupBy(self.key).agg((F.count("*") - needed).alias("files"))
-        days = self.days_in(surplus.where(F.col("files") > 0))
+        same_day = Window.partitionBy(self.key).orderBy("path")
+        needed = F.ceil(F.sum("row_count").over(throughout(same_day)) / self.max_rows_per_file)
+        files = self.files().select(
+            self.key,
+            F.col("path").alias("_path"),
+            (F.sum("row_count").over(so_far(same_day)) - F.col("row_count")).alias("_offset"),
+            (F.count("*").over(throughout(same_day)) > needed).alias("_too_many"),
+        )
+        files = materialize(files.where("_too_many"))
+        days = self.days_in(files)
         if not days:
             return days
 
         # With the columns of all files, not just those of ``schema``, so that none is lost.
         rows = read_folders(self.spark, self.root, self._folders(self.root, days), mergeSchema=True)
-        files_so_far = so_far(Window.partitionBy(self.key).orderBy("path"))
-        offsets = self._count_files(rows).select(
-            F.col("path").alias("_path"),
-            (F.sum("row_count").over(files_so_far) - F.col("row_count")).alias("_offset"),
-        )
-        located = rows.withColumns(
-            {"_path": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-        )
+        origin = {"_path": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+        numbered = rows.withColumns(origin).join(files.select("_path", "_offset"), "_path", "left")
         new_file = F.floor((F.col("_offset") + F.col("_row")) / self.max_rows_per_file)
-        packed = located.join(offsets, "_path").repartition(self._tasks, self.key, new_file)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        packed = numbered.repartition(tasks, self.key, new_file)
         self._load(packed.select(*rows.columns), days, unique_name())
         return days
 
-    @property
-    def _tasks(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
     def _folders(self, parent: Location, days: Days) -> list[str]:
         names = filter(_DAY_FOLDER.fullmatch, parent.names(f"{self.key}=*"))
         return [name for name in names if _folder_day(name) in days]
@@ -157,13 +156,9 @@ class DayTable:
     def _scan(self, parent: Location, folders: Sequence[str]) -> DataFrame:
         return read_folders(self.spark, parent, folders, self.schema).select(*self.schema.names)
 
-    def _count_files(self, scan: DataFrame) -> DataFrame:
-        path = F.col("_metadata.file_path").alias("path")
-        return scan.groupBy(self.key, path).agg(F.count("*").alias("row_count"))
-
     def _spread(self, rows: DataFrame) -> DataFrame:
         if self.small_days:
-            return rows.repartition(self._tasks, self.key)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.key)
         # Gathers each day to avoid small files, but splits a large day over many tasks.
         return rows.hint("rebalance", self.key)
 

@@ -5,21 +5,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseatlas.days import DayRange
-from caseatlas.defaults import RELOAD_START, TODAY
-from caseatlas.locations import unique_name
-from caseatlas.operators.filters import in_range, lookback
-from caseatlas.schema import DAY, REGIONAL
-from caseatlas.session import new_workspace
+from caseatlas.days import DATED, DayRange
+from caseatlas.defaults import HISTORY, HOME_COUNTRY, RELOAD_START, TODAY
+from caseatlas.operators.cleaning import countable
+from caseatlas.operators.conform import conform
+from caseatlas.operators.filters import for_country, in_range, lookback
+from caseatlas.operators.summaries import country_summary
+from caseatlas.schema import COUNTRY, DAY, REGIONAL, ServingSchema
+from caseatlas.session import materialize, new_workspace
 from caseatlas.sinks.database import Database, DatabaseTable
 from caseatlas.sinks.day_table import DayTable
 from caseatlas.sources.tables import read_table
 
 
-def _new_regional_table(spark: SparkSession) -> DatabaseTable:
+def _new_table(spark: SparkSession, schema: ServingSchema) -> DatabaseTable:
     """An empty table in the session's database, or else in an embedded one."""
-    database = Database.configured(spark) or Database.embedded(spark)
-    return DatabaseTable(database, REGIONAL, f"t{unique_name()}").create()
+    return DatabaseTable.new(Database.configured(spark) or Database.embedded(spark), schema)
+
+
+def _country_rows(
+    spark: SparkSession, data_dir: str, snapshot: str, days: DayRange = DATED
+) -> DataFrame:
+    totals = country_summary(countable(read_table(spark, data_dir, snapshot), days))
+    return materialize(conform(totals, COUNTRY).fitting)
 
 
 def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,24 +38,24 @@ def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def sink_replace_partitions(spark: SparkSession, data_dir: str, run_date: date = TODAY) -> DataFrame:
+def sink_replace_partitions(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Store the previous snapshot by day, then replace the recent days from the new one."""
-    reports, recent = read_table(spark, data_dir, "reports"), DayRange.looking_back(run_date)
+    reports, recent = read_table(spark, data_dir, "reports"), DayRange.looking_back(today)
     table = DayTable(spark, new_workspace(spark) / "reports", reports.schema)
     table.append(read_table(spark, data_dir, "reports_prior"))
     table.replace(in_range(reports, recent), recent)
     return table.read()
 
 
-def database_append(spark: SparkSession, data_dir: str, run_date: date = TODAY) -> DataFrame:
+def database_append(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Append the regional rows to a database table, and the recent days again; count each day.
 
     This is what overlapping loads do to a table when nothing is purged.
     """
-    table = _new_regional_table(spark)
+    table = _new_table(spark, REGIONAL)
     rows = read_table(spark, data_dir, REGIONAL.name).drop("id")
     table.append(rows)
-    table.append(lookback(rows, run_date))
+    table.append(lookback(rows, today))
     return (
         table.read()
         .groupBy(DAY)
@@ -65,6 +73,30 @@ def database_read(
     spark: SparkSession, data_dir: str, first: date = RELOAD_START, last: date = TODAY
 ) -> DataFrame:
     """Put the regional table into a database, ids included, and read a range of days out of it."""
-    table = _new_regional_table(spark)
+    table = _new_table(spark, REGIONAL)
     table.append(read_table(spark, data_dir, REGIONAL.name))
     return table.read(DayRange(first, last))
+
+
+def sink_jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the snapshot's country totals to an empty database table."""
+    table = _new_table(spark, COUNTRY)
+    table.append(_country_rows(spark, data_dir, "reports"))
+    return table.read().drop("id")
+
+
+def sink_jdbc_replace_range(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Store the previous snapshot's country totals, then replace the recent days from the new."""
+    table, recent = _new_table(spark, COUNTRY), DayRange.looking_back(today)
+    table.append(_country_rows(spark, data_dir, "reports_prior"))
+    table.replace(_country_rows(spark, data_dir, "reports", recent), recent)
+    return table.read().drop("id")
+
+
+def scan_jdbc(
+    spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, days: DayRange = HISTORY
+) -> DataFrame:
+    """Store the snapshot's country totals, and have the database select one country's days."""
+    table = _new_table(spark, COUNTRY)
+    table.append(_country_rows(spark, data_dir, "reports"))
+    return for_country(table.read(days), country).drop("id")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def read_folders(
     schema: StructType | None = None,
     **options: str | bool,
 ) -> DataFrame:
-    """Read the named partition folders of ``root``, with their keys as columns.
+    """Read the files directly in the named partition folders, with their keys as columns.
 
     No other folder is listed, so reading a few days of a long history costs only those days.
     """
@@ -68,7 +69,10 @@ def read_folders(
             raise FileNotFoundError(f"no partitions under {root}")
         return no_rows(spark, schema)
     reader = _reader(spark, schema).options(basePath=str(root), **options)
-    return reader.parquet(*(str(root / name) for name in folders))
+    rows = reader.parquet(*(str(root / name) for name in folders))
+    # Spark would also read subfolders of a partition. It applies this filter to its list of files.
+    last_key = PurePosixPath(folders[0]).name.partition("=")[0]
+    return rows.where(F.substring_index("_metadata.file_path", "/", -2).startswith(f"{last_key}="))
 
 
 def read_partitioned(

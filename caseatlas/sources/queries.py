@@ -17,7 +17,9 @@ def scan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_report_columns(read_snapshot(spark, table_path(data_dir, "reports")))
 
 
-def scan_modified_since(spark: SparkSession, data_dir: str, mark: datetime | None = None) -> DataFrame:
+def scan_modified_since(
+    spark: SparkSession, data_dir: str, mark: datetime | None = None
+) -> DataFrame:
     """The columns that the loads need, from the snapshot's files that are newer than ``mark``."""
     return read_if_modified(spark, table_path(data_dir, "reports"), REPORT_SCHEMA, mark)
 

@@ -44,7 +44,8 @@ def sliding_totals(reports: DataFrame) -> DataFrame:
 
 def band_rises(totals: DataFrame) -> DataFrame:
     """The days in ``sliding_totals`` whose band is higher than that of the day before."""
-    days = totals.select("*", F.posexplode(F.slice("totals", 2, 7)).alias("weekday", "confirmed_7d"))
+    monday_to_sunday = F.slice("totals", 2, 7)
+    days = totals.select("*", F.posexplode(monday_to_sunday).alias("weekday", "confirmed_7d"))
     banded = days.select(
         *_KEY,
         F.date_add("week", "weekday").alias(DAY),

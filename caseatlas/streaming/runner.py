@@ -25,7 +25,7 @@ def read_arrivals(
 
 
 def on_changes(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """Call ``apply`` with the rows that each batch added or changed. It may read them repeatedly."""
+    """Call ``apply`` with the rows that each batch added or changed, cached for rereading."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         batch.persist()

@@ -53,4 +53,5 @@ def current_status(spark: SparkSession, changes: str | Location) -> DataFrame:
     if not Location(spark, changes).exists():
         return no_rows(spark, schema)
     newest = F.max(F.struct(*schema.names[len(PLACE) :])).alias("newest")
-    return read_snapshot(spark, changes, schema).groupBy(*PLACE).agg(newest).select(*PLACE, "newest.*")
+    places = read_snapshot(spark, changes, schema).groupBy(*PLACE)
+    return places.agg(newest).select(*PLACE, "newest.*")

@@ -37,7 +37,8 @@ def follow_country_totals(reports: DataFrame, totals: DayTable) -> DataStreamWri
         weeks = totals.days_in(changed)
         totals.replace(upsert(totals.read(weeks), changed, [DAY, "country"]), weeks)
 
-    return on_changes(country_summary(countable(reports)).withColumn("week", week_start(DAY)), merge)
+    running = country_summary(countable(reports))
+    return on_changes(running.withColumn("week", week_start(DAY)), merge)
 
 
 def ranking_table(spark: SparkSession, root: str | Location) -> VersionedTable:
@@ -60,8 +61,9 @@ def follow_top_regions(
         ranked = top_k_per_group(current, ["week"], largest_first(), k)
         ranking.publish(ranked.select(*ranking.schema.names))
 
-    weekly = countable(reports).groupBy(week_start(DAY).alias("week"), place_label().alias("region"))
-    return on_changes(weekly.agg(F.sum("confirmed_change").alias("metric")), publish)
+    keys = week_start(DAY).alias("week"), place_label().alias("region")
+    running = countable(reports).groupBy(*keys).agg(F.sum("confirmed_change").alias("metric"))
+    return on_changes(running, publish)
 
 
 def snapshot_totals_table(spark: SparkSession, root: str | Location) -> VersionedTable:

@@ -165,6 +165,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def random_report(number: int, place: tuple, on: int) -> dict:
         home = _POSITIONS[_PLACES.index(place) % len(_POSITIONS)]
         latitude, longitude = rarely(home, *_POSITIONS, *_BROKEN_POSITIONS * 2)
+        loaded = moment(on + rarely(0, -1, 30), hours=chance.choice([0, 2.51]))
         return report(
             rarely(on, None, on - 1, on + 1),
             rarely(cases(), None),
@@ -175,7 +176,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             deaths_change=rarely(chance.randrange(3), None, -1, 500, MAX_INT),
             confirmed_total=rarely(on * 5, None, MAX_INT, -MAX_INT),
             deaths_total=rarely(on, None),
-            load_time=rarely(moment(on + rarely(0, -1, 30), hours=chance.randrange(2) * 9.51), None),
+            load_time=rarely(loaded, None),
             note=rarely(None, 'a "note",\nin two lines'),
         )
 

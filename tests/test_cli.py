@@ -46,9 +46,9 @@ def test_a_bad_call_names_the_argument_and_changes_nothing(run, tmp_path, line,
 def test_a_refused_call_exits_with_status_2():
     root = Path(caseatlas.__file__).parents[1]
     call = [sys.executable, "-m", "caseatlas", "daily"]
-    result = subprocess.run(call, cwd=root, capture_output=True, text=True, timeout=120, check=False)
+    result = subprocess.run(call, cwd=root, capture_output=True, timeout=120, check=False)
     assert result.returncode == 2
-    assert "--start-date" in result.stderr
+    assert b"--start-date" in result.stderr
 
 
 def test_single_stages_load_a_database(spark, run, tmp_path):
@@ -80,7 +80,8 @@ def test_nights_take_each_snapshot_once_and_feed_the_dashboard(spark, run, tmp_p
 
 def test_refresh_takes_an_explicit_start(spark, run, tmp_path):
     run("refresh --input {}/landing --warehouse {}/tables --start-date 2024-01-05")
-    assert_rows(Warehouse.at(spark, tmp_path / "tables").daily.read().select("updated"), [(day(9),)])
+    daily = Warehouse.at(spark, tmp_path / "tables").daily
+    assert_rows(daily.read().select("updated"), [(day(9),)])
 
 
 def test_a_ready_made_query_is_printed(run, awkward_data, capsys):

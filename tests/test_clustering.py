@@ -54,7 +54,8 @@ def test_markers_with_two_neighbours_that_outweigh_all_else(spark, size):
 
 
 def test_a_cluster_that_loses_all_points_is_started_again(spark):
-    vectors = spark.createDataFrame([([x], 1.0) for x in (0.0, 1.0, 10.0, 30.0)], ["vector", "weight"])
+    rows = [([position], 1.0) for position in (0.0, 1.0, 10.0, 30.0)]
+    vectors = spark.createDataFrame(rows, ["vector", "weight"])
     clustering = refine(vectors, np.array([[0.0], [20.0], [900.0]]))
     assert sorted(clustering.means[:, 0]) == [0.5, 10.0, 30.0]
 
@@ -73,7 +74,8 @@ def test_curve_clusters_are_tight_and_stable(spark, large_data):
     own = clusters.cluster[curves.index].to_numpy()
     costs = squared_distances(shapes, np.array([shapes[own == c].mean(axis=0) for c in range(8)]))
     assert (costs.argmin(axis=1) == own).mean() >= 0.95
-    assert costs[np.arange(len(own)), own].sum() <= 0.6 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
+    unclustered = ((shapes - shapes.mean(axis=0)) ** 2).sum()
+    assert costs[np.arange(len(own)), own].sum() <= 0.6 * unclustered
 
 
 def test_equal_shapes_share_a_cluster_whatever_their_size(spark):

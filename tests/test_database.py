@@ -3,6 +3,7 @@
 import pytest
 
 from caseatlas.days import DayRange
+from caseatlas.operators.filters import for_country
 from caseatlas.schema import REGIONAL
 from caseatlas.sinks.database import URL_SETTING, Database, DatabaseTable
 from tests.compare import assert_rows, rows_of
@@ -94,6 +95,11 @@ def test_one_large_day_is_read_in_parallel_with_the_range_pushed_down(spark, tab
     assert (rows.rdd.getNumPartitions(), rows.count()) == (table.database.connections, 100)
 
 
+def test_a_name_is_matched_exactly_although_the_database_ignores_trailing_spaces(spark, table):
+    table.replace(points(spark, point(1, 1, "Arda"), point(1, 2, "Arda "), point(1, 3, "arda")))
+    assert_rows(for_country(table.read(), "Arda", "region").select("confirmed"), [(1,)])
+
+
 def test_table_names_are_never_sql(spark):
     with pytest.raises(ValueError, match="plain table name"):
         DatabaseTable(Database(spark, "jdbc:derby:unused"), REGIONAL, "t; DROP TABLE t")

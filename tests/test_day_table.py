@@ -10,7 +10,7 @@ from caseatlas.locations import Location
 from caseatlas.schema import PLACE
 from caseatlas.sinks.day_table import DayTable
 from tests.compare import assert_rows, rows_of
-from tests.samples import arrow_table, day, frame, report
+from tests.samples import day, frame, report, write_reports
 
 
 def contents(table: DayTable) -> list[tuple]:
@@ -116,15 +116,14 @@ def test_appending_adds_files_and_skips_a_repeated_load_id(spark, table, tmp_pat
 
 def test_stray_files_are_not_read(table, tmp_path):
     before = contents(table)
-    (tmp_path / "backup").mkdir()
-    (tmp_path / "updated=2024-01-01.old").mkdir()
     for stray in (
         "stray.parquet",
         "backup/copy.parquet",
         "updated=2024-01-01.old/copy.parquet",
+        "updated=2024-01-01/backup/copy.parquet",
         "updated=2024-01-01/half.parquet.tmp",
     ):
-        pq.write_table(arrow_table("reports", [report(1)]), tmp_path / stray)
+        write_reports(tmp_path / stray, [report(1)])
     (tmp_path / "updated=2024-01-01" / "notes.txt").write_text("not data")
     assert contents(table) == before
 

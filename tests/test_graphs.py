@@ -75,7 +75,8 @@ def test_areas_match_all_pairs_in_crowds_at_the_pole_and_across_the_180th_meridi
         positions += scatter(chance, 90, 10 + crowd * 0.545, 60, 0.05)
     numbered = list(enumerate(positions))
     links = [(a, b) for (a, at), (b, to) in combinations(numbered, 2) if distance_km(at, to) <= 50]
-    assert area_ids(spark, positions) == list(lowest_reachable(range(len(positions)), links).values())
+    expected = lowest_reachable(range(len(positions)), links)
+    assert area_ids(spark, positions) == list(expected.values())
 
 
 @pytest.mark.parametrize(("gap_km", "areas"), [(49.999, 1), (50.0, 1), (50.001, 2)])

@@ -11,6 +11,7 @@ from caseatlas.days import DATED, DayRange
 from caseatlas.defaults import LAST_WEEK_END
 from caseatlas.models import fits, forecasts, queries
 from caseatlas.models.nowcast import estimate_final_totals
+from caseatlas.models.transmission import interval_weights, reproduction_numbers, weekday_factors
 from caseatlas.models.waves import find_waves
 from caseatlas.sources.tables import read_table
 from tests.compare import assert_rows, rows_of, run_sql
@@ -21,7 +22,8 @@ def test_the_forecast_beats_repeating_last_week(spark, large_data):
     result = queries.forecast_next_week(spark, large_data).toPandas()
     logs = np.log1p(result[["forecast", "last_week", "actual"]])
     assert len(result) >= 2000
-    assert (logs.forecast - logs.actual).abs().mean() <= 0.95 * (logs.last_week - logs.actual).abs().mean()
+    errors = logs.sub(logs.actual, axis=0).abs().mean()
+    assert errors.forecast <= 0.95 * errors.last_week
 
 
 def test_band_warnings_rank_well_and_beat_a_constant(spark, large_data):
@@ -73,8 +75,8 @@ def test_warnings_cover_the_regions_below_the_top_band_on_awkward_tables(spark,
 def test_rows_after_the_cutoff_change_no_prediction(spark, small_data, predict, table, outcome):
     everything = read_table(spark, small_data, table)
     known = everything.where(F.col("updated") <= LAST_WEEK_END).repartition(3)
-    with_future, without = (predict(rows, LAST_WEEK_END).drop(outcome) for rows in (everything, known))
-    assert rows_of(with_future) == rows_of(without)
+    with_future, without = (predict(rows, LAST_WEEK_END) for rows in (everything, known))
+    assert rows_of(with_future.drop(outcome)) == rows_of(without.drop(outcome))
 
 
 @pytest.mark.parametrize("weeks", [1, 2, 5])
@@ -145,5 +147,22 @@ def test_a_trickle_is_no_wave_and_a_rising_curve_has_not_subsided(spark):
     rows += [report(on, on, "Rising") for on in range(1, 60)]
     rows += [report(None, 500, "Undated"), report(1, -500, "Corrected"), report(1, 500, None)]
     waves = find_waves(frame(spark, rows), DATED)
-    expected = [("Rising", 1, day(1), day(59), False)]
-    assert_rows(waves.select("country_region", "wave", "start_day", "end_day", "subsided"), expected)
+    outlines = waves.select("country_region", "wave", "start_day", "end_day", "subsided")
+    assert_rows(outlines, [("Rising", 1, day(1), day(59), False)])
+
+
+def test_the_reproduction_number_of_a_planted_epidemic_is_recovered(spark):
+    cases = dict.fromkeys(range(1, 15), 10_000)
+    for on in range(15, 41):
+        cases[on] = int(1.3 * sum(cases[on - lag] * w for lag, w in interval_weights().items()))
+    rows = frame(spark, [report(on, count) for on, count in cases.items()])
+    estimates = reproduction_numbers(rows, DATED).orderBy("updated").collect()
+    assert [row.updated for row in estimates] == [day(on) for on in range(21, 41)]
+    assert [row.r for row in estimates] == pytest.approx([1.3] * 20, rel=1e-3)
+
+
+def test_a_weekend_dip_is_measured_in_spite_of_a_glitch(spark):
+    week = [12, 12, 12, 12, 12, 5, 5]
+    rows = [report(on, MAX_INT if on == 20 else week[(on - 1) % 7]) for on in range(1, 50)]
+    factors = weekday_factors(frame(spark, rows), DATED).select("weekday", "factor")
+    assert_rows(factors, [(weekday, cases / 10) for weekday, cases in enumerate(week)])

@@ -18,5 +18,6 @@ def test_query_matches_its_sql(spark, request, name, tables):
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
+def test_query_without_sql_finds_nothing_in_empty_tables(spark, empty_data, name):
+    grand_total = [(None, None, 0)] if name == "approx_reporting_places" else []
+    assert QUERIES[name](spark, empty_data).collect() == grand_total

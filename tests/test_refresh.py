@@ -158,10 +158,10 @@ def test_conforming_accepts_each_limit_and_rejects_the_next_value(spark):
 def test_only_changed_days_are_rewritten(spark, tmp_path):
     same = [report(1, 1, id=1), report(1, 2, id=2)]
     copy = report(2, id=3)
-    before = [*same, copy, report(3, 1, "Arda", "North", None, id=4), report(4, id=5)]
-    after = [*reversed(same), copy, copy, report(3, 1, "Arda", None, "North", id=4), report(5, id=6)]
-    before.append(report(6, latitude=-0.0, id=7))
-    after.append(report(6, latitude=NAN, id=7))
+    before = [*same, copy, report(3, 1, "Arda", "North", None, id=4)]
+    after = [*reversed(same), copy, copy, report(3, 1, "Arda", None, "North", id=4)]
+    before += [report(4, id=5), report(6, latitude=-0.0, id=7)]
+    after += [report(5, id=6), report(6, latitude=NAN, id=7)]
     daily = DayTable(spark, tmp_path, frame(spark, after).schema)
     refresh_daily(frame(spark, before), daily, DATED)
     untouched = set(tmp_path.glob("updated=2024-01-0[16]/*"))
@@ -184,6 +184,7 @@ def test_merging_again_changes_no_figure(spark):
 
 
 def test_a_second_repair_removes_nothing(spark):
-    once = maintenance.drop_copies(frame(spark, [point(1, 1), point(1, 1), point(1, 2)], REGIONAL.name))
+    stored = frame(spark, [point(1, 1), point(1, 1), point(1, 2)], REGIONAL.name)
+    once = maintenance.drop_copies(stored)
     assert_rows(once.select("id", "removed"), [(1, 1), (3, 0)])
     assert_rows(maintenance.drop_copies(once).select("id", "removed"), [(1, 0), (3, 0)])

@@ -9,13 +9,14 @@ from caseatlas.session import SHARED_FOLDER_SETTING, materialize, new_workspace,
 from tests.samples import day, frame, report
 
 
-def test_workspaces_and_checkpoints_go_to_the_folder_that_the_session_names(spark):
+def test_workspaces_and_intermediates_go_to_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     first, second = (str(new_workspace(spark)) for _ in range(2))
     assert first.startswith(str(folder))
     assert first != second
-    assert materialize(spark.range(3)).count() == 3
-    assert list(folder.glob("*/rdd-*/part-*"))
+    stored = materialize(spark.range(3))
+    assert stored.count() == 3
+    assert {str(folder) in file for file in stored.inputFiles()} == {True}
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -36,7 +36,9 @@ def test_a_partitioned_scan_reads_only_folders_of_its_keys_in_order(spark, tmp_p
 
 
 @pytest.mark.parametrize(("milliseconds_later", "rows"), [(None, 1), (-1, 1), (0, 0), (1, 0)])
-def test_only_files_strictly_newer_than_the_mark_are_read(spark, tmp_path, milliseconds_later, rows):
+def test_only_files_strictly_newer_than_the_mark_are_read(
+    spark, tmp_path, milliseconds_later, rows
+):
     file = write_reports(tmp_path / "snapshot.parquet", [report(1)])
     os.utime(file, (0, MODIFIED.replace(tzinfo=timezone.utc).timestamp()))
     assert modification_time(spark, tmp_path) == MODIFIED
