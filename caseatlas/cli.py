@@ -1,7 +1,6 @@
 """The command line. Every argument is checked before a table is touched."""
 
 import argparse
-import os
 import re
 import sys
 from collections.abc import Sequence
@@ -16,15 +15,14 @@ from caseatlas.locations import Location
 from caseatlas.plans import refresh
 from caseatlas.plans.ingest import Download, HeldSnapshot
 from caseatlas.plans.tables import ServingTarget, Warehouse, serving_folder
-from caseatlas.schema import COUNTRY, REGIONAL
+from caseatlas.schema import COUNTRY, DAY, FEED_SCHEMA, REGIONAL
 from caseatlas.session import build_session
 from caseatlas.sinks.database import Database, DatabaseTable
 from caseatlas.sinks.day_table import DayTable
 from caseatlas.sinks.versioned_table import VersionedTable
 from caseatlas.sources.files import modification_time, read_snapshot
-
-# Credentials come from the environment, so that they show in no process list or job log.
-_CREDENTIALS = {"user": "CASEATLAS_DB_USER", "password": "CASEATLAS_DB_PASSWORD"}
+from caseatlas.streaming import runner
+from caseatlas.streaming.jobs import JOBS
 
 _SERVING_STAGES = {
     "regional": (REGIONAL, refresh.refresh_regional),
@@ -70,19 +68,26 @@ def _folder_or_jdbc_url(text: str) -> str:
     return text if _is_jdbc(text) else _folder(text)
 
 
-def _database(spark: SparkSession, url: str) -> Database:
-    given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    return Database(spark, url, **given)
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse.at(spark, args.warehouse, args.database and Database.at(spark, args.database))
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse.at(spark, args.warehouse, args.database and _database(spark, args.database))
+def _existing_input(spark: SparkSession, args: argparse.Namespace) -> str:
+    if not Location(spark, args.input).exists():
+        raise UsageError(f"argument --input: {args.input} does not exist")
+    return args.input
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if not Location(spark, args.input).exists():
-        raise UsageError(f"argument --input: there is no snapshot at {args.input}")
-    return read_snapshot(spark, args.input)
+    return read_snapshot(spark, _existing_input(spark, args))
+
+
+def _daily_table(spark: SparkSession, args: argparse.Namespace) -> DayTable:
+    daily = DayTable(spark, args.input)
+    # A mistyped path would read as an empty table, and a load from it would empty its range.
+    if not daily.exists():
+        raise UsageError(f"argument --input: there is no daily table at {args.input}")
+    return daily
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -99,12 +104,9 @@ def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_serving(spark: SparkSession, args: argparse.Namespace) -> None:
     schema, stage = _SERVING_STAGES[args.stage]
-    daily = DayTable(spark, args.input)
-    # A mistyped path would read as an empty table, and so empty the range.
-    if not daily.exists():
-        raise UsageError(f"argument --input: there is no daily table at {args.input}")
+    daily = _daily_table(spark, args)
     if _is_jdbc(args.target):
-        table = DatabaseTable(_database(spark, args.target), schema)
+        table = DatabaseTable(Database.at(spark, args.target), schema)
     else:
         table = serving_folder(spark, args.target, schema)
     quarantine = VersionedTable(spark, args.quarantine or daily.root / "_quarantine" / schema.name)
@@ -122,15 +124,36 @@ def _run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     held = HeldSnapshot(spark, Location(spark, args.warehouse) / "source")
-    decision = held.ingest_if_newer(Download(args.input, modification_time(spark, args.input)))
+    landed = _existing_input(spark, args)
+    decision = held.ingest_if_newer(Download(landed, modification_time(spark, landed)))
     print(f"snapshot {decision}")
     if held.exists():
         refresh.refresh(held.read(), _warehouse(spark, args), args.run_date, args.start_date)
 
 
+def _run_follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = JOBS[args.job]
+    arrivals = runner.read_arrivals(spark, _existing_input(spark, args), FEED_SCHEMA)
+    writer = job.follow(arrivals, job.open_table(spark, args.target))
+    checkpoint = Location(spark, args.target) / "_progress"
+    if args.every is None:
+        runner.catch_up(spark, writer, checkpoint)
+    else:
+        continuously = writer.trigger(processingTime=f"{args.every} seconds")
+        runner.start(spark, continuously, checkpoint).awaitTermination()
+
+
+def _run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"days compacted: {len(_daily_table(spark, args).compact())}")
+
+
+def _run_inventory(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(_warehouse(spark, args).inventory().orderBy(DAY, ascending=False), args.output)
+
+
 def _run_create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     for schema in (REGIONAL, COUNTRY):
-        DatabaseTable(_database(spark, args.database), schema).create()
+        DatabaseTable(Database.at(spark, args.database), schema).create()
 
 
 def _run_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -185,6 +208,12 @@ def _build_parser() -> _Parser:
     stage("backfill", _run_backfill, "reload one day or all of them", "--input", *tables, "--day")
     panel_flags = ("--country", "--run-date", "--days", "--output")
     stage("dashboard", _run_dashboard, "answer all dashboard panels", *tables, *panel_flags)
+    stage("inventory", _run_inventory, "count what each table holds per day", *tables, "--output")
+    stage("compact", _run_compact, "merge the small files of the daily table", "--input")
+    follow = stage("follow", _run_follow, "keep a table current from arriving files", "--input")
+    follow.add_argument("job", choices=JOBS)
+    follow.add_argument("--target", type=_folder, required=True, help="table to keep")
+    follow.add_argument("--every", type=int, help="seconds between batches; default: catch up once")
     create = stage("create-tables", _run_create_tables, "create the serving tables in a database")
     create.add_argument("--database", required=True, **options["--database"])
     query = stage("query", _run_query, "run a ready-made query", "--data", "--output")

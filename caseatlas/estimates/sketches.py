@@ -11,11 +11,14 @@ from caseatlas.functions.hashing import row_hash
 from caseatlas.operators.filters import not_null
 from caseatlas.operators.summaries import by_measure, sum_measures
 from caseatlas.schema import DAY, PLACE, POINT
+from caseatlas.session import materialize
 
 # 2**14 HyperLogLog buckets take 8 kB and have a standard error of 0.8%.
 _LOG2_BUCKETS = 14
 # A percentile is off by at most one ten-thousandth of the values.
 _RANK_ACCURACY = 10_000
+# At most one counter in this many can be heavy, which bounds the share of light regions kept.
+_COUNTERS_PER_HEAVY_REGION = 8
 
 DELAY_PERCENTS = (50, 90, 99)
 
@@ -72,11 +75,18 @@ def report_delays(reports: DataFrame, percents: Sequence[int] = DELAY_PERCENTS)
 def heavy_regions(regional: DataFrame, one_in: int = 10_000) -> DataFrame:
     """The regions with at least one in ``one_in`` of all cases, and the ``total`` of those.
 
-    The ``estimate`` has no error: partial sums already shrink the shuffle to a row per region and
-    task, so a lossy counter would save little.
+    A first pass sums cases into a fixed number of counters by the hash of the region. A region can
+    be heavy only if its counter is, so the second pass shuffles little of the long tail, and the
+    ``estimate`` that it finds is exact.
     """
-    cases = regional.where(F.col("confirmed") > 0)
-    totals = cases.groupBy("region").agg(F.sum("confirmed").alias("estimate"))
-    total = cases.select(F.sum("confirmed")).scalar()
-    heavy = F.col("estimate").cast("decimal(20, 0)") * one_in >= F.col("total")
-    return totals.withColumn("total", total).where(heavy)
+    counter = F.pmod(F.xxhash64("region"), F.lit(_COUNTERS_PER_HEAVY_REGION * one_in))
+    cases = regional.where(F.col("confirmed") > 0).withColumn("counter", counter)
+    estimate = F.sum("confirmed").alias("estimate")
+    counters = materialize(cases.groupBy("counter").agg(estimate))
+
+    def heavy(sums: DataFrame) -> DataFrame:
+        shares = sums.withColumn("total", counters.select(F.sum("estimate")).scalar())
+        return shares.where(F.col("estimate").cast("decimal(20, 0)") * one_in >= F.col("total"))
+
+    candidates = cases.join(heavy(counters), "counter", "left_semi")
+    return heavy(candidates.groupBy("region").agg(estimate))

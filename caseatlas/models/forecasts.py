@@ -39,7 +39,7 @@ def forecast_cases(reports: DataFrame, cutoff: date) -> DataFrame:
     weeks = _weekly_history(countable(reports), PLACE, "confirmed_change", cutoff)
     outcome = _clip(F.log1p("next_cases") - F.log1p("cases"), _WILD_GROWTH)
     regression = LinearRegression(solver="normal", regParam=_REGULARISATION, weightCol="weight")
-    growth = _learn(regression, weeks, _trend_features(), outcome)
+    growth = _clip(_learn(regression, weeks, _trend_features(), outcome), _WILD_GROWTH)
     return weeks.where(F.col("week") == 0).select(
         *PLACE,
         F.col("cases").alias("last_week"),

@@ -11,13 +11,15 @@ from caseatlas.schema import DAY, PLACE
 
 
 def find_waves(
-    reports: DataFrame, days: DayRange, ratio: float = 2.0, margin: float = 3.0
+    reports: DataFrame, days: DayRange, ratio: float = 2.0, margin: float = 3.0, min_days: int = 5
 ) -> DataFrame:
     """One row per place and wave, numbered from 1, with its first, highest and last reported day.
 
     A trough ends a wave if the smoothed curve is clearly above it both before and after: by
     ``ratio`` times plus ``margin`` cases a day, which keeps out the noise of small places. The
-    waves of a place hold all its cases, unless it never reaches ``margin`` and so has none.
+    waves of a place hold all its cases. It has none if it never reaches ``margin``, or reported on
+    fewer than ``min_days`` days, as a misspelt name does.
+
     ``peak_level`` is in cases a day. A wave has ``subsided`` if it ends clearly below its peak.
     """
 
@@ -43,11 +45,11 @@ def find_waves(
     curves = _smoothed(daily_cases(countable(reports, days))).groupBy(*PLACE).agg(curve)
     first = F.col("curve")[0]
     start = state(first.level, first, F.array().cast("array<date>"))
-    split = curves.withColumn("ends", F.aggregate("curve", start, advance).ends)
-
     wave = F.size(F.filter("ends", lambda end: end < F.col(DAY))) + 1
     waves = (
-        split.select(*PLACE, "ends", F.inline("curve"))
+        curves.where(F.size("curve") >= min_days)
+        .withColumn("ends", F.aggregate("curve", start, advance).ends)
+        .select(*PLACE, "ends", F.inline("curve"))
         .groupBy(*PLACE, wave.alias("wave"))
         .agg(
             F.min(DAY).alias("start_day"),

@@ -31,14 +31,16 @@ class HeldSnapshot:
     run ahead of a failed copy, and it survives a restart.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Location):
+    def __init__(self, spark: SparkSession, root: str | Location, first_mark: datetime = EPOCH):
         self._table = VersionedTable(spark, root)
+        self._first_mark = first_mark
 
     def exists(self) -> bool:
         return self._table.version() > 0
 
     def mark(self) -> datetime:
-        return datetime.fromisoformat(self._table.notes().get("modified_at", EPOCH.isoformat()))
+        stored = self._table.notes().get("modified_at")
+        return datetime.fromisoformat(stored) if stored else self._first_mark
 
     def file_id(self) -> int | None:
         return self._table.notes().get("file_id")

@@ -5,7 +5,7 @@ next except through storage.
 """
 
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +53,15 @@ def replay_nights(files: DataFrame, rows: DataFrame, root: Location) -> DayTable
     """Run every night again: ingest if newer, refresh the daily table, refresh the country totals.
 
     Returns the totals. ``file_id`` travels through the daily table, so each total names the
-    snapshot that it came from. Missed nights are not caught up.
+    snapshot that it came from. The first complete snapshot is taken however old it is, and missed
+    nights are not caught up.
     """
     spark = rows.sparkSession
     schema = country_summary(rows, "file_id").schema
     totals = DayTable(spark, root / "country_totals", schema, sort_by=["country"], small_days=True)
     daily = DayTable(spark, root / "daily", rows.schema)
     for run_date, download in land_downloads(files, rows, root / "landing"):
-        held = HeldSnapshot(spark, root / "source")
+        held = HeldSnapshot(spark, root / "source", first_mark=datetime.min)
         held.ingest_if_newer(download)
         if held.exists():
             days = DayRange.looking_back(run_date)

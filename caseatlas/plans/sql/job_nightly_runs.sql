@@ -1,7 +1,7 @@
 WITH runs AS (
   SELECT *, row_number() OVER in_order AS number,
     coalesce(modified_at > greatest(
-      TIMESTAMP '1970-01-01',
+      TIMESTAMP '-infinity',
       max(modified_at) FILTER (is_complete)
         OVER (in_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     ), false) AS is_newer

@@ -24,6 +24,19 @@ REPORT_SCHEMA = T.StructType(
     + [T.StructField(name, T.LongType()) for name in CHANGES]
 )
 
+# All columns of a report file. A stream has to declare them before any file has arrived.
+FEED_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType())]
+    + [REPORT_SCHEMA[name] for name in (DAY, *PLACE, *POSITION)]
+    + [
+        T.StructField(name, T.IntegerType())
+        for name in (*CHANGES, "confirmed_total", "deaths_total", "recovered_change")
+    ]
+    + [T.StructField("load_time", T.TimestampNTZType()), T.StructField("note", T.StringType())]
+)
+
+PLACE_DDL = ", ".join(f"{name} string" for name in PLACE)
+
 _NARROWER_TYPES = {"bigint": ("int", "smallint", "tinyint"), "double": ("float",)}
 
 

@@ -1,8 +1,10 @@
 """Sessions, the shared folder for intermediate results, and jobs that run side by side."""
 
 import tempfile
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OVERRIDING = threading.RLock()
+
 Result = TypeVar("Result")
 
 
@@ -43,6 +47,27 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     )
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the block. Threads take turns, so each restores the originals."""
+    with _OVERRIDING:
+        originals = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in originals.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run as threads of the session's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -8,6 +8,7 @@ from there into the serving table in one transaction.
 from __future__ import annotations
 
 import math
+import os
 import re
 import tempfile
 import uuid
@@ -25,6 +26,9 @@ from caseatlas.session import runs_in_one_process
 
 URL_SETTING = "spark.caseatlas.database.url"
 
+# Credentials come from the environment, so that they show in no process list or job log.
+_CREDENTIALS = {"user": "CASEATLAS_DB_USER", "password": "CASEATLAS_DB_PASSWORD"}
+
 _STAGING_ATTEMPTS = 3
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
 
@@ -91,11 +95,17 @@ class Database:
         self.connections = connections
         self.options = options
 
+    @classmethod
+    def at(cls, spark: SparkSession, url: str) -> Database:
+        """The database at ``url``, with the user and password that the environment gives."""
+        given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+        return cls(spark, url, **given)
+
     @classmethod
     def configured(cls, spark: SparkSession) -> Database | None:
         """The database that the session names in ``spark.caseatlas.database.url``, if any."""
         url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else None
+        return cls.at(spark, url) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:

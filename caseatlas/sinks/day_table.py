@@ -25,7 +25,7 @@ from caseatlas.functions.dates import format_day
 from caseatlas.locations import Location, unique_name
 from caseatlas.operators.series import so_far, throughout
 from caseatlas.schema import DAY, PLACE, REPORT_SCHEMA
-from caseatlas.session import materialize
+from caseatlas.session import materialize, shuffle_partitions
 from caseatlas.sources.files import DATA_FILES, read_folders
 
 MAX_ROWS_PER_FILE = 262_144
@@ -144,8 +144,7 @@ class DayTable:
         origin = {"_path": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
         numbered = rows.withColumns(origin).join(files.select("_path", "_offset"), "_path", "left")
         new_file = F.floor((F.col("_offset") + F.col("_row")) / self.max_rows_per_file)
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        packed = numbered.repartition(tasks, self.key, new_file)
+        packed = numbered.repartition(shuffle_partitions(self.spark), self.key, new_file)
         self._load(packed.select(*rows.columns), days, unique_name())
         return days
 

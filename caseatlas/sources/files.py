@@ -12,7 +12,7 @@ from caseatlas.locations import Location
 
 DATA_FILES = "*.parquet"
 
-# Modification times are naive datetimes in UTC. This one is before every snapshot.
+# Modification times are naive datetimes in UTC, counted from here.
 EPOCH = datetime(1970, 1, 1)
 
 

@@ -10,7 +10,7 @@ from caseatlas.functions.dates import week_start
 from caseatlas.locations import Location
 from caseatlas.operators.cleaning import countable
 from caseatlas.operators.joins import join_alike
-from caseatlas.schema import DAY, PLACE
+from caseatlas.schema import DAY, PLACE, PLACE_DDL
 from caseatlas.sinks.day_table import DayTable
 from caseatlas.streaming.runner import on_changes
 
@@ -19,9 +19,8 @@ _KEY = (*PLACE, "week")
 
 def alert_table(spark: SparkSession, root: str | Location) -> DayTable:
     """The current alerts, in one folder per week."""
-    names = ", ".join(f"{name} string" for name in PLACE)
     figures = "confirmed_7d long, previous_band int, band int"
-    schema = StructType.fromDDL(f"{names}, {DAY} date, {figures}, week date")
+    schema = StructType.fromDDL(f"{PLACE_DDL}, {DAY} date, {figures}, week date")
     return DayTable(spark, root, schema, key="week")
 
 

@@ -12,65 +12,56 @@ from caseatlas.defaults import FIRST_DAY
 from caseatlas.session import new_workspace
 from caseatlas.sinks.day_table import DayTable
 from caseatlas.sources.tables import read_downloads, read_table
-from caseatlas.streaming import alerts, reports, status, totals
+from caseatlas.streaming.jobs import JOBS
 from caseatlas.streaming.replay import replay
+from caseatlas.streaming.reports import LATEST_COLUMNS, follow_daily
+from caseatlas.streaming.totals import follow_snapshots, snapshot_totals_table
 
 
-def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "reports").select(*reports.LATEST_COLUMNS)
+def _table_after_all_reports(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    job, workspace = JOBS[name], new_workspace(spark)
+    table = job.open_table(spark, workspace / name)
+    reports = read_table(spark, data_dir, "reports").select(*LATEST_COLUMNS)
+    replay(reports, lambda stream: job.follow(stream, table), workspace)
+    return table.read()
 
 
 def stream_daily(spark: SparkSession, data_dir: str, start: date = FIRST_DAY) -> DataFrame:
     """The daily table, loaded from arriving files with each row exactly once."""
-    source, workspace = read_table(spark, data_dir, "reports"), new_workspace(spark)
-    daily = DayTable(spark, workspace / "daily", source.schema)
-    replay(source, lambda stream: reports.follow_daily(stream, daily, DayRange(start)), workspace)
+    reports, workspace = read_table(spark, data_dir, "reports"), new_workspace(spark)
+    daily = DayTable(spark, workspace / "daily", reports.schema)
+    replay(reports, lambda stream: follow_daily(stream, daily, DayRange(start)), workspace)
     return daily.read()
 
 
 def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current report per place and day, as resent and corrected reports arrive."""
-    source, workspace = _figures(spark, data_dir), new_workspace(spark)
-    latest = DayTable(spark, workspace / "latest_reports", source.schema)
-    replay(source, lambda stream: reports.follow_latest_reports(stream, latest), workspace)
-    return latest.read().drop("load_time")
+    return _table_after_all_reports(spark, data_dir, "latest-reports").drop("load_time")
 
 
 def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily country totals, with late reports updating old days."""
-    source, workspace = _figures(spark, data_dir), new_workspace(spark)
-    table = totals.country_totals_table(spark, workspace / "country_totals")
-    replay(source, lambda stream: totals.follow_country_totals(stream, table), workspace)
-    return table.read().drop("week")
+    return _table_after_all_reports(spark, data_dir, "country-totals").drop("week")
 
 
 def stream_top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's top-ten case table, published anew after every batch."""
-    source, workspace = _figures(spark, data_dir), new_workspace(spark)
-    table = totals.ranking_table(spark, workspace / "top_regions")
-    replay(source, lambda stream: totals.follow_top_regions(stream, table), workspace)
-    return table.read()
+    return _table_after_all_reports(spark, data_dir, "top-regions")
 
 
 def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a place's seven-day case total climbed into a higher map band."""
-    source, workspace = _figures(spark, data_dir), new_workspace(spark)
-    table = alerts.alert_table(spark, workspace / "alerts")
-    replay(source, lambda stream: alerts.follow_band_alerts(stream, table), workspace)
-    return table.read().drop("week")
+    return _table_after_all_reports(spark, data_dir, "band-alerts").drop("week")
 
 
 def stream_place_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's first and latest report and its total, ignoring records delivered again."""
-    source, workspace = _figures(spark, data_dir), new_workspace(spark)
-    changes = workspace / "status_changes"
-    replay(source, lambda stream: status.follow_place_status(stream, changes), workspace)
-    return status.current_status(spark, changes)
+    return _table_after_all_reports(spark, data_dir, "place-status")
 
 
 def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country totals of the newest complete snapshot, with snapshots arriving out of order."""
     (files, rows), workspace = read_downloads(spark, data_dir), new_workspace(spark)
-    table = totals.snapshot_totals_table(spark, workspace / "country_totals")
-    replay(rows, lambda stream: totals.follow_snapshots(stream, files, table), workspace, "file_id")
+    table = snapshot_totals_table(spark, workspace / "country_totals")
+    replay(rows, lambda stream: follow_snapshots(stream, files, table), workspace, "file_id")
     return table.read()

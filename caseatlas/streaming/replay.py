@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caseatlas.locations import Location
-from caseatlas.session import side_by_side
+from caseatlas.session import shuffle_partitions, side_by_side
+from caseatlas.sources.files import DATA_FILES
 from caseatlas.streaming.runner import catch_up, read_arrivals
 
 
@@ -33,9 +34,14 @@ def replay(
         rows.where(delivery == number).write.parquet(str(outbox / names[number]))
 
     side_by_side(spark, *(partial(prepare, number) for number in range(deliveries)))
+    # Adaptive execution cannot merge partitions of state, so a small table gets fewer of them.
+    files = sum(len((outbox / name).names(DATA_FILES)) for name in names)
+    useful_tasks = max(files, spark.sparkContext.defaultParallelism)
+    state_partitions = min(shuffle_partitions(spark), useful_tasks)
     for name in names:
         (outbox / name).move_to(inbox / name)
-        catch_up(spark, follow(read_arrivals(spark, inbox, rows.schema)), workspace / "progress")
+        job = follow(read_arrivals(spark, inbox, rows.schema))
+        catch_up(spark, job, workspace / "progress", state_partitions)
 
 
 def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:

@@ -1,13 +1,15 @@
 """Streaming jobs that keep tables of reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from caseatlas.days import DayRange
+from caseatlas.days import DATED, DayRange
+from caseatlas.locations import Location
 from caseatlas.operators.cleaning import clean
 from caseatlas.operators.filters import drop_totals, not_null
 from caseatlas.operators.records import latest_reports
-from caseatlas.schema import CHANGES, DAY, PLACE, require_report_columns
+from caseatlas.schema import CHANGES, DAY, FEED_SCHEMA, PLACE, require_report_columns
 from caseatlas.sinks.day_table import DayTable
 from caseatlas.streaming.runner import on_changes
 
@@ -15,7 +17,7 @@ LATEST_COLUMNS = (DAY, *PLACE, "id", *CHANGES, "load_time")
 
 
 def follow_daily(
-    reports: DataFrame, daily: DayTable, days: DayRange, feed: str = "stream"
+    reports: DataFrame, daily: DayTable, days: DayRange = DATED, feed: str = "stream"
 ) -> DataStreamWriter:
     """Append the cleaned reports to the daily table, each exactly once.
 
@@ -27,8 +29,13 @@ def follow_daily(
     )
 
 
+def latest_table(spark: SparkSession, root: str | Location) -> DayTable:
+    """The current reports, each with the ``id`` and ``load_time`` that a newer one must beat."""
+    return DayTable(spark, root, StructType([FEED_SCHEMA[name] for name in LATEST_COLUMNS]))
+
+
 def follow_latest_reports(reports: DataFrame, latest: DayTable) -> DataStreamWriter:
-    """Keep one current report per day and place in ``latest``, a table of ``LATEST_COLUMNS``.
+    """Keep one current report per day and place. Null and negative changes stay as they are.
 
     The table is its own state: new rows compete with the stored ones of their days, so an older
     record never displaces a newer one, in whatever order and however often they come.

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from caseatlas.locations import Location
+from caseatlas.session import overridden
 from caseatlas.sources.files import DATA_FILES
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -38,24 +39,28 @@ def on_changes(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStr
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str | Location, **trigger
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str | Location,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a job, or resume it from the progress saved in ``checkpoint``.
 
     State never expires, so it is kept on disk in RocksDB unless the session chose another store.
+    It is split into ``state_partitions`` for good, by default as many as the session's shuffles.
     """
-    writer = writer.option("checkpointLocation", str(checkpoint))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str | Location) -> None:
+    settings = {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with overridden(spark, settings):
+        return writer.start(checkpointLocation=str(checkpoint))
+
+
+def catch_up(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str | Location,
+    state_partitions: int | None = None,
+) -> None:
     """Process whatever has arrived since the last run, and stop."""
-    start(spark, writer, checkpoint, availableNow=True).awaitTermination()
+    start(spark, writer.trigger(availableNow=True), checkpoint, state_partitions).awaitTermination()

@@ -11,12 +11,32 @@ from pyspark.sql.types import StructType
 
 from caseatlas.locations import Location
 from caseatlas.operators.cleaning import countable
-from caseatlas.schema import DAY, PLACE
+from caseatlas.schema import DAY, PLACE, PLACE_DDL
 from caseatlas.sources.files import no_rows, read_snapshot
 
 _STATUS = "records long, first_day date, last_day date, confirmed long, last_confirmed int"
 
 
+class StatusLog:
+    """A folder to which each batch adds the new status of the places that it changed."""
+
+    def __init__(self, spark: SparkSession, root: str | Location):
+        self.spark = spark
+        self.root = Location(spark, root)
+        self.schema = StructType.fromDDL(f"{PLACE_DDL}, {_STATUS}")
+
+    def append(self, changed: DataFrame) -> None:
+        changed.write.parquet(str(self.root), mode="append")
+
+    def read(self) -> DataFrame:
+        """Each place's newest status: the one with the most records, so repeats do no harm."""
+        if not self.root.exists():
+            return no_rows(self.spark, self.schema)
+        newest = F.max(F.struct(*self.schema.names[len(PLACE) :])).alias("newest")
+        places = read_snapshot(self.spark, self.root, self.schema).groupBy(*PLACE)
+        return places.agg(newest).select(*PLACE, "newest.*")
+
+
 def _first_deliveries(reports: DataFrame) -> DataFrame:
     """Each id the first time that it comes, however long ago that was.
 
@@ -31,8 +51,8 @@ def _first_deliveries(reports: DataFrame) -> DataFrame:
     return reports.mapInArrow(thin_out, reports.schema).dropDuplicates(["id"])
 
 
-def follow_place_status(reports: DataFrame, changes: str | Location) -> DataStreamWriter:
-    """Append the new status of the places that each batch changed to the folder ``changes``."""
+def follow_place_status(reports: DataFrame, log: StatusLog) -> DataStreamWriter:
+    """Publish the records, first and last day and cases of the places that each batch changed."""
     records = _first_deliveries(countable(reports).select("id", DAY, *PLACE, "confirmed_change"))
     last = F.max(F.struct(DAY, "id", "confirmed_change"))
     status = records.groupBy(*PLACE).agg(
@@ -43,15 +63,5 @@ def follow_place_status(reports: DataFrame, changes: str | Location) -> DataStre
         last["confirmed_change"].cast("int").alias("last_confirmed"),
     )
     return status.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _batch_id: changed.write.parquet(str(changes), mode="append")
+        lambda changed, _batch_id: log.append(changed)
     )
-
-
-def current_status(spark: SparkSession, changes: str | Location) -> DataFrame:
-    """Each place's newest status. That is the one with the most records, so repeats do no harm."""
-    schema = StructType.fromDDL(", ".join([*(f"{name} string" for name in PLACE), _STATUS]))
-    if not Location(spark, changes).exists():
-        return no_rows(spark, schema)
-    newest = F.max(F.struct(*schema.names[len(PLACE) :])).alias("newest")
-    places = read_snapshot(spark, changes, schema).groupBy(*PLACE)
-    return places.agg(newest).select(*PLACE, "newest.*")

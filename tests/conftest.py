@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from caseatlas.session import local_session
+from caseatlas.session import local_session, overridden
 from tests.samples import awkward_tables, write_data_folder
 
 
@@ -13,11 +14,6 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            # The jobs are too short to pay back an optimising compiler or a concurrent collector.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-                " -Djdk.lang.Process.launchMechanism=vfork"
-            ),
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with a clock change in March, which no result may depend on.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -31,19 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
-    originals = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            originals.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in reversed(originals.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(overridden(spark, values))
 
 
 @pytest.fixture(scope="session")

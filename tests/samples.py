@@ -200,7 +200,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     reports = with_copies(history(days))
 
     file_ids = chance.sample(range(100, 120), 8)
-    modified = [None, moment(74), moment(74), moment(74, microseconds=1), datetime(1970, 1, 1)]
+    modified = [datetime(1970, 1, 1), moment(74), moment(74), moment(74, microseconds=1), None]
     modified += [moment(80, hours=23), moment(80, hours=23), moment(88)]
     files = [
         {"file_id": file_id, "checked_at": moment(checked), "modified_at": at, "is_complete": whole}

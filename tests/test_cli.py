@@ -84,6 +84,20 @@ def test_refresh_takes_an_explicit_start(spark, run, tmp_path):
     assert_rows(daily.read().select("updated"), [(day(9),)])
 
 
+def test_a_followed_table_can_be_compacted_and_counted(spark, run, tmp_path, capsys):
+    follow = "follow daily --input {}/landing --target {}/tables/daily"
+    run(follow)
+    write_reports(tmp_path / "landing" / "late.parquet", [report(1, 5)])
+    run(follow)
+    run("compact --input {}/tables/daily")
+    run(follow)
+    assert "days compacted: 1" in capsys.readouterr().out
+
+    run("inventory --warehouse {}/tables --output {}/stock")
+    expected = [("daily", day(1), 2, 6, 0), ("daily", day(9), 1, 9, 0)]
+    assert_rows(spark.read.parquet(str(tmp_path / "stock")), expected)
+
+
 def test_a_ready_made_query_is_printed(run, awkward_data, capsys):
     run(f"query country_list --data {awkward_data}")
     assert "Veldoria" in capsys.readouterr().out

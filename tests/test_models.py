@@ -146,6 +146,7 @@ def test_a_trickle_is_no_wave_and_a_rising_curve_has_not_subsided(spark):
     rows = [report(on, on % 3, "Trickle") for on in range(1, 60)]
     rows += [report(on, on, "Rising") for on in range(1, 60)]
     rows += [report(None, 500, "Undated"), report(1, -500, "Corrected"), report(1, 500, None)]
+    rows += [report(9, 500, "Seen once")]
     waves = find_waves(frame(spark, rows), DATED)
     outlines = waves.select("country_region", "wave", "start_day", "end_day", "subsided")
     assert_rows(outlines, [("Rising", 1, day(1), day(59), False)])

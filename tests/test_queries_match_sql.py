@@ -1,8 +1,11 @@
 """Every ready-made query against its SQL statement, on ordinary, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from caseatlas.catalog import all_queries, equivalent_sql
+from caseatlas.session import side_by_side
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
@@ -10,11 +13,13 @@ WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-@pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
-    query, data_dir = QUERIES[name], request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+def test_query_matches_its_sql(spark, small_data, awkward_data, empty_data, name):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(QUERIES[name]), data_dir)
+
+    data_dirs = (small_data, awkward_data, empty_data)
+    side_by_side(spark, *(partial(check, data_dir) for data_dir in data_dirs))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

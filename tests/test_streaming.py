@@ -65,8 +65,7 @@ def test_a_late_report_updates_an_old_total_once(spark, tmp_path):
 
 
 def test_an_older_record_that_arrives_later_displaces_nothing(spark, tmp_path):
-    columns = frame(spark, []).select(*reports.LATEST_COLUMNS).schema
-    table = DayTable(spark, tmp_path / "latest", columns)
+    table = reports.latest_table(spark, tmp_path / "latest")
     feed = Feed(spark, tmp_path, lambda stream: reports.follow_latest_reports(stream, table))
     feed.deliver(report(1, 1, id=1, load_time=moment(5)), report(2, 2, id=2))
     feed.deliver(report(1, 3, id=3, load_time=moment(4)), report(1, 4, id=4), report(2, -5, id=5))
@@ -96,16 +95,16 @@ def test_a_late_report_withdraws_an_alert_of_the_following_week(spark, tmp_path)
 
 
 def test_a_record_that_is_delivered_again_changes_no_status(spark, tmp_path):
-    changes = tmp_path / "changes"
-    feed = Feed(spark, tmp_path, lambda stream: status.follow_place_status(stream, changes))
+    log = status.StatusLog(spark, tmp_path / "status")
+    feed = Feed(spark, tmp_path, lambda stream: status.follow_place_status(stream, log))
     arda, borea = report(5, 10, "Arda", id=1), report(5, 1, "Borea", id=2)
     feed.deliver(arda, arda, borea)
-    feed.deliver(arda, borea, report(1, 3, "Arda", id=3))
+    feed.deliver_with_crash_after(log, "append", arda, borea, report(1, 3, "Arda", id=3))
     assert_rows(
-        status.current_status(spark, changes).drop("admin_region_1", "admin_region_2"),
+        log.read().drop("admin_region_1", "admin_region_2"),
         [("Arda", 2, day(1), day(5), 13, 10), ("Borea", 1, day(5), day(5), 1, 1)],
     )
-    assert spark.read.parquet(str(changes)).count() == 3
+    assert spark.read.parquet(str(log.root)).where("country_region = 'Borea'").count() == 1
 
 
 def test_only_a_better_snapshot_replaces_the_totals_and_does_so_whole(spark, tmp_path):
