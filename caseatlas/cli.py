@@ -3,8 +3,9 @@
 import argparse
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,7 @@ class UsageError(ValueError):
 
 
 class _Parser(argparse.ArgumentParser):
-    def error(self, message: str):
+    def error(self, message: str) -> NoReturn:
         raise UsageError(f"{self.prog}: {message}")
 
 
@@ -84,7 +85,6 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _daily_table(spark: SparkSession, args: argparse.Namespace) -> DayTable:
     daily = DayTable(spark, args.input)
-    # A mistyped path would read as an empty table, and a load from it would empty its range.
     if not daily.exists():
         raise UsageError(f"argument --input: there is no daily table at {args.input}")
     return daily
@@ -114,8 +114,7 @@ def _run_serving(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    snapshot = _snapshot(spark, args)
-    refresh.refresh(snapshot, _warehouse(spark, args), args.run_date, args.start_date)
+    refresh.refresh(_snapshot(spark, args), _warehouse(spark, args), args.run_date, args.start_date)
 
 
 def _run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -185,22 +184,23 @@ def _build_parser() -> _Parser:
         "--output": {"type": _folder, "help": "new folder for the result; default: print it"},
     }
 
-    def stage(name: str, run_stage, summary: str, *flags: str) -> _Parser:
+    def stage(name: str, run_stage: Callable, summary: str, *flags: str) -> _Parser:
         command = stages.add_parser(name, help=summary, description=summary)
         command.set_defaults(run_stage=run_stage)
         for flag in flags:
             command.add_argument(flag, **options[flag])
         return command
 
-    def single_table(name: str, run_stage, summary: str, target_type, *flags: str) -> None:
-        command = stage(name, run_stage, summary, "--input", *flags)
+    def loads_one_table(command: _Parser, target_type: Callable[[str], str]) -> None:
         command.add_argument("--target", type=target_type, required=True, help="table to load")
         command.add_argument("--start-date", type=_day, required=True, help="first day to replace")
 
-    single_table("daily", _run_daily, "clean a snapshot into the daily table", _folder)
+    daily = stage("daily", _run_daily, "clean a snapshot into the daily table", "--input")
+    loads_one_table(daily, _folder)
     for name in _SERVING_STAGES:
         summary = f"sum the daily table into the {name} table, in a folder or at a JDBC URL"
-        single_table(name, _run_serving, summary, _folder_or_jdbc_url, "--quarantine")
+        serving = stage(name, _run_serving, summary, "--input", "--quarantine")
+        loads_one_table(serving, _folder_or_jdbc_url)
 
     tables, dates = ("--warehouse", "--database"), ("--run-date", "--start-date")
     stage("refresh", _run_refresh, "reload the last days of all tables", "--input", *tables, *dates)

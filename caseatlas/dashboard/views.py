@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caseatlas.functions.dates import format_day, parse_day, week_start
 from caseatlas.operators.range_ranking import RANGE, top_k_per_range
 from caseatlas.operators.ranking import TABLE_ROWS
+from caseatlas.operators.series import with_dates
 from caseatlas.schema import DAY, MEASURES
 
 DEFAULT_FROM, DEFAULT_TO = "now-7d", "now"
@@ -57,22 +58,14 @@ def trends_per_view(views: DataFrame, countries: DataFrame, default_country: str
     Views and stored days meet on country and week. That spreads the views of the most popular
     country over many keys, and compares a view only with the weeks that it overlaps.
     """
-    oldest, newest = (countries.select(end(DAY)).scalar() for end in (F.min, F.max))
-    asked = (
-        resolve_ranges(views, "country")
-        .where(F.col("status") == "ok")
-        .select(
-            "view_id",
-            F.coalesce("country", F.lit(default_country)).alias("country"),
-            F.greatest("first_day", oldest).alias("first_day"),
-            F.least("last_day", newest).alias("last_day"),
-        )
-    )
     first, last = map(F.col, RANGE)
-    weeks = F.sequence(week_start(first), last, F.expr("INTERVAL 7 DAYS"))
+    stored = countries.withColumn("week", week_start(DAY))
+    usable = resolve_ranges(views, "country").where(F.col("status") == "ok")
     return (
-        asked.withColumn("week", F.explode(F.when(first <= last, weeks)))
-        .join(countries.withColumn("week", week_start(DAY)), ["country", "week"])
+        with_dates(usable, week_start(first), last, stored.select("week"))
+        .withColumn("week", F.explode("dates"))
+        .withColumn("country", F.coalesce("country", F.lit(default_country)))
+        .join(stored, ["country", "week"])
         .where(F.col(DAY).between(first, last))
         .withColumns({name: F.col(name).cast("long") for name in MEASURES})
         .select("view_id", F.col(DAY).alias("time"), *MEASURES)

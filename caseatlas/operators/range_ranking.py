@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.operators.ranking import TABLE_ROWS, largest_first, top_k_per_group
+from caseatlas.operators.series import with_dates
 from caseatlas.schema import DAY
 from caseatlas.session import materialize
 
@@ -32,7 +33,11 @@ def top_k_per_range(
     """
     first, last = map(F.col, RANGE)
     daily = materialize(rows.groupBy(key, DAY).agg(F.sum(measure).alias("metric")))
-    range_days = materialize(_days_of_ranges(ranges, daily))
+    range_days = materialize(
+        with_dates(ranges, first, last, daily.select(DAY)).select(
+            *ranges.columns, F.size("dates").alias("days"), F.explode("dates").alias(DAY)
+        )
+    )
 
     def ranked(pairs: DataFrame) -> DataFrame:
         distinct = materialize(pairs.select(*ranges.columns, key).distinct())
@@ -50,14 +55,3 @@ def top_k_per_range(
     lowest = hurdles.groupBy(DAY).agg(F.min("daily_bar").alias("lowest_bar"))
     strong_days = daily.join(lowest, DAY).where(F.col("metric") >= F.col("lowest_bar"))
     return ranked(strong_days.join(hurdles, DAY).where(F.col("metric") >= F.col("daily_bar")))
-
-
-def _days_of_ranges(ranges: DataFrame, daily: DataFrame) -> DataFrame:
-    """One row per range and day of it within the data's own span; ``days`` counts them."""
-    oldest, newest = daily.agg(F.min(F.unix_date(DAY)), F.max(F.unix_date(DAY))).first()
-    start = F.greatest(F.unix_date("first_day"), F.lit(oldest or 0))
-    end = F.least(F.unix_date("last_day"), F.lit(newest or 0))
-    numbered = ranges.where(start <= end).select(
-        "*", (end - start + 1).alias("days"), F.explode(F.sequence(start, end)).alias(DAY)
-    )
-    return numbered.withColumn(DAY, F.date_from_unix_date(DAY))

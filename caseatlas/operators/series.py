@@ -44,6 +44,16 @@ def median(values: Column) -> Column:
     return (lower + upper) / 2
 
 
+def with_dates(ranges: DataFrame, first: Column, last: Column, occurring: DataFrame) -> DataFrame:
+    """Add ``dates``: those from ``first`` to ``last`` that the one column of ``occurring`` holds.
+
+    Unlike a sequence of all dates, this stays short if a range or a mistyped day is centuries out.
+    """
+    calendar = occurring.select(F.collect_set(*occurring.columns)).scalar()
+    within = F.filter("dates", lambda date: date.between(first, last))
+    return ranges.withColumn("dates", calendar).withColumn("dates", within)
+
+
 def fill_days(
     series: DataFrame, keys: Sequence[str], measure: str, reach: int | None = None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,14 @@ _SQL_TYPES = {
 }
 
 
+class _Staging(NamedTuple):
+    """A staging table, and what it must hold."""
+
+    name: str
+    columns: list[str]
+    row_count: int
+
+
 def _unused_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
@@ -65,9 +74,10 @@ class Transaction:
         condition = " AND ".join(f"{self.quoted(DAY)} {sign} ?" for sign in bounds)
         return condition or "1 = 1", list(bounds.values())
 
-    def execute(self, sql: str, values: Sequence[date] = ()) -> None:
+    def execute(self, sql: str, values: Sequence[date] = ()) -> int:
+        """Run a statement, and return how many rows it changed."""
         with closing(self._prepare(sql, values)) as statement:
-            statement.execute()
+            return statement.executeLargeUpdate()
 
     def number(self, sql: str, values: Sequence[date] = ()) -> int:
         """The result of a query for one whole number; 0 if that is NULL."""
@@ -198,48 +208,50 @@ class DatabaseTable:
 
         Rows that bring their own ``id`` keep it. Not every database moves its counter past those.
         """
-        with self._staged(rows) as (staging, columns), self.database.transaction() as sql:
-            self._insert(sql, staging, columns)
+        with self._staged(rows) as staged, self.database.transaction() as sql:
+            self._insert(sql, staged)
 
     def replace(self, rows: DataFrame, days: DayRange = ALL_DAYS) -> None:
         """Make ``rows`` the whole content of ``days``. Removal and insertion commit together."""
-        with self._staged(rows) as (staging, columns), self.database.transaction() as sql:
+        with self._staged(rows) as staged, self.database.transaction() as sql:
             within, bounds = sql.within(days)
-            if sql.number(f"SELECT COUNT(*) FROM {staging} WHERE NOT ({within})", bounds):
+            if sql.number(f"SELECT COUNT(*) FROM {staged.name} WHERE NOT ({within})", bounds):
                 raise ValueError("rows outside the days to replace")
             sql.execute(f"DELETE FROM {self.name} WHERE {within}", bounds)
-            self._insert(sql, staging, columns)
+            self._insert(sql, staged)
 
-    def _insert(self, sql: Transaction, staging: str, columns: Sequence[str]) -> None:
-        names = sql.quoted(*columns)
-        sql.execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}")
+    def _insert(self, sql: Transaction, staged: _Staging) -> None:
+        names = sql.quoted(*staged.columns)
+        insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staged.name}"
+        # A task that Spark has given up on can still commit, at any time.
+        if sql.execute(insert) != staged.row_count:
+            raise RuntimeError(f"the staged rows for {self.name} changed during the load")
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, list[str]]]:
-        """Hold exactly ``rows`` in a table of this load's own; yields its name and columns."""
+    def _staged(self, rows: DataFrame) -> Iterator[_Staging]:
+        """Hold exactly ``rows`` in a table of this load's own."""
         columns = ["id", *self.schema.columns] if "id" in rows.columns else self.schema.columns
         rows = rows.select(*columns).withColumns(
             {name: F.when(~F.isnan(name), F.col(name)) for name in self.schema.coordinates}
         )
-        staging = _unused_name(f"{self.name}_load")
-        self._write(rows.where(F.lit(False)), staging, "errorifexists")
+        staging = _Staging(_unused_name(f"{self.name}_load"), columns, rows.count())
+        self._write(rows.where(F.lit(False)), staging.name, "errorifexists")
         try:
             self._fill(rows, staging)
-            yield staging, columns
+            yield staging
         finally:
             with self.database.transaction() as sql:
-                sql.execute(f"DROP TABLE {staging}")
+                sql.execute(f"DROP TABLE {staging.name}")
 
-    def _fill(self, rows: DataFrame, staging: str) -> None:
+    def _fill(self, rows: DataFrame, staging: _Staging) -> None:
         """Write until the count is right: a task that is repeated after its commit doubles rows."""
-        expected = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
-            self._write(rows, staging, "append")
+            self._write(rows, staging.name, "append")
             with self.database.transaction() as sql:
-                if sql.number(f"SELECT COUNT(*) FROM {staging}") == expected:
+                if sql.number(f"SELECT COUNT(*) FROM {staging.name}") == staging.row_count:
                     return
-                sql.execute(f"DELETE FROM {staging}")
-        raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")
+                sql.execute(f"DELETE FROM {staging.name}")
+        raise RuntimeError(f"could not stage exactly {staging.row_count} rows for {self.name}")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.save(

@@ -145,6 +145,8 @@ class DayTable:
         numbered = rows.withColumns(origin).join(files.select("_path", "_offset"), "_path", "left")
         new_file = F.floor((F.col("_offset") + F.col("_row")) / self.max_rows_per_file)
         packed = numbered.repartition(shuffle_partitions(self.spark), self.key, new_file)
+        # If only undated rows are read, no folder name tells Spark that the key is a date.
+        packed = packed.withColumn(self.key, F.col(self.key).cast("date"))
         self._load(packed.select(*rows.columns), days, unique_name())
         return days
 

@@ -87,6 +87,21 @@ def test_a_task_that_is_repeated_after_its_commit_adds_no_rows(spark, table, mon
     assert contents(table, DayRange(day(4))) == [(day(4), 4)]
 
 
+def test_a_lost_task_that_commits_late_fails_the_load_and_doubles_nothing(
+    spark, table, monkeypatch
+):
+    before, fill = contents(table), DatabaseTable._fill
+
+    def fill_with_a_straggler(self, rows, staging):
+        fill(self, rows, staging)
+        self._write(rows, staging.name, "append")
+
+    monkeypatch.setattr(DatabaseTable, "_fill", fill_with_a_straggler)
+    with pytest.raises(RuntimeError, match="changed during the load"):
+        table.replace(points(spark, point(4, 4)))
+    assert contents(table) == before
+
+
 def test_one_large_day_is_read_in_parallel_with_the_range_pushed_down(spark, table, capsys):
     table.append(points(spark, *(point(2, 0) for _ in range(99))))
     rows = table.read(DayRange.single(day(2)))

@@ -168,3 +168,11 @@ def test_compaction_keeps_a_column_that_only_later_deliveries_have(spark, tmp_pa
     table.compact()
     stored = spark.read.parquet(str(tmp_path), mergeSchema=True)
     assert_rows(stored.select("id", "tests"), [(1, None), (1, None), (2, None), (2, 9)])
+
+
+def test_undated_rows_alone_can_be_compacted(spark, table):
+    for _ in range(2):
+        table.append(frame(spark, [report(None, 7)]))
+    before = contents(table)
+    assert table.compact() == {None}
+    assert contents(table) == before

@@ -87,6 +87,8 @@ def test_a_bad_snapshot_or_stage_fails_before_anything_is_written(spark, tmp_pat
         backfill(unusable, warehouse)
     with pytest.raises(ValueError, match="weekly"):
         load(reports, warehouse, ALL_DAYS, ["daily", "weekly"])
+    with pytest.raises(FileNotFoundError, match="no daily table"):
+        load(reports, warehouse, ALL_DAYS, ["country"])
     assert not any(tmp_path.iterdir())
 
 
