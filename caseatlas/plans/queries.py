@@ -173,7 +173,9 @@ def daily_append_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in replay.monthly_deliveries(snapshot):
         daily.append(clean(delivery))
     daily.compact()
-    totals = day_totals(daily.read(), F.count_distinct(replay.delivery_month()).alias("deliveries"))
+    # In a struct, so that the delivery without a month is counted too.
+    deliveries = F.count_distinct(F.struct(replay.delivery_month()))
+    totals = day_totals(daily.read(), deliveries.alias("deliveries"))
     return totals.join(daily.files().groupBy(DAY).agg(F.count("*").alias("file_count")), DAY)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.days import DayRange
+from caseatlas.functions.dates import day_literal
 from caseatlas.locations import Location
 from caseatlas.operators.summaries import country_summary
 from caseatlas.plans.ingest import TAKEN, Download, HeldSnapshot
@@ -58,7 +59,7 @@ def replay_nights(files: DataFrame, rows: DataFrame, root: Location) -> DayTable
     """
     spark = rows.sparkSession
     schema = country_summary(rows, "file_id").schema
-    totals = DayTable(spark, root / "country_totals", schema, sort_by=["country"], small_days=True)
+    totals = DayTable(spark, root / "country_totals", schema, sort_by=["country"])
     daily = DayTable(spark, root / "daily", rows.schema)
     for run_date, download in land_downloads(files, rows, root / "landing"):
         held = HeldSnapshot(spark, root / "source", first_mark=datetime.min)
@@ -71,11 +72,16 @@ def replay_nights(files: DataFrame, rows: DataFrame, root: Location) -> DayTable
 
 
 def delivery_month() -> Column:
-    """The calendar month in which a report was loaded, as text that is never null."""
-    return F.coalesce(F.trunc(F.to_date("load_time"), "month").cast("string"), F.lit("unknown"))
+    """The first day of the calendar month in which a report was loaded."""
+    return F.trunc(F.to_date("load_time"), "month").alias("month")
 
 
 def monthly_deliveries(reports: DataFrame) -> Iterator[DataFrame]:
-    """Split reports by the month of ``load_time``; those without one come last, together."""
-    for (month,) in sorted(reports.select(delivery_month()).distinct().collect()):
-        yield reports.where(delivery_month() == month)
+    """Split reports by the month of ``load_time``; those without one come together."""
+    loaded = F.col("load_time")
+    for (month,) in reports.select(delivery_month()).distinct().orderBy("month").collect():
+        if month is None:
+            yield reports.where(loaded.isNull())
+        else:
+            start = day_literal(month)
+            yield reports.where((loaded >= start) & (loaded < F.add_months(start, 1)))

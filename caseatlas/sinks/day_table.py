@@ -25,10 +25,11 @@ from caseatlas.functions.dates import format_day
 from caseatlas.locations import Location, unique_name
 from caseatlas.operators.series import so_far, throughout
 from caseatlas.schema import DAY, PLACE, REPORT_SCHEMA
-from caseatlas.session import materialize, shuffle_partitions
+from caseatlas.session import estimated_bytes, materialize, shuffle_partitions
 from caseatlas.sources.files import DATA_FILES, read_folders
 
 MAX_ROWS_PER_FILE = 262_144
+_SMALL_LOAD_BYTES = 8 * 2**20
 
 # Spark's folder name for a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -56,8 +57,7 @@ def _folder_day(name: str) -> date | None:
 class DayTable:
     """The table under ``root``, in folders ``key=YYYY-MM-DD`` of files sorted by ``sort_by``.
 
-    Loads store every column that they are given; reads return the columns of ``schema``. Set
-    ``small_days`` if a day always fits one task, as with one row per country.
+    Loads store every column that they are given; reads return the columns of ``schema``.
     """
 
     def __init__(
@@ -69,7 +69,6 @@ class DayTable:
         key: str = DAY,
         sort_by: Sequence[str] = PLACE,
         max_rows_per_file: int = MAX_ROWS_PER_FILE,
-        small_days: bool = False,
     ):
         self.spark = spark
         self.root = Location(spark, root)
@@ -77,7 +76,6 @@ class DayTable:
         self.key = key
         self.sort_by = sort_by
         self.max_rows_per_file = max_rows_per_file
-        self.small_days = small_days
         self._pending = self.root / "_pending"
         self._superseded = self._pending / "superseded"
         self._history = self.root / "_history"
@@ -158,9 +156,10 @@ class DayTable:
         return read_folders(self.spark, parent, folders, self.schema).select(*self.schema.names)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        if self.small_days:
+        """Gather each day's rows to avoid small files, but split a large day over many tasks."""
+        if estimated_bytes(rows) <= _SMALL_LOAD_BYTES:
+            # No day is large, and rebalancing would leave one task to write all the files in turn.
             return rows.repartition(self.spark.sparkContext.defaultParallelism, self.key)
-        # Gathers each day to avoid small files, but splits a large day over many tasks.
         return rows.hint("rebalance", self.key)
 
     def _write(self, rows: DataFrame, staging: Location) -> None:

@@ -24,7 +24,7 @@ _TOTALS = f"{DAY} date, country string, death long, confirmed long"
 def country_totals_table(spark: SparkSession, root: str | Location) -> DayTable:
     """Daily country totals, in one folder per week since a day has so few rows."""
     schema = StructType.fromDDL(f"{_TOTALS}, week date")
-    return DayTable(spark, root, schema, key="week", sort_by=[DAY, "country"], small_days=True)
+    return DayTable(spark, root, schema, key="week", sort_by=[DAY, "country"])
 
 
 def follow_country_totals(reports: DataFrame, totals: DayTable) -> DataStreamWriter:

@@ -98,7 +98,7 @@ def test_one_huge_group_gets_its_totals_in_many_tasks(spark, settings):
 
 def test_one_huge_day_is_written_by_many_tasks(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
-    rows = spark.range(0, 80_000, numPartitions=8).withColumn("updated", F.lit(day(1)))
+    rows = spark.range(0, 1_600_000, numPartitions=8).withColumn("updated", F.lit(day(1)))
     DayTable(spark, tmp_path, rows.schema, sort_by=["id"]).append(rows)
     assert len(list(tmp_path.glob("updated=2024-01-01/*.parquet"))) == 8
 
