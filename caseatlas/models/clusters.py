@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from caseatlas.days import DayRange
 from caseatlas.functions.dates import day_literal
 from caseatlas.functions.positions import is_mappable
-from caseatlas.operators.components import with_components
 from caseatlas.operators.filters import in_range
 from caseatlas.operators.kmeans import fit_kmeans
-from caseatlas.operators.proximity import linked_cubes, with_cubes
+from caseatlas.operators.proximity import cube_groups, with_cubes
 from caseatlas.schema import DAY, POINT, POSITION
 from caseatlas.session import materialize
 
@@ -33,7 +32,8 @@ def outbreak_areas(
     )
     # An area is summed over its cubes, of which the globe has a fixed number, not over its points.
     area = Window.partitionBy("component")
-    areas = with_components(cubes, "cube", linked_cubes(hot)).select(
+    grouped = cube_groups(hot).label(cubes, "cube")
+    areas = grouped.select(
         "cube",
         F.min("id").over(area).alias("cluster_id"),
         F.sum("points").over(area).alias("cluster_points"),

@@ -6,6 +6,7 @@ MapReduce and Beyond" (2014), which take a logarithmic number of passes even on
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -21,16 +22,27 @@ from caseatlas.session import materialize
 _BATCHES_AT_ONCE = 100
 
 
-def with_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """Add ``component``: the lowest ``key`` that a chain of links joins each node to.
+@dataclass(frozen=True)
+class Components:
+    """``links`` from every ``node`` to the lowest node of its component, its ``parent``.
 
-    ``links`` has two columns of non-null keys, in either order.
+    The lowest nodes themselves have no link.
     """
+
+    links: DataFrame
+
+    def label(self, rows: DataFrame, key: str, name: str = "component") -> DataFrame:
+        """Put the lowest node that each row's ``key`` is connected to into the column ``name``."""
+        joined = rows.join(self.links.toDF(key, "_lowest"), key, "left")
+        return joined.withColumn(name, F.coalesce("_lowest", key)).drop("_lowest")
+
+
+def find_components(links: DataFrame) -> Components:
+    """The components of a graph given as two columns of non-null nodes, in either order."""
     edges = materialize(_join_up_in_tasks(_downward(links)))
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    labelled = nodes.join(edges.toDF(key, "component"), key, "left")
-    return labelled.withColumn("component", F.coalesce("component", key))
+    return Components(edges)
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -2,20 +2,21 @@
 
 Space is cut into cubes so small that the positions in one are all linked, as in Gan and Tao,
 "DBSCAN Revisited" (2015). What remains is to decide for neighbouring cubes whether any two of their
-positions are linked. Bounding boxes and one position from each settle most pairs; the others are
-split into smaller boxes and tried again. A crowded cube is thus never compared position by
-position, and the graph of cubes is bounded by the Earth's surface, not by the data.
+positions are linked. Bounding boxes and one position from each settle most pairs. The others,
+unless already connected by another way, are split into smaller boxes and tried again. A crowded
+cube is thus never compared position by position, and the graph of cubes is bounded by the Earth's
+surface, not by the data.
 """
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
 from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.functions.positions import EARTH_RADIUS_KM, chord_km, on_sphere
+from caseatlas.operators.components import Components, find_components
 from caseatlas.session import materialize
 
 _AXES = ("x", "y", "z")
@@ -40,26 +41,29 @@ def with_cubes(rows: DataFrame, distance_km: float) -> DataFrame:
     return located.withColumn("cube", sum(map(operator.mul, map(F.floor, _AXES), _STRIDES)))
 
 
-def linked_cubes(located: DataFrame) -> DataFrame:
-    """Pairs ``a_cube``, ``b_cube`` that hold linked positions, among rows from ``with_cubes``."""
-    members = located.select("cube", *_AXES).distinct().withColumn("box", _corner(0))
+def cube_groups(located: DataFrame) -> Components:
+    """The groups of cubes that chains of linked positions connect, among rows of ``with_cubes``."""
+    members = located.select("cube", *_AXES).withColumn("box", _corner(0))
     boxes = _summarise(members, "cube")
     pairs = (
         _as_side(boxes, "a")
         .withColumn("step", F.explode(F.lit(_neighbour_steps())))
         .join(_as_side(boxes, "b"), F.col("b_cube") == F.col("a_cube") + F.col("step"))
     )
-    cubes, links = ["a_cube", "b_cube"], []
+    groups = None
     for depth in count(1):
         near = materialize(pairs.where(_box_gap() <= _REACH + _SLACK / 2))
-        links.append(near.where(_sample_distance() <= _REACH + _SLACK).select(*cubes).distinct())
-        undecided = materialize(near.join(links[-1], cubes, "left_anti"))
+        links = near.where(_sample_distance() <= _REACH + _SLACK).select("a_cube", "b_cube")
+        groups = find_components(links if groups is None else links.union(groups.links))
+        # From here on a cube goes by its group, and pairs within one group need no decision.
+        regrouped = groups.label(groups.label(near, "a_cube", "a_cube"), "b_cube", "b_cube")
+        undecided = materialize(regrouped.where(F.col("a_cube") != F.col("b_cube")))
         if undecided.isEmpty():
-            return reduce(DataFrame.union, links)
+            return groups
         members = materialize(_split(members, undecided, depth))
         boxes = _summarise(members, "parent")
         pairs = (
-            undecided.select(*cubes, "a_box", "b_box")
+            undecided.select("a_cube", "b_cube", "a_box", "b_box")
             .withColumnsRenamed({"a_box": "a_parent", "b_box": "b_parent"})
             .join(_as_side(boxes, "a"), "a_parent")
             .join(_as_side(boxes, "b"), "b_parent")

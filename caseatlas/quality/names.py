@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caseatlas.functions.places import fold_spelling, place_label
 from caseatlas.functions.positions import has_known_position
-from caseatlas.operators.components import with_components
+from caseatlas.operators.components import find_components
 from caseatlas.operators.filters import not_null
 from caseatlas.operators.joins import with_group_totals
 from caseatlas.schema import PLACE, POINT, POSITION
@@ -53,7 +53,7 @@ def alias_groups(regional: DataFrame) -> DataFrame:
     anchored = with_group_totals(located, POSITION, "region", anchor=(F.min, "region"))
     regions = points.groupBy("region").agg(F.sum("row_count").alias("row_count"))
     grouped = with_group_totals(
-        with_components(regions, "region", anchored.select("region", "anchor")),
+        find_components(anchored.select("region", "anchor")).label(regions, "region"),
         ["component"],
         "region",
         main=(F.min, _most_used_first("region")),

@@ -8,7 +8,7 @@ import pytest
 
 from caseatlas.days import ALL_DAYS
 from caseatlas.models.clusters import outbreak_areas
-from caseatlas.operators.components import with_components
+from caseatlas.operators.components import find_components
 from tests.compare import rows_of
 from tests.samples import frame, point
 
@@ -36,11 +36,8 @@ def test_components_of_a_long_chain_a_hub_and_a_sparse_graph(spark, settings, sp
         *((nodes[200], spoke) for spoke in nodes[200:400]),
         *(tuple(chance.choices(nodes[400:], k=2)) for _ in range(120)),
     ]
-    labelled = with_components(
-        spark.createDataFrame([(node,) for node in nodes], "name string"),
-        "name",
-        spark.createDataFrame(links + links[:50], "one string, other string"),
-    )
+    components = find_components(spark.createDataFrame(links + links[:50], ["one", "other"]))
+    labelled = components.label(spark.createDataFrame(nodes, "string"), "value")
     assert dict(rows_of(labelled)) == lowest_reachable(nodes, links)
 
 
