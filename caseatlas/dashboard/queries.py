@@ -2,13 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseatlas.dashboard import maps, panels, rankings, trends, views
-from caseatlas.days import ALL_DAYS, DayRange
+from caseatlas.dashboard import maps, panels, previews, rankings, trends, views
+from caseatlas.days import DayRange
 from caseatlas.defaults import HISTORY, HOME_COUNTRY, THIS_WEEK
-from caseatlas.operators.cleaning import clean
-from caseatlas.operators.ranking import preview
-from caseatlas.operators.summaries import label_places, sum_by_place_day
-from caseatlas.schema import DAY, PLACE, POSITION
 from caseatlas.sources.tables import read_table
 
 
@@ -85,13 +81,12 @@ def top_regions_total(spark: SparkSession, data_dir: str, days: DayRange = THIS_
 
 def preview_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred cleaned reports with the lowest ids."""
-    return preview(clean(read_table(spark, data_dir, "reports"), ALL_DAYS), ["id"])
+    return previews.first_daily_rows(read_table(spark, data_dir, "reports"))
 
 
 def preview_regional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest hundred rows of the regional summary, before any check or load."""
-    place_days = sum_by_place_day(clean(read_table(spark, data_dir, "reports")))
-    return label_places(preview(place_days, [DAY, *PLACE, *POSITION]))
+    return previews.first_regional_rows(read_table(spark, data_dir, "reports"))
 
 
 def source_to_top_regions(

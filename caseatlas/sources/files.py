@@ -21,6 +21,12 @@ def _reader(spark: SparkSession, schema: StructType | None) -> DataFrameReader:
     return reader if schema is None else reader.schema(schema)
 
 
+def _own_files(spark: SparkSession, path: str | Location) -> str:
+    source = Location(spark, path)
+    # Given a folder, Spark leaves subfolders alone unless they look like partitions.
+    return str(source / DATA_FILES if source.names("*=*") else source)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimiser drops from any plan that it is part of."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -31,11 +37,7 @@ def read_snapshot(
     spark: SparkSession, path: str | Location, schema: StructType | None = None, **options: str
 ) -> DataFrame:
     """Read one Parquet file, or those directly in a folder, by default with their own schema."""
-    source = Location(spark, path)
-    # Given a folder, Spark leaves subfolders alone unless they look like partitions.
-    if source.names("*=*"):
-        source /= DATA_FILES
-    return _reader(spark, schema).options(**options).parquet(str(source))
+    return _reader(spark, schema).options(**options).parquet(_own_files(spark, path))
 
 
 def read_if_modified(
@@ -48,7 +50,7 @@ def read_if_modified(
 
 def modification_time(spark: SparkSession, path: str | Location) -> datetime | None:
     """When the newest file of a snapshot was modified; ``None`` if it has no files."""
-    files = _reader(spark, None).format("binaryFile").load(str(path))
+    files = _reader(spark, None).format("binaryFile").load(_own_files(spark, path))
     micros = files.agg(F.max(F.unix_micros("modificationTime"))).first()[0]
     return None if micros is None else EPOCH + timedelta(microseconds=micros)
 

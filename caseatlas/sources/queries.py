@@ -1,13 +1,14 @@
 """The file scans, each reading a whole table."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseatlas.functions.dates import week_start
-from caseatlas.functions.places import place_level
+from caseatlas.defaults import MONTH_START
+from caseatlas.operators.filters import since
 from caseatlas.schema import DAY, REPORT_SCHEMA, require_report_columns
 from caseatlas.session import new_workspace
+from caseatlas.sinks.day_table import DayTable
 from caseatlas.sources.files import read_if_modified, read_partitioned, read_snapshot
 from caseatlas.sources.tables import table_path
 
@@ -24,10 +25,9 @@ def scan_modified_since(
     return read_if_modified(spark, table_path(data_dir, "reports"), REPORT_SCHEMA, mark)
 
 
-def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the snapshot in folders by week and level, and read it back with both as columns."""
-    keys = {"week": week_start(DAY), "level": place_level()}
-    reports = scan_snapshot(spark, data_dir).withColumns(keys)
-    root = new_workspace(spark) / "reports"
-    reports.hint("rebalance", *keys).write.partitionBy(*keys).parquet(str(root))
-    return read_partitioned(spark, root, list(keys), reports.schema)
+def scan_partitioned(spark: SparkSession, data_dir: str, start: date = MONTH_START) -> DataFrame:
+    """Store the snapshot in day folders, and read those from ``start`` on by partition pruning."""
+    reports, root = scan_snapshot(spark, data_dir), new_workspace(spark) / "reports"
+    DayTable(spark, root).append(reports)
+    stored = read_partitioned(spark, root, [DAY], reports.schema)
+    return since(stored, start).select(*reports.columns)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from caseatlas.days import DayRange
+from caseatlas.days import ALL_DAYS, DayRange
 from caseatlas.operators.filters import for_country
 from caseatlas.schema import REGIONAL
 from caseatlas.sinks.database import URL_SETTING, Database, DatabaseTable
@@ -14,7 +14,7 @@ def points(spark, *rows):
     return frame(spark, list(rows), "regional_based").drop("id")
 
 
-def contents(table, days=DayRange()):
+def contents(table, days=ALL_DAYS):
     return rows_of(table.read(days).select("updated", "confirmed"))
 
 
@@ -116,11 +116,19 @@ def test_a_name_is_matched_exactly_although_the_database_ignores_trailing_spaces
 
 
 def test_table_names_are_never_sql(spark):
+    # The attempt at SQL injection is made up for the test.
     with pytest.raises(ValueError, match="plain table name"):
         DatabaseTable(Database(spark, "jdbc:derby:unused"), REGIONAL, "t; DROP TABLE t")
 
 
-def test_the_session_can_name_the_database(spark, settings):
+def test_the_session_names_the_database_and_the_environment_its_user(spark, settings, monkeypatch):
     assert Database.configured(spark) is None
-    settings({URL_SETTING: "jdbc:derby:unused"})
-    assert Database.configured(spark).url == "jdbc:derby:unused"
+    settings({URL_SETTING: Database.embedded(spark).url})
+    # These credentials are made up for the test.
+    monkeypatch.setenv("CASEATLAS_DB_USER", "loader")
+    monkeypatch.setenv("CASEATLAS_DB_PASSWORD", "not-a-secret")
+    table = DatabaseTable(Database.configured(spark), REGIONAL).create()
+    table.append(points(spark, point(1, 1)))
+    # Derby keeps each user's tables in a schema of that name.
+    as_another_user = Database(spark, table.database.url)
+    assert DatabaseTable(as_another_user, REGIONAL, "loader.regional_based").read().count() == 1

@@ -48,8 +48,11 @@ def test_only_files_strictly_newer_than_the_mark_are_read(
     assert read_if_modified(spark, tmp_path, REPORT_SCHEMA, mark).count() == rows
 
 
-def test_an_empty_folder_has_no_modification_time(spark, tmp_path):
+def test_only_a_folders_own_files_give_its_modification_time(spark, tmp_path):
     assert modification_time(spark, tmp_path) is None
+    os.utime(write_reports(tmp_path / "snapshot.parquet", [report(1)]), (0, 60))
+    write_reports(tmp_path / "night=1" / "newer.parquet", [report(1)])
+    assert modification_time(spark, tmp_path) == EPOCH + timedelta(minutes=1)
 
 
 def test_a_newer_snapshot_replaces_the_held_one_and_the_mark_survives(spark, tmp_path):

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caseatlas.days import DATED
+from caseatlas.schema import FEED_SCHEMA
 from caseatlas.sinks.day_table import DayTable
 from caseatlas.streaming import alerts, reports, status, totals
-from caseatlas.streaming.runner import catch_up, read_arrivals
+from caseatlas.streaming.runner import catch_up, read_arrivals, start
 from tests.compare import assert_rows
-from tests.samples import arrow_table, day, frame, moment, report
+from tests.samples import arrow_table, day, frame, moment, report, write_reports
 
 
 class Feed:
@@ -64,6 +65,24 @@ def test_a_late_report_updates_an_old_total_once(spark, tmp_path):
     assert_rows(table.read().select("updated", "confirmed"), expected)
 
 
+def test_a_running_job_keeps_its_state_in_rocksdb_and_the_session_unchanged(spark, tmp_path):
+    table, before = totals.country_totals_table(spark, tmp_path / "totals"), spark.conf.getAll
+    write_reports(tmp_path / "inbox" / "first.parquet", [report(1, 1)])
+    arrivals = read_arrivals(spark, tmp_path / "inbox", FEED_SCHEMA)
+    running = start(spark, totals.follow_country_totals(arrivals, table), tmp_path / "progress", 2)
+    try:
+        running.processAllAvailable()
+        second = write_reports(tmp_path / "second.parquet", [report(1, 2)])
+        second.rename(tmp_path / "inbox" / second.name)
+        running.processAllAvailable()
+        (state,) = running.lastProgress.stateOperators
+    finally:
+        running.stop()
+    assert_rows(table.read().select("confirmed"), [(3,)])
+    assert (state.numShufflePartitions, "rocksdbPutCount" in state.customMetrics) == (2, True)
+    assert spark.conf.getAll == before
+
+
 def test_an_older_record_that_arrives_later_displaces_nothing(spark, tmp_path):
     table = reports.latest_table(spark, tmp_path / "latest")
     feed = Feed(spark, tmp_path, lambda stream: reports.follow_latest_reports(stream, table))

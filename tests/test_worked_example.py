@@ -100,6 +100,7 @@ def test_ranking_pages_break_a_tie_by_name(daily):
     assert page(3) == [("Borea", 67), ("Arda, North, Lake", 40), ("Borea, ", 2)]
 
 
+# The attempt at SQL injection is made up for the test.
 @pytest.mark.parametrize(
     ("country", "expected"), [("L'Isle", [(day(3), 500)]), ("x' OR 'a'='a", []), ("%", [])]
 )
