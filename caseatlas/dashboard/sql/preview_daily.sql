@@ -1,6 +1,6 @@
 SELECT * REPLACE (
-  coalesce(nullif(latitude, 'NaN'::DOUBLE), 0) AS latitude,
-  coalesce(nullif(longitude, 'NaN'::DOUBLE), 0) AS longitude,
+  if(NOT isnan(latitude), latitude, 0) AS latitude,
+  if(NOT isnan(longitude), longitude, 0) AS longitude,
   coalesce(confirmed_total, 0) AS confirmed_total,
   coalesce(deaths_total, 0) AS deaths_total,
   coalesce(recovered_change, 0) AS recovered_change

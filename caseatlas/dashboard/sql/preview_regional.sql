@@ -1,7 +1,7 @@
 WITH totals AS (
   SELECT updated, country_region, admin_region_1, admin_region_2,
-    coalesce(nullif(latitude, 'NaN'::DOUBLE), 0) AS latitude,
-    coalesce(nullif(longitude, 'NaN'::DOUBLE), 0) AS longitude,
+    if(NOT isnan(latitude), latitude, 0) AS latitude,
+    if(NOT isnan(longitude), longitude, 0) AS longitude,
     sum(deaths_change)::BIGINT AS death, sum(confirmed_change)::BIGINT AS confirmed
   FROM reports
   WHERE updated IS NOT NULL

@@ -1,8 +1,8 @@
 WITH points AS (
   SELECT date_trunc('week', updated)::DATE AS week,
     concat_ws(', ', country_region, admin_region_1, admin_region_2) AS region,
-    coalesce(nullif(latitude, 'NaN'::DOUBLE), 0) AS latitude,
-    coalesce(nullif(longitude, 'NaN'::DOUBLE), 0) AS longitude,
+    if(NOT isnan(latitude), latitude, 0) AS latitude,
+    if(NOT isnan(longitude), longitude, 0) AS longitude,
     sum(confirmed_change)::BIGINT AS confirmed, sum(deaths_change)::BIGINT AS death
   FROM reports
   WHERE updated IS NOT NULL

@@ -1,8 +1,10 @@
+-- NaN is found by its text, because DuckDB takes isnan to be false from Parquet statistics.
 WITH RECURSIVE hot AS (
   SELECT region, latitude, longitude, sum(confirmed)::BIGINT AS confirmed, min(id) AS id
   FROM regional_based
   WHERE updated BETWEEN DATE '2024-03-25' AND DATE '2024-03-31'
-    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    AND abs(latitude) <= 90 AND abs(longitude) <= 180
+    AND concat(latitude, longitude) NOT LIKE '%nan%'
     AND latitude <> 0 AND longitude <> 0
   GROUP BY ALL
   HAVING sum(confirmed) >= 100

@@ -1,6 +1,7 @@
 WITH dated AS (
   SELECT DISTINCT id, updated, country_region, admin_region_1, admin_region_2, latitude, longitude,
-    coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false) AS usable
+    (abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT isnan(latitude + longitude)) IS TRUE
+      AS usable
   FROM reports
   WHERE updated IS NOT NULL AND country_region IS NOT NULL
 ),

@@ -2,7 +2,7 @@ WITH days AS (
   SELECT country_region, admin_region_1, admin_region_2, updated, latitude, longitude
   FROM reports
   WHERE updated IS NOT NULL AND country_region IS NOT NULL
-    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT isnan(latitude + longitude)
   QUALIFY row_number() OVER (
     PARTITION BY updated, country_region, admin_region_1, admin_region_2 ORDER BY id DESC
   ) = 1

@@ -1,8 +1,9 @@
+-- NaN is found by its text, because DuckDB takes isnan to be false from Parquet statistics.
 WITH RECURSIVE points AS (
   SELECT DISTINCT region, latitude, longitude
   FROM regional_based
   WHERE region <> '' AND latitude <> 0 AND longitude <> 0
-    AND NOT isnan(latitude) AND NOT isnan(longitude)
+    AND concat(latitude, longitude) NOT LIKE '%nan%'
 ),
 links AS (
   SELECT DISTINCT a.region AS one, b.region AS other

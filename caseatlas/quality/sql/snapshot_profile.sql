@@ -25,13 +25,13 @@ SELECT snapshot, 'admin_region_2', count(id), count(id) - count(admin_region_2),
   count(*) FILTER (admin_region_2 = '' OR admin_region_2 LIKE ' %' OR admin_region_2 LIKE '% ')
 FROM snapshots GROUP BY snapshot
 UNION ALL
-SELECT snapshot, 'latitude', count(id), count(id) - count(nullif(latitude, 'NaN'::DOUBLE)),
-  count(DISTINCT nullif(latitude, 'NaN'::DOUBLE)),
+SELECT snapshot, 'latitude', count(id), count(id) - count(if(isnan(latitude), NULL, latitude)),
+  count(DISTINCT if(isnan(latitude), NULL, latitude)),
   count(*) FILTER (NOT isnan(latitude) AND abs(latitude) > 90)
 FROM snapshots GROUP BY snapshot
 UNION ALL
-SELECT snapshot, 'longitude', count(id), count(id) - count(nullif(longitude, 'NaN'::DOUBLE)),
-  count(DISTINCT nullif(longitude, 'NaN'::DOUBLE)),
+SELECT snapshot, 'longitude', count(id), count(id) - count(if(isnan(longitude), NULL, longitude)),
+  count(DISTINCT if(isnan(longitude), NULL, longitude)),
   count(*) FILTER (NOT isnan(longitude) AND abs(longitude) > 180)
 FROM snapshots GROUP BY snapshot
 UNION ALL

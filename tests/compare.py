@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 TABLES = (
@@ -22,9 +21,7 @@ TABLES = (
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
-            if name in sql:
-                # Loaded whole, since Parquet statistics leave NaN out and would mislead filters.
-                connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql))
 
 

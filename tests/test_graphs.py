@@ -29,7 +29,7 @@ def test_components_of_a_long_chain_a_hub_and_a_sparse_graph(spark, settings, sp
     if spread:
         settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(1)
-    nodes = [f"{chance.choice('aZ\u00e9')}{number}" for number in range(600)]
+    nodes = [chance.choice("aZ\u00e9") + str(number) for number in range(600)]
     chance.shuffle(nodes)
     links = [
         *zip(nodes[:199], nodes[1:200], strict=True),
