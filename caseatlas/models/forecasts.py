@@ -71,6 +71,8 @@ def _weekly_history(rows: DataFrame, keys: Sequence[str], cases: str, cutoff: da
     """Each key's weeks that have rows, with the two weeks before and the cases of the next.
 
     ``week`` is 0 for the seven days up to ``cutoff``, and negative for earlier ones.
+    ``late_cases`` are those of its last three days. ``days`` counts its reported days through one
+    bit for each, which saves the shuffle that a distinct count would need.
     """
     day = F.datediff(DAY, day_literal(cutoff)) + 6
     weekday = F.pmod(day, F.lit(7))
