@@ -20,8 +20,7 @@ def unique_name() -> str:
 class Location:
     """A file or folder, with the few metadata operations that the tables need.
 
-    There is deliberately no way to delete: rows are read and written by Spark, and whatever a
-    load supersedes is kept.
+    It deliberately cannot delete. Only a ``Scratch`` can, and only inside the folder that it made.
     """
 
     def __init__(self, spark: SparkSession, path: str | Location):
@@ -42,6 +41,11 @@ class Location:
     def _hadoop_path(self):
         return self._to_hadoop(self._path)
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme and host, and with any ``..`` resolved."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -69,6 +73,9 @@ class Location:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. An existing one is never overwritten."""
         with closing(self._fs.create(self._hadoop_path, False)) as stream:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)

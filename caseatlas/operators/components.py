@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.operators.joins import with_group_totals
-from caseatlas.session import materialize
+from caseatlas.session import Scratch, materialize
 
 # A task joins up this many Arrow batches of links at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
@@ -37,12 +37,19 @@ class Components:
         return joined.withColumn(name, F.coalesce("_lowest", key)).drop("_lowest")
 
 
-def find_components(links: DataFrame) -> Components:
-    """The components of a graph given as two columns of non-null nodes, in either order."""
-    edges = materialize(_join_up_in_tasks(_downward(links)))
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return Components(edges)
+def find_components(links: DataFrame, links_per_task: int = 1_000_000) -> Components:
+    """The components of a graph given as two columns of non-null nodes, in either order.
+
+    The more links a task joins up by itself, the fewer passes follow. Only the result stays in the
+    shared folder.
+    """
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.materialize(_downward(links))
+        tasks = edges.count() // links_per_task + 1
+        edges = scratch.materialize(_join_up_in_tasks(edges.coalesce(tasks)))
+        while not _are_stars(edges):
+            edges = scratch.materialize(_small_star(_large_star(edges)))
+        return Components(materialize(edges))
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -94,17 +94,43 @@ def new_workspace(spark: SparkSession) -> Location:
     return Location(spark, shared_folder(spark)) / f"caseatlas_{unique_name()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, place: Location | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them.
 
     Unlike a checkpoint, a Parquet table tells the planner its true size, so a later join can leave
     a large side unshuffled, and it can be read a few columns at a time.
     """
-    path = str(new_workspace(rows.sparkSession))
+    path = str(place or new_workspace(rows.sparkSession))
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """A new folder for what one call needs only while it runs, removed when the block ends.
+
+    The folder is never chosen by the caller, so nothing that existed before can be lost with it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.folder = new_workspace(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove(self.folder)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for rows that are not read after the block."""
+        return materialize(rows, self.folder / unique_name())
+
+    def remove(self, place: Location) -> None:
+        """Remove a file or folder that lies in this scratch folder, and refuse any other."""
+        if not f"{place.uri}/".startswith(f"{self.folder.uri}/"):
+            raise PermissionError(f"{place} lies outside the scratch folder {self.folder}")
+        place._fs.delete(place._hadoop_path, True)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the size of ``rows``, as ``explain("cost")`` prints it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -36,7 +36,8 @@ def test_components_of_a_long_chain_a_hub_and_a_sparse_graph(spark, settings, sp
         *((nodes[200], spoke) for spoke in nodes[200:400]),
         *(tuple(chance.choices(nodes[400:], k=2)) for _ in range(120)),
     ]
-    components = find_components(spark.createDataFrame(links + links[:50], ["one", "other"]))
+    graph = spark.createDataFrame(links + links[:50], ["one", "other"])
+    components = find_components(graph, links_per_task=10 if spread else 1000)
     labelled = components.label(spark.createDataFrame(nodes, "string"), "value")
     assert dict(rows_of(labelled)) == lowest_reachable(nodes, links)
 

@@ -5,7 +5,13 @@ import pytest
 
 from caseatlas.days import ALL_DAYS, DATED, DayRange
 from caseatlas.operators.filters import in_range
-from caseatlas.session import SHARED_FOLDER_SETTING, materialize, new_workspace, shared_folder
+from caseatlas.session import (
+    SHARED_FOLDER_SETTING,
+    Scratch,
+    materialize,
+    new_workspace,
+    shared_folder,
+)
 from tests.samples import day, frame, report
 
 
@@ -19,6 +25,17 @@ def test_workspaces_and_intermediates_go_to_the_folder_that_the_session_names(sp
     assert {str(folder) in file for file in stored.inputFiles()} == {True}
 
 
+def test_a_scratch_folder_removes_itself_and_nothing_else(spark):
+    other = new_workspace(spark).make()
+    with Scratch(spark) as scratch:
+        assert scratch.materialize(spark.range(3)).count() == 3
+        for outside in (other, scratch.folder / "..", scratch.folder / f"../{Path(str(other)).name}"):
+            with pytest.raises(PermissionError):
+                scratch.remove(outside)
+    assert not scratch.folder.exists()
+    assert other.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
