@@ -1,6 +1,6 @@
 """``DataFrame`` steps that stay spread over the cluster when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -97,3 +97,8 @@ def bounded_sample(docs: DataFrame, size: int, per: Sequence[str] = (), seed: in
     likely = drawn.join(broadcast_if_small(materialize(shares)), "group").where("draw < share")
     rank = F.row_number().over(Window.partitionBy("group").orderBy("draw", F.xxhash64("text")))
     return likely.withColumn("rank", rank).where(F.col("rank") <= size).select(*per, "text")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once even if the body uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

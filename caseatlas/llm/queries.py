@@ -5,9 +5,18 @@ from pyspark.sql import functions as F
 
 from caseatlas.llm import quality_rules as rules
 from caseatlas.llm.cascade import Cascade
+from caseatlas.llm.embedding_dedup import group_near_vectors
 from caseatlas.llm.language_id import LanguageModel
 from caseatlas.llm.line_dedup import drop_repeated_lines
+from caseatlas.llm.near_duplicates import group_near_duplicates
 from caseatlas.llm.recipe import pack_for_training, training_mix
+from caseatlas.llm.secret_scan import (
+    PATTERN_KINDS,
+    RandomnessModel,
+    find_secrets,
+    samples_from_corpus,
+)
+from caseatlas.llm.shingles import Similarity
 from caseatlas.llm.token_store import TokenStore
 from caseatlas.llm.tokenizing import Vocabulary, tokenizer_path
 from caseatlas.session import new_workspace
@@ -21,6 +30,36 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, by links that share 90% of their three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, Similarity(words=3, percent=90))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links of cosine 0.9 or more, its group, and whether it is the one kept."""
+    return group_near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterned."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    docs = read_table(spark, data_dir, "documents")
+    return find_secrets(docs, RandomnessModel.train(samples_from_corpus(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether those alone fail it, and whether all rules keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
