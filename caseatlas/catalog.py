@@ -37,5 +37,7 @@ def all_queries() -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL over the data folder's tables that states the query's result, where SQL can."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
