@@ -5,12 +5,16 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 def unique_name() -> str:
     """A name that no other run uses and that sorts by time of creation."""
@@ -54,6 +58,12 @@ class Location:
         found = self._fs.globStatus((self / pattern)._hadoop_path)
         return sorted(entry.getPath().getName() for entry in found or ())
 
+    def all_files(self) -> Iterator[str]:
+        """The path of every file at any depth, also in folders that Spark's readers skip."""
+        files = self._fs.listFiles(self._hadoop_path, True)
+        while files.hasNext():
+            yield files.next().getPath().toString()
+
     def make(self) -> Location:
         """Create this folder and its parents, if need be."""
         if not self._fs.mkdirs(self._hadoop_path):
@@ -79,3 +89,9 @@ class Location:
         """Create this file. An existing one is never overwritten."""
         with closing(self._fs.create(self._hadoop_path, False)) as stream:
             stream.write(content)
+
+
+def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Rename each source to its target, several at a time, since each waits on a remote call."""
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda move: Location.move_to(*move), moves))

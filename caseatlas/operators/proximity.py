@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caseatlas.functions.positions import EARTH_RADIUS_KM, chord_km, on_sphere
 from caseatlas.operators.components import Components, find_components
-from caseatlas.session import materialize
+from caseatlas.session import Scratch
 
 _AXES = ("x", "y", "z")
 # Lengths are in cube sides. The linking distance is just over a cube's diagonal, so it reaches at
@@ -43,6 +43,11 @@ def with_cubes(rows: DataFrame, distance_km: float) -> DataFrame:
 
 def cube_groups(located: DataFrame) -> Components:
     """The groups of cubes that chains of linked positions connect, among rows of ``with_cubes``."""
+    with Scratch(located.sparkSession) as scratch:
+        return _refine_until_decided(located, scratch)
+
+
+def _refine_until_decided(located: DataFrame, scratch: Scratch) -> Components:
     members = located.select("cube", *_AXES).withColumn("box", _corner(0))
     boxes = _summarise(members, "cube")
     pairs = (
@@ -52,15 +57,15 @@ def cube_groups(located: DataFrame) -> Components:
     )
     groups = None
     for depth in count(1):
-        near = materialize(pairs.where(_box_gap() <= _REACH + _SLACK / 2))
+        near = scratch.materialize(pairs.where(_box_gap() <= _REACH + _SLACK / 2))
         links = near.where(_sample_distance() <= _REACH + _SLACK).select("a_cube", "b_cube")
         groups = find_components(links if groups is None else links.union(groups.links))
         # From here on a cube goes by its group, and pairs within one group need no decision.
         regrouped = groups.label(groups.label(near, "a_cube", "a_cube"), "b_cube", "b_cube")
-        undecided = materialize(regrouped.where(F.col("a_cube") != F.col("b_cube")))
+        undecided = scratch.materialize(regrouped.where(F.col("a_cube") != F.col("b_cube")))
         if undecided.isEmpty():
             return groups
-        members = materialize(_split(members, undecided, depth))
+        members = scratch.materialize(_split(members, undecided, depth))
         boxes = _summarise(members, "parent")
         pairs = (
             undecided.select("a_cube", "b_cube", "a_box", "b_box")

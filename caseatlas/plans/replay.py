@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.days import DayRange
-from caseatlas.functions.dates import day_literal
 from caseatlas.locations import Location
 from caseatlas.operators.summaries import country_summary
 from caseatlas.plans.ingest import TAKEN, Download, HeldSnapshot
 from caseatlas.plans.refresh import refresh_daily
+from caseatlas.session import Scratch
 from caseatlas.sinks.day_table import DayTable
-from caseatlas.sources.files import no_rows
+from caseatlas.sources.files import no_rows, read_snapshot
 
 
 def land_downloads(
@@ -77,11 +77,12 @@ def delivery_month() -> Column:
 
 
 def monthly_deliveries(reports: DataFrame) -> Iterator[DataFrame]:
-    """Split reports by the month of ``load_time``; those without one come together."""
-    loaded = F.col("load_time")
-    for (month,) in reports.select(delivery_month()).distinct().orderBy("month").collect():
-        if month is None:
-            yield reports.where(loaded.isNull())
-        else:
-            start = day_literal(month)
-            yield reports.where((loaded >= start) & (loaded < F.add_months(start, 1)))
+    """Split reports by the month of ``load_time``, in one scan; those without one come together.
+
+    A delivery can be read until the last has been handed out.
+    """
+    with Scratch(reports.sparkSession) as scratch:
+        by_month = reports.withColumn("delivery", delivery_month()).write.partitionBy("delivery")
+        by_month.parquet(str(scratch.folder))
+        for name in scratch.folder.names("delivery=*"):
+            yield read_snapshot(reports.sparkSession, scratch.folder / name, reports.schema)

@@ -37,7 +37,12 @@ FEED_SCHEMA = T.StructType(
 
 PLACE_DDL = ", ".join(f"{name} string" for name in PLACE)
 
-_NARROWER_TYPES = {"bigint": ("int", "smallint", "tinyint"), "double": ("float",)}
+_NARROWER_TYPES = {
+    "bigint": ("int", "smallint", "tinyint"),
+    "int": ("smallint", "tinyint"),
+    "smallint": ("tinyint",),
+    "double": ("float",),
+}
 
 
 class SchemaError(ValueError):
@@ -59,6 +64,19 @@ def require_report_columns(reports: DataFrame) -> DataFrame:
     return reports
 
 
+def merged_schema(stored: T.StructType, arriving: T.StructType) -> T.StructType:
+    """Every column of either, matched by name in any case, in the wider of its two types."""
+    columns = {}
+    for field in (*stored, *arriving):
+        name, kind = columns.setdefault(field.name.lower(), (field.name, field.dataType))
+        old, new = kind.simpleString(), field.dataType.simpleString()
+        if old in _NARROWER_TYPES.get(new, ()):
+            columns[name.lower()] = name, field.dataType
+        elif new not in (old, *_NARROWER_TYPES.get(old, ())):
+            raise SchemaError(f"{name} is stored as {old}, and cannot also hold {new}")
+    return T.StructType([T.StructField(*column) for column in columns.values()])
+
+
 @dataclass(frozen=True)
 class ServingSchema:
     """The shape of a table that the dashboard reads: a day, a label and two 32-bit measures."""

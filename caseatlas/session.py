@@ -131,11 +131,6 @@ class Scratch:
         place._fs.delete(place._hadoop_path, True)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of ``rows``, as ``explain("cost")`` prints it."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at the same time. All finish before the first failure is raised."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

@@ -10,31 +10,34 @@ steps instead::
 
 A load that stops before the commit changes nothing. One that stops after it is completed by the
 next load. A table takes one load at a time.
+
+A load that adds or widens a column also commits the table's new schema, which ends up under
+``_schemas``. The files of other days stay as they are.
 """
 
 import re
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseatlas.days import ALL_DAYS
+from caseatlas.days import ALL_DAYS, DATED
 from caseatlas.functions.dates import format_day
-from caseatlas.locations import Location, unique_name
+from caseatlas.locations import Location, move_all, unique_name
 from caseatlas.operators.series import so_far, throughout
-from caseatlas.schema import DAY, PLACE, REPORT_SCHEMA
-from caseatlas.session import estimated_bytes, materialize, shuffle_partitions
+from caseatlas.schema import DAY, PLACE, REPORT_SCHEMA, merged_schema
+from caseatlas.session import materialize, shuffle_partitions
 from caseatlas.sources.files import DATA_FILES, read_folders
 
 MAX_ROWS_PER_FILE = 262_144
-_SMALL_LOAD_BYTES = 8 * 2**20
+_ROWS_PER_TASK = 2 * MAX_ROWS_PER_FILE
 
 # Spark's folder name for a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _DAY_FOLDER = re.compile(rf"\w+=({_UNDATED}|[+-]?[0-9]{{4,}}-[0-9]{{2}}-[0-9]{{2}})")
-_PLAN = "_plan.json"
+_PLAN, _SCHEMA = "_plan.json", "_schema.json"
 
 Days = Container[date | None]
 
@@ -57,14 +60,15 @@ def _folder_day(name: str) -> date | None:
 class DayTable:
     """The table under ``root``, in folders ``key=YYYY-MM-DD`` of files sorted by ``sort_by``.
 
-    Loads store every column that they are given; reads return the columns of ``schema``.
+    Loads store every column that they are given; reads return the columns of ``schema``. If that is
+    ``None`` they return all that were ever stored, null in the rows whose load lacked one.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str | Location,
-        schema: StructType = REPORT_SCHEMA,
+        schema: StructType | None = REPORT_SCHEMA,
         *,
         key: str = DAY,
         sort_by: Sequence[str] = PLACE,
@@ -72,13 +76,30 @@ class DayTable:
     ):
         self.spark = spark
         self.root = Location(spark, root)
-        self.schema = schema
+        self._schema = schema
         self.key = key
         self.sort_by = sort_by
         self.max_rows_per_file = max_rows_per_file
         self._pending = self.root / "_pending"
         self._superseded = self._pending / "superseded"
         self._history = self.root / "_history"
+        self._schemas = self.root / "_schemas"
+
+    @property
+    def schema(self) -> StructType:
+        return self._schema or self.stored_schema()
+
+    def stored_schema(self) -> StructType:
+        """The columns of all loads so far, each in its widest type."""
+        if (self._pending / _SCHEMA).exists():
+            return StructType.fromJson((self._pending / _SCHEMA).read_json())
+        if recorded := self._schemas.names("*.json"):
+            return StructType.fromJson((self._schemas / recorded[-1]).read_json())
+        # Days that some other writer put here have only their files to tell.
+        folders = self._folders(self.root, DATED)
+        if not folders:
+            return StructType()
+        return read_folders(self.spark, self.root, folders, mergeSchema=True).schema
 
     def exists(self) -> bool:
         """Whether anything was ever loaded. A table that doesn't exist reads as empty."""
@@ -103,12 +124,21 @@ class DayTable:
         """Add rows in new files. A load whose ``load_id`` has been committed before is skipped."""
         self._complete_pending_load()
         if load_id is None or not (self._history / load_id).exists():
-            self._load(self._spread(rows), None, load_id or unique_name())
+            self._stage(self._spread(rows), None, load_id or unique_name())()
 
     def replace(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
         """Make ``rows`` the whole content of ``days``, also of those for which it has no rows."""
+        self.prepare(rows, days)()
+
+    def prepare(self, rows: DataFrame, days: Days) -> Callable[[], None]:
+        """Write a replacement of ``days`` aside, and return the function that commits it."""
         self._complete_pending_load()
-        self._load(self._spread(rows), days, unique_name())
+        return self._stage(self._spread(rows), days, unique_name())
+
+    def superseded(self) -> list[Location]:
+        """The folders of replaced days. No reader and no restart needs them any more."""
+        kept = (self._history / load_id / "superseded" for load_id in self._history.names())
+        return [parent / name for parent in kept for name in self._folders(parent, ALL_DAYS)]
 
     def files(self) -> DataFrame:
         """One row per data file: its day, ``path`` and ``row_count``."""
@@ -137,15 +167,14 @@ class DayTable:
         if not days:
             return days
 
-        # With the columns of all files, not just those of ``schema``, so that none is lost.
-        rows = read_folders(self.spark, self.root, self._folders(self.root, days), mergeSchema=True)
+        # With the columns of all loads, not just those of ``schema``, so that none is lost.
+        folders = self._folders(self.root, days)
+        rows = read_folders(self.spark, self.root, folders, self.stored_schema())
         origin = {"_path": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
         numbered = rows.withColumns(origin).join(files.select("_path", "_offset"), "_path", "left")
         new_file = F.floor((F.col("_offset") + F.col("_row")) / self.max_rows_per_file)
         packed = numbered.repartition(shuffle_partitions(self.spark), self.key, new_file)
-        # If only undated rows are read, no folder name tells Spark that the key is a date.
-        packed = packed.withColumn(self.key, F.col(self.key).cast("date"))
-        self._load(packed.select(*rows.columns), days, unique_name())
+        self._stage(packed.select(*rows.columns), days, unique_name())()
         return days
 
     def _folders(self, parent: Location, days: Days) -> list[str]:
@@ -156,17 +185,27 @@ class DayTable:
         return read_folders(self.spark, parent, folders, self.schema).select(*self.schema.names)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Gather each day's rows to avoid small files, but split a large day over many tasks."""
-        if estimated_bytes(rows) <= _SMALL_LOAD_BYTES:
-            # No day is large, and rebalancing would leave one task to write all the files in turn.
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.key)
-        return rows.hint("rebalance", self.key)
+        """Gather each day's rows to avoid small files, in as many tasks as their number needs.
+
+        Rows are counted because their bytes say little: equal rows compress to next to nothing.
+        Those of one place are told apart by the partition that they come from.
+        """
+        day = F.coalesce(format_day(F.col(self.key)), F.lit(_UNDATED))
+        counts = rows.groupBy(self.key).count().where(F.col("count") > _ROWS_PER_TASK)
+        needs = F.struct(day, F.ceil(F.col("count") / _ROWS_PER_TASK))
+        tasks = counts.select(F.map_from_entries(F.collect_list(needs))).scalar()
+        draw = F.xxhash64(F.spark_partition_id(), *self.sort_by)
+        task = F.pmod(draw, F.coalesce(F.try_element_at(tasks, day), F.lit(1)))
+        dealt = rows.withColumn("_task", task)
+        return dealt.repartition(shuffle_partitions(self.spark), self.key, "_task").drop("_task")
 
     def _write(self, rows: DataFrame, staging: Location) -> None:
         writer = rows.sortWithinPartitions(self.key, *self.sort_by).write.partitionBy(self.key)
         writer.option("maxRecordsPerFile", self.max_rows_per_file).parquet(str(staging))
 
-    def _load(self, rows: DataFrame, replaced: Days | None, load_id: str) -> None:
+    def _stage(self, rows: DataFrame, replaced: Days | None, load_id: str) -> Callable[[], None]:
+        stored = self.stored_schema()
+        schema = merged_schema(StructType() if replaced == ALL_DAYS else stored, rows.schema)
         staging = self.root / "_staging" / unique_name()
         self._write(rows, staging)
         outgoing = []
@@ -176,8 +215,14 @@ class DayTable:
                     raise ValueError(f"rows outside the days to replace: {name}")
             outgoing = self._folders(self.root, replaced)
         (staging / _PLAN).write_json({"load_id": load_id, "supersedes": outgoing})
-        staging.move_to(self._pending)
-        self._complete_pending_load()
+        if schema != stored or not self._schemas.exists():
+            (staging / _SCHEMA).write_json(schema.jsonValue())
+
+        def commit() -> None:
+            staging.move_to(self._pending)
+            self._complete_pending_load()
+
+        return commit
 
     def _still_to_supersede(self) -> set[str]:
         planned = (self._pending / _PLAN).read_json()["supersedes"]
@@ -187,14 +232,18 @@ class DayTable:
         """Move a committed load into place. Safe to repeat from wherever it stopped."""
         if not self._pending.exists():
             return
-        for name in self._still_to_supersede():
-            (self.root / name).move_to(self._superseded.make() / name)
-        stored = set(self._folders(self.root, ALL_DAYS))
+        if outgoing := self._still_to_supersede():
+            self._superseded.make()
+            move_all((self.root / name, self._superseded / name) for name in outgoing)
+        stored, incoming = set(self._folders(self.root, ALL_DAYS)), []
         for name in self._folders(self._pending, ALL_DAYS):
-            if name not in stored:
-                (self._pending / name).move_to(self.root / name)
-                continue
-            for file in (self._pending / name).names(DATA_FILES):
-                (self._pending / name / file).move_to(self.root / name / file)
+            if name in stored:
+                incoming += [f"{name}/{file}" for file in (self._pending / name).names(DATA_FILES)]
+            else:
+                incoming.append(name)
+        move_all((self._pending / name, self.root / name) for name in incoming)
+        if (self._pending / _SCHEMA).exists():
+            number = len(self._schemas.make().names("*.json"))
+            (self._pending / _SCHEMA).move_to(self._schemas / f"{number:08}.json")
         load_id = (self._pending / _PLAN).read_json()["load_id"]
         self._pending.move_to(self._history.make() / load_id)

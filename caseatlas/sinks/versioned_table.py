@@ -54,6 +54,10 @@ class VersionedTable:
         (staging / _DESCRIPTION).write_json({"schema": rows.schema.jsonValue(), "notes": notes})
         staging.move_to(self._folder_of(self.version() + 1))
 
+    def superseded(self) -> list[Location]:
+        """The folders of the earlier versions. No reader and no restart needs them any more."""
+        return [self.root / name for name in self.root.names("v[0-9]*")[:-1]]
+
     def _folder_of(self, version: int) -> Location:
         return self.root / f"v{version:08d}"
 

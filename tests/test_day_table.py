@@ -1,3 +1,5 @@
+import re
+import threading
 from itertools import count
 from pathlib import Path
 
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseatlas.days import DayRange
 from caseatlas.locations import Location
-from caseatlas.schema import PLACE
+from caseatlas.schema import PLACE, SchemaError
 from caseatlas.sinks.day_table import DayTable
 from tests.compare import assert_rows, rows_of
 from tests.samples import day, frame, report, write_reports
@@ -176,3 +178,52 @@ def test_undated_rows_alone_can_be_compacted(spark, table):
     before = contents(table)
     assert table.compact() == {None}
     assert contents(table) == before
+
+
+def one_day_of_equal_rows(spark, size: int):
+    return spark.range(0, size, 1, 16).select(F.lit(day(1)).alias("updated"), F.lit(1).alias("cases"))
+
+
+def test_a_tiny_and_a_large_load_have_the_same_plan(spark, tmp_path):
+    def plan(size: int) -> list[str]:
+        spread = DayTable(spark, tmp_path, sort_by=())._spread(one_day_of_equal_rows(spark, size))
+        return re.findall("[A-Za-z_]+", spread._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan(20) == plan(10**12)
+
+
+def test_a_large_day_is_written_by_several_tasks_however_well_it_compresses(spark, tmp_path):
+    table = DayTable(spark, tmp_path, schema=None, sort_by=())
+    table.append(one_day_of_equal_rows(spark, 3_000_000))
+    tasks = {file.name.split("-")[1] for file in data_files(tmp_path)}
+    assert len(tasks) >= 3
+    assert table.read().count() == 3_000_000
+
+
+def test_the_files_of_an_append_are_moved_side_by_side(spark, table, monkeypatch):
+    move_to, together = Location.move_to, threading.Barrier(3, timeout=60)
+
+    def move_once_all_have_begun(source, target):
+        if str(source).endswith(".parquet"):
+            together.wait()
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", move_once_all_have_begun)
+    table.append(frame(spark, [report(1), report(2), report(3)]))
+    assert len(contents(table)) == 6
+
+
+def test_columns_can_come_go_move_and_widen(spark, tmp_path):
+    table = DayTable(spark, tmp_path, schema=None, sort_by=())
+    table.append(spark.createDataFrame([(day(1), 1, "old")], "updated date, cases int, note string"))
+    before = data_files(tmp_path)
+    table.append(spark.createDataFrame([(7, 2**40, day(1))], "tests int, cases long, updated date"))
+    table.append(spark.createDataFrame([(day(2), 3)], "updated date, cases short"))
+    assert before <= data_files(tmp_path)
+    with pytest.raises(SchemaError, match="cases"):
+        table.append(spark.createDataFrame([(day(2), "many")], "updated date, cases string"))
+
+    expected = [(day(1), 1, "old", None), (day(1), 2**40, None, 7), (day(2), 3, None, None)]
+    assert_rows(DayTable(spark, tmp_path, schema=None).read(), expected)
+    assert table.compact() == {day(1)}
+    assert_rows(table.read(), expected)
