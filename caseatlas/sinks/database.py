@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseatlas.days import ALL_DAYS, DayRange
+from caseatlas.operators.conform import reject_reason
 from caseatlas.operators.filters import in_range
-from caseatlas.schema import DAY, ServingSchema
+from caseatlas.schema import DAY, MEASURES, ServingSchema
 from caseatlas.session import runs_in_one_process
 
 URL_SETTING = "spark.caseatlas.database.url"
+DRIVER_SETTING = "spark.caseatlas.database.driver"
 
 # Credentials come from the environment, so that they show in no process list or job log.
 _CREDENTIALS = {"user": "CASEATLAS_DB_USER", "password": "CASEATLAS_DB_PASSWORD"}
@@ -45,6 +47,10 @@ _SQL_TYPES = {
 }
 
 
+class UnfitRows(ValueError):
+    """A load was refused whole, because some of its rows break the serving table's limits."""
+
+
 class _Staging(NamedTuple):
     """A staging table, and what it must hold."""
 
@@ -57,6 +63,15 @@ def _unused_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def _as_mysql_url(mariadb_url: str) -> str:
+    """The same database under the one prefix for which Spark quotes names as MariaDB reads them.
+
+    MariaDB's driver takes that prefix if the URL permits it.
+    """
+    url = mariadb_url.replace("jdbc:mariadb:", "jdbc:mysql:", 1)
+    return f"{url}{'&' if '?' in url else '?'}permitMysqlScheme"
+
+
 class Transaction:
     """Statements on one open connection. Dates are bound as values, never spliced in."""
 
@@ -81,10 +96,13 @@ class Transaction:
 
     def number(self, sql: str, values: Sequence[date] = ()) -> int:
         """The result of a query for one whole number; 0 if that is NULL."""
+        return self.numbers(sql, values)[0]
+
+    def numbers(self, sql: str, values: Sequence[date] = ()) -> list[int]:
         with closing(self._prepare(sql, values)) as statement:
             result = statement.executeQuery()
             result.next()
-            return result.getLong(1)
+            return [result.getLong(at + 1) for at in range(result.getMetaData().getColumnCount())]
 
     def _prepare(self, sql: str, values: Sequence[date]):
         statement = self._connection.prepareStatement(sql)
@@ -96,20 +114,26 @@ class Transaction:
 class Database:
     """A JDBC database, used through at most ``connections`` connections at a time.
 
-    ``options`` are connection properties such as ``user`` and ``password``.
+    ``options`` are connection properties such as ``user`` and ``password``, and ``driver``, the
+    JDBC class. That must be named if its jar comes by ``--jars`` or ``spark.jars``.
     """
 
     def __init__(self, spark: SparkSession, url: str, connections: int = 8, **options: str):
+        if url.startswith("jdbc:mariadb:"):
+            url, options = _as_mysql_url(url), {"driver": "org.mariadb.jdbc.Driver", **options}
         self.spark = spark
         self.url = url
         self.connections = connections
         self.options = options
 
     @classmethod
-    def at(cls, spark: SparkSession, url: str) -> Database:
-        """The database at ``url``, with the user and password that the environment gives."""
-        given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-        return cls(spark, url, **given)
+    def at(cls, spark: SparkSession, url: str, **options: str | None) -> Database:
+        """The database at ``url``. Unless ``options`` give them, the session names its ``driver``,
+        and the environment its ``user`` and ``password``."""
+        usual = {key: os.environ.get(name) for key, name in _CREDENTIALS.items()}
+        usual["driver"] = spark.conf.get(DRIVER_SETTING, None)
+        known = (item for item in (*usual.items(), *options.items()) if item[1] is not None)
+        return cls(spark, url, **dict(known))
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Database | None:
@@ -117,6 +141,11 @@ class Database:
         url = spark.conf.get(URL_SETTING, None)
         return cls.at(spark, url) if url else None
 
+    @classmethod
+    def available(cls, spark: SparkSession) -> Database:
+        """The session's database if it names one, or else a new embedded one."""
+        return cls.configured(spark) or cls.embedded(spark)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database inside the session's JVM, for trying loads out on one machine."""
@@ -125,7 +154,8 @@ class Database:
         folder = tempfile.mkdtemp(prefix="caseatlas-derby-")
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/serving;create=true")
+        url = f"jdbc:derby:{folder}/serving;create=true"
+        return cls(spark, url, driver="org.apache.derby.iapi.jdbc.AutoloadedDriver")
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -133,6 +163,9 @@ class Database:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         properties.putAll(self.options)
+        if driver := properties.remove("driver"):
+            # Java finds only the drivers on the class path; Spark also those in added jars.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
         with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
@@ -142,6 +175,11 @@ class Database:
                 connection.rollback()
                 raise
 
+    def require_reachable(self) -> None:
+        """Connect once, so that a wrong URL, driver or password fails before any work is done."""
+        with self.transaction():
+            pass
+
     def spark_options(self, table: str) -> dict[str, str | int]:
         """The options with which Spark reads or writes ``table``."""
         return {
@@ -190,9 +228,8 @@ class DatabaseTable:
         """
         with self.database.transaction() as sql:
             within, bounds = sql.within(days)
-            id_column, chosen = sql.quoted("id"), f"FROM {self.name} WHERE {within}"
-            lowest = sql.number(f"SELECT MIN({id_column}) {chosen}", bounds)
-            highest = sql.number(f"SELECT MAX({id_column}) {chosen}", bounds)
+            ends = f"MIN({sql.quoted('id')}), MAX({sql.quoted('id')})"
+            lowest, highest = sql.numbers(f"SELECT {ends} FROM {self.name} WHERE {within}", bounds)
         stored = self.database.spark.read.load(
             format="jdbc",
             partitionColumn="id",
@@ -203,23 +240,47 @@ class DatabaseTable:
         with_nan = {name: F.coalesce(name, F.lit(math.nan)) for name in self.schema.coordinates}
         return in_range(stored, days).withColumns(with_nan).select("id", *self.schema.columns)
 
+    def totals(self, measure: str) -> list[int]:
+        """The number of rows and the sum of a measure, as the database itself counts them."""
+        if measure not in MEASURES:
+            raise ValueError(f"not a measure: {measure!r}")
+        with self.database.transaction() as sql:
+            wide = f"CAST({sql.quoted(measure)} AS DECIMAL(19))"
+            return sql.numbers(f"SELECT COUNT(*), SUM({wide}) FROM {self.name}")
+
     def append(self, rows: DataFrame) -> None:
-        """Insert all rows exactly once, matching columns by name.
+        """Insert all rows exactly once, matching columns by name, or raise ``UnfitRows``.
 
         Rows that bring their own ``id`` keep it. Not every database moves its counter past those.
         """
-        with self._staged(rows) as staged, self.database.transaction() as sql:
+        with self._staged(rows, self._count_fit(rows)) as staged, self.database.transaction() as sql:
+            self._insert(sql, staged)
+
+    def restore(self, rows: DataFrame) -> None:
+        """Insert a copy of a serving table as it is, whatever limits its older loads observed."""
+        with self._staged(rows, rows.count()) as staged, self.database.transaction() as sql:
             self._insert(sql, staged)
 
     def replace(self, rows: DataFrame, days: DayRange = ALL_DAYS) -> None:
         """Make ``rows`` the whole content of ``days``. Removal and insertion commit together."""
-        with self._staged(rows) as staged, self.database.transaction() as sql:
+        with self._staged(rows, self._count_fit(rows)) as staged, self.database.transaction() as sql:
             within, bounds = sql.within(days)
             if sql.number(f"SELECT COUNT(*) FROM {staged.name} WHERE NOT ({within})", bounds):
                 raise ValueError("rows outside the days to replace")
             sql.execute(f"DELETE FROM {self.name} WHERE {within}", bounds)
             self._insert(sql, staged)
 
+    def _count_fit(self, rows: DataFrame) -> int:
+        """Count the rows, and in the same pass refuse them if any breaks a limit."""
+        # An unknown coordinate breaks none: it is stored as NULL.
+        known = {name: F.nanvl(name, F.lit(0.0)) for name in self.schema.coordinates}
+        counts = dict(rows.withColumns(known).groupBy(reject_reason(self.schema)).count().collect())
+        fitting = counts.pop(None, 0)
+        if counts:
+            found = ", ".join(f"{count} {reason}" for reason, count in sorted(counts.items()))
+            raise UnfitRows(f"rows do not fit {self.name}: {found}")
+        return fitting
+
     def _insert(self, sql: Transaction, staged: _Staging) -> None:
         names = sql.quoted(*staged.columns)
         insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staged.name}"
@@ -228,13 +289,13 @@ class DatabaseTable:
             raise RuntimeError(f"the staged rows for {self.name} changed during the load")
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[_Staging]:
+    def _staged(self, rows: DataFrame, row_count: int) -> Iterator[_Staging]:
         """Hold exactly ``rows`` in a table of this load's own."""
         columns = ["id", *self.schema.columns] if "id" in rows.columns else self.schema.columns
         rows = rows.select(*columns).withColumns(
             {name: F.when(~F.isnan(name), F.col(name)) for name in self.schema.coordinates}
         )
-        staging = _Staging(_unused_name(f"{self.name}_load"), columns, rows.count())
+        staging = _Staging(_unused_name(f"{self.name}_load"), columns, row_count)
         self._write(rows.where(F.lit(False)), staging.name, "errorifexists")
         try:
             self._fill(rows, staging)

@@ -20,7 +20,7 @@ from caseatlas.sources.tables import read_table
 
 def _new_table(spark: SparkSession, schema: ServingSchema) -> DatabaseTable:
     """An empty table in the session's database, or else in an embedded one."""
-    return DatabaseTable.new(Database.configured(spark) or Database.embedded(spark), schema)
+    return DatabaseTable.new(Database.available(spark), schema)
 
 
 def _country_rows(
@@ -74,7 +74,7 @@ def database_read(
 ) -> DataFrame:
     """Put the regional table into a database, ids included, and read a range of days out of it."""
     table = _new_table(spark, REGIONAL)
-    table.append(read_table(spark, data_dir, REGIONAL.name))
+    table.restore(read_table(spark, data_dir, REGIONAL.name))
     return table.read(DayRange(first, last))
 
 
