@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caseatlas.locations import Location
-from caseatlas.session import shuffle_partitions, side_by_side
-from caseatlas.sources.files import DATA_FILES
+from caseatlas.session import side_by_side
 from caseatlas.streaming.runner import catch_up, read_arrivals
 
 
@@ -19,11 +18,13 @@ def replay(
     workspace: Location,
     arrival: str = "load_time",
     deliveries: int = 3,
+    state_partitions: int | None = None,
 ) -> None:
     """Deliver all ``rows`` as files, in about equal portions in order of the ``arrival`` column.
 
     Rows that are equal in that column come together, and nulls come last. The job is stopped after
-    each delivery and resumed from its checkpoint for the next.
+    each delivery and resumed from its checkpoint for the next. Its state has ``state_partitions``,
+    by default as many as the session's shuffles.
     """
     spark = rows.sparkSession
     outbox, inbox = workspace / "outbox", (workspace / "inbox").make()
@@ -34,10 +35,6 @@ def replay(
         rows.where(delivery == number).write.parquet(str(outbox / names[number]))
 
     side_by_side(spark, *(partial(prepare, number) for number in range(deliveries)))
-    # Adaptive execution cannot merge partitions of state, so a small table gets fewer of them.
-    files = sum(len((outbox / name).names(DATA_FILES)) for name in names)
-    useful_tasks = max(files, spark.sparkContext.defaultParallelism)
-    state_partitions = min(shuffle_partitions(spark), useful_tasks)
     for name in names:
         (outbox / name).move_to(inbox / name)
         job = follow(read_arrivals(spark, inbox, rows.schema))

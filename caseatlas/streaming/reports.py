@@ -16,17 +16,20 @@ from caseatlas.streaming.runner import on_changes
 LATEST_COLUMNS = (DAY, *PLACE, "id", *CHANGES, "load_time")
 
 
-def follow_daily(
-    reports: DataFrame, daily: DayTable, days: DayRange = DATED, feed: str = "stream"
-) -> DataStreamWriter:
+def follow_daily(reports: DataFrame, daily: DayTable, days: DayRange = DATED) -> DataStreamWriter:
     """Append the cleaned reports to the daily table, each exactly once.
 
-    A batch is committed under ``feed`` and its number, and skipped if it comes again. Batches are
-    numbered per checkpoint, so give every checkpoint that feeds the table a name of its own.
+    A batch is committed under its number and the id of its checkpoint, and skipped if it comes
+    again. Batches of different checkpoints are therefore never mistaken for each other.
     """
-    return clean(require_report_columns(reports), days).writeStream.foreachBatch(
-        lambda batch, batch_id: daily.append(batch, load_id=f"{feed}_{batch_id}")
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        checkpoint = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not checkpoint:
+            raise RuntimeError("Spark did not say which streaming query this batch belongs to")
+        daily.append(batch, load_id=f"stream_{checkpoint}_{batch_id}")
+
+    return clean(require_report_columns(reports), days).writeStream.foreachBatch(append)
 
 
 def latest_table(spark: SparkSession, root: str | Location) -> DayTable:

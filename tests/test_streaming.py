@@ -56,6 +56,14 @@ def test_daily_keeps_source_copies_and_makes_none(spark, tmp_path):
     assert_rows(daily.read().select("confirmed_change"), [(1,), (1,), (2,)])
 
 
+def test_two_checkpoints_feed_one_table_without_losing_a_batch(spark, tmp_path):
+    daily = DayTable(spark, tmp_path / "daily")
+    for cases, name in enumerate(("first", "second"), 1):
+        feed = Feed(spark, tmp_path / name, lambda stream: reports.follow_daily(stream, daily))
+        feed.deliver(report(9, cases))
+    assert_rows(daily.read().select("confirmed_change"), [(1,), (2,)])
+
+
 def test_a_late_report_updates_an_old_total_once(spark, tmp_path):
     table = totals.country_totals_table(spark, tmp_path / "totals")
     feed = Feed(spark, tmp_path, lambda stream: totals.follow_country_totals(stream, table))
