@@ -1,7 +1,7 @@
 """Weighted k-means that uses all k clusters and stops on a measured criterion.
 
 MLlib's seeding ignores weights, which here span orders of magnitude, and it can return fewer
-clusters than asked for. This one is seeded by weight, and then runs Lloyd's passes over all points
+clusters than asked for. This one is seeded by weight from all points, and then runs Lloyd's passes
 until reassigning them has been seen to gain next to nothing.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caseatlas.operators.ranking import top_k
 from caseatlas.session import materialize
 
-_SEED_POINTS = 2000
+_SEED_DRAWS = 5
 _SEED_TRIALS = 8
 _SEED_PASSES = 12
 _MAX_PASSES = 300
@@ -111,29 +111,36 @@ def _is_settled(clusters: list[Row]) -> bool:
 
 def _with_worst_served(vectors: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
     """Make up for emptied clusters with centres on the points that cost the most."""
-    cost = _nearest("vector", centres, centres)["cost"] * F.col("weight")
-    worst = top_k(vectors.withColumn("cost", cost), [F.desc("cost"), "vector"], k - len(centres))
+    costs = vectors.withColumn("cost", _cost(centres))
+    worst = top_k(costs, [F.desc("cost"), "vector"], k - len(centres))
     return np.vstack([centres, *(point.vector for point in worst.collect())])
 
 
 def _seed(vectors: DataFrame, k: int) -> np.ndarray:
-    """Starting centres: the best of several k-means++ runs on a priority sample of fixed size.
+    """Starting centres, by the k-means|| of Bahmani et al., "Scalable K-Means++" (2012).
 
-    Such a sample holds every heavy point, and light ones with their weight raised to the priority
-    at which it was cut (Duffield, Lund and Thorup, 2007).
+    Each draw takes 2k more candidates from all points, with odds of weight times squared distance
+    to those so far. Every point then gives its weight to its nearest candidate. Of several
+    k-means++ runs on these, the one that costs least over all points is the start.
     """
-    size = max(_SEED_POINTS, k)
-    chance = (F.pmod(F.xxhash64("vector"), F.lit(2**40)) + 1) / 2**40
-    ranked = vectors.withColumn("priority", F.col("weight") / chance)
-    sample = top_k(ranked, [F.desc("priority"), "vector"], size).collect()
-    points = np.array([point.vector for point in sample])
-    if len(sample) <= k:
-        return points
-    cut = sample[-1].priority if len(sample) == size else 0
-    weights = np.maximum([point.weight for point in sample], cut)
+    candidates = []
+    for draw in range(_SEED_DRAWS):
+        odds = _cost(np.array(candidates)) if candidates else F.col("weight")
+        chance = (F.pmod(F.xxhash64("vector", F.lit(draw)), F.lit(2**40)) + 1) / 2**40
+        ranked = vectors.withColumn("priority", odds / chance)
+        drawn = top_k(ranked, [F.desc("priority"), "vector"], 2 * k).collect()
+        candidates += [point.vector for point in drawn if point.priority > 0]
+        if len(candidates) <= k:
+            return np.array(candidates)
+    cells = _assign_and_sum(vectors, np.array(candidates), np.array(candidates[:1]))
+    points, weights = (np.array([cell[name] for cell in cells]) for name in ("mean", "weight"))
     random = np.random.default_rng(0)
-    trials = (_seed_once(points, weights, k, random) for _ in range(_SEED_TRIALS))
-    return min(trials, key=lambda trial: weights @ _squared_distances(points, trial).min(axis=1))
+    trials = [_seed_once(points, weights, k, random) for _ in range(_SEED_TRIALS)]
+    return trials[np.argmin(vectors.agg(*(F.sum(_cost(trial)) for trial in trials)).first())]
+
+
+def _cost(centres: np.ndarray) -> Column:
+    return _nearest("vector", centres, centres[:1])["cost"] * F.col("weight")
 
 
 def _seed_once(
