@@ -9,16 +9,17 @@ Distributed Networks" (2004), with days in the role of its nodes:
    day are summed, and ranked.
 
 Case counts have a long tail, so few keys get past the second step, and the cost is a few scans
-however many ranges there are.
+however many ranges there are. The bar includes the key that set it, so ties get no further than
+they could rank. At worst a key meets each range once: on its peak day within that range.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.operators.ranking import TABLE_ROWS, largest_first, top_k_per_group
 from caseatlas.operators.series import with_dates
 from caseatlas.schema import DAY
-from caseatlas.session import materialize
+from caseatlas.session import Scratch, materialize
 
 RANGE = ("first_day", "last_day")
 
@@ -32,26 +33,49 @@ def top_k_per_range(
     key, and only keys with rows in the range take part.
     """
     first, last = map(F.col, RANGE)
-    daily = materialize(rows.groupBy(key, DAY).agg(F.sum(measure).alias("metric")))
-    range_days = materialize(
-        with_dates(ranges, first, last, daily.select(DAY)).select(
+    with Scratch(rows.sparkSession) as scratch:
+        daily = scratch.materialize(rows.groupBy(key, DAY).agg(F.sum(measure).alias("metric")))
+        range_days = with_dates(ranges, first, last, daily.select(DAY)).select(
             *ranges.columns, F.size("dates").alias("days"), F.explode("dates").alias(DAY)
         )
-    )
-
-    def ranked(pairs: DataFrame) -> DataFrame:
-        distinct = materialize(pairs.select(*ranges.columns, key).distinct())
-        summed = distinct.join(daily, key).where(F.col(DAY).between(first, last))
-        totals = summed.groupBy(*distinct.columns).agg(F.sum("metric").alias("metric"))
-        return top_k_per_group(totals, ranges.columns, largest_first(ties=[key]), k)
-
-    leaders = top_k_per_group(daily, [DAY], largest_first(ties=[key]), k)
-    # With fewer than k leaders, they are all the keys there are, and the weakest sets the bar.
-    bars = ranked(leaders.join(range_days, DAY)).groupBy(*RANGE).agg(F.min("metric").alias("bar"))
-    # A negative bar cannot be shared out, since a key may have rows on a single day only.
-    daily_bar = F.least("bar", F.expr("bar div days"))
-    hurdles = materialize(range_days.join(bars, list(RANGE)).withColumn("daily_bar", daily_bar))
-
-    lowest = hurdles.groupBy(DAY).agg(F.min("daily_bar").alias("lowest_bar"))
-    strong_days = daily.join(lowest, DAY).where(F.col("metric") >= F.col("lowest_bar"))
-    return ranked(strong_days.join(hurdles, DAY).where(F.col("metric") >= F.col("daily_bar")))
+        range_days = scratch.materialize(range_days)
+
+        def ranked(pairs: DataFrame) -> DataFrame:
+            inside = F.filter("series", lambda entry: entry[DAY].between(first, last))
+            total = F.aggregate(inside["metric"], F.lit(0).cast("long"), lambda a, b: a + b)
+            totals = pairs.select(*ranges.columns, key).join(_series(daily, key), key)
+            totals = totals.select(*ranges.columns, key, total.alias("metric"))
+            return top_k_per_group(totals, ranges.columns, largest_first(ties=[key]), k)
+
+        leaders = top_k_per_group(daily, [DAY], largest_first(ties=[key]), k).join(range_days, DAY)
+        # With fewer than k leaders, they are all the keys there are, and the weakest sets the bar.
+        weakest = F.min("metric").alias("bar"), F.max_by(key, "rank").alias("bar_key")
+        bars = ranked(leaders.select(*ranges.columns, key).distinct()).groupBy(*RANGE).agg(*weakest)
+        # A negative bar cannot be shared out, since a key may have rows on a single day only.
+        hurdle = _standing(F.least("bar", F.expr("bar div days")), "bar_key")
+        hurdles = scratch.materialize(range_days.join(bars, list(RANGE)).withColumn("hurdle", hurdle))
+        return materialize(ranked(_contenders(daily, hurdles, key)))
+
+
+def _standing(metric: Column, key: str) -> Column:
+    """A value that is the lower, the better a key with that metric ranks."""
+    return F.struct((-metric).alias("metric"), F.col(key).alias("key"))
+
+
+def _series(daily: DataFrame, key: str) -> DataFrame:
+    return daily.groupBy(key).agg(F.collect_list(F.struct(DAY, "metric")).alias("series"))
+
+
+def _contenders(daily: DataFrame, hurdles: DataFrame, key: str) -> DataFrame:
+    """Each key with the ranges whose hurdle it clears on its peak day in them, the earliest such."""
+    day, metric = F.col(DAY), F.col("metric")
+    standing = _standing(metric, key)
+    easiest = hurdles.groupBy(DAY).agg(F.max("hurdle").alias("easiest"))
+    strong = daily.join(easiest, DAY).where(standing <= F.col("easiest"))
+    before = F.filter("series", lambda other: (other[DAY] < day) & (other.metric >= metric))
+    after = F.filter("series", lambda other: (other[DAY] > day) & (other.metric > metric))
+    rivals = {"before": F.array_max(before[DAY]), "after": F.array_min(after[DAY])}
+    peaks = strong.join(_series(daily, key), key).withColumns(rivals).drop("series")
+    first, last = map(F.col, RANGE)
+    outdone = (F.col("before") >= first) | (F.col("after") <= last)
+    return peaks.join(hurdles, DAY).where((standing <= F.col("hurdle")) & ~outdone.eqNullSafe(True))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caseatlas.functions.positions import has_usable_position
 from caseatlas.operators.filters import not_null
-from caseatlas.operators.joins import join_alike
+from caseatlas.operators.joins import GROUP_SLICES, join_alike
 from caseatlas.operators.series import over_days, run_number, so_far
 from caseatlas.schema import DAY, PLACE, POSITION
 
@@ -49,18 +49,19 @@ def _last_known(donors: DataFrame, questions: DataFrame) -> DataFrame:
     """For each place and day asked about, its position on the latest day up to then that has one.
 
     This is an as-of join: both sides are merged into one row per place and day, along which the
-    position is carried forward. A whole country asking about one day is thus a single row.
+    position is carried forward. A whole country asking about one day is thus a single row. The
+    answer is repeated for each ``slice`` that asked, so those records can fetch it in many tasks.
     """
-    asked = questions.select(*PLACE, DAY, F.lit(True).alias("asked"))
+    asked = questions.select(*PLACE, DAY, "slice")
     of_greatest_id = (F.max_by(name, "id").alias(name) for name in POSITION)
     history = so_far(over_days())
     return (
         donors.select(*PLACE, DAY, "id", *POSITION)
         .unionByName(asked, allowMissingColumns=True)
         .groupBy(*PLACE, DAY)
-        .agg(F.max("asked").alias("asked"), *of_greatest_id)
+        .agg(F.collect_set("slice").alias("slice"), *of_greatest_id)
         .withColumns({name: F.last(name, ignorenulls=True).over(history) for name in POSITION})
-        .where("asked")
+        .withColumn("slice", F.explode("slice"))
     )
 
 
@@ -77,11 +78,12 @@ def borrow_positions(reports: DataFrame) -> DataFrame:
         .select("id", DAY, F.posexplode(_lookups()).alias("preference", "lookup"))
         .where(F.isnotnull("lookup"))
         .select("id", DAY, "preference", "lookup.*")
+        .withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(GROUP_SLICES)))
     )
     answers = _last_known(dated.where(has_usable_position()), questions)
     found = F.when(F.isnotnull("latitude"), F.struct("preference", "origin", *POSITION))
     return (
-        join_alike(questions, answers, [*PLACE, DAY])
+        join_alike(questions, answers, [*PLACE, DAY, "slice"])
         .groupBy("id")
         .agg(F.min(found).alias("best"))
         .withColumn("origin", F.coalesce("best.origin", F.lit("none")))

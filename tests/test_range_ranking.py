@@ -4,6 +4,7 @@ from itertools import combinations_with_replacement
 
 import pytest
 
+from caseatlas.operators import range_ranking
 from caseatlas.operators.range_ranking import top_k_per_range
 from tests.compare import assert_rows
 from tests.samples import day, frame, point
@@ -40,3 +41,20 @@ def test_sparse_random_figures(spark, figures):
         for _ in range(150)
     ]
     check_against_summing_everything(spark, rows, k=3)
+
+
+@pytest.mark.parametrize(("figures", "most"), [([0], 3), ([7], 3), ([7, 8], 100)])
+def test_tied_regions_stay_out_and_no_region_meets_a_range_twice(spark, monkeypatch, figures, most):
+    contenders, met = range_ranking._contenders, []
+
+    def watched(*arguments):
+        pairs = contenders(*arguments)
+        met.extend(pairs.select("first_day", "last_day", "region").collect())
+        return pairs
+
+    monkeypatch.setattr(range_ranking, "_contenders", watched)
+    chance = random.Random(1)
+    rows = [point(on, chance.choice(figures), str(at)) for on in range(1, 11) for at in range(100)]
+    check_against_summing_everything(spark, rows, k=3)
+    assert len(met) == len(set(met))
+    assert max(Counter(row[:2] for row in met).values()) <= most
