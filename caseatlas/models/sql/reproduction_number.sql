@@ -1,11 +1,20 @@
-WITH counted AS (
-  SELECT country_region, admin_region_1, admin_region_2, updated, confirmed_change,
-    min(updated) OVER place AS first_day, max(updated) OVER place AS last_day
+WITH reported AS (
+  SELECT country_region, admin_region_1, admin_region_2, updated, sum(confirmed_change) AS cases
   FROM reports
   WHERE updated BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
     AND country_region <> 'Worldwide' AND confirmed_change >= 0 AND deaths_change >= 0
+  GROUP BY ALL
+),
+covering AS (
+  SELECT *, min(updated) OVER place AS first_day, max(updated) OVER place AS last_day,
+    coalesce(updated - lag(updated) OVER (place ORDER BY updated), 1) AS covered
+  FROM reported
   WINDOW place AS (PARTITION BY country_region, admin_region_1, admin_region_2)
 ),
+counted AS (
+  SELECT * REPLACE (updated - back AS updated), (cases + covered - 1 - back) // covered AS spread
+  FROM (SELECT *, unnest(range(covered))::INTEGER AS back FROM covering)
+),
 weights AS (
   SELECT lag, pow(lag, 3) * exp(-lag / 1.25) / sum(pow(lag, 3) * exp(-lag / 1.25)) OVER () AS weight
   FROM generate_series(1, 14) AS lags(lag)
@@ -17,8 +26,8 @@ effects AS (
 ),
 weekly AS (
   SELECT country_region, admin_region_1, admin_region_2, updated + age AS updated,
-    sum(confirmed_change) FILTER (age < 7)::BIGINT AS cases_7d,
-    sum(confirmed_change * weight) AS infectious
+    sum(spread) FILTER (age < 7)::BIGINT AS cases_7d,
+    sum(spread * weight) AS infectious
   FROM (SELECT *, unnest(range(21))::INTEGER AS age FROM counted) aged LEFT JOIN effects USING (age)
   WHERE aged.updated + age BETWEEN first_day + 20 AND last_day
   GROUP BY ALL

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from caseatlas.days import DayRange
 from caseatlas.operators.cleaning import countable
 from caseatlas.operators.series import fill_days, over_days
-from caseatlas.operators.summaries import daily_cases, sum_by_country_day
+from caseatlas.operators.summaries import sum_by_country_day
+from caseatlas.quality.timelines import spread_over_gaps
 from caseatlas.schema import DAY, PLACE
 
 # The days from one case to those it causes: a gamma distribution with a mean of 5, cut off at 14.
@@ -32,15 +33,16 @@ def reproduction_numbers(reports: DataFrame, days: DayRange, min_cases: int = 12
     This is the posterior mean and standard deviation of Cori et al., "A New Framework and Software
     to Estimate Time-Varying Reproduction Numbers During Epidemics" (2013). A day is estimated once
     the place has a full history behind it, if the week's cases and those that could have caused
-    them both come to ``min_cases``.
+    them both come to ``min_cases``. A report's cases are first shared out over the days that it
+    covers, so that a pause and its backlog don't read as a fall and a surge.
     """
     history = over_days()
     week = history.rowsBetween(-6, 0)
     causes = (F.lag("cases_7d", lag).over(history) * w for lag, w in interval_weights().items())
     weekly = (
-        fill_days(daily_cases(countable(reports, days)), PLACE, "confirmed")
+        spread_over_gaps(reports, days)
         .withColumn("days_7d", F.count("*").over(week))
-        .withColumn("cases_7d", F.when(F.col("days_7d") == 7, F.sum("confirmed").over(week)))
+        .withColumn("cases_7d", F.when(F.col("days_7d") == 7, F.sum("spread").over(week)))
         .withColumn("infectious", sum(causes))
         .where((F.col("cases_7d") >= min_cases) & (F.round("infectious", 6) >= min_cases))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.days import DayRange
+from caseatlas.functions.dates import format_day
 from caseatlas.functions.places import place_label
 from caseatlas.operators.cleaning import countable
 from caseatlas.schema import DAY, MEASURE_OF_CHANGE, MEASURES, PLACE
@@ -63,28 +64,51 @@ def drift(regional: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def _daily_losses(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Both snapshots' rows and cases per country and day, and by how much each fell."""
+
+    def sizes(reports: DataFrame, side: str) -> DataFrame:
+        rows, cases = F.count("*"), F.sum("confirmed_change")
+        days = countable(reports).groupBy("country_region", DAY)
+        return days.agg(rows.alias(f"{side}_rows"), cases.alias(f"{side}_cases"))
+
+    def fall(size: str) -> Column:
+        return F.greatest(F.col(f"old_{size}") - F.col(f"new_{size}"), F.lit(0))
+
+    both = sizes(old, "old").join(sizes(new, "new"), ["country_region", DAY], "full").na.fill(0)
+    return both.withColumns({f"lost_{size}": fall(size) for size in ("rows", "cases")})
+
+
 def country_losses(old: DataFrame, new: DataFrame, tolerance_percent: int = 2) -> DataFrame:
     """Per country, whether the new snapshot still has what the old one had.
 
-    A snapshot holds the whole history, so its rows and cases should only grow, and loading one in
-    which they fell would wipe good days. ``verdict`` is ``missing``, ``new``, ``lost_rows``,
-    ``lost_cases`` or ``ok``.
+    Days are compared one by one and only their losses are summed, so that a new day cannot make up
+    for a lost one. ``lost_days`` names those that have no rows left. ``verdict`` is ``missing``,
+    ``new``, ``lost_days``, ``lost_rows``, ``lost_cases`` or ``ok``.
     """
 
-    def sizes(reports: DataFrame, side: str) -> DataFrame:
-        rows, cases = F.count("*"), F.sum("confirmed_change")
-        countries = countable(reports).groupBy("country_region")
-        return countries.agg(rows.alias(f"{side}_rows"), cases.alias(f"{side}_cases"))
-
     def fell(size: str) -> Column:
-        return F.col(f"new_{size}") * 100 < F.col(f"old_{size}") * (100 - tolerance_percent)
+        return F.col(f"lost_{size}") * 100 > F.col(f"old_{size}") * tolerance_percent
 
+    days = _daily_losses(old, new)
+    emptied = F.collect_list(F.when(F.col("new_rows") == 0, format_day(F.col(DAY))))
+    countries = days.groupBy("country_region").agg(
+        *(F.sum(name).alias(name) for name in days.drop("country_region", DAY).columns),
+        F.array_join(F.sort_array(emptied), " ").alias("lost_days"),
+    )
     verdict = (
-        F.when(F.isnull("new_rows"), "missing")
-        .when(F.isnull("old_rows"), "new")
+        F.when(F.col("new_rows") == 0, "missing")
+        .when(F.col("old_rows") == 0, "new")
+        .when(F.col("lost_days") != "", "lost_days")
         .when(fell("rows"), "lost_rows")
         .when(fell("cases"), "lost_cases")
         .otherwise("ok")
     )
-    both = sizes(old, "old").join(sizes(new, "new"), "country_region", "full")
-    return both.withColumn("verdict", verdict).na.fill(0)
+    return countries.withColumn("verdict", verdict)
+
+
+def thinned_days(old: DataFrame, new: DataFrame, tolerance_percent: float) -> DataFrame:
+    """The days on which the countries together lost more than that share of their rows."""
+    sums = (F.sum(name).alias(name) for name in ("old_rows", "lost_rows"))
+    days = _daily_losses(old, new).groupBy(DAY).agg(*sums)
+    return days.where(F.col("lost_rows") * 100 > F.col("old_rows") * tolerance_percent)

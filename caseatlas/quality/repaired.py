@@ -1,14 +1,16 @@
 """Country totals with all the repairs applied that the quality reports call for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseatlas.functions.places import place_level
-from caseatlas.operators.filters import not_null
+from caseatlas.operators.filters import drop_totals, not_null
 from caseatlas.operators.records import latest_reports
+from caseatlas.operators.series import over_days, so_far
+from caseatlas.operators.summaries import daily_cases
 from caseatlas.quality.names import usual_spellings
-from caseatlas.quality.timelines import apply_corrections
-from caseatlas.schema import DAY
+from caseatlas.quality.timelines import with_adjusted
+from caseatlas.schema import DAY, PLACE
 from caseatlas.session import materialize
 
 
@@ -16,8 +18,9 @@ def repaired_country_cases(reports: DataFrame) -> DataFrame:
     """New cases per day and country, with each case counted once and under one name.
 
     Misspelt countries get their usual name, which also unmasks misspelt global totals. Only the
-    latest record of a place and day counts, corrections are taken off earlier days, and each day's
-    total comes from the coarsest ``level`` that reported.
+    latest record of a place and day counts, and corrections are taken off earlier days. A day on
+    which a place is silent is filled from its divisions; ``level`` is the coarsest that reported.
+    Up to its last national report, a country's days add up to its national net total.
     """
     spellings = materialize(usual_spellings(reports).select("country_region", "usual"))
     renamed = (
@@ -25,11 +28,32 @@ def repaired_country_cases(reports: DataFrame) -> DataFrame:
         .join(spellings, "country_region")
         .withColumn("country_region", F.col("usual"))
     )
-    levels = (
-        apply_corrections(latest_reports(renamed, "confirmed_change"))
-        .groupBy(DAY, F.col("country_region").alias("country"), place_level().alias("level"))
-        .agg(F.sum("adjusted").alias("confirmed"))
-    )
-    return levels.groupBy(DAY, "country").agg(
-        F.min("level").alias("level"), F.min_by("confirmed", "level").alias("confirmed")
+    days = daily_cases(drop_totals(latest_reports(renamed, "confirmed_change")))
+    days = materialize(not_null(days, "confirmed").withColumn("level", place_level()))
+    by_level = [days.where(F.col("level") == level) for level in range(3)]
+    second = with_adjusted(by_level[2].withColumnRenamed("confirmed", "reported"))
+    first = _filled(by_level[1], not_null(second, "admin_region_1"), "admin_region_2")
+    below = first.unionByName(second.where(F.isnull("admin_region_1")))
+    countries = _filled(by_level[0], below, "admin_region_1", "admin_region_2")
+    names = {"country_region": "country", "adjusted": "confirmed"}
+    return countries.withColumnsRenamed(names).select(DAY, "country", "level", "confirmed")
+
+
+def _filled(parents: DataFrame, divisions: DataFrame, *finer_names: str) -> DataFrame:
+    """Each parent's series, with the days on which it is silent taken from its divisions.
+
+    A report holds all cases since the previous one, so what was filled in comes off the next.
+    """
+    lifted = divisions.drop("reported", *finer_names).withColumnRenamed("adjusted", "below")
+    days = (
+        parents.unionByName(lifted, allowMissingColumns=True)
+        .groupBy(*PLACE, DAY)
+        .agg(F.min("level").alias("level"), *(F.sum(n).alias(n) for n in ("confirmed", "below")))
     )
+    silent, history = F.isnull("confirmed"), over_days()
+    filled = F.sum(F.when(silent, F.col("below")).otherwise(0)).over(so_far(history))
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    settled = F.last(F.when(~silent, F.col("filled")), ignorenulls=True).over(earlier)
+    own = F.col("confirmed") - (F.col("filled") - F.coalesce(settled, F.lit(0)))
+    series = days.withColumn("filled", filled).withColumn("reported", F.coalesce(own, "below"))
+    return with_adjusted(series.select(*PLACE, DAY, "reported", "level"))

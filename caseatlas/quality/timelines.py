@@ -51,15 +51,19 @@ def apply_corrections(reports: DataFrame) -> DataFrame:
     highest never-falling curve that stays under the place's running total.
     """
     days = daily_cases(drop_totals(not_null(reports, DAY, "confirmed_change")))
+    return with_adjusted(days.withColumnRenamed("confirmed", "reported"))
+
+
+def with_adjusted(days: DataFrame) -> DataFrame:
+    """Add the ``adjusted`` of ``apply_corrections`` to one ``reported`` figure per place and day."""
     # All from the last day backwards: that takes one sort, and only frames that grow.
     backwards = Window.partitionBy(*PLACE).orderBy(F.desc(DAY))
     later = F.sum("reported").over(so_far(backwards)) - F.col("reported")
     return (
-        days.withColumnRenamed("confirmed", "reported")
-        .withColumn("running", F.sum("reported").over(throughout(backwards)) - later)
-        .withColumn("level", F.greatest(F.min("running").over(so_far(backwards)), F.lit(0)))
-        .withColumn("adjusted", F.col("level") - F.lead("level", default=0).over(backwards))
-        .drop("running", "level")
+        days.withColumn("running", F.sum("reported").over(throughout(backwards)) - later)
+        .withColumn("curve", F.greatest(F.min("running").over(so_far(backwards)), F.lit(0)))
+        .withColumn("adjusted", F.col("curve") - F.lead("curve", default=0).over(backwards))
+        .drop("running", "curve")
     )
 
 

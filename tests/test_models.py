@@ -162,6 +162,12 @@ def test_the_reproduction_number_of_a_planted_epidemic_is_recovered(spark):
     assert [row.r for row in estimates] == pytest.approx([1.3] * 20, rel=1e-3)
 
 
+def test_a_pause_and_its_backlog_are_not_read_as_transmission(spark):
+    rows = [report(on, 900 if on == 39 else 100) for on in range(1, 61) if not 30 < on < 39]
+    estimates = reproduction_numbers(frame(spark, rows), DATED).collect()
+    assert [row.r for row in estimates] == pytest.approx([1] * 40, rel=0.05)
+
+
 def test_a_weekend_dip_is_measured_in_spite_of_a_glitch(spark):
     week = [12, 12, 12, 12, 12, 5, 5]
     rows = [report(on, MAX_INT if on == 20 else week[(on - 1) % 7]) for on in range(1, 50)]

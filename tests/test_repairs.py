@@ -1,5 +1,7 @@
 """The repairs on small series whose right answer can be seen by eye."""
 
+import random
+
 from caseatlas.days import DATED
 from caseatlas.quality.differences import country_losses
 from caseatlas.quality.positions import borrow_positions, position_periods
@@ -48,12 +50,55 @@ def test_a_return_starts_a_new_stay_and_an_unusable_day_breaks_none(spark):
 
 
 def test_every_kind_of_loss_in_a_snapshot_is_named(spark):
-    old = [report(on, 50, name) for name in ("missing", "lost_rows", "lost_cases") for on in (1, 2)]
-    new = [report(1, 100, "lost_rows"), report(1, 50, "lost_cases"), report(2, 47, "lost_cases")]
-    old += [report(1, 100, "ok")]
-    new += [report(1, 98, "ok"), report(1, 1, "new")]
+    old = [report(on, 50, name) for name in ("missing", "lost_days", "lost_cases") for on in (1, 2)]
+    new = [report(1, 100, "lost_days"), report(1, 60, "lost_cases"), report(2, 47, "lost_cases")]
+    old += [report(1, 100, "ok"), report(1, 50, "lost_rows"), report(1, 50, "lost_rows")]
+    new += [report(1, 98, "ok"), report(1, 100, "lost_rows"), report(1, 1, "new")]
     verdicts = country_losses(frame(spark, old), frame(spark, new)).collect()
-    assert [row.verdict == row.country_region for row in verdicts] == [True] * 5
+    assert [row.verdict == row.country_region for row in verdicts] == [True] * 6
+
+
+def test_a_new_day_does_not_make_up_for_a_lost_one(spark):
+    old = [report(on, 5, name) for name in ("Arda", "Bree") for on in range(1, 91)]
+    new = [report(on, 5, name) for name in ("Arda", "Bree") for on in range(1, 92) if on != 88]
+    found = country_losses(frame(spark, old), frame(spark, new))
+    expected = [("lost_days", "2024-03-28", 1, 5)] * 2
+    assert_rows(found.select("verdict", "lost_days", "lost_rows", "lost_cases"), expected)
+
+
+def test_what_divisions_fill_in_comes_off_the_next_report_above(spark):
+    rows = [report(on, 10, "Weekly", "North") for on in range(1, 15)]
+    rows += [report(on, 70, "Weekly") for on in (7, 14)]
+    rows += [report(1, 10, "Unparented", "North"), report(1, 5, "Unparented", None, "Lake")]
+    rows += [report(on, 4, "Nested", "North", "Lake") for on in (1, 2, 3, 4)]
+    rows += [report(2, 9, "Nested", "North"), report(3, 6, "Nested")]
+    repaired = repaired_country_cases(frame(spark, rows)).cache()
+    assert by_day(repaired.where("country = 'Weekly'"), "confirmed") == [10] * 14
+    assert by_day(repaired.where("country = 'Unparented'"), "confirmed") == [15]
+    assert by_day(repaired.where("country = 'Nested'"), "confirmed") == [4, 2, 0, 4]
+
+
+def test_repaired_days_add_up_to_the_national_net_total(spark):
+    chance = random.Random(1)
+    places = [("Arda",), ("Arda", "North"), ("Arda", "North", "Lake"), ("Arda", "East", "Hill")]
+    rows = [
+        report(on, chance.randint(-5, 40), *place)
+        for place in places
+        for on in chance.sample(range(1, 60), 25)
+    ]
+    national = [row for row in rows if "admin_region_1" not in row]
+    days = repaired_country_cases(frame(spark, rows)).collect()
+    covered = [row.confirmed for row in days if row.updated <= max(r["updated"] for r in national)]
+    assert sum(covered) == sum(row["confirmed_change"] for row in national)
+    assert min(covered) >= 0
+
+
+def test_a_country_without_positions_asks_for_them_in_many_slices(spark):
+    lost = [report(1, 1, "Arda", f"Town {number}", latitude=None) for number in range(500)]
+    borrowed = borrow_positions(frame(spark, [report(1), *lost]))
+    plan = borrowed._jdf.queryExecution().optimizedPlan().toString()
+    assert ["slice#" in line for line in plan.splitlines() if "Join" in line] == [True]
+    assert_rows(borrowed.groupBy("origin").count(), [("country", 500)])
 
 
 def test_repaired_totals_count_each_case_once_under_one_name(spark):
