@@ -1,6 +1,8 @@
 """The command line. Every argument is checked before a table is touched."""
 
 import argparse
+import csv
+import inspect
 import re
 import sys
 from collections.abc import Callable, Sequence
@@ -10,12 +12,11 @@ from typing import NoReturn
 from pyspark.sql import DataFrame, SparkSession
 
 from caseatlas import catalog
-from caseatlas.dashboard.panels import all_panels
 from caseatlas.days import DASHBOARD_DAYS, DayRange
 from caseatlas.locations import Location
-from caseatlas.plans import refresh
-from caseatlas.plans.ingest import Download, HeldSnapshot
-from caseatlas.plans.tables import ServingTarget, Warehouse, serving_folder
+from caseatlas.plans import expiry, refresh, serving
+from caseatlas.plans.ingest import Download, HeldSnapshot, SnapshotRefused
+from caseatlas.plans.tables import ServingTarget, Warehouse, quarantine_folder, serving_folder
 from caseatlas.schema import COUNTRY, DAY, FEED_SCHEMA, REGIONAL
 from caseatlas.session import build_session
 from caseatlas.sinks.database import Database, DatabaseTable
@@ -29,6 +30,13 @@ _SERVING_STAGES = {
     "regional": (REGIONAL, refresh.refresh_regional),
     "country": (COUNTRY, refresh.refresh_country),
 }
+# The options of the query stage, and the parameters that each can stand for.
+_QUERY_OPTIONS = {
+    "--day": ("day", ("day", "today", "run_date", "cutoff")),
+    "--from": ("first", ("days", "history", "first", "start")),
+    "--to": ("last", ("days", "history", "last")),
+    "--country": ("country", ("country",)),
+}
 
 
 class UsageError(ValueError):
@@ -70,7 +78,8 @@ def _folder_or_jdbc_url(text: str) -> str:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse.at(spark, args.warehouse, args.database and Database.at(spark, args.database))
+    database = args.database and Database.at(spark, args.database, driver=args.driver)
+    return Warehouse.at(spark, args.warehouse, database)
 
 
 def _existing_input(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -91,10 +100,14 @@ def _daily_table(spark: SparkSession, args: argparse.Namespace) -> DayTable:
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
+    """Write all rows to a new Parquet folder, or print them as CSV, one partition at a time."""
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=40)
+        printer = csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(rows.columns)
+        as_text = rows.select(*(rows[name].cast("string") for name in rows.columns))
+        printer.writerows(as_text.toLocalIterator(prefetchPartitions=True))
 
 
 def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,10 +119,11 @@ def _run_serving(spark: SparkSession, args: argparse.Namespace) -> None:
     schema, stage = _SERVING_STAGES[args.stage]
     daily = _daily_table(spark, args)
     if _is_jdbc(args.target):
-        table = DatabaseTable(Database.at(spark, args.target), schema)
+        table = DatabaseTable(Database.at(spark, args.target, driver=args.driver), schema)
     else:
         table = serving_folder(spark, args.target, schema)
-    quarantine = VersionedTable(spark, args.quarantine or daily.root / "_quarantine" / schema.name)
+    folder = args.quarantine or daily.root / "_quarantine" / schema.name
+    quarantine = quarantine_folder(spark, folder, schema)
     stage(daily, ServingTarget(schema, table, quarantine), DayRange(args.start_date))
 
 
@@ -124,8 +138,8 @@ def _run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     held = HeldSnapshot(spark, Location(spark, args.warehouse) / "source")
     landed = _existing_input(spark, args)
-    decision = held.ingest_if_newer(Download(landed, modification_time(spark, landed)))
-    print(f"snapshot {decision}")
+    download = Download(landed, modification_time(spark, landed))
+    print(f"snapshot {held.ingest_if_newer(download, args.max_loss)}")
     if held.exists():
         refresh.refresh(held.read(), _warehouse(spark, args), args.run_date, args.start_date)
 
@@ -152,18 +166,48 @@ def _run_inventory(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     for schema in (REGIONAL, COUNTRY):
-        DatabaseTable(Database.at(spark, args.database), schema).create()
+        DatabaseTable(Database.at(spark, args.database, driver=args.driver), schema).create()
+
+
+def _run_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse.at(spark, args.warehouse)
+    stores = {
+        "source": VersionedTable(spark, Location(spark, args.warehouse) / "source"),
+        **warehouse.tables,
+        "regional_quarantine": warehouse.regional.quarantine,
+        "country_quarantine": warehouse.country.quarantine,
+    }
+    for store, folder in expiry.superseded(stores):
+        print(store, folder, sep="\t")
 
 
 def _run_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = _warehouse(spark, args)
     days = DayRange.ending(args.run_date, args.days)
-    regional, countries = warehouse.regional.table.read(days), warehouse.country.table.read()
-    _deliver(all_panels(regional, countries, args.country, days), args.output)
+    _deliver(serving.dashboard(_warehouse(spark, args), args.country, days), args.output)
+
+
+def _chosen_range(args: argparse.Namespace, usual: DayRange) -> DayRange:
+    """The range from ``--from`` to ``--to``. It has the usual end and length unless told."""
+    last = args.last or usual.last
+    first = args.first or last - (usual.last - usual.first)
+    if first > last:
+        raise UsageError(f"argument --from: {first} lies after the last day, {last}")
+    return DayRange(first, last)
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(catalog.all_queries()[args.name](spark, args.data), args.output)
+    query = catalog.all_queries()[args.name]
+    parameters, chosen = inspect.signature(query).parameters, {}
+    for flag, (option, names) in _QUERY_OPTIONS.items():
+        value = getattr(args, option)
+        if value is None:
+            continue
+        name = next(filter(parameters.__contains__, names), None)
+        if name is None:
+            raise UsageError(f"argument {flag}: {args.name} does not take it")
+        usual = parameters[name].default
+        chosen[name] = _chosen_range(args, usual) if isinstance(usual, DayRange) else value
+    _deliver(query(spark, args.data, **chosen), args.output)
 
 
 def _build_parser() -> _Parser:
@@ -174,6 +218,8 @@ def _build_parser() -> _Parser:
         "--input": {"type": _folder, "required": True, "help": "snapshot or table to read"},
         "--warehouse": {"type": _folder, "required": True, "help": "folder of all tables"},
         "--database": {"type": _jdbc_url, "help": "database of the serving tables"},
+        "--driver": {"help": "JDBC driver class; needed if its jar is given at launch"},
+        "--max-loss": {"type": float, "help": "refuse a snapshot if a day lost over this percent"},
         "--quarantine": {"type": _folder, "help": "folder for rows that don't fit"},
         "--run-date": {"type": _day, "default": today, "help": "default: today, in UTC"},
         "--start-date": {"type": _day, "help": "default: three days before the run date"},
@@ -199,16 +245,18 @@ def _build_parser() -> _Parser:
     loads_one_table(daily, _folder)
     for name in _SERVING_STAGES:
         summary = f"sum the daily table into the {name} table, in a folder or at a JDBC URL"
-        serving = stage(name, _run_serving, summary, "--input", "--quarantine")
-        loads_one_table(serving, _folder_or_jdbc_url)
+        command = stage(name, _run_serving, summary, "--input", "--quarantine", "--driver")
+        loads_one_table(command, _folder_or_jdbc_url)
 
-    tables, dates = ("--warehouse", "--database"), ("--run-date", "--start-date")
+    tables, dates = ("--warehouse", "--database", "--driver"), ("--run-date", "--start-date")
     stage("refresh", _run_refresh, "reload the last days of all tables", "--input", *tables, *dates)
-    stage("nightly", _run_nightly, "ingest if newer, then refresh", "--input", *tables, *dates)
+    night_flags = ("--input", *tables, *dates, "--max-loss")
+    stage("nightly", _run_nightly, "ingest if newer, then refresh", *night_flags)
     stage("backfill", _run_backfill, "reload one day or all of them", "--input", *tables, "--day")
     panel_flags = ("--country", "--run-date", "--days", "--output")
     stage("dashboard", _run_dashboard, "answer all dashboard panels", *tables, *panel_flags)
     stage("inventory", _run_inventory, "count what each table holds per day", *tables, "--output")
+    stage("superseded", _run_superseded, "list the folders that are safe to expire", "--warehouse")
     stage("compact", _run_compact, "merge the small files of the daily table", "--input")
     follow = stage("follow", _run_follow, "keep a table current from arriving files", "--input")
     follow.add_argument("job", choices=JOBS)
@@ -216,8 +264,13 @@ def _build_parser() -> _Parser:
     follow.add_argument("--every", type=int, help="seconds between batches; default: catch up once")
     create = stage("create-tables", _run_create_tables, "create the serving tables in a database")
     create.add_argument("--database", required=True, **options["--database"])
+    create.add_argument("--driver", **options["--driver"])
     query = stage("query", _run_query, "run a ready-made query", "--data", "--output")
     query.add_argument("name", choices=sorted(catalog.all_queries()), metavar="name")
+    query.add_argument("--day", type=_day, help="the one day that the query is about")
+    query.add_argument("--from", dest="first", type=_day, help="first day of the query's range")
+    query.add_argument("--to", dest="last", type=_day, help="last day of the query's range")
+    query.add_argument("--country", help="country of the trend lines")
     return parser
 
 
@@ -233,4 +286,7 @@ def main() -> int:
     except UsageError as error:
         print(error, file=sys.stderr)
         return 2
+    except SnapshotRefused as error:
+        print(error, file=sys.stderr)
+        return 3
     return 0

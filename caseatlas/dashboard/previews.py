@@ -1,26 +1,33 @@
 """Repeatable looks at what a load would write."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseatlas.days import ALL_DAYS
+from caseatlas.days import DayRange
 from caseatlas.operators.cleaning import clean
+from caseatlas.operators.filters import on_date
 from caseatlas.operators.ranking import PREVIEW_ROWS, preview
 from caseatlas.operators.summaries import label_places, sum_by_place_day
 from caseatlas.schema import DAY, PLACE, POSITION
 
 
-def first_daily_rows(reports: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The cleaned reports with the lowest ids, undated ones included."""
-    return preview(clean(reports, ALL_DAYS), ["id"], n)
+def first_daily_rows(
+    reports: DataFrame, day: date | None = None, n: int = PREVIEW_ROWS
+) -> DataFrame:
+    """The cleaned reports with the lowest ids: of one day, or of all and the undated ones."""
+    return preview(clean(reports, DayRange.single(day)), ["id"], n)
 
 
-def first_regional_rows(reports: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
+def first_regional_rows(
+    reports: DataFrame, day: date | None = None, n: int = PREVIEW_ROWS
+) -> DataFrame:
     """The first rows of the regional summary by day, place and position, unrounded and unchecked.
 
     They lie within the first ``n`` pairs of day and country, so later days need not be summed.
     """
-    daily, leading = clean(reports), [DAY, "country_region"]
+    daily, leading = clean(on_date(reports, day)), [DAY, "country_region"]
     last_day = preview(daily.select(*leading).distinct(), leading, n).select(F.max(DAY)).scalar()
     early = sum_by_place_day(daily.where(F.col(DAY) <= last_day))
     return label_places(preview(early, [DAY, *PLACE, *POSITION], n))

@@ -1,5 +1,7 @@
 """The dashboard's questions, answered from the tables of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caseatlas.dashboard import maps, panels, previews, rankings, trends, views
@@ -79,14 +81,14 @@ def top_regions_total(spark: SparkSession, data_dir: str, days: DayRange = THIS_
     return panels.table_totals(tables)
 
 
-def preview_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_daily(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The hundred cleaned reports with the lowest ids."""
-    return previews.first_daily_rows(read_table(spark, data_dir, "reports"))
+    return previews.first_daily_rows(read_table(spark, data_dir, "reports"), day)
 
 
-def preview_regional(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_regional(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The earliest hundred rows of the regional summary, before any check or load."""
-    return previews.first_regional_rows(read_table(spark, data_dir, "reports"))
+    return previews.first_regional_rows(read_table(spark, data_dir, "reports"), day)
 
 
 def source_to_top_regions(

@@ -68,25 +68,29 @@ def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.project(read_table(spark, data_dir, "reports"), names)
 
 
-def sort_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cleaned(spark: SparkSession, data_dir: str, day: date | None) -> DataFrame:
+    return clean(filters.on_date(read_table(spark, data_dir, "reports"), day))
+
+
+def sort_reports(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The cleaned reports in order of day and place."""
-    return order_reports(clean(read_table(spark, data_dir, "reports")))
+    return order_reports(_cleaned(spark, data_dir, day))
 
 
-def limit_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def limit_preview(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The earliest hundred rows of the country summary."""
-    totals = summaries.country_summary(clean(read_table(spark, data_dir, "reports")))
+    totals = summaries.country_summary(_cleaned(spark, data_dir, day))
     return preview(totals, [DAY, "country"])
 
 
-def agg_place_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_place_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Cases and deaths per day, place and position."""
-    return summaries.sum_by_place_day(clean(read_table(spark, data_dir, "reports")))
+    return summaries.sum_by_place_day(_cleaned(spark, data_dir, day))
 
 
-def agg_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_country_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Cases and deaths per day and country, over all levels."""
-    return summaries.sum_by_country_day(clean(read_table(spark, data_dir, "reports")))
+    return summaries.sum_by_country_day(_cleaned(spark, data_dir, day))
 
 
 def agg_point_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,24 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caseatlas.days import DayRange
+from caseatlas.functions.dates import format_day
 from caseatlas.locations import Location
-from caseatlas.schema import require_report_columns
+from caseatlas.operators.filters import in_range
+from caseatlas.quality.differences import thinned_days
+from caseatlas.schema import DAY, REPORT_SCHEMA, require_report_columns
 from caseatlas.sinks.versioned_table import VersionedTable
-from caseatlas.sources.files import EPOCH, read_snapshot
+from caseatlas.sources.files import EPOCH, modification_time, read_if_modified, read_snapshot
 
 TAKEN, SKIPPED, FAILED = "taken", "skipped", "failed"
 
 
+class SnapshotRefused(RuntimeError):
+    """A newer snapshot lacks too much of what the held one has. Nothing was changed."""
+
+
 @dataclass(frozen=True)
 class Download:
     """A snapshot in the landing folder. ``modified_at`` is the source's time for it, in UTC."""
@@ -48,15 +57,36 @@ class HeldSnapshot:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def ingest_if_newer(self, download: Download) -> str:
-        """Copy the download in if it is complete and strictly newer; say what was decided."""
+    def ingest_if_newer(self, download: Download, max_loss_percent: float | None = None) -> str:
+        """Copy the download in if it is complete and strictly newer; say what was decided.
+
+        With ``max_loss_percent``, raise ``SnapshotRefused`` if any day up to the held snapshot's
+        own has lost more of its rows than that. Later days are mistyped, and may well vanish.
+        """
         if download.modified_at is None or download.modified_at <= self.mark():
             return SKIPPED
         if not download.is_complete:
             return FAILED
+        snapshot = require_report_columns(read_snapshot(self._table.spark, download.path))
+        if max_loss_percent is not None and self.exists():
+            held = in_range(self.read(), DayRange(last=self.mark().date()))
+            thinned = thinned_days(held, snapshot, max_loss_percent).select(format_day(F.col(DAY)))
+            if days := sorted(day for (day,) in thinned.collect()):
+                raise SnapshotRefused(f"the snapshot has lost rows of {', '.join(days)}")
         self._table.publish(
-            require_report_columns(read_snapshot(self._table.spark, download.path)),
-            modified_at=download.modified_at.isoformat(),
-            file_id=download.file_id,
+            snapshot, modified_at=download.modified_at.isoformat(), file_id=download.file_id
         )
         return TAKEN
+
+    def take_new_files(self, landing: str | Location) -> str:
+        """Hold the files of ``landing`` that are newer than the mark, and advance it to the newest.
+
+        This is for a folder in which the files of earlier snapshots stay beside the new ones.
+        """
+        spark, mark = self._table.spark, self.mark()
+        newest = modification_time(spark, landing)
+        if newest is None or newest <= mark:
+            return SKIPPED
+        rows = read_if_modified(spark, landing, REPORT_SCHEMA, mark)
+        self._table.publish(rows, modified_at=newest.isoformat())
+        return TAKEN

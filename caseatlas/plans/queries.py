@@ -4,28 +4,42 @@ Every call writes its tables into a new workspace in the shared folder and retur
 back from them.
 """
 
+import warnings
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseatlas.days import ALL_DAYS, DATED, DayRange
-from caseatlas.defaults import FIRST_DAY, MONTH_START, RELOAD_DAY, RELOAD_START, TODAY
+from caseatlas.defaults import FIRST_DAY, HOME_COUNTRY, MONTH_START, RELOAD_DAY, RELOAD_START, TODAY
+from caseatlas.functions.places import place_label
+from caseatlas.locations import unique_name
 from caseatlas.operators.cleaning import clean
 from caseatlas.operators.summaries import country_summary, day_totals, regional_summary
-from caseatlas.plans import drills, maintenance, refresh, replay
+from caseatlas.plans import drills, maintenance, refresh, replay, serving
 from caseatlas.plans.tables import ServingTarget, Warehouse
-from caseatlas.schema import COUNTRY, DAY, POSITION, REGIONAL
+from caseatlas.schema import (
+    COUNTRY,
+    DAY,
+    MEASURE_OF_CHANGE,
+    MEASURES,
+    POSITION,
+    REGIONAL,
+    ServingSchema,
+)
 from caseatlas.session import new_workspace, runs_in_one_process, side_by_side
-from caseatlas.sinks.database import Database, DatabaseTable
+from caseatlas.sinks.database import URL_SETTING, Database, DatabaseTable
 from caseatlas.sinks.day_table import DayTable
 from caseatlas.sinks.versioned_table import VersionedTable, published
 from caseatlas.sources.files import read_snapshot
 from caseatlas.sources.tables import read_downloads, read_table, table_path
 
+# A country whose name has a quote in it.
+_QUOTED = "Côte d'Ysmaré"
+
 
 def _snapshot(spark: SparkSession, data_dir: str, name: str = "reports") -> DataFrame:
     return read_snapshot(spark, table_path(data_dir, name))
@@ -47,9 +61,10 @@ def _reload_stored_table(
     if database is not None:
         target = replace(target, table=DatabaseTable.new(database, target.schema))
     daily = DayTable(spark, new_workspace(spark) / "daily")
+    fill = target.table.append if database is None else target.table.restore
     side_by_side(
         spark,
-        partial(target.table.append, read_table(spark, data_dir, target.schema.name).drop("id")),
+        partial(fill, read_table(spark, data_dir, target.schema.name).drop("id")),
         partial(refresh.refresh_daily, _snapshot(spark, data_dir), daily, days),
     )
     stage(daily, target, days)
@@ -78,11 +93,14 @@ def job_regional(spark: SparkSession, data_dir: str, start: date = RELOAD_START)
 def job_country(spark: SparkSession, data_dir: str, start: date = RELOAD_START) -> DataFrame:
     """Reload the stored country table from ``start`` on, in a database, and return all of it.
 
-    That is the session's database, or else an embedded one. A cluster with neither gets a folder.
+    That is the session's database, or else an embedded one. A cluster with neither gets a folder,
+    and a warning that says so.
     """
     target, database = _new_warehouse(spark).country, Database.configured(spark)
     if database is None and runs_in_one_process(spark):
         database = Database.embedded(spark)
+    if database is None:
+        warnings.warn(f"{URL_SETTING} is not set: loading {target.table.root}", stacklevel=2)
     return _reload_stored_table(
         spark, data_dir, refresh.refresh_country, target, database, DayRange(start)
     )
@@ -146,6 +164,63 @@ def job_command_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return drills.command_drill(calls, warehouse)
 
 
+def job_ad_hoc_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask five queries on the command line, each for a day, range or country of its own."""
+    calls = [
+        ["sort_reports", "--day", "2024-02-29"],
+        ["agg_place_day", "--day", "2024-03-15"],
+        ["map_deaths", "--from", "2024-02-01", "--to", "2024-02-29"],
+        ["top_regions_confirmed", "--from", "2024-01-01", "--to", "2024-01-31"],
+        ["trend_confirmed", "--from", "2024-02-01", "--to", "2024-03-15", "--country", _QUOTED],
+    ]
+    answers = drills.ad_hoc_drill(spark, [[*call, "--data", str(data_dir)] for call in calls])
+    cleaned, summed, points, regions, trend = answers
+    named = [
+        cleaned.withColumn("region", place_label()).withColumnsRenamed(MEASURE_OF_CHANGE),
+        summed.withColumn("region", place_label()),
+        points.withColumnRenamed("metric", "death"),
+        regions.withColumnRenamed("metric", "confirmed"),
+        trend.withColumnRenamed("metric", "confirmed").withColumn("region", F.lit(_QUOTED)),
+    ]
+    numbered = (
+        rows.withColumnsRenamed({DAY: "time", "region": "name"}).withColumn("call_no", F.lit(number))
+        for number, rows in enumerate(named, 1)
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    return stacked.select("call_no", "name", "time", *POSITION, *MEASURES)
+
+
+def job_source_to_dashboard(
+    spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, today: date = TODAY
+) -> DataFrame:
+    """Refresh both stored serving tables in a database, and answer all seven panels from it."""
+    database, suffix = Database.available(spark), f"_{unique_name()}"
+    for schema in (REGIONAL, COUNTRY):
+        table = DatabaseTable(database, schema, schema.name + suffix).create()
+        table.restore(read_table(spark, data_dir, schema.name).drop("id"))
+    snapshot, root = _snapshot(spark, data_dir), new_workspace(spark)
+    return serving.source_to_dashboard(
+        snapshot, root, today, country, database.url, table_suffix=suffix, **database.options
+    )
+
+
+def job_expire_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every version of the source, expire what is superseded, and count what is left."""
+    return drills.expiry_drill(*read_downloads(spark, data_dir))
+
+
+def database_schema_limits(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Offer both summaries to a database unchecked, kind by kind, and report what it took."""
+    database, daily = Database.available(spark), clean(_snapshot(spark, data_dir), ALL_DAYS)
+
+    def drill(name: str, schema: ServingSchema, summary: DataFrame) -> DataFrame:
+        table, recent = DatabaseTable.new(database, schema), DayRange.looking_back(today)
+        return drills.limits_drill(summary, table, recent).select(F.lit(name).alias("target"), "*")
+
+    regional = drill("regional", REGIONAL, regional_summary(daily))
+    return regional.union(drill("country", COUNTRY, country_summary(daily)))
+
+
 def mart_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both summaries of the whole snapshot, and return the rows that were quarantined."""
     warehouse = _new_warehouse(spark)

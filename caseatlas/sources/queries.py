@@ -1,16 +1,17 @@
 """The file scans, each reading a whole table."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseatlas.defaults import MONTH_START
 from caseatlas.operators.filters import since
-from caseatlas.schema import DAY, REPORT_SCHEMA, require_report_columns
+from caseatlas.plans.ingest import HeldSnapshot
+from caseatlas.schema import DAY, require_report_columns
 from caseatlas.session import new_workspace
 from caseatlas.sinks.day_table import DayTable
-from caseatlas.sources.files import read_if_modified, read_partitioned, read_snapshot
-from caseatlas.sources.tables import table_path
+from caseatlas.sources.files import read_partitioned, read_snapshot
+from caseatlas.sources.tables import read_table, table_path
 
 
 def scan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,11 +19,14 @@ def scan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_report_columns(read_snapshot(spark, table_path(data_dir, "reports")))
 
 
-def scan_modified_since(
-    spark: SparkSession, data_dir: str, mark: datetime | None = None
-) -> DataFrame:
-    """The columns that the loads need, from the snapshot's files that are newer than ``mark``."""
-    return read_if_modified(spark, table_path(data_dir, "reports"), REPORT_SCHEMA, mark)
+def scan_modified_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both snapshots in one folder in turn, and take only the files newer than the mark."""
+    workspace = new_workspace(spark)
+    landing, held = workspace / "landing", HeldSnapshot(spark, workspace / "source")
+    for name in ("reports_prior", "reports"):
+        read_table(spark, data_dir, name).write.parquet(str(landing), mode="append")
+        held.take_new_files(landing)
+    return held.read()
 
 
 def scan_partitioned(spark: SparkSession, data_dir: str, start: date = MONTH_START) -> DataFrame:

@@ -1,3 +1,5 @@
+import csv
+import io
 import os
 import subprocess
 import sys
@@ -7,10 +9,11 @@ import pytest
 
 import caseatlas
 from caseatlas import cli
+from caseatlas.plans.ingest import SnapshotRefused
 from caseatlas.plans.tables import Warehouse
 from caseatlas.sinks.database import Database
 from tests.compare import assert_rows
-from tests.samples import day, report, write_reports
+from tests.samples import day, point, report, write_data_folder, write_reports
 
 
 @pytest.fixture
@@ -34,6 +37,9 @@ def run(spark, tmp_path):
         ("country --start-date 2024-01-01 --input {}/landing --target {}/out", "--input"),
         ("refresh --input {}/landing --warehouse {}/out --database localhost", "--database"),
         ("query no_such_query --data {}/landing", "name"),
+        ("query preview_daily --data {}/landing --day 2024-02-30", "--day"),
+        ("query map_deaths --data {}/landing --from 2024-02-02 --to 2024-02-01", "--from"),
+        ("query map_deaths --data {}/landing --country Arda", "--country"),
     ],
 )
 def test_a_bad_call_names_the_argument_and_changes_nothing(run, tmp_path, line, argument):
@@ -101,3 +107,55 @@ def test_a_followed_table_can_be_compacted_and_counted(spark, run, tmp_path, cap
 def test_a_ready_made_query_is_printed(run, awkward_data, capsys):
     run(f"query country_list --data {awkward_data}")
     assert "Veldoria" in capsys.readouterr().out
+
+
+def printed_rows(capsys) -> list[dict]:
+    return list(csv.DictReader(io.StringIO(capsys.readouterr().out)))
+
+
+def test_every_row_is_printed_uncut_for_the_chosen_range_and_country(run, tmp_path, capsys):
+    country, long_name = "L'Isle\"%\"", "n" * 128
+    write_data_folder(
+        tmp_path,
+        regional_based=[point(5, 1, name) for name in (*map(str, range(30)), long_name)],
+        country_based=[
+            {"updated": day(on), "country": country, "death": 0, "confirmed": on} for on in (1, 2, 9)
+        ],
+    )
+    run(f"query job_dashboard --data {{}} --to 2024-01-08 --country {country}")
+    rows = printed_rows(capsys)
+    assert len({row["panel"] for row in rows}) == 7
+    assert len(rows) == 2 * (31 + 10 + 1) + 1
+    assert long_name in {row["name"] for row in rows}
+    run(f"query trend_confirmed --data {{}} --from 2024-01-02 --country {country}")
+    assert [row["metric"] for row in printed_rows(capsys)] == ["2", "9"]
+
+
+def test_the_previews_take_a_day_and_cover_all_days_without_one(run, tmp_path, capsys):
+    write_data_folder(tmp_path, reports=[report(1), report(2)])
+    for name in ("preview_daily", "preview_regional", "limit_preview"):
+        run(f"query {name} --data {{}} --day 2024-01-02")
+        assert [row["updated"] for row in printed_rows(capsys)] == ["2024-01-02"]
+        run(f"query {name} --data {{}}")
+        assert len(printed_rows(capsys)) == 2
+
+
+def test_a_night_can_refuse_a_snapshot_that_lost_a_day(spark, run, tmp_path, capsys):
+    night = "nightly --input {}/landing --warehouse {}/tables --run-date 2024-01-10"
+    run(f"{night} --max-loss 20")
+    landed = write_reports(tmp_path / "landing" / "snapshot.parquet", [report(1), report(10)])
+    os.utime(landed, (0, landed.stat().st_mtime + 60))
+    with pytest.raises(SnapshotRefused, match="2024-01-09"):
+        run(f"{night} --max-loss 20")
+    daily = Warehouse.at(spark, tmp_path / "tables").daily
+    assert_rows(daily.read().select("updated"), [(day(9),)])
+    run(night)
+    assert_rows(daily.read().select("updated"), [(day(10),)])
+
+    capsys.readouterr()
+    before = set(tmp_path.rglob("*"))
+    run("superseded --warehouse {}/tables")
+    listed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    expected = dict.fromkeys(["daily", "regional", "country"], "updated=2024-01-09")
+    assert {store: Path(path).name for store, path in listed} == {"source": "v00000001", **expected}
+    assert set(tmp_path.rglob("*")) == before

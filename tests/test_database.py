@@ -1,13 +1,20 @@
 """The JDBC sink, on a Derby database embedded in the session's JVM."""
 
+import os
+import shutil
+import subprocess
+import sys
+import zipfile
+from pathlib import Path
+
 import pytest
 
 from caseatlas.days import ALL_DAYS, DayRange
 from caseatlas.operators.filters import for_country
 from caseatlas.schema import REGIONAL
-from caseatlas.sinks.database import URL_SETTING, Database, DatabaseTable
+from caseatlas.sinks.database import URL_SETTING, Database, DatabaseTable, UnfitRows
 from tests.compare import assert_rows, rows_of
-from tests.samples import NAN, day, frame, point
+from tests.samples import NAN, day, frame, point, report, write_reports
 
 
 def points(spark, *rows):
@@ -60,12 +67,54 @@ def test_replacing_one_day_leaves_later_ones(spark, table):
 
 def test_a_failed_insert_undoes_the_removal(spark, table):
     before = contents(table)
-    with pytest.raises(Exception, match="NULL"):
-        table.replace(points(spark, point(2, 20), point(3, 30, death=None)), DayRange(day(2)))
+    same_id = frame(spark, [point(2, 20, id=99), point(3, 30, id=99)], "regional_based")
+    with pytest.raises(Exception, match="duplicate key"):
+        table.replace(same_id, DayRange(day(2)))
     assert contents(table) == before
     assert table_count(table.database) == 1
 
 
+def test_a_load_with_any_unfit_row_is_refused_whole(spark, table):
+    before = contents(table)
+    unfit = {
+        "name_too_long": point(4, 4, "x" * 128 + " "),
+        "bad_coordinate": point(4, 4, at=(-10_000.0, 0.0)),
+        "no_sum": point(4, 4, death=None),
+        "no_date": point(4, 4, updated=None),
+    }
+    for reason, row in unfit.items():
+        for load in (table.append, table.replace):
+            with pytest.raises(UnfitRows, match=f"1 {reason}"):
+                load(points(spark, point(5, 5), row))
+    assert contents(table) == before
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
+def test_a_mariadb_url_works_with_a_driver_that_comes_only_in_a_jar(tmp_path):
+    tests, jar = Path(__file__).parent, tmp_path / "driver.jar"
+    subprocess.run(["javac", "-d", tmp_path, tests / "BacktickDriver.java"], check=True, timeout=300)
+    with zipfile.ZipFile(jar, "w") as archive:
+        archive.write(tmp_path / "BacktickDriver.class", "BacktickDriver.class")
+    write_reports(tmp_path / "landing" / "snapshot.parquet", [report(9, 90)])
+    database = "--database jdbc:mariadb://nowhere/cases --driver BacktickDriver"
+    tables = f"{database} --warehouse tables --run-date 2024-01-09"
+    refresh = f"refresh {tables} --input landing"
+    calls = [f"create-tables {database}", refresh, refresh, f"dashboard {tables} --country Arda"]
+    program = (
+        "from caseatlas import cli, session\n"
+        f"spark = session.local_session(2, {{'spark.jars': '{jar}'}})\n"
+        f"for call in {calls}: cli.run(call.split(), spark)"
+    )
+    printed = subprocess.check_output(
+        [sys.executable, "-c", program],
+        cwd=tmp_path,
+        env=os.environ | {"PYTHONPATH": str(tests.parent)},
+        text=True,
+        timeout=600,
+    )
+    assert printed.splitlines().count("trend_confirmed,Arda,2024-01-09,,,90") == 1
+
+
 def test_rows_outside_the_range_are_refused(spark, table):
     before = contents(table)
     with pytest.raises(ValueError, match="outside"):

@@ -72,6 +72,25 @@ def test_rows_that_do_not_fit_are_quarantined_instead_of_loaded(spark, warehouse
     assert_rows(warehouse.country.quarantine.read().select("reason"), [("name_too_long",)])
 
 
+def test_a_refresh_or_a_failed_load_leaves_the_rejects_of_other_days(spark, warehouse, monkeypatch):
+    def rejected_days():
+        return {row.updated for row in warehouse.country.quarantine.read().collect()}
+
+    def unfit_on(*days):
+        return frame(spark, [report(on, 1, "X" * 33) for on in days])
+
+    def fail(*_):
+        raise OSError("the table is out of reach")
+
+    backfill(unfit_on(1, 8), warehouse)
+    refresh(unfit_on(9), warehouse, run_date=day(10))
+    assert rejected_days() == {day(1), day(9)}
+    monkeypatch.setattr(warehouse.country.table, "replace", fail)
+    with pytest.raises(OSError, match="out of reach"):
+        refresh(unfit_on(10), warehouse, run_date=day(10))
+    assert rejected_days() == {day(1), day(9)}
+
+
 def test_a_failing_serving_load_is_reported_and_lets_the_other_finish(spark, tmp_path):
     warehouse = Warehouse.at(spark, tmp_path, Database.embedded(spark))
     warehouse.country.table.create()
