@@ -74,6 +74,8 @@ class WordEncoder:
         """The ids of all texts end to end, and the offsets that bound each text."""
         data, offsets = utf8_of(texts)
         cuts = _word_starts(data) if self.cuts_words else np.zeros(len(data) + 1, bool)
+        # What follows a text's last byte belongs to the next text, and cannot justify a cut.
+        cuts[offsets - 1] = False
         cuts[offsets] = True
         starts = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]

@@ -66,7 +66,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark):
     texts += [f"{clean[9]} and more", clean[0].upper(), None, "404", prose(chance, 99, "αβ")]
     langs = ["xx"] * 63 + [None] * 3
     docs = documents(spark, texts, lang=langs, source=["a", "b", None] * 22)
-    docs = with_clashes(docs.selectExpr("*", "long(length(text)) AS n_chars"), "rejected", "size")
+    docs = with_clashes(docs.selectExpr("*", "bigint(length(text)) AS n_chars"), "rejected", "size")
     outputs = {}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, ""))
