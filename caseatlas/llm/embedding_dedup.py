@@ -76,7 +76,7 @@ def group_near_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearc
 
 
 def _sharded(named: DataFrame, search: VectorSearch, scratch: Scratch) -> DataFrame:
-    """The usable vectors, each with its ``length``, that length's ``n_shards``, and its ``shard``."""
+    """The usable vectors, each with its ``length`` and its ``shard`` among those of that length."""
     finite = F.forall("embedding", lambda number: F.abs(number) < float("inf"))
     usable = named.where(finite & F.exists("embedding", lambda number: number != 0))
     usable = usable.withColumn("length", F.size("embedding"))
@@ -99,10 +99,10 @@ def _build_shards(vectors: DataFrame, search: VectorSearch) -> DataFrame:
         # A link is lost only if the searches from both its ends miss it.
         beam = shard.beam_that_finds(1 - (1 - search.recall) ** 0.5, search.first_beam)
         content = pickle.dumps(replace(shard))
-        keys = rows.select(["length", "n_shards", "shard"])[:1]
+        keys = rows.select(["length", "shard"])[:1]
         return keys.append_column("beam", [[beam]]).append_column("content", [[content]])
 
-    schema = "length int, n_shards int, shard int, beam long, content binary"
+    schema = "length int, shard int, beam long, content binary"
     return _in_own_tasks(vectors, "length", "shard").applyInArrow(build, schema)
 
 
@@ -111,7 +111,9 @@ def _query_shards(shards: DataFrame, search: VectorSearch) -> DataFrame:
         pair = [pickle.loads(content) for content in rows.sort_by("shard")["content"].to_pylist()]
         return _link_shards(pair, max(rows["beam"].to_pylist()), search)
 
-    paired = shards.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+    present = shards.groupBy("length").agg(F.collect_list("shard").alias("partner"))
+    paired = shards.join(broadcast_if_small(present, F.size("partner")), "length")
+    paired = paired.withColumn("partner", F.explode("partner"))
     ends = {"lower": F.least("shard", "partner"), "upper": F.greatest("shard", "partner")}
     pairs = _in_own_tasks(paired.withColumns(ends), "length", *ends)
     return pairs.applyInArrow(query, "vec_id long, n_links long, n_exact long, connected long")

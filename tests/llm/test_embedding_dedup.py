@@ -65,7 +65,7 @@ def test_a_failed_audit_widens_the_beam():
     shards = [Shard.build(ids[half::2], vectors[half::2], 0.9) for half in (0, 1)]
     unaudited = _link_shards(shards, 1, VectorSearch(recall=0, audit_every=1))
     audited = _link_shards(shards, 1, VectorSearch(recall=1, audit_every=1))
-    total = true_links(vectors).sum()
+    total = 2 * true_links(vectors)[::2, 1::2].sum()
     assert sum(unaudited["n_links"].to_pylist()) < sum(audited["n_links"].to_pylist()) == total
 
 
