@@ -7,7 +7,7 @@ messages and results in that of ``tool`` messages, in the markup of open chat te
     <tool_response>{"id": "b", "content": ...}</tool_response>
 
 Canonical JSON has sorted keys at every depth, no white space, the shortest escapes, and decimals
-without trailing zeros. Everything is a DataFrame expression, and no step gathers a conversation.
+without trailing zeros. Everything is a DataFrame expression, and a long conversation is split.
 """
 
 import json
@@ -16,7 +16,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseatlas.llm.frames import attach, let, look_up, whole_text
+from caseatlas.llm.frames import (
+    attach,
+    broadcast_if_small,
+    let,
+    look_up,
+    whole_text,
+    with_total_before,
+)
 from caseatlas.llm.json_schema import violations
 from caseatlas.session import materialize
 
@@ -56,18 +63,17 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     return _plain_messages(messages).unionByName(_linked(checked, _number_uses(_results(messages))))
 
 
-def transcripts(items: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+def transcripts(items: DataFrame, items_per_part: int = 4096) -> DataFrame:
     """Serialise linked items as one JSON array per conversation, with its counts and problems.
 
-    A long conversation comes in several rows, each ``part`` covering ``turns_per_part`` turns.
+    A conversation of more than ``items_per_part`` items comes in several rows, numbered by ``part``.
     """
 
     def number_of(kind: str) -> Column:
         return F.count_if(F.col("kind") == kind)
 
     in_order = F.sort_array(F.collect_list(F.struct(*_PLACE, "json")))["json"]
-    part = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_part).alias("part")
-    return items.groupBy("conv_id", part).agg(
+    return _in_parts(items, items_per_part).groupBy("conv_id", "part").agg(
         number_of("message").alias("n_messages"),
         number_of("tool_call").alias("n_calls"),
         number_of("tool_result").alias("n_results"),
@@ -76,6 +82,19 @@ def transcripts(items: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     )
 
 
+def _in_parts(items: DataFrame, items_per_part: int) -> DataFrame:
+    """Add each item's ``part``. Only the conversations that need several are sorted for it."""
+    keyed = items.withColumn("key", F.xxhash64("conv_id"))
+    overlong = materialize(keyed.groupBy("key").count().where(F.col("count") > items_per_part))
+    if overlong.isEmpty():
+        return items.withColumn("part", F.lit(0).cast("long"))
+    overlong = broadcast_if_small(overlong)
+    short, long = (keyed.join(overlong, "key", how) for how in ("left_anti", "left_semi"))
+    numbered = with_total_before(long, "part", F.lit(1), ["conv_id"], [*_PLACE, "json"])
+    parted = numbered.withColumn("part", F.floor(F.col("part") / items_per_part))
+    return parted.unionByName(short.withColumn("part", F.lit(0)))
+
+
 def _item(kind: str, **fields: Column) -> list[Column]:
     """An item's ``kind`` and ``json``. Variants keep their keys sorted; null fields are left out."""
     named = sorted({**fields, "type": F.lit(kind)}.items(), key=lambda field: field[0])
@@ -184,7 +203,9 @@ def _results(messages: DataFrame) -> DataFrame:
 
 
 def _number_uses(rows: DataFrame) -> DataFrame:
-    same_id = Window.partitionBy("conv_id", "call_id").orderBy(*_PLACE)
+    # Rows without an id link with nothing, so they need not meet to be numbered.
+    apart = F.when(F.col("call_id").isNull(), F.xxhash64(*_PLACE))
+    same_id = Window.partitionBy("conv_id", "call_id", apart).orderBy(*_PLACE)
     return rows.withColumn("use", F.row_number().over(same_id))
 
 

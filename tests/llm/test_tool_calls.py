@@ -112,11 +112,11 @@ def test_a_reused_id_gets_its_results_in_turn(chats):
 def test_nulls_ties_and_long_conversations(spark):
     rows = [(None, None, None, None), (None, 0, "assistant", call("a")), (None, 1, "tool", result("a"))]
     rows += [(1, 0, "user", "same")] * 2 + [(1, 0, "user", "tie"), (1, 9, "tool", "x" * 2_000_000)]
-    found = {(row.conv_id, row.part): row for row in formatted(spark, rows, turns_per_part=4)}
-    assert {key: row.n_messages for key, row in found.items()} == {(None, 0): 1, (1, 0): 3, (1, 2): 1}
+    found = {(row.conv_id, row.part): row for row in formatted(spark, rows, items_per_part=3)}
+    assert {key: row.n_messages for key, row in found.items()} == {(None, 0): 1, (1, 0): 3, (1, 1): 1}
     assert json.loads(found[None, 0].json)[0] == {"content": "", "type": "message"}
     assert found[None, 0].problems == []
-    reordered = formatted(spark, rows[::-1], turns_per_part=4)
+    reordered = formatted(spark, rows[::-1], items_per_part=3)
     assert {(row.conv_id, row.part): row for row in reordered} == found
     assert formatted(spark, []) == []
 
