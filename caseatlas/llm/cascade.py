@@ -28,7 +28,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Step:
-    """A rule with its CPU ``seconds`` per text, and the share that it rejects of what reaches it."""
+    """A rule, its CPU ``seconds`` per text, and the share that it rejects of what reaches it."""
 
     rule: Rule
     seconds: float
@@ -51,7 +51,8 @@ class Cascade:
             "rejected array<boolean>, seconds array<double>",
         )
         results = trials.select("rejected", "seconds").collect()
-        rejected = np.array([row.rejected for row in results], bool).reshape(len(results), len(rules))
+        shape = len(results), len(rules)
+        rejected = np.array([row.rejected for row in results], bool).reshape(shape)
         seconds = np.array([row.seconds for row in results] or [[0.0] * len(rules)]).mean(axis=0)
         return cls.ordered(rules, rejected, seconds)
 
@@ -78,7 +79,7 @@ class Cascade:
         is judged alone and on its whole text, a null text as an empty one. Nothing is shuffled.
         """
         report = dict(report or {})
-        schema = ", ".join([*(f"{name} long" for name in report), "kept boolean, rejected_by string"])
+        schema = "".join(f"{name} long, " for name in report) + "kept boolean, rejected_by string"
         return with_text_columns(docs, partial(self._judge_block, report), schema)
 
     def _judge_block(self, report: Mapping[str, Measure], block: pa.Array) -> pa.RecordBatch:

@@ -1,8 +1,8 @@
 """Group embeddings that are near copies of each other, with a search graph per shard.
 
 Vectors are dealt to shards by id, which also spreads any crowd of copies. One task builds each
-shard's graph (see ``vector_shard``). One task per pair of shards then lets the vectors of each query
-the graph of the other, verifies what they find, and widens its beam until its audit passes.
+shard's graph (see ``vector_shard``). One task per pair of shards then lets the vectors of each
+query the other's graph, verifies what they find, and widens its beam until its audit passes.
 
 Every vector queries every shard, so the work grows with vectors times shards. Make shards as large
 as a task's memory allows.
@@ -81,8 +81,8 @@ def _sharded(named: DataFrame, search: VectorSearch, scratch: Scratch) -> DataFr
     usable = named.where(finite & F.exists("embedding", lambda number: number != 0))
     usable = usable.withColumn("length", F.size("embedding"))
     needed = F.greatest(F.ceil(F.sum("length") / search.shard_numbers), F.lit(search.min_shards))
-    layouts = scratch.materialize(usable.groupBy("length").agg(needed.cast("int").alias("n_shards")))
-    laid_out = usable.join(broadcast_if_small(layouts), "length")
+    layouts = usable.groupBy("length").agg(needed.cast("int").alias("n_shards"))
+    laid_out = usable.join(broadcast_if_small(scratch.materialize(layouts)), "length")
     return laid_out.withColumn("shard", slice_of("vec_id", F.col("n_shards")))
 
 

@@ -76,7 +76,7 @@ class Graph:
     def _walk(
         self, queries: np.ndarray, start: np.ndarray, links: np.ndarray, width: int
     ) -> np.ndarray:
-        """Visit each beam's nearest unvisited node and take in its neighbours, until none is left."""
+        """Visit each beam's nearest open node and take in its neighbours, until none is open."""
         beams = np.full((len(queries), width), _NO_ENTRY)
         beams[:, : start.shape[1]] = np.where(start == _NO_ENTRY, start, start & ~1)
         # The last column stands for _NO_NODE.

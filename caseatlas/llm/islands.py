@@ -122,7 +122,8 @@ def _sum_private(found: pa.Table) -> pa.Table:
 def _ask_holders(sets: pa.Table, buckets: int) -> pa.Table:
     shingles = _gathered(sets, "shingles", np.uint64)
     keys, counts = np.unique(_keys(shingles, buckets), return_counts=True)
-    rows = pa.table(_dealt(keys >> 32, keys=keys.astype(np.uint32), counts=counts.astype(np.uint32)))
+    asked = {"keys": keys.astype(np.uint32), "counts": counts.astype(np.uint32)}
+    rows = pa.table(_dealt(keys >> 32, **asked))
     return rows.append_column("asker", pa.repeat(sets["block"][0], len(rows)))
 
 
@@ -145,7 +146,8 @@ def _rarest_shingles(
     commonness, rarest = [], []
     for own, start in zip(shingles, bounds_of([len(own) for own in shingles]), strict=False):
         holders = counts[start : start + len(own)]
-        first = np.argsort(holders, kind="stable")[: len(own) * (100 - similarity.percent) // 100 + 1]
+        may_lack = len(own) * (100 - similarity.percent) // 100
+        first = np.argsort(holders, kind="stable")[: may_lack + 1]
         rarest.append(own[first[holders[first] > 1]].view(np.int64))
         commonness.append(holders.mean(dtype=float))
     rarest = pa.array(rarest, pa.list_(pa.int64()))

@@ -58,8 +58,8 @@ class LanguageModel:
             grams = with_text_columns(sample, _grams_of_block, schema).where("length > 0")
             grams = scratch.materialize(grams.drop("text"))
             holders = np.zeros(N_FEATURES)
-            counted = grams.select(F.explode("features").alias("feature")).groupBy("feature").count()
-            for feature, count in counted.collect():
+            held = grams.select(F.explode("features").alias("feature"))
+            for feature, count in held.groupBy("feature").count().collect():
                 holders[feature] = count
             idf = (np.log((1 + grams.count()) / (1 + holders)) + 1).astype(np.float32)
             clustered = grams.groupBy("lang").applyInArrow(
@@ -69,7 +69,8 @@ class LanguageModel:
             found = sorted(clustered.collect())
         centroids = np.frombuffer(b"".join(row.centroid for row in found), np.float32)
         columns = np.ascontiguousarray(centroids.reshape(-1, N_FEATURES).T)
-        return cls([row.lang for row in found], np.array([row.noise for row in found]), columns, idf)
+        languages, noise = [row.lang for row in found], np.array([row.noise for row in found])
+        return cls(languages, noise, columns, idf)
 
     def predict(self, docs: DataFrame, min_closeness: float = 0.5) -> DataFrame:
         """Add ``lang_pred``, its cosine as ``score``, and ``rejected``, from the whole text alone.
@@ -103,7 +104,7 @@ class LanguageModel:
 
 @cache
 def _folding() -> np.ndarray:
-    """For each code point: a letter in lower case, a space, or one mark for all other characters."""
+    """For each code point: a letter in lower case, a space, or one mark for anything else."""
 
     def fold(character: str) -> int:
         if character.isalpha():
@@ -114,7 +115,10 @@ def _folding() -> np.ndarray:
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Each text's distinct features, their weights 1 + ln(count), and its length if it has a letter."""
+    """Each text's distinct features, their weights 1 + ln(count), and its length.
+
+    The length of a text without a letter counts as 0.
+    """
     padded = pc.binary_join_element_wise(" ", texts.fill_null("").cast(pa.string()), " ", "")
     points = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), "<u4")
     characters = _folding().take(points)

@@ -61,7 +61,8 @@ def find_links(
         links.append(_connect_in_tasks(tiles, ["region", "row", "column"], similarity))
         cell = F.explode(F.array_intersect("cells", "open_cells"))
         children = judged.where("thinned").withColumn("cell", cell)
-        members = children.withColumn("region", F.xxhash64("region", "cell")).select(members.columns)
+        children = children.withColumn("region", F.xxhash64("region", "cell"))
+        members = children.select(members.columns)
     return reduce(lambda some, more: some.union(more), links)
 
 
@@ -154,4 +155,5 @@ def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     own = F.when(is_loose, slice_of("doc_id", loose)).otherwise(loose + slice_of("doc_id", settled))
     partners = F.sequence(F.lit(0), F.when(is_loose, loose + settled).otherwise(loose) - 1)
     paired = laid_out.withColumn("partner", F.explode(F.array_remove(partners, own)))
-    return paired.withColumns({"row": F.least(own, "partner"), "column": F.greatest(own, "partner")})
+    tile = {"row": F.least(own, "partner"), "column": F.greatest(own, "partner")}
+    return paired.withColumns(tile)

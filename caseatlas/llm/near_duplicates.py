@@ -77,11 +77,13 @@ def _sets_that_may_link(
 def _fingerprints(similarity: Similarity, block: pa.RecordBatch) -> pa.RecordBatch:
     sets = similarity.sets(block["text"])
     high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), "<i8").reshape(-1, 2).T
-    sizes = [len(own) for own in sets]
-    return pa.record_batch({"doc_id": block["doc_id"], "n_shingles": sizes, "high": high, "low": low})
+    return pa.record_batch({**_sized(block, sets), "high": high, "low": low})
 
 
 def _sets(similarity: Similarity, block: pa.RecordBatch) -> pa.RecordBatch:
     sets = similarity.sets(block["text"])
-    sizes = [len(own) for own in sets]
-    return pa.record_batch({"doc_id": block["doc_id"], "n_shingles": sizes, "shingles": packed(sets)})
+    return pa.record_batch({**_sized(block, sets), "shingles": packed(sets)})
+
+
+def _sized(block: pa.RecordBatch, sets: list[np.ndarray]) -> dict:
+    return {"doc_id": block["doc_id"], "n_shingles": [len(own) for own in sets]}

@@ -52,7 +52,8 @@ def plan_sequences(
     """
     pieces = Counter(histogram)
     runs = [Run(capacity, 0).holding(pieces.pop(capacity, 0), capacity)]
-    large = {length: pieces.pop(length) for length in list(pieces) if length > large_share * capacity}
+    longest_small = large_share * capacity
+    large = {length: pieces.pop(length) for length in list(pieces) if length > longest_small}
     if large:
         groups = _equal_groups(large, n_groups)
         sizes = np.array([group[0][0] for group in groups])

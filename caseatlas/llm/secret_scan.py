@@ -53,9 +53,9 @@ class RandomnessModel:
         tokens = F.explode(F.regexp_extract_all("text", F.lit(f"{_TOKEN}+"), 0))
         labelled = samples.where("is_random IS NOT NULL").select("is_random", tokens.alias("token"))
         pairs = F.regexp_extract_all(F.concat(F.lit(_START), "token"), F.lit("(?=(..))"), 1)
-        counted = labelled.select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair")
+        steps = labelled.select("is_random", F.explode(pairs).alias("pair"))
         counts = {True: Counter(), False: Counter()}
-        for is_random, pair, count in counted.count().collect():
+        for is_random, pair, count in steps.groupBy("is_random", "pair").count().collect():
             counts[is_random][pair] = count
         random, ordinary = _log_chances(counts[True]), _log_chances(counts[False])
         trained = all(counts.values())
@@ -178,8 +178,8 @@ def _running_sums(numbers: Column) -> Column:
     """Prefix sums by doubling, in n log n steps; appending sum by sum would copy n² numbers."""
 
     def add_shifted(sums: Column, power: Column) -> Column:
-        shift = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - shift), F.lit(0)))
+        shift, zero = F.pow(2, power).cast("int"), F.lit(0)
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - shift), zero))
 
     def scan(bound: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(bound)).cast("int"))

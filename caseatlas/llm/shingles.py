@@ -13,7 +13,7 @@ from caseatlas.llm.texts import Texts
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two documents link when their sets of ``words``-word shingles share ``percent`` of their union.
+    """Documents link if their sets of ``words``-word shingles share ``percent`` of their union.
 
     Words have A-Z lower-cased. A text of fewer words has them all as its one shingle. Shingles are
     compared by 64-bit hashes, which can mislead only if two collide within one pair of documents.

@@ -53,7 +53,7 @@ class TokenStore:
         ordered.mapInArrow(write, _FILES).write.parquet(str(self._folder / "manifest"))
 
     def files(self) -> DataFrame:
-        """The manifest: each ``file`` with its ``number`` from 1, and the ids before its ``start``."""
+        """The manifest: each ``file``, its ``number`` from 1, and its ``start`` in the stream."""
         listed = self.spark.read.schema(_FILES).parquet(str(self._folder / "manifest"))
         in_order = Window.partitionBy(F.lit(0)).orderBy("first_doc_id")
         start = F.sum("n_tokens").over(in_order) - F.col("n_tokens")

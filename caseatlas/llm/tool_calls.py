@@ -52,9 +52,11 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     Nothing is dropped. A call's problems are ``malformed_call``, ``unknown_tool``, ``reused_id``,
     ``dependency_cycle``, ``unknown_dependency``, ``missing_result``, ``result_before_call`` and
-    each violation of its schema; a result's are ``malformed_result`` and ``orphan_result``. The n-th
-    call with an id gets the n-th result with it, so repeated rows stay repeated. A null text is
-    empty, a null turn comes first, and a null role or ``conv_id`` is a value like any other.
+    each violation of its schema; a result's are ``malformed_result`` and ``orphan_result``.
+
+    The n-th call with an id gets the n-th result with it, so repeated rows stay repeated. A null
+    text is empty, a null turn comes first, and a null role or ``conv_id`` is a value like any
+    other. Other columns are ignored, and no messages give no rows.
     """
     origin = F.xxhash64("role", "text").alias("origin")
     messages = messages.select("conv_id", "turn", origin, "role", whole_text().alias("text"))
@@ -66,7 +68,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 def transcripts(items: DataFrame, items_per_part: int = 4096) -> DataFrame:
     """Serialise linked items as one JSON array per conversation, with its counts and problems.
 
-    A conversation of more than ``items_per_part`` items comes in several rows, numbered by ``part``.
+    A conversation of over ``items_per_part`` items comes in several rows, numbered by ``part``.
     """
 
     def number_of(kind: str) -> Column:
@@ -96,10 +98,11 @@ def _in_parts(items: DataFrame, items_per_part: int) -> DataFrame:
 
 
 def _item(kind: str, **fields: Column) -> list[Column]:
-    """An item's ``kind`` and ``json``. Variants keep their keys sorted; null fields are left out."""
+    """An item's ``kind`` and ``json``, without null fields. Variants keep their keys sorted."""
     named = sorted({**fields, "type": F.lit(kind)}.items(), key=lambda field: field[0])
     record = F.struct(*(value.alias(name) for name, value in named))
-    return [F.lit(kind).alias("kind"), F.to_json(record, {"ignoreNullFields": "true"}).alias("json")]
+    text = F.to_json(record, {"ignoreNullFields": "true"})
+    return [F.lit(kind).alias("kind"), text.alias("json")]
 
 
 def _problems(**conditions: Column) -> Column:
@@ -222,7 +225,7 @@ def _unknown_dependencies(calls: DataFrame) -> DataFrame:
 
 
 def _check_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    """Add ``problems``. A tool without a schema takes anything; of several, the last sorted holds."""
+    """Add ``problems``. A tool without a schema takes anything; of several, the greatest holds."""
     schemas = tools.groupBy("name").agg(F.coalesce(F.max("schema"), F.lit("{}")).alias("schema"))
     own = _problems(
         unknown_tool=F.col("schema").isNull(),
@@ -262,7 +265,9 @@ def _linked(calls: DataFrame, results: DataFrame) -> DataFrame:
         depends_on=F.when(F.size(call.needs) > 0, call.needs),
         malformed=call.malformed,
     )
-    answer = _item("tool_result", id=result.call_id, content=result.content, malformed=result.malformed)
+    answer = _item(
+        "tool_result", id=result.call_id, content=result.content, malformed=result.malformed
+    )
     timing = _problems(
         missing_result=well_formed & result.isNull(), result_before_call=result.turn < call.turn
     )

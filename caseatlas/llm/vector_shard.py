@@ -104,7 +104,7 @@ class Shard:
         hold any. A vector so near a leader that it reaches the far side of the bundle links with
         all of it.
         """
-        own_links, other_links = np.zeros(len(self.ids), np.int64), np.zeros(len(other.ids), np.int64)
+        own_links, other_links = np.zeros_like(self.ids), np.zeros_like(other.ids)
         pairs = np.unique(pairs, axis=0)
         linked = np.zeros(len(pairs), bool)
         for bundle, extent in zip(*runs(pairs[:, 0]), strict=True):

@@ -36,7 +36,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def prose(chance: random.Random, n_words: int, letters: str = "aeioubdfgklmnprst") -> str:
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(n_words))
+    words = (chance.choices(letters, k=chance.randint(2, 9)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def documents(spark: SparkSession, texts, ids=None, **columns) -> DataFrame:

@@ -30,7 +30,8 @@ def true_links(vectors: np.ndarray) -> np.ndarray:
 
 
 def table(spark, ids, vectors):
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float64()))}
+    embeddings = pa.array(vectors, pa.list_(pa.float64()))
+    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": embeddings}
     return spark.createDataFrame(pa.table(columns)).repartition(3)
 
 
@@ -40,7 +41,8 @@ def test_the_graph_has_thinning_layers_and_a_wider_beam_finds_more():
     sizes = [len(layer) for layer in graph.layers]
     assert sizes[0] == 3000 > 8 * sizes[1] > 0
     nearest = (vectors[3000:] @ graph.vectors.T).argmax(axis=1)
-    narrow, wide = ((graph.search(vectors[3000:], beam)[0][:, 0] == nearest).mean() for beam in (2, 64))
+    found = (graph.search(vectors[3000:], beam)[0][:, 0] for beam in (2, 64))
+    narrow, wide = ((nodes == nearest).mean() for nodes in found)
     assert narrow < 0.9 and wide > 0.97
 
 

@@ -11,8 +11,9 @@ from tests.llm.corpus import documents, with_clashes
 def test_totals_run_through_a_group_that_spans_many_parts(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(1)
-    rows = [(chance.choice(["hot"] * 8 + ["b", None]), at, chance.randrange(9)) for at in range(900)]
-    table = with_clashes(spark.createDataFrame(rows, "key string, at long, n long"), "_part", "_BASE")
+    keys = ["hot"] * 8 + ["b", None]
+    rows = [(chance.choice(keys), at, chance.randrange(9)) for at in range(900)]
+    table = with_clashes(spark.createDataFrame(rows, ["key", "at", "n"]), "_part", "_BASE")
     totals, expected = Counter(), []
     for key, at, amount in rows:
         expected.append((key, at, amount, "_part", "_BASE", totals[key]))

@@ -73,7 +73,8 @@ def test_keys_with_one_fingerprint_and_bucket_are_deleted_one_at_a_time():
 def test_cleaning_matches_brute_force(spark, monkeypatch, broadcast_numbers):
     monkeypatch.setattr(frames, "BROADCAST_NUMBERS", broadcast_numbers)
     footer = "A footer that is in many documents"
-    texts = [f"{footer}\n" * 50_000, footer, *texts_sharing_lines(80), *ODD_TEXTS, f"{footer}\n" * 2]
+    texts = [f"{footer}\n" * 50_000, footer, *texts_sharing_lines(80)]
+    texts += [*ODD_TEXTS, f"{footer}\n" * 2]
     cleaned = drop_repeated_lines(documents(spark, texts))
     assert_rows(cleaned.select(RESULT), brute_force(dict(enumerate(texts))))
 

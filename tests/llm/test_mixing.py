@@ -78,7 +78,9 @@ def test_copies_count_once_and_rows_without_id_not_at_all(spark):
 
 
 def test_sources_without_weight_are_left_out_and_a_budget_can_exceed_the_supply(spark):
-    sizes = spark.createDataFrame([(1, "a", 5), (2, "b", 5), (3, "c", 5)], ["doc_id", "source", "size"])
+    rows = [(1, "a", 5), (2, "b", 5), (3, "c", 5)]
+    sizes = spark.createDataFrame(rows, ["doc_id", "source", "size"])
     weights = spark.createDataFrame([("a", 1), ("b", 0), ("absent", 9)], ["source", "weight"])
     taken = plan_mix(sizes, weights, budget=10, max_epochs=3).taken()
-    assert_rows(taken.select("doc_id", "target", "taken"), [(1, 15.0, 15), (2, 0.0, 0), (3, 0.0, 0)])
+    expected = [(1, 15.0, 15), (2, 0.0, 0), (3, 0.0, 0)]
+    assert_rows(taken.select("doc_id", "target", "taken"), expected)

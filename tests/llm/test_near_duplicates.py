@@ -65,10 +65,13 @@ def difficult_texts() -> list[str | None]:
 def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     hashed = [set(own) for own in Similarity(width).sets(pa.array(texts, pa.string()))]
     plain = [shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
-@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=60), st.integers(40, 100))
+@given(
+    st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=60), st.integers(40, 100)
+)
 @settings(deadline=None)
 def test_recursive_regions_lose_no_link(sets, percent):
     arrays = [np.array(sorted(own), np.uint64) for own in sets]
@@ -109,7 +112,8 @@ def test_the_metric_join_needs_no_islands_and_lists_no_pairs_of_a_crowd(spark):
 
 def test_dropping_keeps_the_lowest_id_empty_texts_and_rows_without_id(spark):
     texts = ["a b c", "a b c", "A  B\nC", "A  B\nC", "a b c", "", None]
-    docs = with_clashes(documents(spark, texts, ids=[-4, -4, 2, 2, None, 5, 6]), "_surplus", "region")
+    docs = documents(spark, texts, ids=[-4, -4, 2, 2, None, 5, 6])
+    docs = with_clashes(docs, "_surplus", "region")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(-4,), (-4,), (None,), (5,), (6,)])

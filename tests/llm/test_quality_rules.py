@@ -20,7 +20,8 @@ def brute_force(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = [at for at, window in enumerate(windows) if seen[window] > 1]
+    covered = {at + step for at in repeated for step in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -65,10 +66,12 @@ def test_junk_is_rejected_and_prose_kept_in_any_order_of_rules(spark):
     clean = [prose(chance, size) for size in (10, 50, 300, 100_000)]
     clean.append(prose(chance, 80, "абвгде"))
     text = prose(chance, 60)
-    junk = [text.upper(), text.replace(" ", " | "), text * 3, text + "\nmenu item" * 5, f"{text} Spam"]
+    junk = [text.upper(), text.replace(" ", " | "), text * 3]
+    junk += [text + "\nmenu item" * 5, f"{text} Spam"]
     junk += [" ".join(map(str, range(100, 200))), " ".join(text), *ODD_TEXTS[:7]]
     texts = clean + junk
-    docs = with_clashes(documents(spark, texts * 2, ids=[None, *range(1, len(texts))] * 2), "kept", "_result")
+    docs = documents(spark, texts * 2, ids=[None, *range(1, len(texts))] * 2)
+    docs = with_clashes(docs, "kept", "_result")
     chosen = [*rules.STANDARD_RULES, rules.blocked_words("blocked", ["spam"])]
     expected = [(text, text in clean, "_result") for text in texts] * 2
     for cascade in (Cascade.tuned(docs, chosen), in_order(*reversed(chosen))):

@@ -42,7 +42,8 @@ def test_query_matches_its_sql(spark, corpus, query):
         connection.read_parquet(f"{corpus}/documents.parquet").create_view("documents")
         expected = pa.table(connection.sql(equivalent_sql(query)))
     actual = query(spark, corpus).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(actual, rows_of(expected))
 
 

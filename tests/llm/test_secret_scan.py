@@ -5,7 +5,6 @@ import re
 import string
 
 import pytest
-from pyspark.sql import functions as F
 
 from caseatlas.llm.secret_scan import RandomnessModel, find_secrets, samples_from_corpus
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
@@ -75,7 +74,8 @@ def test_a_model_without_both_labels_finds_only_patterns(spark):
 
 
 def test_a_scan_keeps_every_row_and_uses_neither_python_nor_a_shuffle(spark, model):
-    docs = spark.range(2).select(F.lit(None).alias("doc_id"), F.repeat(F.col("id") * 0, 32).alias("text"))
+    docs = spark.range(2).selectExpr("NULL AS doc_id", "repeat(id * 0, 32) AS text")
     found = find_secrets(with_clashes(docs, "secrets", "start"), model)
     assert [(row.start, row.secrets[0].kind) for row in found.collect()] == [("start", "hex")] * 2
-    assert not re.search("Python|Arrow|Exchange", found._jdf.queryExecution().executedPlan().toString())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Exchange", plan)

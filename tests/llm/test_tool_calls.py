@@ -33,12 +33,17 @@ NESTED = {"z": [1.5, None, {"b": 'q"\n', "a": True}], "n": 2, "é": {}}
 CHATS = {
     "linked": [
         ("user", "Add <tool_call> up"),
-        ("assistant", "Sure." + call("b", "a", arguments=NESTED) + call("a", arguments='{"n": 1.0}')),
+        (
+            "assistant",
+            "Sure." + call("b", "a", arguments=NESTED) + call("a", arguments='{"n": 1.0}'),
+        ),
         ("tool", f"{result('b', NESTED)}\n{result('a')}"),
         ("assistant", call("c", "a")),
         ("tool", result("c")),
     ],
-    "tangled": [("assistant", "".join(call(c, *needs) for c, needs in random_dependencies().items()))],
+    "tangled": [
+        ("assistant", "".join(call(own, *needs) for own, needs in random_dependencies().items()))
+    ],
     "$.n: type": [("assistant", call("a", arguments={"n": "1"})), ("tool", result("a"))],
     "unknown_tool": [("assistant", call("a", name="other")), ("tool", result("a"))],
     "malformed_call": [("assistant", '<tool_call>{"id": "a", "na')],
@@ -52,7 +57,10 @@ CHATS = {
         ("assistant", call("a")),
         ("tool", result("a", "second")),
     ],
-    "dependency_cycle": [("assistant", call("a", "b") + call("b", "a")), ("tool", result("a") + result("b"))],
+    "dependency_cycle": [
+        ("assistant", call("a", "b") + call("b", "a")),
+        ("tool", result("a") + result("b")),
+    ],
     "unknown_dependency": [
         ("assistant", call("a", "later")),
         ("assistant", call("later")),
@@ -68,7 +76,7 @@ def formatted(spark, rows, **options):
 
 @pytest.fixture(scope="module")
 def chats(spark):
-    rows = [(at, *enumerated) for at, chat in enumerate(CHATS.values()) for enumerated in enumerate(chat)]
+    rows = [(at, *turn) for at, chat in enumerate(CHATS.values()) for turn in enumerate(chat)]
     found = formatted(spark, [(at, turn, *message) for at, turn, message in reversed(rows)])
     return {list(CHATS)[row.conv_id]: row for row in found}
 
@@ -86,7 +94,8 @@ def test_calls_are_ordered_and_followed_by_their_results_in_canonical_json(chats
         {**answered, "id": "c", "content": 1},
     ]
     chat = chats["linked"]
-    assert chat.json == json.dumps(expected, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    canonical = {"sort_keys": True, "separators": (",", ":"), "ensure_ascii": False}
+    assert chat.json == json.dumps(expected, **canonical)
     assert (chat.n_messages, chat.n_calls, chat.n_results, chat.problems) == (2, 3, 3, [])
 
 
@@ -101,7 +110,8 @@ def test_every_call_comes_after_all_that_it_depends_on(chats):
 def test_each_defect_is_reported_as_itself_and_loses_nothing(chats, problem):
     chat, text = chats[problem], "".join(text for _, text in CHATS[problem])
     assert chat.problems == [problem]
-    assert (chat.n_calls, chat.n_results) == (text.count("<tool_call>"), text.count("<tool_response>"))
+    assert chat.n_calls == text.count("<tool_call>")
+    assert chat.n_results == text.count("<tool_response>")
 
 
 def test_a_reused_id_gets_its_results_in_turn(chats):
@@ -110,10 +120,11 @@ def test_a_reused_id_gets_its_results_in_turn(chats):
 
 
 def test_nulls_ties_and_long_conversations(spark):
-    rows = [(None, None, None, None), (None, 0, "assistant", call("a")), (None, 1, "tool", result("a"))]
+    rows = [(None,) * 4, (None, 0, "assistant", call("a")), (None, 1, "tool", result("a"))]
     rows += [(1, 0, "user", "same")] * 2 + [(1, 0, "user", "tie"), (1, 9, "tool", "x" * 2_000_000)]
     found = {(row.conv_id, row.part): row for row in formatted(spark, rows, items_per_part=3)}
-    assert {key: row.n_messages for key, row in found.items()} == {(None, 0): 1, (1, 0): 3, (1, 1): 1}
+    sizes = {key: row.n_messages for key, row in found.items()}
+    assert sizes == {(None, 0): 1, (1, 0): 3, (1, 1): 1}
     assert json.loads(found[None, 0].json)[0] == {"content": "", "type": "message"}
     assert found[None, 0].problems == []
     reordered = formatted(spark, rows[::-1], items_per_part=3)
@@ -122,14 +133,16 @@ def test_nulls_ties_and_long_conversations(spark):
 
 
 def test_schemas_are_checked_at_any_depth(spark):
-    deep = {"properties": {"a": {"items": {"required": ["b"], "properties": {"b": {"maximum": 1}}}}}}
+    item = {"required": ["b"], "properties": {"b": {"maximum": 1}}}
+    deep, integers = {"properties": {"a": {"items": item}}}, {"items": {"type": "integer"}}
+    closed = {"properties": {"a": {}}, "additionalProperties": False}
     cases = [
         ({"a": [{"b": 1}, {"b": 2}, {}]}, deep, ["$.a[2].b: required", "$.a[1].b: maximum"]),
         ({"a": "no array"}, deep, []),
-        ({"a": 1, "b": None}, {"properties": {"a": {}}, "additionalProperties": False}, ["$.b: not allowed"]),
+        ({"a": 1, "b": None}, closed, ["$.b: not allowed"]),
         ({"a": None}, {"additionalProperties": {"type": "string"}}, ["$.a: type"]),
         ([None, "x", 1], {"items": {"type": ["string", "null"]}}, ["$[2]: type"]),
-        ([2.0, 2.5, True, "2"], {"items": {"type": "integer"}}, ["$[1]: type", "$[2]: type", "$[3]: type"]),
+        ([2.0, 2.5, True, "2"], integers, ["$[1]: type", "$[2]: type", "$[3]: type"]),
         (3, {"type": "number", "minimum": 3.5}, ["$: minimum"]),
         ("1", {"enum": [1, "one"]}, ["$: enum"]),
         ({"b": 1, "a": 2}, {"enum": [{"a": 2, "b": 1}]}, []),
