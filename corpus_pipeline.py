@@ -26,7 +26,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Take shared lines out of the texts, and drop the documents that had nothing else."""
     cleaned = drop_repeated_lines(docs.select(COLUMNS))
     emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
-    return cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    measured = cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return measured.where(~emptied).select(COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
