@@ -53,7 +53,8 @@ def top_k_per_range(
         bars = ranked(leaders.select(*ranges.columns, key).distinct()).groupBy(*RANGE).agg(*weakest)
         # A negative bar cannot be shared out, since a key may have rows on a single day only.
         hurdle = _standing(F.least("bar", F.expr("bar div days")), "bar_key")
-        hurdles = scratch.materialize(range_days.join(bars, list(RANGE)).withColumn("hurdle", hurdle))
+        barred = range_days.join(bars, list(RANGE))
+        hurdles = scratch.materialize(barred.withColumn("hurdle", hurdle))
         return materialize(ranked(_contenders(daily, hurdles, key)))
 
 
@@ -67,7 +68,7 @@ def _series(daily: DataFrame, key: str) -> DataFrame:
 
 
 def _contenders(daily: DataFrame, hurdles: DataFrame, key: str) -> DataFrame:
-    """Each key with the ranges whose hurdle it clears on its peak day in them, the earliest such."""
+    """Each key with the ranges whose hurdle it clears on its earliest peak day in them."""
     day, metric = F.col(DAY), F.col("metric")
     standing = _standing(metric, key)
     easiest = hurdles.groupBy(DAY).agg(F.max("hurdle").alias("easiest"))

@@ -183,8 +183,8 @@ def job_ad_hoc_queries(spark: SparkSession, data_dir: str) -> DataFrame:
         trend.withColumnRenamed("metric", "confirmed").withColumn("region", F.lit(_QUOTED)),
     ]
     numbered = (
-        rows.withColumnsRenamed({DAY: "time", "region": "name"}).withColumn("call_no", F.lit(number))
-        for number, rows in enumerate(named, 1)
+        rows.withColumnsRenamed({DAY: "time", "region": "name"}).withColumn("call_no", F.lit(call))
+        for call, rows in enumerate(named, 1)
     )
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
     return stacked.select("call_no", "name", "time", *POSITION, *MEASURES)

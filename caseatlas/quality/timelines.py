@@ -55,7 +55,7 @@ def apply_corrections(reports: DataFrame) -> DataFrame:
 
 
 def with_adjusted(days: DataFrame) -> DataFrame:
-    """Add the ``adjusted`` of ``apply_corrections`` to one ``reported`` figure per place and day."""
+    """Add ``adjusted``, as in ``apply_corrections``, to one ``reported`` per place and day."""
     # All from the last day backwards: that takes one sort, and only frames that grow.
     backwards = Window.partitionBy(*PLACE).orderBy(F.desc(DAY))
     later = F.sum("reported").over(so_far(backwards)) - F.col("reported")

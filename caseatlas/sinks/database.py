@@ -253,7 +253,8 @@ class DatabaseTable:
 
         Rows that bring their own ``id`` keep it. Not every database moves its counter past those.
         """
-        with self._staged(rows, self._count_fit(rows)) as staged, self.database.transaction() as sql:
+        staging = self._staged(rows, self._count_fit(rows))
+        with staging as staged, self.database.transaction() as sql:
             self._insert(sql, staged)
 
     def restore(self, rows: DataFrame) -> None:
@@ -263,7 +264,8 @@ class DatabaseTable:
 
     def replace(self, rows: DataFrame, days: DayRange = ALL_DAYS) -> None:
         """Make ``rows`` the whole content of ``days``. Removal and insertion commit together."""
-        with self._staged(rows, self._count_fit(rows)) as staged, self.database.transaction() as sql:
+        staging = self._staged(rows, self._count_fit(rows))
+        with staging as staged, self.database.transaction() as sql:
             within, bounds = sql.within(days)
             if sql.number(f"SELECT COUNT(*) FROM {staged.name} WHERE NOT ({within})", bounds):
                 raise ValueError("rows outside the days to replace")

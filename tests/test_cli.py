@@ -119,7 +119,8 @@ def test_every_row_is_printed_uncut_for_the_chosen_range_and_country(run, tmp_pa
         tmp_path,
         regional_based=[point(5, 1, name) for name in (*map(str, range(30)), long_name)],
         country_based=[
-            {"updated": day(on), "country": country, "death": 0, "confirmed": on} for on in (1, 2, 9)
+            {"updated": day(on), "country": country, "death": 0, "confirmed": on}
+            for on in (1, 2, 9)
         ],
     )
     run(f"query job_dashboard --data {{}} --to 2024-01-08 --country {country}")

@@ -92,7 +92,7 @@ def test_a_load_with_any_unfit_row_is_refused_whole(spark, table):
 @pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
 def test_a_mariadb_url_works_with_a_driver_that_comes_only_in_a_jar(tmp_path):
     tests, jar = Path(__file__).parent, tmp_path / "driver.jar"
-    subprocess.run(["javac", "-d", tmp_path, tests / "BacktickDriver.java"], check=True, timeout=300)
+    subprocess.check_call(["javac", "-d", tmp_path, tests / "BacktickDriver.java"], timeout=300)
     with zipfile.ZipFile(jar, "w") as archive:
         archive.write(tmp_path / "BacktickDriver.class", "BacktickDriver.class")
     write_reports(tmp_path / "landing" / "snapshot.parquet", [report(9, 90)])

@@ -181,7 +181,8 @@ def test_undated_rows_alone_can_be_compacted(spark, table):
 
 
 def one_day_of_equal_rows(spark, size: int):
-    return spark.range(0, size, 1, 16).select(F.lit(day(1)).alias("updated"), F.lit(1).alias("cases"))
+    columns = F.lit(day(1)).alias("updated"), F.lit(1).alias("cases")
+    return spark.range(0, size, 1, 16).select(*columns)
 
 
 def test_a_tiny_and_a_large_load_have_the_same_plan(spark, tmp_path):
@@ -215,7 +216,8 @@ def test_the_files_of_an_append_are_moved_side_by_side(spark, table, monkeypatch
 
 def test_columns_can_come_go_move_and_widen(spark, tmp_path):
     table = DayTable(spark, tmp_path, schema=None, sort_by=())
-    table.append(spark.createDataFrame([(day(1), 1, "old")], "updated date, cases int, note string"))
+    first = spark.createDataFrame([(day(1), 1, "old")], "updated date, cases int, note string")
+    table.append(first)
     before = data_files(tmp_path)
     table.append(spark.createDataFrame([(7, 2**40, day(1))], "tests int, cases long, updated date"))
     table.append(spark.createDataFrame([(day(2), 3)], "updated date, cases short"))

@@ -29,7 +29,8 @@ def test_a_scratch_folder_removes_itself_and_nothing_else(spark):
     other = new_workspace(spark).make()
     with Scratch(spark) as scratch:
         assert scratch.materialize(spark.range(3)).count() == 3
-        for outside in (other, scratch.folder / "..", scratch.folder / f"../{Path(str(other)).name}"):
+        parent = scratch.folder / ".."
+        for outside in (other, parent, parent / Path(str(other)).name):
             with pytest.raises(PermissionError):
                 scratch.remove(outside)
     assert not scratch.folder.exists()
