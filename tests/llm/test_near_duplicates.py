@@ -60,7 +60,10 @@ def difficult_texts() -> list[str | None]:
     return texts
 
 
-@given(st.lists(st.none() | st.text("aAbÉé \n\v\x00", max_size=25), min_size=1), st.integers(1, 5))
+short_texts = st.none() | st.text("aAb\u00c9\u00e9 \n\v\x00", max_size=25)
+
+
+@given(st.lists(short_texts, min_size=1), st.integers(1, 5))
 @settings(deadline=None)
 def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     hashed = [set(own) for own in Similarity(width).sets(pa.array(texts, pa.string()))]

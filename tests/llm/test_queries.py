@@ -1,27 +1,29 @@
 """The ready-made corpus queries and the pipeline, on whole tables."""
 
-import inspect
+import hashlib
 import os
 import random
+import struct
+import subprocess
+import sys
+import zlib
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from caseatlas.catalog import equivalent_sql
 from caseatlas.llm import queries
+from caseatlas.llm.__main__ import QUERIES
+from caseatlas.llm.tokenizing import tokenizer_path
 from caseatlas.session import materialize
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, prose, with_clashes
 
-QUERIES = [
-    query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-]
-
 
 @pytest.fixture(scope="module")
 def corpus() -> str:
@@ -36,7 +38,7 @@ def no_corpus(corpus, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", list(filter(equivalent_sql, QUERIES)))
+@pytest.mark.parametrize("query", list(filter(equivalent_sql, QUERIES.values())))
 def test_query_matches_its_sql(spark, corpus, query):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{corpus}/documents.parquet").create_view("documents")
@@ -47,7 +49,7 @@ def test_query_matches_its_sql(spark, corpus, query):
     assert_rows(actual, rows_of(expected))
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, no_corpus, query):
     assert query(spark, no_corpus).collect() == []
 
@@ -60,6 +62,37 @@ def test_held_out_documents_get_their_language(spark, corpus):
     assert sum(row.rejected for row in rows) <= 0.02 * len(rows)
 
 
+def test_secrets_are_counted_listed_and_digested(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f"\u00e9 token = '{'ab12' * 8}' AKIA{'X7' * 8}", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found, empty = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    patterned = ["assign:2:43", "hex:11:43", "access:45:65"]
+    assert found[:5] == (0, 1, 1, 1, hashlib.sha256(",".join(patterned).encode()).hexdigest())
+    assert [span for span in found.spans.split(",") if "random" not in span] == patterned
+    assert tuple(empty) == (1, 0, 0, 0, hashlib.sha256().hexdigest(), "")
+
+
+def test_the_stored_stream_has_the_ids_of_every_whole_text(spark, corpus):
+    docs = pq.read_table(f"{corpus}/documents.parquet").sort_by("doc_id").to_pylist()
+    tokenizer, start, expected = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), 0, []
+    for doc in docs:
+        ids = [*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, 1]
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        expected.append((doc["doc_id"], start, len(ids), checksum))
+        start += len(ids)
+    assert_rows(queries.token_files(spark, corpus), expected)
+
+
+def test_a_query_runs_from_the_command_line_where_tasks_lack_the_package(corpus, tmp_path):
+    root = str(Path(corpus_pipeline.__file__).parent)
+    start = f"import sys; sys.path += [{root!r}]; from caseatlas.llm.__main__ import main; main()"
+    call = [sys.executable, "-c", start, "quality_verdicts", "--data", corpus, "--output", "out"]
+    subprocess.check_call(call, cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, timeout=600)
+    stored = pq.read_metadata(f"{corpus}/documents.parquet")
+    assert pq.read_table(tmp_path / "out").num_rows == stored.num_rows
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark):
     chance = random.Random(1)
     clean, footer = [prose(chance, 150) for _ in range(60)], prose(chance, 8)
