@@ -3,6 +3,7 @@
 Conventions of all operators:
 
 - Documents have an integer ``doc_id`` and a ``text``; a null text is an empty one.
+- Texts are processed whole, however long, and an empty table gives an empty result.
 - Rows that share an id are taken to be copies of one document.
 - Operators that add columns keep all others, and replace any that already has an added name.
 """

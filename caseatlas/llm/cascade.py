@@ -77,6 +77,7 @@ class Cascade:
 
         ``report`` names counts to add for every text, rejected or not; rules reuse them. Every row
         is judged alone and on its whole text, a null text as an empty one. Nothing is shuffled.
+        Ids play no part, other columns pass through, and no rows give no rows.
         """
         report = dict(report or {})
         schema = "".join(f"{name} long, " for name in report) + "kept boolean, rejected_by string"

@@ -52,7 +52,8 @@ def group_near_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearc
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with
     nothing; nor do vectors of different lengths. Copies of a row give one row, and a row without an
-    id gives none.
+    id gives none. Equal vectors link like any others. Other columns are ignored, and no rows give
+    no rows.
     """
     spark = embeddings.sparkSession
     ship_package(spark)

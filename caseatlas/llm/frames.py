@@ -86,17 +86,17 @@ def with_total_before(
 
 
 def bounded_sample(docs: DataFrame, size: int, per: Sequence[str] = (), seed: int = 0) -> DataFrame:
-    """The ``size`` documents of each group whose ids hash lowest, as ``per`` and ``text``.
+    """The ``size`` documents of each group that hash lowest, as ``per`` and ``text``.
 
     The groups, which must be few, are counted first, so only about twice that many leave the scan.
     """
     group = F.xxhash64(F.lit(0), *per).alias("group")
     sizes = docs.groupBy(group).count()
     size_of = sizes.select(F.map_from_entries(F.collect_list(F.struct("group", "count")))).scalar()
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / 2.0**53
     drawn = docs.select(*per, "text", group, draw.alias("draw"))
     likely = drawn.where(F.col("draw") * F.try_element_at(size_of, "group") < 2 * size + 50)
-    rank = F.row_number().over(Window.partitionBy("group").orderBy("draw", F.xxhash64("text")))
+    rank = F.row_number().over(Window.partitionBy("group").orderBy("draw"))
     return likely.withColumn("rank", rank).where(F.col("rank") <= size).select(*per, "text")
 
 

@@ -43,9 +43,7 @@ class LanguageModel:
     idf: np.ndarray
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, n_centroids: int = 4, sample_size: int = 2000
-    ) -> LanguageModel:
+    def train(cls, docs: DataFrame, n_centroids: int = 4, sample_size: int = 2000) -> LanguageModel:
         """Learn ``lang`` from the whole ``text`` of at most ``sample_size`` documents per language.
 
         Rows with a null ``lang`` or without a letter teach nothing. Each language is clustered in
@@ -78,7 +76,8 @@ class LanguageModel:
         A text is rejected if its cosine is below ``min_closeness`` times the typical one for its
         length; it still gets the nearest language. A text that is null or has no letter is
         rejected as ``und`` with score 0. Ties go to the first language by code point. A model that
-        has learnt nothing calls every text ``und``, but rejects none that has a letter.
+        has learnt nothing calls every text ``und``, but rejects none that has a letter. Every row
+        is judged alone, other columns pass through, and no rows give no rows.
         """
         # 256 KB per centroid, whatever the size of the corpus.
         shared = docs.sparkSession.sparkContext.broadcast(self)

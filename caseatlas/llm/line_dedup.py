@@ -123,7 +123,8 @@ class LineIndex:
 
         Adds ``n_lines``, counted before dropping, and ``n_dropped``. A null or empty text is one
         empty line, and comes back empty. Copies of a row are all cleaned alike, and a row without
-        an id keeps its lines.
+        an id keeps its lines. The work is linear in a text's length. Other columns pass through,
+        and no rows give no rows.
         """
         with Scratch(docs.sparkSession) as scratch:
             lines = scratch.materialize(_line_keys(docs, self.rule))

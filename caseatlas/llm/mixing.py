@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseatlas.llm.frames import attach, broadcast_if_small, look_up, unused_name, with_total_before
@@ -17,6 +17,9 @@ from caseatlas.llm.tasks import with_text_columns
 from caseatlas.llm.texts import Texts
 from caseatlas.session import materialize
 
+# Targets are doubles, and their sum may fall short of a whole budget by this share.
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -36,20 +39,29 @@ class Mix:
         return self.documents.join(amounts, "doc_id", "left").fillna(0, ["taken"])
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """Each row of ``docs`` as often as its document is taken, in no particular order.
+        """A row of ``docs`` for each time that its document is taken, in no particular order.
 
-        To read the mix in its order, join ``schedule`` instead and sort by ``start``.
+        Only rows that share an id are shuffled, to leave one of them. To read the mix in its
+        order, join ``schedule`` instead and sort by ``start``.
         """
-        times = unused_name(docs, "times")
-        counts = materialize(self.schedule.groupBy("doc_id").agg(F.count("*").alias(times)))
-        counted = attach(docs, broadcast_if_small(counts), ["doc_id"])
-        return counted.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(times)
+        times, copies = unused_name(docs, "times"), unused_name(docs, "copies")
+        wanted = self.schedule.groupBy("doc_id").agg(F.count("*").alias(times))
+        given = docs.groupBy("doc_id").agg(F.count("*").alias(copies))
+        counts = materialize(wanted.join(given, "doc_id"))
+
+        def chosen(which: Column) -> DataFrame:
+            return docs.join(broadcast_if_small(counts.where(which).drop(copies)), "doc_id")
+
+        reduced = chosen(F.col(copies) > 1).dropDuplicates(["doc_id"])
+        once = chosen(F.col(copies) == 1).unionByName(reduced)
+        return once.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(times)
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
     """Each document's ``doc_id``, ``source`` and ``size`` in words, which is 0 for a null text.
 
     Copies of a row count once. A row without an id cannot be scheduled, and is left out.
+    Other columns are ignored.
     """
     named = docs.select("doc_id", "source", "text").where("doc_id IS NOT NULL")
     sized = with_text_columns(named, _count_words, "size long")
@@ -72,10 +84,11 @@ def plan_mix(
     No source is read more than ``max_epochs`` times; what it cannot supply goes to the others, by
     weight. A null source is one like any other. A source without a positive weight, and a document
     of size 0, is never taken. Equal finish times are served by id, so reruns agree whatever the
-    partitioning. Sizes may count anything, such as words or tokens.
+    partitioning. Sizes may count anything, such as words or tokens. A document is taken whole or
+    not at all, however long it is, and no documents give an empty mix.
     """
     targets = materialize(_targets(sizes, weights, budget, max_epochs))
-    total = round(targets.agg(F.sum("target")).first()[0] or 0)
+    total = (targets.agg(F.sum("target")).first()[0] or 0) * (1 + _ROUNDING)
     documents = materialize(look_up(sizes, targets, "source", "doc_id"))
 
     epochs = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))

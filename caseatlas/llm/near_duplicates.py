@@ -28,7 +28,8 @@ def group_near_duplicates(
     ``metric_join`` finds every link, with about ``capacity`` shingles in a task.
 
     A null or wordless text has no shingles and links with nothing, not even its like. Copies of a
-    row give one row, and a row without an id gives none.
+    row give one row, and a row without an id gives none. A text longer than ``capacity`` is still
+    compared whole. Other columns are ignored, and no rows give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     with Scratch(docs.sparkSession) as scratch:

@@ -26,7 +26,7 @@ def cut_into_pieces(
     Only a document's first piece can be shorter than the capacity. A piece has ``doc_id``,
     ``piece``, ``start``, ``length``, the checksum ``ids_crc32`` and, if asked for, its ``ids``.
     A null or empty text is a piece of just the end id. Every row is cut, be it a copy or without
-    an id, so that a mix which repeats a document trains on it again.
+    an id, so that a mix which repeats a document trains on it again. Other columns are ignored.
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     return map_documents(

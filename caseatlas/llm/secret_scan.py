@@ -123,7 +123,8 @@ def find_secrets(
     Every kind is searched by itself through the whole text, so findings of different kinds may
     overlap. They are ordered by start, then kind: ``assign`` (name and value), ``access``, ``hex``,
     and ``random`` for a string of ``min_length`` characters or more that reaches ``min_score``.
-    A null or empty text has none, and every row is scanned alone.
+    A null or empty text has none, and every row is scanned alone, whatever its id. Other columns
+    pass through, and no rows give no rows.
     """
 
     def has_long_value(match: Column) -> Column:

@@ -44,7 +44,8 @@ class TokenStore:
 
         A null or empty text is stored as just the end id. Copies of a row are stored once, and a
         row without an id, which no reader could ask for, not at all. No rows make an empty store.
-        A folder that already has a manifest is refused.
+        A long text stays one frame, and other columns are ignored. A folder that already has a
+        manifest is refused.
         """
         ship_package(self.spark)
         named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")

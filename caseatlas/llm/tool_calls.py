@@ -162,7 +162,7 @@ def _call_fields(call: Column, raw: Column) -> Column:
 
 
 def _topological(calls: Column) -> Column:
-    """Order one message's calls by Kahn's algorithm, each round in the order as written.
+    """Order one message's calls by Kahn's algorithm, each pass in the order as written.
 
     Calls that are on a cycle, or depend on one, come last and are marked ``cyclic``.
     """

@@ -66,7 +66,7 @@ def test_reruns_agree_whatever_the_partitioning(docs, mix, settings):
 
 
 def test_applying_a_mix_repeats_rows_as_scheduled(docs, mix):
-    mixed = mix.apply(docs)
+    mixed = mix.apply(docs.union(docs.where("doc_id < 99")))
     assert mixed.columns == docs.columns
     assert_rows(mixed.select("doc_id"), rows_of(mix.schedule.select("doc_id")))
 

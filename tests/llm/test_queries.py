@@ -7,6 +7,8 @@ import struct
 import subprocess
 import sys
 import zlib
+from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -20,7 +22,7 @@ from caseatlas.catalog import equivalent_sql
 from caseatlas.llm import queries
 from caseatlas.llm.__main__ import QUERIES
 from caseatlas.llm.tokenizing import tokenizer_path
-from caseatlas.session import materialize
+from caseatlas.session import materialize, side_by_side
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, prose, with_clashes
 
@@ -114,3 +116,20 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark):
     assert ids["near_duplicates"] == list(range(1, 61))
     assert len(ids["source_mix"]) in (89, 90)
     assert ids["packing"] == ids["source_mix"]
+
+
+def test_every_stage_takes_nulls_copies_and_very_long_texts(spark):
+    chance = random.Random(2)
+    text, long_text = prose(chance, 40), prose(chance, 150_000)
+    rows = [(1, text, "xx", "a", 1)] * 2 + [(2, text, None, None, None), (None, text, "xx", "a", 1)]
+    rows += [(3, None, "xx", "a", 0), (4, "", "xx", "a", 0), (5, long_text, "xx", "a", 1)]
+    docs = spark.createDataFrame(rows, corpus_pipeline.COLUMNS)
+    docs = materialize(with_clashes(docs, "n_dropped", "component_id", "length", "_times"))
+    stages = (partial(stage, spark, docs, "") for _, stage in corpus_pipeline.STAGES)
+    results = [rows.collect() for rows in side_by_side(spark, *stages)]
+    known, cleaned, distinct, mixed, packed = (Counter(row.doc_id for row in r) for r in results)
+    assert known == {1: 2, 2: 1, None: 1, 5: 1}
+    assert cleaned == Counter(row[0] for row in rows)
+    assert distinct == cleaned - Counter([2])
+    assert mixed.keys() == {1, 2, 5} and max(mixed.values()) == 2
+    assert packed.pop(5) > 100 and packed == cleaned - Counter([5])
