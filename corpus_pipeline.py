@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of the documents.
+the last return the columns of the documents. Every stage ignores other columns, reads texts whole
+however long they are, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,20 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are far from every labelled language."""
+    """Drop the documents that have no letter, or are far from every labelled language.
+
+    Null and empty texts go. Each row is judged by its text alone, so copies fare alike and nulls
+    in other columns stay. If no row has a ``lang``, only texts without a letter go.
+    """
     return LanguageModel.train(docs).predict(docs).where("NOT rejected").select(COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take shared lines out of the texts, and drop the documents that had nothing else."""
+    """Take shared lines out of the texts, and drop the documents that had nothing else.
+
+    The highest id keeps a shared line, and ``n_chars`` is counted anew. A null text comes back
+    empty. Copies of a row count as one document, and a row without an id keeps its lines.
+    """
     cleaned = drop_repeated_lines(docs.select(COLUMNS))
     emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
     measured = cleaned.withColumn("n_chars", F.length("text").cast("long"))
@@ -31,17 +40,28 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group whose links share 80% of their five-word shingles."""
+    """Keep the lowest id of each group whose links share 80% of their five-word shingles.
+
+    Texts without words and rows without an id link with nothing, and stay. Copies of a row stay
+    or go together.
+    """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the training mix takes it: none, one or two."""
+    """Give each document as many rows as the training mix takes it: none, one or two.
+
+    A null source is one like any other. Texts without words and rows without an id are not taken.
+    Copies of a row count as one document, and ties are settled by id.
+    """
     return training_mix(docs).apply(docs.select(COLUMNS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of at most 2,048 tokens."""
+    """Place every piece of every row in a sequence of at most 2,048 tokens.
+
+    A repeated row is packed again, as is one without an id. A null or empty text is one end id.
+    """
     return pack_for_training(docs)
 
 
