@@ -51,6 +51,12 @@ def label_places(place_days: DataFrame) -> DataFrame:
     return place_days.withColumn("region", place_label()).select(*REGIONAL.columns)
 
 
+def countries_of_places(place_days: DataFrame) -> DataFrame:
+    """The same rows as ``country_summary``, from totals per place and day."""
+    totals = sum_measures(place_days, DAY, F.col("country_region").alias("country"))
+    return totals.select(*COUNTRY.columns)
+
+
 def regional_summary(daily: DataFrame) -> DataFrame:
     """The candidate rows of the regional serving table."""
     return label_places(sum_by_place_day(daily))

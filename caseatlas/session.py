@@ -131,6 +131,15 @@ class Scratch:
         place._fs.delete(place._hadoop_path, True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the block. Spark recomputes what a lost one held."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at the same time. All finish before the first failure is raised."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

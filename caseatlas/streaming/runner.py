@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from caseatlas.locations import Location
-from caseatlas.session import overridden
+from caseatlas.session import cached, overridden
 from caseatlas.sources.files import DATA_FILES
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -29,11 +29,8 @@ def on_changes(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStr
     """Call ``apply`` with the rows that each batch added or changed, cached for rereading."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             apply(batch)
-        finally:
-            batch.unpersist()
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 

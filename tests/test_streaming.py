@@ -21,7 +21,7 @@ class Feed:
     def __init__(self, spark, folder, follow, table="reports"):
         self.spark, self.folder, self.follow, self.table = spark, folder, follow, table
         self.numbers = count()
-        (folder / "inbox").mkdir()
+        (folder / "inbox").mkdir(parents=True)
 
     def deliver(self, *rows):
         file = self.folder / "inbox" / f"{next(self.numbers)}.parquet"
