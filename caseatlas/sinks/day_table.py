@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseatlas.days import ALL_DAYS, DATED
+from caseatlas.days import ALL_DAYS
 from caseatlas.functions.dates import format_day
 from caseatlas.locations import Location, move_all, unique_name
 from caseatlas.operators.series import so_far, throughout
@@ -96,10 +96,12 @@ class DayTable:
         if recorded := self._schemas.names("*.json"):
             return StructType.fromJson((self._schemas / recorded[-1]).read_json())
         # Days that some other writer put here have only their files to tell.
-        folders = self._folders(self.root, DATED)
+        folders = self._folders(self.root, ALL_DAYS)
         if not folders:
             return StructType()
-        return read_folders(self.spark, self.root, folders, mergeSchema=True).schema
+        rows = read_folders(self.spark, self.root, folders, mergeSchema=True)
+        # If all rows are undated, no folder name tells Spark that the key is a date.
+        return rows.withColumn(self.key, F.col(self.key).cast("date")).schema
 
     def exists(self) -> bool:
         """Whether anything was ever loaded. A table that doesn't exist reads as empty."""

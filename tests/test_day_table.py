@@ -229,3 +229,12 @@ def test_columns_can_come_go_move_and_widen(spark, tmp_path):
     assert_rows(DayTable(spark, tmp_path, schema=None).read(), expected)
     assert table.compact() == {day(1)}
     assert_rows(table.read(), expected)
+
+
+def test_days_from_another_writer_keep_their_columns_through_a_compaction(spark, tmp_path):
+    foreign = frame(spark, [report(None)]).withColumn("tests", F.lit(9))
+    for _ in range(2):
+        foreign.write.partitionBy("updated").parquet(str(tmp_path), mode="append")
+    table = DayTable(spark, tmp_path, schema=None)
+    assert table.compact() == {None}
+    assert_rows(table.read().select("updated", "tests"), [(None, 9)] * 2)
