@@ -20,16 +20,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the whole of each span of bytes."""
+def span_numbers(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each span as one number. A shorter span is filled with zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return eight_from[np.minimum(starts, len(data))] & _LOW_BYTES[lengths.clip(0, 8)]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the whole of each span of bytes."""
     hashes = lengths.astype(np.uint64) * ODD
     spans = np.flatnonzero(lengths <= _SHORT_SPAN)
     for done in range(0, _SHORT_SPAN, 8):
         left = lengths[spans] - done
-        content = eight_from[starts[spans] + done] & _LOW_BYTES[np.minimum(left, 8)]
-        hashes[spans] = mixed(hashes[spans] ^ content)
+        hashes[spans] = mixed(hashes[spans] ^ span_numbers(data, starts[spans] + done, left))
         spans = spans[left > 8]
     for span in np.flatnonzero(lengths > _SHORT_SPAN):
         hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]])

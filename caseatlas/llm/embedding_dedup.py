@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from caseatlas.llm.arrays import unite
 from caseatlas.llm.frames import broadcast_if_small, slice_of
-from caseatlas.llm.tasks import ship_package
+from caseatlas.llm.tasks import prepare_tasks
 from caseatlas.llm.vector_shard import Shard
 from caseatlas.operators.components import find_components
 from caseatlas.session import Scratch, materialize, shuffle_partitions
@@ -56,7 +56,7 @@ def group_near_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearc
     no rows.
     """
     spark = embeddings.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     named = embeddings.select(F.col("vec_id").cast("long"), "embedding").where("vec_id IS NOT NULL")
     with Scratch(spark) as scratch:
         shards = scratch.materialize(_build_shards(_sharded(named, search, scratch), search))

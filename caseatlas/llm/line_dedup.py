@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from caseatlas.llm.arrays import owners, ranges
 from caseatlas.llm.cuckoo import CuckooFilter, FilterFull
 from caseatlas.llm.frames import attach, broadcast_if_small, slice_of, unused_name, whole_text
-from caseatlas.llm.tasks import map_documents, ship_package
+from caseatlas.llm.tasks import map_documents, prepare_tasks
 from caseatlas.llm.texts import Texts
 from caseatlas.locations import Location
 from caseatlas.session import Scratch, materialize, shuffle_partitions
@@ -144,7 +144,7 @@ class LineIndex:
 
     def _updated(self, holders: DataFrame, counts: DataFrame) -> LineIndex:
         """Store new counts, and apply to the filters each count that has crossed the bar."""
-        ship_package(counts.sparkSession)
+        prepare_tasks(counts.sparkSession)
         counts = materialize(counts)
         repeated = counts.select(
             slice_of("high", self.shards).alias("shard"),

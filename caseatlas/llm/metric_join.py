@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caseatlas.llm.frames import broadcast_if_small, slice_of
 from caseatlas.llm.shingles import Similarity
-from caseatlas.llm.tasks import ship_package, unpacked
+from caseatlas.llm.tasks import prepare_tasks, unpacked
 from caseatlas.llm.voronoi import N_PIVOTS, SetSpace
 from caseatlas.session import Scratch
 
@@ -35,7 +35,7 @@ def find_links(
     ``members`` have ``region``, ``doc_id``, ``shingles``, ``n_shingles`` and ``commonness``. A task
     holds about ``capacity`` shingles. The result can be read for as long as ``scratch`` is open.
     """
-    ship_package(members.sparkSession)
+    prepare_tasks(members.sparkSession)
     load = F.greatest(F.col("n_shingles") / capacity, F.lit(1 / _REGION_DOCUMENTS))
     members = members.withColumns({"group": F.col("doc_id"), "load": load})
     links = []

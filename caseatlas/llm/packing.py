@@ -12,7 +12,7 @@ from caseatlas.llm.arrays import owners, ranges
 from caseatlas.llm.frames import attach, unused_name, with_total_before
 from caseatlas.llm.packing_plan import Slots, plan_sequences, slots_of
 from caseatlas.llm.tasks import map_documents
-from caseatlas.llm.tokenizing import BLOCK_BYTES, Vocabulary
+from caseatlas.llm.tokenizing import Vocabulary
 from caseatlas.session import Scratch
 
 CAPACITY = 2048
@@ -33,7 +33,6 @@ def cut_into_pieces(
         docs.select(F.col("doc_id").cast("long"), "text"),
         partial(_pieces_of_block, vocabulary=vocabulary, capacity=capacity, with_ids=with_ids),
         f"{schema}, ids array<int>" if with_ids else schema,
-        BLOCK_BYTES,
     )
 
 

@@ -21,9 +21,23 @@ from caseatlas.session import new_workspace
 # Text is processed in blocks of about this size, so that its working arrays stay small.
 BLOCK_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for this package's Python tasks.
+
+    A batch of texts is held several times over outside the JVM's heap, so unless the session has
+    chosen a size for them, batches are made smaller than Spark's default.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
 
 @cache
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, through an archive in the shared folder."""
     root = Path(caseatlas.__file__).parent
     if not root.is_dir():
@@ -45,7 +59,10 @@ def cut_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
-    return cut_by_size(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    """Cut a batch of texts into blocks. Once they are done, their memory is given back."""
+    yield from cut_by_size(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_documents(
@@ -55,7 +72,7 @@ def map_documents(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows that ``function`` makes of each block of documents."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +89,7 @@ def with_text_columns(
 
     Only the text is handed to Python; the other columns stay in the JVM.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     fields = StructType.fromDDL(schema)
 
     def over_blocks(texts: pa.Array) -> pa.Array:

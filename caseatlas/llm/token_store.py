@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from caseatlas.llm.arrays import bounds_of
 from caseatlas.llm.frames import with_total_before
-from caseatlas.llm.tasks import cut_by_size, packed, ship_package, text_blocks
+from caseatlas.llm.tasks import cut_by_size, packed, prepare_tasks, text_blocks
 from caseatlas.llm.token_file import TokenFile, TokenFileWriter
-from caseatlas.llm.tokenizing import BLOCK_BYTES, Vocabulary
+from caseatlas.llm.tokenizing import Vocabulary
 from caseatlas.locations import Location
 from caseatlas.session import shuffle_partitions
 
@@ -47,7 +47,7 @@ class TokenStore:
         A long text stays one frame, and other columns are ignored. A folder that already has a
         manifest is refused.
         """
-        ship_package(self.spark)
+        prepare_tasks(self.spark)
         named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
         ordered = named.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         write = partial(_write_files, self._folder.make().uri, vocabulary, file_bytes)
@@ -67,7 +67,7 @@ class TokenStore:
         are not stored give no row. ``as_bytes`` gives ``ids`` as little-endian 32-bit integers in
         one binary value instead of an array. A damaged frame fails the read.
         """
-        ship_package(self.spark)
+        prepare_tasks(self.spark)
         requests = self.files() if wanted is None else self._requests(wanted)
         kind = "binary" if as_bytes else "array<int>"
         return requests.repartition(shuffle_partitions(self.spark)).mapInArrow(
@@ -103,7 +103,7 @@ def _tokenized(
 ) -> Iterator[tuple[int, np.ndarray]]:
     previous = None
     for batch in batches:
-        for block in text_blocks(batch["text"], BLOCK_BYTES):
+        for block in text_blocks(batch["text"]):
             ids, bounds = vocabulary.encode(batch["text"][block])
             for doc_id, own in zip(batch["doc_id"][block].to_pylist(), np.split(ids, bounds[1:-1])):
                 if doc_id != previous:

@@ -1,9 +1,8 @@
-"""Token ids of whole texts, with each distinct word put through the tokenizer only once."""
+"""Token ids of whole texts, with the ids of words that come again looked up."""
 
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +11,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from caseatlas.llm.arrays import bounds_of, ranges, utf8_of
+from caseatlas.llm.arrays import bounds_of, ranges, span_hashes, span_numbers, utf8_of
 
-# Large blocks repeat more of their words.
-BLOCK_BYTES = 4 << 20
-# A worker remembers the ids of at most this many bytes of words, and forgets the least used.
-_REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_CALL = 256
+# A worker remembers words in a fixed table, of 48 MB for 16-bit ids, where each has one place.
+# A place holds a word's bytes and their number, and its ids and their number.
+_PLACES = 1 << 20
+_MOST_BYTES, _MOST_IDS = 23, 11
+
+# A word of Latin letters that no usual pre-tokenizer splits, with the space before it.
+_PLAIN_WORD = r"^ ?[A-Z]?[a-z\xdf-\xf6\xf8-\xff]+$"
 
 # Texts on which a tokenizer shows whether it looks across the places where words are cut.
 _TRIAL_TEXTS = [
@@ -50,7 +51,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets that bound each."""
-        ids, bounds = _encoder(self.definition.value).encode(texts)
+        ids, bounds = _encoder(self.definition.value, self.largest_id).encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
@@ -58,17 +59,21 @@ class WordEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
     BPE never merges across the splits of its pre-tokenizer, so a text is cut at such splits and
-    each part is looked up. A tokenizer that fails the trial texts is given whole texts instead.
+    each part is looked up. A new word of plain letters is spelt as the tokenizer would, and goes
+    straight to its model. A tokenizer for which this changes any id of the trial texts, or of its
+    own added tokens, is given whole texts instead.
     """
 
-    def __init__(self, tokenizer: Tokenizer, remembered_bytes: int = _REMEMBERED_BYTES):
-        self._tokenizer, self._remembered_bytes = tokenizer, remembered_bytes
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
-        self._uses = np.zeros(0, np.int32)
+    def __init__(self, tokenizer: Tokenizer, largest_id: int, places: int = _PLACES):
+        self._tokenizer = tokenizer
+        self._words = np.zeros((places, 3), np.uint64)
+        self._ids = np.zeros((places, 1 + _MOST_IDS), np.min_scalar_type(largest_id))
+        self._spelling = {code: _spelt(tokenizer, chr(code)) for code in range(256)}
         self.cuts_words = True
-        trial = pa.array(_TRIAL_TEXTS)
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        trial = pa.array([*_TRIAL_TEXTS, *(f"a{token}b {token}." for token in added)])
         self.cuts_words = np.array_equal(self.encode(trial)[0], self._tokenize(trial)[0])
+        self._words[:] = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text."""
@@ -81,46 +86,52 @@ class WordEncoder:
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
         words = words.dictionary_encode()
-        entries = self._entries(words.dictionary)
-        first, counts = self._bounds[entries], self._bounds[entries + 1] - self._bounds[entries]
+        ids, first, counts = self._look_up(words.dictionary)
         codes = words.indices.to_numpy()
-        ids = self._ids[ranges(first[codes], counts[codes])]
-        return ids, bounds_of(counts[codes])[np.searchsorted(starts, offsets)]
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where each of some distinct words is remembered, after tokenizing the new ones."""
-        if self._words.nbytes > self._remembered_bytes:
-            self._forget_half()
-        asked = pc.index_in(self._words, words)
-        entries = np.full(len(words), -1)
-        entries[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        ids, counts = self._tokenize(new)
-        self._words = pa.concat_arrays([self._words, new])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(counts)])
-        self._ids = np.concatenate([self._ids, ids])
-        self._uses = np.pad(self._uses, (0, len(new)))
-        self._uses[entries] += 1
-        return entries
+        bounds = bounds_of(counts[codes])[np.searchsorted(starts, offsets)]
+        return ids[ranges(first[codes], counts[codes])], bounds
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where and how many those of each of some distinct words are."""
+        data, offsets = utf8_of(words)
+        starts, lengths, steps = offsets[:-1], np.diff(offsets), np.array([0, 8, 16])
+        keys = span_numbers(data, starts[:, None] + steps, lengths[:, None] - steps)
+        keys[:, -1] |= lengths.astype(np.uint64) << 56
+        places = span_hashes(data, starts, lengths) % len(self._words)
+        held, short = self._ids[places], lengths <= _MOST_BYTES
+        new = np.flatnonzero(~short | (self._words[places] != keys).any(axis=1))
+        new_ids, new_counts = self._tokenize(words.take(new))
+
+        ids = np.concatenate([held.ravel(), new_ids], dtype="<u4")
+        first, counts = np.arange(1, held.size, 1 + _MOST_IDS), held[:, 0].astype(np.int64)
+        first[new], counts[new] = held.size + bounds_of(new_counts)[:-1], new_counts
+        fitting = new[short[new] & (new_counts <= _MOST_IDS)]
+        taken, winners = np.unique(places[fitting], return_index=True)
+        kept = fitting[winners]
+        self._words[taken], self._ids[taken, 0] = keys[kept], counts[kept]
+        self._ids[taken, 1:] = ids.take(first[kept, None] + np.arange(_MOST_IDS), mode="clip")
+        return ids, first, counts
 
     def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, "<u4")], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
-            counts.extend(map(len, lists))
-        return np.concatenate(ids), np.array(counts, np.int64)
-
-    def _forget_half(self) -> None:
-        by_use = np.argsort(-self._uses, kind="stable")
-        sizes = pc.binary_length(self._words).to_numpy()[by_use] + 8
-        kept = np.sort(by_use[np.cumsum(sizes) <= self._remembered_bytes // 2])
-        counts = np.diff(self._bounds)[kept]
-        self._words, self._uses = self._words.take(kept), self._uses[kept] // 2
-        self._ids, self._bounds = self._ids[ranges(self._bounds[kept], counts)], bounds_of(counts)
+        model, plain = self._tokenizer.model, pc.match_substring_regex(words, _PLAIN_WORD)
+        ids, bounds = [], [0]
+        for word, is_plain in zip(words.to_pylist(), plain.to_pylist(), strict=True):
+            if is_plain and self.cuts_words:
+                ids += [token.id for token in model.tokenize(word.translate(self._spelling))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return np.array(ids, "<u4"), np.diff(bounds)
+
+
+def _spelt(tokenizer: Tokenizer, character: str) -> str:
+    """What the tokenizer's model is given for a character that stands before a letter."""
+    text = f"{character}a"
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text.removesuffix("a")
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
@@ -137,7 +148,5 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    # Spark gives a task one core; the tokenizer's own threads would only compete for it.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(Tokenizer.from_str(definition))
+def _encoder(definition: str, largest_id: int) -> WordEncoder:
+    return WordEncoder(Tokenizer.from_str(definition), largest_id)

@@ -20,11 +20,12 @@ def assert_same_ids(encoder: WordEncoder, tokenizer: Tokenizer, some: list) -> N
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_looked_up_give_the_ids_of_whole_texts_also_after_forgetting(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    encoder = WordEncoder(tokenizer, remembered_bytes=2000)
+    encoder = WordEncoder(tokenizer, tokenizer.get_vocab_size(), places=64)
     assert encoder.cuts_words
 
     @given(texts)
     @example(ODD_TEXTS)
+    @example([f"{letter}x Q{letter} {letter}" for letter in map(chr, range(0x180))])
     @settings(deadline=None, max_examples=400)
     def check(some):
         assert_same_ids(encoder, tokenizer, some)
@@ -35,6 +36,14 @@ def test_words_looked_up_give_the_ids_of_whole_texts_also_after_forgetting(name)
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    encoder = WordEncoder(tokenizer)
+    encoder = WordEncoder(tokenizer, tokenizer.get_vocab_size())
     assert not encoder.cuts_words
     assert_same_ids(encoder, tokenizer, ODD_TEXTS)
+
+
+@pytest.mark.parametrize("token", ["new york", "zzyzx"])
+def test_an_added_token_is_found_inside_and_across_words(token):
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    tokenizer.add_tokens([token])
+    encoder = WordEncoder(tokenizer, tokenizer.get_vocab_size())
+    assert_same_ids(encoder, tokenizer, [f"to {token}ers", token])
