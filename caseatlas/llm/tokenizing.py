@@ -18,13 +18,15 @@ from caseatlas.llm.arrays import bounds_of, ranges, span_hashes, span_numbers, u
 _PLACES = 1 << 20
 _MOST_BYTES, _MOST_IDS = 23, 11
 
+# The first bytes of characters that are surely no space; those beyond ASCII begin C2, E1, E2 or E3.
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0x100)}
 # A word of Latin letters that no usual pre-tokenizer splits, with the space before it.
 _PLAIN_WORD = r"^ ?[A-Z]?[a-z\xdf-\xf6\xf8-\xff]+$"
 
 # Texts on which a tokenizer shows whether it looks across the places where words are cut.
 _TRIAL_TEXTS = [
     "It's one, two.Three  four \n\nFive\tsix .. 7,8 'tis\r\n x\ny ",
-    " été ́a  b 　c ΟΣ 中文.\n<|endoftext|> d\n",
+    " été \u0301a\u00a0 b \u3000c ΟΣ 中文.\n<|endoftext|> d\n",
 ]
 
 
@@ -69,16 +71,19 @@ class WordEncoder:
         self._words = np.zeros((places, 3), np.uint64)
         self._ids = np.zeros((places, 1 + _MOST_IDS), np.min_scalar_type(largest_id))
         self._spelling = {code: _spelt(tokenizer, chr(code)) for code in range(256)}
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        # To the tokenizer, white space before an added token ends a text instead of opening a word.
+        openers = _VISIBLE_BYTES - {token.encode()[0] for token in added}
+        self._opens_word = np.isin(np.arange(256), list(openers))
         self.cuts_words = True
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        trial = pa.array([*_TRIAL_TEXTS, *(f"a{token}b {token}." for token in added)])
+        trial = pa.array([*_TRIAL_TEXTS, *(f"a{token}b {token}.\n\n{token}" for token in added)])
         self.cuts_words = np.array_equal(self.encode(trial)[0], self._tokenize(trial)[0])
         self._words[:] = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text."""
         data, offsets = utf8_of(texts)
-        cuts = _word_starts(data) if self.cuts_words else np.zeros(len(data) + 1, bool)
+        cuts = _word_starts(data, self._opens_word[data]) & self.cuts_words
         # What follows a text's last byte belongs to the next text, and cannot justify a cut.
         cuts[offsets - 1] = False
         cuts[offsets] = True
@@ -134,10 +139,8 @@ def _spelt(tokenizer: Tokenizer, character: str) -> str:
     return text.removesuffix("a")
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, visible: np.ndarray) -> np.ndarray:
     """Mark the bytes before which the usual pre-tokenizers split, whatever else surrounds them."""
-    # Every Unicode space beyond ASCII begins with the byte C2, E1, E2 or E3.
-    visible = ((data > 0x20) & (data < 0x7F)) | ((data > 0xC2) & ((data < 0xE1) | (data > 0xE3)))
     small_letter = (data >= ord("a")) & (data <= ord("z"))
     stop = (data == ord(".")) | (data == ord(","))
     line_start = (data[:-1] == ord("\n")) & visible[1:]

@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "One two",
     "12 345 !?",
     "\x00 nul \x00",
-    "ÉTÉ été é ́x no break   wide　space\x85 \x1c",
+    "ÉTÉ été é \u0301x no break   wide\u3000space\x85 \x1c",
     "\U0001f600 中文，字 \U00010400\U00010428 ΟΔΟΣ İ",
     "It's  <|endoftext|> they'll\n\n go.,  'd \n",
     "x" * 5000,

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from caseatlas.llm.tokenizing import WordEncoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS
 
-awkward = st.sampled_from([*"ab Z.,'s1\n\t\r\x85\xa0 　́Σ\xe9", "<|endoftext|>"])
+awkward = st.sampled_from([*"ab Z.,'s1\n\t\r\x85\xa0 \u3000\u0301Σ\xe9", "<|endoftext|>"])
 texts = st.lists(st.none() | st.text() | st.lists(awkward).map("".join), min_size=1)
 
 
@@ -24,7 +24,7 @@ def test_words_looked_up_give_the_ids_of_whole_texts_also_after_forgetting(name)
     assert encoder.cuts_words
 
     @given(texts)
-    @example(ODD_TEXTS)
+    @example([*ODD_TEXTS, "a\n\n<|endoftext|>"])
     @example([f"{letter}x Q{letter} {letter}" for letter in map(chr, range(0x180))])
     @settings(deadline=None, max_examples=400)
     def check(some):
