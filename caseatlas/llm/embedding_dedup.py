@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caseatlas.llm.arrays import unite
@@ -23,6 +23,9 @@ from caseatlas.llm.vector_shard import Shard
 from caseatlas.operators.components import find_components
 from caseatlas.session import Scratch, materialize, shuffle_partitions
 
+_GAPS_PER_WAVE = 4
+_FOUND = "vec_id long, n_links long, n_exact long, connected long"
+
 
 @dataclass(frozen=True)
 class VectorSearch:
@@ -60,7 +63,7 @@ def group_near_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearc
     named = embeddings.select(F.col("vec_id").cast("long"), "embedding").where("vec_id IS NOT NULL")
     with Scratch(spark) as scratch:
         shards = scratch.materialize(_build_shards(_sharded(named, search, scratch), search))
-        found = scratch.materialize(_query_shards(shards, search))
+        found = _query_shards(shards, search, scratch)
         components = find_components(found.select("vec_id", "connected"))
         counts = found.groupBy("vec_id").agg(
             F.sum("n_links").alias("n_links"), F.sum("n_exact").alias("n_exact")
@@ -87,7 +90,7 @@ def _sharded(named: DataFrame, search: VectorSearch, scratch: Scratch) -> DataFr
     return laid_out.withColumn("shard", slice_of("vec_id", F.col("n_shards")))
 
 
-def _in_own_tasks(rows: DataFrame, *keys: str):
+def _in_own_tasks(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows whose work is far larger than their bytes, so partitions must not be merged."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
@@ -107,17 +110,28 @@ def _build_shards(vectors: DataFrame, search: VectorSearch) -> DataFrame:
     return _in_own_tasks(vectors, "length", "shard").applyInArrow(build, schema)
 
 
-def _query_shards(shards: DataFrame, search: VectorSearch) -> DataFrame:
+def _query_shards(shards: DataFrame, search: VectorSearch, scratch: Scratch) -> DataFrame:
+    """Let every shard meet every other of its length, and itself.
+
+    Pairs go in waves by the difference of their numbers, so that a shuffle holds only a few copies
+    of each shard however many shards there are.
+    """
+
     def query(rows: pa.Table) -> pa.Table:
         pair = [pickle.loads(content) for content in rows.sort_by("shard")["content"].to_pylist()]
         return _link_shards(pair, max(rows["beam"].to_pylist()), search)
 
     present = shards.groupBy("length").agg(F.collect_list("shard").alias("partner"))
     paired = shards.join(broadcast_if_small(present, F.size("partner")), "length")
-    paired = paired.withColumn("partner", F.explode("partner"))
     ends = {"lower": F.least("shard", "partner"), "upper": F.greatest("shard", "partner")}
-    pairs = _in_own_tasks(paired.withColumns(ends), "length", *ends)
-    return pairs.applyInArrow(query, "vec_id long, n_links long, n_exact long, connected long")
+    folder = str(scratch.folder / "found")
+    for first in range(0, (shards.agg(F.max("shard")).first()[0] or 0) + 1, _GAPS_PER_WAVE):
+        gaps = range(first, first + _GAPS_PER_WAVE)
+        due = F.array(*(F.col("shard") + side * gap for gap in gaps for side in (-1, 1)))
+        wave = paired.withColumn("partner", F.explode(F.array_intersect(due, "partner")))
+        pairs = _in_own_tasks(wave.withColumns(ends), "length", *ends)
+        pairs.applyInArrow(query, _FOUND).write.parquet(folder, mode="append")
+    return shards.sparkSession.read.schema(_FOUND).parquet(folder)
 
 
 def _link_shards(shards: list[Shard], beam: int, search: VectorSearch) -> pa.Table:

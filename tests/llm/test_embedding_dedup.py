@@ -49,7 +49,8 @@ def test_the_graph_has_thinning_layers_and_a_wider_beam_finds_more():
 def test_links_reach_the_recall_and_none_is_false(spark):
     vectors = planted_vectors()
     links = true_links(vectors)
-    found = group_near_vectors(table(spark, range(len(vectors)), list(vectors)))
+    rows = table(spark, range(len(vectors)), list(vectors))
+    found = group_near_vectors(rows, VectorSearch(shard_numbers=vectors.size // 6))
     found = found.orderBy("vec_id").toPandas()
     expected = links.sum(axis=1)
     assert (found.n_links <= expected).all()
@@ -71,6 +72,13 @@ def test_a_failed_audit_widens_the_beam():
     assert sum(unaudited["n_links"].to_pylist()) < sum(audited["n_links"].to_pylist()) == total
 
 
+def test_a_shard_of_nothing_but_copies_is_one_node():
+    shard = Shard.build(np.arange(20_000), np.ones((20_000, 8), np.float32), 0.9)
+    found = _link_shards([shard], 16, VectorSearch())
+    assert len(shard.graph) == len(found["connected"].unique()) == 1
+    assert found["n_links"].to_pylist() == [19_999] * 20_000
+
+
 def test_odd_vectors_link_with_nothing_and_scale_does_not_matter(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     alike = [[1.0, 2.0], [1e300, 2e300], [1e-320, 2e-320]]
