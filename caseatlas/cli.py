@@ -16,11 +16,12 @@ from caseatlas.days import DASHBOARD_DAYS, DayRange
 from caseatlas.locations import Location
 from caseatlas.plans import expiry, refresh, serving
 from caseatlas.plans.ingest import Download, HeldSnapshot, SnapshotRefused
-from caseatlas.plans.tables import ServingTarget, Warehouse, quarantine_folder, serving_folder
+from caseatlas.plans.tables import ServingTarget, Warehouse, serving_folder
 from caseatlas.schema import COUNTRY, DAY, FEED_SCHEMA, REGIONAL
 from caseatlas.session import build_session
 from caseatlas.sinks.database import Database, DatabaseTable
 from caseatlas.sinks.day_table import DayTable
+from caseatlas.sinks.quarantine import Quarantine
 from caseatlas.sinks.versioned_table import VersionedTable
 from caseatlas.sources.files import modification_time, read_snapshot
 from caseatlas.streaming import runner
@@ -123,7 +124,7 @@ def _run_serving(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         table = serving_folder(spark, args.target, schema)
     folder = args.quarantine or daily.root / "_quarantine" / schema.name
-    quarantine = quarantine_folder(spark, folder, schema)
+    quarantine = Quarantine(spark, folder, schema)
     stage(daily, ServingTarget(schema, table, quarantine), DayRange(args.start_date))
 
 

@@ -46,6 +46,14 @@ class DayRange:
             return self.first is None and self.last is None
         return (self.first or date.min) <= day <= (self.last or date.max)
 
+    def includes(self, other: DayRange) -> bool:
+        """Whether every row of the other range, an undated one too, lies in this one."""
+        days = (other.first or date.min, other.last or date.max, None)
+        return all(day in self for day in days if day in other)
+
+    def overlaps(self, other: DayRange) -> bool:
+        return (self.first or date.min) in other or (other.first or date.min) in self
+
     def covers(self, column: str = DAY) -> Column:
         """The same test as ``in``, as a predicate that Spark can push down to a scan."""
         covered = F.lit(True)

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from caseatlas.locations import Location
 from caseatlas.session import Scratch
 from caseatlas.sinks.day_table import DayTable
+from caseatlas.sinks.quarantine import Quarantine
 from caseatlas.sinks.versioned_table import VersionedTable
 
-Stores = Mapping[str, DayTable | VersionedTable]
+Stores = Mapping[str, DayTable | Quarantine | VersionedTable]
 
 
 def superseded(stores: Stores) -> list[tuple[str, Location]]:

@@ -16,7 +16,7 @@ A load that adds or widens a column also commits the table's new schema, which e
 """
 
 import re
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Container, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -126,16 +126,12 @@ class DayTable:
         """Add rows in new files. A load whose ``load_id`` has been committed before is skipped."""
         self._complete_pending_load()
         if load_id is None or not (self._history / load_id).exists():
-            self._stage(self._spread(rows), None, load_id or unique_name())()
+            self._load(self._spread(rows), None, load_id or unique_name())
 
     def replace(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
         """Make ``rows`` the whole content of ``days``, also of those for which it has no rows."""
-        self.prepare(rows, days)()
-
-    def prepare(self, rows: DataFrame, days: Days) -> Callable[[], None]:
-        """Write a replacement of ``days`` aside, and return the function that commits it."""
         self._complete_pending_load()
-        return self._stage(self._spread(rows), days, unique_name())
+        self._load(self._spread(rows), days, unique_name())
 
     def superseded(self) -> list[Location]:
         """The folders of replaced days. No reader and no restart needs them any more."""
@@ -176,7 +172,7 @@ class DayTable:
         numbered = rows.withColumns(origin).join(files.select("_path", "_offset"), "_path", "left")
         new_file = F.floor((F.col("_offset") + F.col("_row")) / self.max_rows_per_file)
         packed = numbered.repartition(shuffle_partitions(self.spark), self.key, new_file)
-        self._stage(packed.select(*rows.columns), days, unique_name())()
+        self._load(packed.select(*rows.columns), days, unique_name())
         return days
 
     def _folders(self, parent: Location, days: Days) -> list[str]:
@@ -192,20 +188,20 @@ class DayTable:
         Rows are counted because their bytes say little: equal rows compress to next to nothing.
         Those of one place are told apart by the partition that they come from.
         """
-        day = F.coalesce(format_day(F.col(self.key)), F.lit(_UNDATED))
+        day = F.xxhash64(self.key)
         counts = rows.groupBy(self.key).count().where(F.col("count") > _ROWS_PER_TASK)
         needs = F.struct(day, F.ceil(F.col("count") / _ROWS_PER_TASK))
         tasks = counts.select(F.map_from_entries(F.collect_list(needs))).scalar()
         draw = F.xxhash64(F.spark_partition_id(), *self.sort_by)
-        task = F.pmod(draw, F.coalesce(F.try_element_at(tasks, day), F.lit(1)))
-        dealt = rows.withColumn("_task", task)
+        # Null for a day that one task can write.
+        dealt = rows.withColumn("_task", F.pmod(draw, F.try_element_at(tasks, day)))
         return dealt.repartition(shuffle_partitions(self.spark), self.key, "_task").drop("_task")
 
     def _write(self, rows: DataFrame, staging: Location) -> None:
         writer = rows.sortWithinPartitions(self.key, *self.sort_by).write.partitionBy(self.key)
         writer.option("maxRecordsPerFile", self.max_rows_per_file).parquet(str(staging))
 
-    def _stage(self, rows: DataFrame, replaced: Days | None, load_id: str) -> Callable[[], None]:
+    def _load(self, rows: DataFrame, replaced: Days | None, load_id: str) -> None:
         stored = self.stored_schema()
         schema = merged_schema(StructType() if replaced == ALL_DAYS else stored, rows.schema)
         staging = self.root / "_staging" / unique_name()
@@ -219,12 +215,8 @@ class DayTable:
         (staging / _PLAN).write_json({"load_id": load_id, "supersedes": outgoing})
         if schema != stored or not self._schemas.exists():
             (staging / _SCHEMA).write_json(schema.jsonValue())
-
-        def commit() -> None:
-            staging.move_to(self._pending)
-            self._complete_pending_load()
-
-        return commit
+        staging.move_to(self._pending)
+        self._complete_pending_load()
 
     def _still_to_supersede(self) -> set[str]:
         planned = (self._pending / _PLAN).read_json()["supersedes"]

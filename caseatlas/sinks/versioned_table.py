@@ -54,6 +54,11 @@ class VersionedTable:
         (staging / _DESCRIPTION).write_json({"schema": rows.schema.jsonValue(), "notes": notes})
         staging.move_to(self._folder_of(self.version() + 1))
 
+    def history(self) -> list[tuple[Location, dict[str, Any]]]:
+        """The folder and notes of every version that is still kept, oldest first."""
+        folders = [self.root / name for name in self.root.names("v[0-9]*")]
+        return [(folder, (folder / _DESCRIPTION).read_json()["notes"]) for folder in folders]
+
     def superseded(self) -> list[Location]:
         """The folders of the earlier versions. No reader and no restart needs them any more."""
         return [self.root / name for name in self.root.names("v[0-9]*")[:-1]]

@@ -158,5 +158,6 @@ def test_a_night_can_refuse_a_snapshot_that_lost_a_day(spark, run, tmp_path, cap
     run("superseded --warehouse {}/tables")
     listed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
     expected = dict.fromkeys(["daily", "regional", "country"], "updated=2024-01-09")
-    assert {store: Path(path).name for store, path in listed} == {"source": "v00000001", **expected}
+    expected |= dict.fromkeys(["source", "regional_quarantine", "country_quarantine"], "v00000001")
+    assert {store: Path(path).name for store, path in listed} == expected
     assert set(tmp_path.rglob("*")) == before

@@ -89,6 +89,8 @@ def test_a_refresh_or_a_failed_load_leaves_the_rejects_of_other_days(spark, ware
     with pytest.raises(OSError, match="out of reach"):
         refresh(unfit_on(10), warehouse, run_date=day(10))
     assert rejected_days() == {day(1), day(9)}
+    # Only the load before the backfill has been covered entirely.
+    assert [str(folder)[-2:] for folder in warehouse.country.quarantine.superseded()] == ["01"]
 
 
 def test_a_failing_serving_load_is_reported_and_lets_the_other_finish(spark, tmp_path):
