@@ -76,7 +76,7 @@ class WordEncoder:
         openers = _VISIBLE_BYTES - {token.encode()[0] for token in added}
         self._opens_word = np.isin(np.arange(256), list(openers))
         self.cuts_words = True
-        trial = pa.array([*_TRIAL_TEXTS, *(f"a{token}b {token}.\n\n{token}" for token in added)])
+        trial = pa.array([*_TRIAL_TEXTS, *(f"a{token}b 1 {token}.\n\n{token}" for token in added)])
         self.cuts_words = np.array_equal(self.encode(trial)[0], self._tokenize(trial)[0])
         self._words[:] = 0
 
