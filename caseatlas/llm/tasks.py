@@ -2,9 +2,10 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from functools import cache
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,30 @@ BLOCK_BYTES = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
+Helper = TypeVar("Helper")
+
+
+class Resident:
+    """One costly helper that a worker keeps from task to task, until a batch has no use for it."""
+
+    def __init__(self):
+        self._made, self._used = {}, False
+
+    def get(self, make: Callable[..., Helper], *arguments: Hashable) -> Helper:
+        key, self._used = (make, arguments), True
+        if key not in self._made:
+            self._made.clear()
+            self._made[key] = make(*arguments)
+        return self._made[key]
+
+    def drop_if_unused(self) -> None:
+        if not self._used:
+            self._made.clear()
+        self._used = False
+
+
+RESIDENT = Resident()
+
 
 def prepare_tasks(spark: SparkSession) -> None:
     """Ready a session for this package's Python tasks.
@@ -61,6 +86,7 @@ def cut_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut a batch of texts into blocks. Once they are done, their memory is given back."""
     yield from cut_by_size(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    RESIDENT.drop_if_unused()
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

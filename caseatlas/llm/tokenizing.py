@@ -2,7 +2,6 @@
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from caseatlas.llm.arrays import bounds_of, ranges, span_hashes, span_numbers, utf8_of
+from caseatlas.llm.tasks import RESIDENT
 
 # A worker remembers words in a fixed table, of 48 MB for 16-bit ids, where each has one place.
 # A place holds a word's bytes and their number, and its ids and their number.
@@ -53,7 +53,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets that bound each."""
-        ids, bounds = _encoder(self.definition.value, self.largest_id).encode(texts)
+        ids, bounds = RESIDENT.get(_encoder, self.definition.value, self.largest_id).encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
@@ -150,6 +150,5 @@ def _word_starts(data: np.ndarray, visible: np.ndarray) -> np.ndarray:
     return cuts
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str, largest_id: int) -> WordEncoder:
     return WordEncoder(Tokenizer.from_str(definition), largest_id)
