@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.llm.arrays import bounds_of, mixed, owners, runs
-from caseatlas.llm.frames import slice_of
+from caseatlas.llm.frames import look_up, slice_of
 from caseatlas.llm.shingles import Similarity
 from caseatlas.llm.tasks import map_documents, packed, unpacked
 from caseatlas.operators.components import find_components
-from caseatlas.operators.joins import with_group_totals
 from caseatlas.session import Scratch
 
 # A task counts about this many shingles at once.
@@ -67,7 +66,8 @@ def find_islands(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> D
     )
     prefixes = scratch.materialize(prefixes)
     held = prefixes.select("doc_id", F.explode("rarest").alias("shingle"))
-    anchored = with_group_totals(held, ["shingle"], "doc_id", anchor=(F.min, "doc_id"))
+    anchors = held.groupBy("shingle").agg(F.min("doc_id").alias("anchor"))
+    anchored = look_up(held, anchors, "shingle", "doc_id")
     stars = find_components(anchored.select("doc_id", "anchor")).links
     islands = stars.union(stars.select("parent", "parent").distinct()).toDF("doc_id", "region")
     return islands.join(prefixes.drop("rarest"), "doc_id").join(sets, "doc_id")

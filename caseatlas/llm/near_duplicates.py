@@ -14,7 +14,6 @@ from caseatlas.llm.metric_join import REGION_SHINGLES, find_links
 from caseatlas.llm.shingles import Similarity
 from caseatlas.llm.tasks import map_documents, packed
 from caseatlas.operators.components import find_components
-from caseatlas.operators.joins import with_group_totals
 from caseatlas.session import Scratch, materialize
 
 
@@ -52,10 +51,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes_of_equal_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    schema = "doc_id long, n_shingles long, high long, low long"
+    schema = "doc_id long, n_shingles long, fingerprint binary"
     described = map_documents(docs, partial(_fingerprints, similarity), schema)
     described = scratch.materialize(described.dropDuplicates(["doc_id"]))
-    classes = with_group_totals(described, ["high", "low"], "doc_id", first=(F.min, "doc_id"))
+    firsts = described.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    classes = look_up(described, firsts, "fingerprint", "doc_id")
     copy_of = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
     return classes.select("doc_id", "n_shingles", copy_of.alias("copy_of"))
 
@@ -77,8 +77,8 @@ def _sets_that_may_link(
 
 def _fingerprints(similarity: Similarity, block: pa.RecordBatch) -> pa.RecordBatch:
     sets = similarity.sets(block["text"])
-    high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), "<i8").reshape(-1, 2).T
-    return pa.record_batch({**_sized(block, sets), "high": high, "low": low})
+    fingerprints = [xxhash.xxh3_128_digest(own) for own in sets]
+    return pa.record_batch({**_sized(block, sets), "fingerprint": fingerprints})
 
 
 def _sets(similarity: Similarity, block: pa.RecordBatch) -> pa.RecordBatch:
