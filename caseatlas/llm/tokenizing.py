@@ -13,9 +13,9 @@ from tokenizers import Tokenizer
 from caseatlas.llm.arrays import bounds_of, ranges, span_hashes, span_numbers, utf8_of
 from caseatlas.llm.tasks import RESIDENT
 
-# A worker remembers words in a fixed table, of 48 MB for 16-bit ids, where each has one place.
+# A worker remembers words in a fixed table, of 24 MB for 16-bit ids, where each has one place.
 # A place holds a word's bytes and their number, and its ids and their number.
-_PLACES = 1 << 20
+_PLACES = 1 << 19
 _MOST_BYTES, _MOST_IDS = 23, 11
 
 # The first bytes of characters that are surely no space; those beyond ASCII begin C2, E1, E2 or E3.
