@@ -7,8 +7,9 @@ from caseatlas.session import Scratch
 from caseatlas.sinks.day_table import DayTable
 from caseatlas.sinks.quarantine import Quarantine
 from caseatlas.sinks.versioned_table import VersionedTable
+from caseatlas.streaming.status import StatusLog
 
-Stores = Mapping[str, DayTable | Quarantine | VersionedTable]
+Stores = Mapping[str, DayTable | Quarantine | StatusLog | VersionedTable]
 
 
 def superseded(stores: Stores) -> list[tuple[str, Location]]:

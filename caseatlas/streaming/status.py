@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from caseatlas.locations import Location
+from caseatlas.locations import Location, move_all, unique_name
 from caseatlas.operators.cleaning import countable
 from caseatlas.schema import DAY, PLACE, PLACE_DDL
-from caseatlas.sources.files import no_rows, read_snapshot
+from caseatlas.sinks.versioned_table import VersionedTable
+from caseatlas.sources.files import DATA_FILES, no_rows, read_snapshot
 
 _STATUS = "records long, first_day date, last_day date, confirmed long, last_confirmed int"
 
@@ -24,6 +25,8 @@ class StatusLog:
         self.spark = spark
         self.root = Location(spark, root)
         self.schema = StructType.fromDDL(f"{PLACE_DDL}, {_STATUS}")
+        self._compacted = VersionedTable(spark, self.root / "_compacted", self.schema)
+        self._history = self.root / "_history"
 
     def append(self, changed: DataFrame) -> None:
         changed.write.parquet(str(self.root), mode="append")
@@ -33,8 +36,23 @@ class StatusLog:
         if not self.root.exists():
             return no_rows(self.spark, self.schema)
         newest = F.max(F.struct(*self.schema.names[len(PLACE) :])).alias("newest")
-        places = read_snapshot(self.spark, self.root, self.schema).groupBy(*PLACE)
-        return places.agg(newest).select(*PLACE, "newest.*")
+        logged = self._compacted.read().union(read_snapshot(self.spark, self.root, self.schema))
+        return logged.groupBy(*PLACE).agg(newest).select(*PLACE, "newest.*")
+
+    def compact(self) -> None:
+        """Fold the batches so far into one row per place, so that reading doesn't slow with age.
+
+        Their files are set aside only afterwards, so stopping midway leaves nothing but repeats.
+        """
+        if folded := self.root.names(DATA_FILES):
+            self._compacted.publish(self.read())
+            aside = (self._history / unique_name()).make()
+            move_all((self.root / name, aside / name) for name in folded)
+
+    def superseded(self) -> list[Location]:
+        """The folders that compacting has replaced. No reader and no restart needs them."""
+        folded = [self._history / name for name in self._history.names()]
+        return folded + self._compacted.superseded()
 
 
 def _first_deliveries(reports: DataFrame) -> DataFrame:
@@ -51,8 +69,19 @@ def _first_deliveries(reports: DataFrame) -> DataFrame:
     return reports.mapInArrow(thin_out, reports.schema).dropDuplicates(["id"])
 
 
-def follow_place_status(reports: DataFrame, log: StatusLog) -> DataStreamWriter:
-    """Publish the records, first and last day and cases of the places that each batch changed."""
+def follow_place_status(
+    reports: DataFrame, log: StatusLog, compact_every: int = 50
+) -> DataStreamWriter:
+    """Publish the records, first and last day and cases of the places that each batch changed.
+
+    The log is compacted after every ``compact_every`` batches.
+    """
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        log.append(changed)
+        if (batch_id + 1) % compact_every == 0:
+            log.compact()
+
     records = _first_deliveries(countable(reports).select("id", DAY, *PLACE, "confirmed_change"))
     last = F.max(F.struct(DAY, "id", "confirmed_change"))
     status = records.groupBy(*PLACE).agg(
@@ -62,6 +91,4 @@ def follow_place_status(reports: DataFrame, log: StatusLog) -> DataStreamWriter:
         F.sum("confirmed_change").alias("confirmed"),
         last["confirmed_change"].cast("int").alias("last_confirmed"),
     )
-    return status.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _batch_id: log.append(changed)
-    )
+    return status.writeStream.outputMode("update").foreachBatch(publish)

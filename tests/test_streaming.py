@@ -134,6 +134,18 @@ def test_a_record_that_is_delivered_again_changes_no_status(spark, tmp_path):
     assert spark.read.parquet(str(log.root)).where("country_region = 'Borea'").count() == 1
 
 
+def test_a_compacted_status_log_holds_one_row_per_place_and_loses_none(spark, tmp_path):
+    log = status.StatusLog(spark, tmp_path / "status")
+    feed = Feed(spark, tmp_path, lambda stream: status.follow_place_status(stream, log, 2))
+    feed.deliver(report(5, 10, "Arda", id=1), report(5, 1, "Borea", id=2))
+    feed.deliver_with_crash_after(log._compacted, "publish", report(6, 3, "Arda", id=3))
+    assert log.root.names("*.parquet") == []
+    assert (log._compacted.read().count(), len(log.superseded())) == (2, 2)
+    feed.deliver(report(7, 4, "Borea", id=4))
+    totals_so_far = log.read().select("country_region", "records", "confirmed")
+    assert_rows(totals_so_far, [("Arda", 2, 13), ("Borea", 2, 5)])
+
+
 def test_only_a_better_snapshot_replaces_the_totals_and_does_so_whole(spark, tmp_path):
     log = {1: (5, True), 2: (4, True), 3: (9, False), 4: (6, True), 5: (6, True), 6: (9, True)}
     files = [
