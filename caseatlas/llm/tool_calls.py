@@ -11,7 +11,7 @@ without trailing zeros. Everything is a DataFrame expression, and a long convers
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,11 +44,12 @@ def tool_table(spark: SparkSession, schemas: Mapping[str, Mapping]) -> DataFrame
     return spark.range(1).select(F.inline(F.arrays_zip(names, texts))).toDF("name", "schema")
 
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
+def link_tool_calls(messages: DataFrame, tools: DataFrame, items_per_part: int = 4096) -> DataFrame:
     """One row per message, call and result: its ``kind``, canonical ``json`` and ``problems``.
 
     Within a ``conv_id``, the order is that of ``turn``, ``origin`` and ``step``: a message's own
     words, then its calls, each after those that it depends on and directly before its result.
+    In that order, every ``items_per_part`` items share a ``part``, numbered from 0.
 
     Nothing is dropped. A call's problems are ``malformed_call``, ``unknown_tool``, ``reused_id``,
     ``dependency_cycle``, ``unknown_dependency``, ``missing_result``, ``result_before_call`` and
@@ -60,22 +61,28 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """
     origin = F.xxhash64("role", "text").alias("origin")
     messages = messages.select("conv_id", "turn", origin, "role", whole_text().alias("text"))
-    calls = materialize(_number_uses(_calls(messages)))
-    checked = _check_calls(attach(calls, _unknown_dependencies(calls), _CALL), tools)
-    return _plain_messages(messages).unionByName(_linked(checked, _number_uses(_results(messages))))
+    keyed = messages.withColumn("key", F.xxhash64("conv_id"))
+    overlong = materialize(_overlong(keyed, items_per_part))
+    first_part = F.lit(0).cast("long")
+    if overlong.isEmpty():
+        return _items(messages, tools, _number_uses).withColumn("part", first_part)
 
+    overlong = broadcast_if_small(overlong)
+    short, long = (keyed.join(overlong, "key", how) for how in ("left_anti", "left_semi"))
+    whole = _items(short, tools, _number_uses).withColumn("part", first_part)
+    items = _items(long, tools, _number_uses_in_ranges)
+    numbered = with_total_before(items, "part", F.lit(1), ["conv_id"], [*_PLACE, "json"])
+    return whole.unionByName(numbered.withColumn("part", F.floor(F.col("part") / items_per_part)))
 
-def transcripts(items: DataFrame, items_per_part: int = 4096) -> DataFrame:
-    """Serialise linked items as one JSON array per conversation, with its counts and problems.
 
-    A conversation of over ``items_per_part`` items comes in several rows, numbered by ``part``.
-    """
+def transcripts(items: DataFrame) -> DataFrame:
+    """Serialise each ``part`` of a conversation as one JSON array, with its counts and problems."""
 
     def number_of(kind: str) -> Column:
         return F.count_if(F.col("kind") == kind)
 
     in_order = F.sort_array(F.collect_list(F.struct(*_PLACE, "json")))["json"]
-    return _in_parts(items, items_per_part).groupBy("conv_id", "part").agg(
+    return items.groupBy("conv_id", "part").agg(
         number_of("message").alias("n_messages"),
         number_of("tool_call").alias("n_calls"),
         number_of("tool_result").alias("n_results"),
@@ -84,17 +91,19 @@ def transcripts(items: DataFrame, items_per_part: int = 4096) -> DataFrame:
     )
 
 
-def _in_parts(items: DataFrame, items_per_part: int) -> DataFrame:
-    """Add each item's ``part``. Only the conversations that need several are sorted for it."""
-    keyed = items.withColumn("key", F.xxhash64("conv_id"))
-    overlong = materialize(keyed.groupBy("key").count().where(F.col("count") > items_per_part))
-    if overlong.isEmpty():
-        return items.withColumn("part", F.lit(0).cast("long"))
-    overlong = broadcast_if_small(overlong)
-    short, long = (keyed.join(overlong, "key", how) for how in ("left_anti", "left_semi"))
-    numbered = with_total_before(long, "part", F.lit(1), ["conv_id"], [*_PLACE, "json"])
-    parted = numbered.withColumn("part", F.floor(F.col("part") / items_per_part))
-    return parted.unionByName(short.withColumn("part", F.lit(0)))
+def _overlong(messages: DataFrame, items_per_part: int) -> DataFrame:
+    """The ``key`` of each conversation whose messages and blocks may fill more than one part."""
+    blocks = (F.when(F.col("role") == role, F.size(_blocks(role))) for role in _MARKUP)
+    counted = messages.groupBy("key").agg(F.sum(1 + F.coalesce(*blocks, F.lit(0))).alias("items"))
+    return counted.where(F.col("items") > items_per_part).select("key")
+
+
+def _items(
+    messages: DataFrame, tools: DataFrame, number_uses: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    calls = materialize(number_uses(_calls(messages)))
+    checked = _check_calls(attach(calls, _unknown_dependencies(calls), _CALL), tools)
+    return _plain_messages(messages).unionByName(_linked(checked, number_uses(_results(messages))))
 
 
 def _item(kind: str, **fields: Column) -> list[Column]:
@@ -206,12 +215,17 @@ def _results(messages: DataFrame) -> DataFrame:
 
 
 def _number_uses(rows: DataFrame) -> DataFrame:
-    # Rows without an id link with nothing, so they need not meet to be numbered.
-    apart = F.when(F.col("call_id").isNull(), F.xxhash64(*_PLACE))
-    same_id = Window.partitionBy("conv_id", "call_id", apart).orderBy(*_PLACE)
+    """Add ``use``, which counts from 1 through the rows of a conversation that share an id."""
+    same_id = Window.partitionBy("conv_id", "call_id").orderBy(*_PLACE)
     return rows.withColumn("use", F.row_number().over(same_id))
 
 
+def _number_uses_in_ranges(rows: DataFrame) -> DataFrame:
+    """Like ``_number_uses``, in many tasks: some interfaces give every call the same id."""
+    numbered = with_total_before(rows, "use", F.lit(1), ["conv_id", "call_id"], _PLACE)
+    return numbered.withColumn("use", F.col("use") + 1)
+
+
 def _unknown_dependencies(calls: DataFrame) -> DataFrame:
     """The calls that depend on an id which neither their own nor an earlier message has used."""
     message = F.struct("turn", "origin")

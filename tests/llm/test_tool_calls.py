@@ -71,7 +71,7 @@ CHATS = {
 
 def formatted(spark, rows, **options):
     messages = with_clashes(spark.createDataFrame(rows, MESSAGES), "origin", "step", "json")
-    return transcripts(link_tool_calls(messages, tool_table(spark, TOOLS)), **options).collect()
+    return transcripts(link_tool_calls(messages, tool_table(spark, TOOLS), **options)).collect()
 
 
 @pytest.fixture(scope="module")
@@ -132,6 +132,23 @@ def test_nulls_ties_and_long_conversations(spark):
     assert formatted(spark, []) == []
 
 
+def test_conversations_in_parts_are_linked_like_whole_ones(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    exchanges = ([("assistant", call("a")), ("tool", result("a", at))] for at in range(300))
+    talks = [*CHATS.values(), [message for exchange in exchanges for message in exchange]]
+    rows = [(at, turn, *said) for at, talk in enumerate(talks) for turn, said in enumerate(talk)]
+
+    def joined(parts) -> tuple[list, set]:
+        items = [(row.conv_id, item) for row in sorted(parts) for item in json.loads(row.json)]
+        return items, {(row.conv_id, problem) for row in parts for problem in row.problems}
+
+    parts = formatted(spark, rows, items_per_part=1)
+    items, problems = joined(parts)
+    assert (items, problems) == joined(formatted(spark, rows))
+    assert len(parts) == len(items)
+    assert [item["content"] for _, item in items[-599::2]] == list(range(300))
+
+
 def test_schemas_are_checked_at_any_depth(spark):
     item = {"required": ["b"], "properties": {"b": {"maximum": 1}}}
     deep, integers = {"properties": {"a": {"items": item}}}, {"items": {"type": "integer"}}
