@@ -100,6 +100,19 @@ def bounded_sample(docs: DataFrame, size: int, per: Sequence[str] = (), seed: in
     return likely.withColumn("rank", rank).where(F.col("rank") <= size).select(*per, "text")
 
 
+def distinct_sample(docs: DataFrame, size: int, per: Sequence[str] = ()) -> DataFrame:
+    """Like ``bounded_sample``, but a text has one chance in its group however often it occurs."""
+    group = F.xxhash64(F.lit(0), *per).alias("group")
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
+    drawn = docs.select(*per, "text", group, draw.alias("draw"))
+    sizes = drawn.groupBy("group").agg(F.count_distinct("draw").alias("count"))
+    size_of = sizes.select(F.map_from_entries(F.collect_list(F.struct("group", "count")))).scalar()
+    likely = drawn.where(F.col("draw") * F.try_element_at(size_of, "group") < 2 * size + 50)
+    rank = F.row_number().over(Window.partitionBy("group").orderBy("draw"))
+    ranked = likely.distinct().withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= size).select(*per, "text")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once even if the body uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

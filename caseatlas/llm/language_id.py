@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseatlas.llm.arrays import bounds_of, first_of_runs
-from caseatlas.llm.frames import bounded_sample
+from caseatlas.llm.frames import distinct_sample
 from caseatlas.llm.tasks import packed, unpacked, with_text_columns
 from caseatlas.session import Scratch
 
@@ -28,6 +28,11 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE, _NO_LETTER = ord(" "), ord("#")
 _CLUSTERING_PASSES = 10
 
+# Texts are near copies if about this share of their runs of twelve characters is common to both.
+_NEAR_COPY_SHARE = 0.25
+_RUN_LENGTH = 12
+_SKETCH_BITS = 6
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -46,13 +51,14 @@ class LanguageModel:
     def train(cls, docs: DataFrame, n_centroids: int = 4, sample_size: int = 2000) -> LanguageModel:
         """Learn ``lang`` from the whole ``text`` of at most ``sample_size`` documents per language.
 
-        Rows with a null ``lang`` or without a letter teach nothing. Each language is clustered in
-        a task of its own, and only its centroids are gathered.
+        Rows with a null ``lang`` or without a letter teach nothing. Copies and near copies of a
+        text count once: as a crowd they would sit on a centroid of their own and leave no noise.
+        Each language is clustered in a task of its own, and only its centroids are gathered.
         """
-        labelled = docs.where(F.col("lang").isNotNull())
-        sample = bounded_sample(labelled, sample_size, ["lang"])
+        labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
         schema = "features array<int>, weights binary, length long"
         with Scratch(docs.sparkSession) as scratch:
+            sample = _varied_sample(labelled, sample_size, scratch)
             grams = with_text_columns(sample, _grams_of_block, schema).where("length > 0")
             grams = scratch.materialize(grams.drop("text"))
             holders = np.zeros(N_FEATURES)
@@ -101,6 +107,79 @@ class LanguageModel:
         return pa.record_batch(list(zip(*verdicts)), ["lang_pred", "score", "rejected"])
 
 
+def _varied_sample(docs: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """At most ``size`` texts per language, of which none is a near copy of another.
+
+    A language that loses over half of a full draw to near copies draws again, among the texts
+    unlike those that it has. So no crowd, however large, pushes the others out of the sample.
+    """
+    candidates = docs
+    while True:
+        drawn = distinct_sample(candidates, size, ["lang"]).withColumn("key", F.xxhash64("text"))
+        drawn = scratch.materialize(with_text_columns(drawn, _sketches_of_block, "sketch binary"))
+        sketched = drawn.drop("text")
+        kept = scratch.materialize(sketched.groupBy("lang").applyInArrow(_thinned, sketched.schema))
+        sample = drawn.join(kept, ["lang", "key"], "left_semi").select("lang", "text")
+        full = drawn.groupBy("lang").count().where(F.col("count") == size)
+        few = kept.groupBy("lang").count().where(2 * F.col("count") < size)
+        crowded = [row.lang for row in few.join(full, "lang", "left_semi").collect()]
+        if not crowded:
+            return sample
+        candidates = sample
+        for lang in crowded:
+            own = F.col("lang") == lang
+            candidates = candidates.union(_unlike(docs.where(own), kept.where(own)))
+
+
+def _thinned(rows: pa.Table) -> pa.Table:
+    """The rows, in order of ``key``, that are no near copy of one kept before them."""
+    rows = rows.sort_by("key")
+    sketches, kept = np.array(unpacked(rows["sketch"], np.uint32)), []
+    for at, sketch in enumerate(sketches):
+        if not _is_near_copy(sketch, sketches[kept]):
+            kept.append(at)
+    return rows.take(kept)
+
+
+def _unlike(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents that are no near copy of any text with a ``sketch`` in ``kept``."""
+    sketches = [np.frombuffer(row.sketch, np.uint32) for row in kept.collect()]
+    shared = docs.sparkSession.sparkContext.broadcast(np.array(sketches))
+
+    def copied(texts: pa.Array) -> pa.RecordBatch:
+        found = [_is_near_copy(sketch, shared.value) for sketch in _sketches(texts)]
+        return pa.record_batch({"copied": found})
+
+    return with_text_columns(docs, copied, "copied boolean").where("NOT copied").drop("copied")
+
+
+def _is_near_copy(sketch: np.ndarray, others: np.ndarray) -> bool:
+    filled = (others | sketch) > 0
+    common = filled & (others == sketch)
+    return bool((common.sum(axis=1) >= _NEAR_COPY_SHARE * filled.sum(axis=1)).any())
+
+
+def _sketches(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, the greatest hash of its runs of characters in each range of hashes, or 0.
+
+    Cosines cannot tell copies: they are near 1 for any two long texts of one language.
+    """
+    for text in texts.fill_null("").to_pylist():
+        points = np.frombuffer(text.ljust(_RUN_LENGTH).encode("utf-32-le"), "<u4")
+        characters = _folding().take(points)
+        runs = np.zeros(len(characters) + 1, np.uint32)
+        for last in range(_RUN_LENGTH):
+            runs = (runs[:-1] + characters[last:]) * _MULTIPLIER
+            runs ^= runs >> 15
+        sketch = np.zeros(1 << _SKETCH_BITS, np.uint32)
+        np.maximum.at(sketch, runs >> 32 - _SKETCH_BITS, runs)
+        yield sketch
+
+
+def _sketches_of_block(texts: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"sketch": packed(list(_sketches(texts)))})
+
+
 @cache
 def _folding() -> np.ndarray:
     """For each code point: a letter in lower case, a space, or one mark for anything else."""

@@ -63,3 +63,26 @@ def test_a_model_without_labels_rejects_no_text_that_has_letters(spark):
     docs = documents(spark, ["some words", "?"], lang=[None, None])
     found = LanguageModel.train(docs).predict(docs).select("doc_id", "lang_pred", "rejected")
     assert_rows(found, [(0, "und", False), (1, "und", True)])
+
+
+@pytest.mark.parametrize(("n_changed", "sample_size"), [(0, 2000), (3, 2000), (3, 40)])
+def test_short_texts_stay_when_a_third_of_all_rows_copy_one_text(spark, n_changed, sample_size):
+    # All texts are made up for the test. Each copy has ``n_changed`` of its words replaced.
+    chance, letters = random.Random(5), "bcdefghijklmnopu"
+    large = [prose(chance, 40, "aeinrst") for _ in range(1500)]
+    small = [prose(chance, chance.randint(4, 120), letters) for _ in range(60)]
+    short = [prose(chance, 6, letters) for _ in range(20)]
+    original = prose(chance, 80, letters)
+
+    def copy() -> str:
+        words = original.split()
+        for at in chance.sample(range(len(words)), n_changed):
+            words[at] = prose(chance, 1, letters)
+        return " ".join(words)
+
+    texts = [*large, *small, *short, *(copy() for _ in range(790))]
+    docs = documents(spark, texts, lang=["aa"] * 1500 + ["bb"] * 870)
+    trained = LanguageModel.train(docs, sample_size=sample_size)
+    *found, foreign = predictions(spark, trained, [*short, original, prose(chance, 100, "αβγδ")])
+    assert [(row.lang_pred, row.rejected) for row in found] == [("bb", False)] * 21
+    assert foreign.rejected
