@@ -1,10 +1,16 @@
 """Check JSON values against JSON Schemas that are themselves data, as a column expression.
 
-The keywords are ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``,
-``minItems``, ``maxItems``, ``items``, ``required``, ``properties`` and ``additionalProperties``, at
-any depth. Others are ignored, as the standard does with keywords that it does not know.
+The keywords are ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, ``exclusiveMinimum``,
+``exclusiveMaximum``, ``minLength``, ``maxLength``, ``pattern`` (in Java's dialect), ``minItems``,
+``maxItems``, ``items``, ``required``, ``properties``, ``additionalProperties``, ``allOf``,
+``anyOf``, ``oneOf``, ``not`` and ``$ref`` (a JSON pointer into the same schema), at any depth.
+
+Any other validating keyword, or a form of these that cannot be checked, is reported as
+``unsupported``. Annotations, ``format`` among them, and unknown keywords are ignored.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,27 +18,65 @@ from caseatlas.llm.frames import let
 
 # The type of a JSON value by its first character; anything else begins a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_UNSUPPORTED = """
+    $dynamicRef $recursiveRef additionalItems contains dependencies dependentRequired
+    dependentSchemas if maxProperties minProperties multipleOf patternProperties prefixItems
+    propertyNames unevaluatedItems unevaluatedProperties uniqueItems
+""".split()
+# Keywords that are decided by how many of their branches a value fits.
+_CHOICES = ["anyOf", "oneOf", "not"]
+# The scope of a fault is the branch that it rules out, or this if it counts for the whole value.
+_WHOLE = ""
 
 
 def violations(value: Column, schema: Column) -> Column:
     """What a variant ``value`` breaks of a ``schema`` in JSON text, each as ``path: keyword``.
 
-    The value is walked level by level. A schema cannot nest deeper than it has braces.
+    The value is walked level by level, and then the choices are settled from the innermost out.
+    A schema cannot nest deeper than it has braces, though by reference once per level of the value.
     """
 
-    def descend(state: Column, _: Column) -> Column:
-        faults = F.concat(state.faults, F.flatten(F.transform(state.nodes, _faults)))
-        nodes = F.flatten(F.transform(state.nodes, _children))
-        return F.struct(nodes.alias("nodes"), faults.alias("faults"))
+    def descend(state: Column, level: Column) -> Column:
+        def each(find: Callable[[Column, Column], Column]) -> Column:
+            def named(node: Column, at: Column) -> Column:
+                return find(node, F.concat_ws(".", level, at))
+
+            return F.flatten(F.transform(state.nodes, named))
+
+        nodes = each(lambda node, name: _children(node, name, state.root))
+        faults = F.concat(state.faults, each(lambda node, _: _findings(node, state.root)))
+        deeper = _state(state.root, nodes, faults, F.concat(each(_choices), state.choices))
+        return F.when(F.size(state.nodes) > 0, deeper).otherwise(state)
+
+    def brackets(json: Column) -> Column:
+        return F.coalesce(F.length(json) - F.length(F.translate(json, "{[", "")), F.lit(0))
 
-    root = F.array(_node(F.lit("$"), value, F.try_parse_json(schema)))
-    start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("faults"))
-    braces = F.length(schema) - F.length(F.replace(schema, F.lit("{")))
-    return F.aggregate(F.sequence(F.lit(0), F.coalesce(braces, F.lit(0))), start, descend).faults
+    root = F.try_parse_json(schema)
+    top = F.array(_node(F.lit("$"), value, root, F.lit(_WHOLE)))
+    fault = "scope: string, text: string"
+    choice = f"fault: struct<{fault}>, keyword: string, scopes: array<string>"
+    start = _state(root, top, *(F.array().cast(f"array<struct<{of}>>") for of in (fault, choice)))
+    passes = F.when(schema.contains("$ref"), brackets(F.to_json(value)) + 1).otherwise(1)
+    levels = F.sequence(F.lit(0), (brackets(schema) + 1) * passes)
+    return F.aggregate(levels, start, descend, _settled)
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+def _state(root: Column, nodes: Column, faults: Column, choices: Column) -> Column:
+    fields = {"root": root, "nodes": nodes, "faults": faults, "choices": choices}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
+def _node(
+    path: Column, value: Column, schema: Column, scope: Column, refs: Column | None = None
+) -> Column:
+    """A value under one schema, with the references that were followed at this value."""
+    refs = F.array().cast("array<string>") if refs is None else refs
+    fields = {"path": path, "value": value, "schema": schema, "scope": scope, "refs": refs}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
+def _fault(scope: Column, text: Column) -> Column:
+    return F.struct(scope.alias("scope"), text.alias("text"))
 
 
 def _keyword(node: Column, name: str, kind: str) -> Column:
@@ -51,23 +95,125 @@ def _items(node: Column) -> Column:
     return F.try_variant_get(node.value, "$", "array<variant>")
 
 
-def _children(node: Column) -> Column:
-    """The members and items of a value that have a schema of their own."""
+def _children(node: Column, name: Column, root: Column) -> Column:
+    """The members and items that have a schema of their own, and the value under further ones."""
 
     def member(entry: Column) -> Column:
         listed = F.try_element_at(_keyword(node, "properties", "map<string, variant>"), entry.key)
         schema = F.coalesce(listed, _keyword(node, "additionalProperties", "variant"))
-        return _node(F.concat(node.path, F.lit("."), entry.key), entry.value, schema)
+        return _node(F.concat(node.path, F.lit("."), entry.key), entry.value, schema, node.scope)
 
     def item(value: Column, at: Column) -> Column:
         path = F.format_string("%s[%d]", node.path, at)
-        return _node(path, value, _keyword(node, "items", "variant"))
+        return _node(path, value, _keyword(node, "items", "variant"), node.scope)
+
+    def under(schema: Column, scope: Column) -> Column:
+        return _node(node.path, node.value, schema, scope, node.refs)
+
+    def branches(keyword: Column) -> Column:
+        def branch(schema: Column, at: Column) -> Column:
+            own = F.concat_ws(".", name, keyword, at)
+            return under(schema, F.when(keyword == "allOf", node.scope).otherwise(own))
+
+        return F.transform(_branches(node, keyword), branch)
 
     members = F.transform(F.map_entries(_members(node)), member)
     children = F.concat(_or_none(members), _or_none(F.transform(_items(node), item)))
+    refs = F.array_append(node.refs, _keyword(node, "$ref", "string"))
+    referred = _node(node.path, node.value, _target(node, root), node.scope, refs)
+    combined = F.flatten(F.transform(_present(node, ["allOf", *_CHOICES]), branches))
+    children = F.concat(children, F.array(referred), combined)
     return F.filter(children, lambda child: child["schema"].isNotNull())
 
 
+def _present(node: Column, keywords: list[str]) -> Column:
+    given = F.map_keys(F.try_variant_get(node["schema"], "$", "map<string, variant>"))
+    return _or_none(F.filter(given, lambda keyword: keyword.isin(keywords)))
+
+
+def _branches(node: Column, keyword: Column) -> Column:
+    given = F.try_variant_get(node["schema"], "$", "map<string, variant>")[keyword]
+    return F.coalesce(F.try_variant_get(given, "$", "array<variant>"), F.array(given))
+
+
+def _target(node: Column, root: Column) -> Column:
+    """The schema that ``$ref`` points at; null if it is elsewhere, missing or closes a circle."""
+
+    def step(schema: Column, token: Column) -> Column:
+        key = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        member = F.try_element_at(F.try_variant_get(schema, "$", "map<string, variant>"), key)
+        item = F.get(F.try_variant_get(schema, "$", "array<variant>"), key.try_cast("int"))
+        return F.coalesce(member, item)
+
+    ref = _keyword(node, "$ref", "string")
+    tokens = F.split(F.try_url_decode(F.replace(ref, F.lit("+"), F.lit("%2B"))), "/")
+    usable = ref.rlike("^#(/|$)") & ~F.array_contains(node.refs, ref)
+    return F.when(usable, F.aggregate(F.slice(tokens, 2, F.size(tokens)), root, step))
+
+
+def _choices(node: Column, name: Column) -> Column:
+    """Each choice of a schema, with the scopes of its branches and its fault if it is not met."""
+
+    def choice(keyword: Column) -> Column:
+        branches = _branches(node, keyword)
+        scopes = F.transform(branches, lambda _, at: F.concat_ws(".", name, keyword, at))
+        fault = _fault(node.scope, F.concat(node.path, F.lit(": "), keyword))
+        return F.struct(fault.alias("fault"), keyword.alias("keyword"), scopes.alias("scopes"))
+
+    return F.transform(_present(node, _CHOICES), choice)
+
+
+def _settled(state: Column) -> Column:
+    """The texts of the faults that count for the whole value, once every choice is decided."""
+
+    def settle(faults: Column, choice: Column) -> Column:
+        fits = F.size(F.array_except(choice.scopes, faults.scope))
+        met = F.when(choice.keyword == "anyOf", fits > 0).when(choice.keyword == "oneOf", fits == 1)
+        return F.when(met.otherwise(fits == 0), faults).otherwise(
+            F.concat(faults, F.array(choice.fault))
+        )
+
+    faults = F.aggregate(state.choices, state.faults, settle)
+    return F.filter(faults, lambda fault: fault.scope == _WHOLE).text
+
+
+def _findings(node: Column, root: Column) -> Column:
+    """A node's faults. What cannot be checked is reported even from within a branch."""
+
+    def unchecked(keyword: Column) -> Column:
+        return _fault(F.lit(_WHOLE), F.concat(node.path, F.lit(": unsupported "), keyword))
+
+    own = F.to_json(node["schema"])
+    unusable = {
+        "$ref": _target(node, root).isNull(),
+        # An inner ``$id`` changes what the references below it mean.
+        "$id": own.contains("$ref") & (own != F.to_json(root)),
+        "pattern": _pattern(node).isNull(),
+        "items": _keyword(node, "items", "array<variant>").isNotNull(),
+        "exclusiveMinimum": _bound(node, "exclusiveMinimum").isNull(),
+        "exclusiveMaximum": _bound(node, "exclusiveMaximum").isNull(),
+    }
+    forms = (
+        F.when(_keyword(node, keyword, "variant").isNotNull() & holds, keyword)
+        for keyword, holds in unusable.items()
+    )
+    keywords = F.concat(_present(node, _UNSUPPORTED), F.filter(F.array(*forms), F.isnotnull))
+    faults = F.transform(_faults(node), lambda text: _fault(node.scope, text))
+    return F.concat(faults, F.transform(keywords, unchecked))
+
+
+def _bound(node: Column, name: str) -> Column:
+    """A keyword's number. Old drafts have a boolean there, which must not count as 0 or 1."""
+    return F.to_json(_keyword(node, name, "variant")).try_cast("double")
+
+
+def _pattern(node: Column) -> Column:
+    """The ``pattern`` if it compiles; matching one that does not would fail the whole job."""
+    pattern = _keyword(node, "pattern", "string")
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.when(pattern.isNotNull(), compiled)
+
+
 def _faults(node: Column) -> Column:
     """What a value breaks of its own schema, leaving its children aside."""
 
@@ -94,7 +240,11 @@ def _faults(node: Column) -> Column:
             fault("not allowed", F.to_json(node["schema"]) == "false"),
             fault("type", ~F.arrays_overlap(own, wanted)),
             fault("enum", ~F.array_contains(choices, json)),
+            fault("const", F.to_json(_keyword(node, "const", "variant")) != json),
             *outside(number, "minimum", "maximum"),
+            fault("exclusiveMinimum", number <= _bound(node, "exclusiveMinimum")),
+            fault("exclusiveMaximum", number >= _bound(node, "exclusiveMaximum")),
+            fault("pattern", ~F.regexp_like(text, _pattern(node))),
             *outside(F.length(text), "minLength", "maxLength"),
             *outside(F.array_size(_items(node)), "minItems", "maxItems"),
         )

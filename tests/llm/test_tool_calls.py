@@ -169,3 +169,32 @@ def test_schemas_are_checked_at_any_depth(spark):
     rows = spark.createDataFrame([(json.dumps(v), json.dumps(s)) for v, s, _ in cases], ["v", "s"])
     found = rows.select(violations(F.parse_json("v"), F.col("s"))).collect()
     assert [row[0] for row in found] == [expected for _, _, expected in cases]
+
+
+def test_no_validating_keyword_of_a_schema_passes_unchecked(spark):
+    text, low = {"type": "string"}, {"maximum": 5}
+    tree = {"properties": {"n": low, "next": {"anyOf": [{"type": "null"}, {"$ref": "#"}]}}}
+    linked = {"$defs": {"a/b": [low]}, "items": {"$ref": "#/$defs/a~1b/0"}}
+    between = {"items": {"exclusiveMinimum": 0, "exclusiveMaximum": 2}}
+    cases = [
+        ([1, 9], linked, ["$[1]: maximum"]),
+        ({"next": {"next": {"next": {"next": {"n": 9}}}}}, tree, ["$.next: anyOf"]),
+        ({"next": {"next": {"n": 1, "next": None}}}, tree, []),
+        (["x", 1, 9], {"items": {"oneOf": [text, low]}}, ["$[0]: oneOf", "$[2]: oneOf"]),
+        (9, {"allOf": [text, low]}, ["$: type", "$: maximum"]),
+        ([1, 9], {"items": {"not": {"anyOf": [text, low]}}}, ["$[0]: not"]),
+        ([1.0, "1", None], {"items": {"const": 1}}, ["$[1]: const", "$[2]: const"]),
+        ([None, 0], {"items": {"const": None}}, ["$[1]: const"]),
+        (["xab", "b", 1], {"items": {"pattern": "a+b"}}, ["$[1]: pattern"]),
+        ([0, 1, 2], between, ["$[0]: exclusiveMinimum", "$[2]: exclusiveMaximum"]),
+        (1, {"anyOf": [low, {"multipleOf": 2}]}, ["$: unsupported multipleOf"]),
+        (1, {"exclusiveMinimum": True}, ["$: unsupported exclusiveMinimum"]),
+        (1, {"$ref": "other.json"}, ["$: unsupported $ref"]),
+        (1, {"$ref": "#"}, ["$: unsupported $ref"]),
+        ("x", {"pattern": "("}, ["$: unsupported pattern"]),
+        ([1], {"items": [text]}, ["$: unsupported items"]),
+        ({"if": 1}, {"title": "t", "properties": {"if": {"format": "int32"}}}, []),
+    ]
+    rows = spark.createDataFrame([(json.dumps(v), json.dumps(s)) for v, s, _ in cases], ["v", "s"])
+    found = rows.select(violations(F.parse_json("v"), F.col("s"))).collect()
+    assert [row[0] for row in found] == [expected for _, _, expected in cases]
