@@ -7,14 +7,14 @@ from caseatlas.days import DayRange
 from caseatlas.functions.dates import week_start
 from caseatlas.operators.cleaning import countable
 from caseatlas.operators.filters import not_null
-from caseatlas.operators.series import days_away, fill_days, over_days, so_far
-from caseatlas.operators.summaries import daily_cases, sum_changes
+from caseatlas.operators.series import case_series, days_away, fill_days, over_days, so_far
+from caseatlas.operators.summaries import sum_changes
 from caseatlas.schema import DAY, MEASURES, PLACE
 
 
 def smoothed_trends(reports: DataFrame, days: DayRange) -> DataFrame:
     """Every day from a place's first report to its last, with a 7-day mean and a running total."""
-    series = fill_days(daily_cases(countable(reports, days)), PLACE, "confirmed")
+    series = fill_days(case_series(countable(reports, days)), PLACE, "confirmed")
     history = over_days()
     last_seven = F.sum("confirmed").over(history.rowsBetween(-6, 0))
     return series.withColumns(

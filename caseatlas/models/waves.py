@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from caseatlas.days import DayRange
 from caseatlas.operators.cleaning import countable
-from caseatlas.operators.series import median, over_days
-from caseatlas.operators.summaries import daily_cases
+from caseatlas.operators.series import case_series, median, over_days
 from caseatlas.schema import DAY, PLACE
 
 
@@ -42,7 +41,7 @@ def find_waves(
 
     # A curve has one entry per day, so the calendar bounds its length.
     curve = F.sort_array(F.collect_list(F.struct(DAY, "level", "confirmed"))).alias("curve")
-    curves = _smoothed(daily_cases(countable(reports, days))).groupBy(*PLACE).agg(curve)
+    curves = _smoothed(case_series(countable(reports, days))).groupBy(*PLACE).agg(curve)
     first = F.col("curve")[0]
     start = state(first.level, first, F.array().cast("array<date>"))
     wave = F.size(F.filter("ends", lambda end: end < F.col(DAY))) + 1

@@ -8,8 +8,7 @@ from caseatlas.functions.dates import day_literal
 from caseatlas.operators.cleaning import countable
 from caseatlas.operators.filters import drop_totals, in_range, not_null
 from caseatlas.operators.records import latest_reports
-from caseatlas.operators.series import median, over_days, so_far, throughout
-from caseatlas.operators.summaries import daily_cases
+from caseatlas.operators.series import case_series, median, over_days, so_far, throughout
 from caseatlas.schema import DAY, PLACE
 
 
@@ -50,7 +49,7 @@ def apply_corrections(reports: DataFrame) -> DataFrame:
     ``adjusted`` is never negative and adds up to the place's net total. It is the step in the
     highest never-falling curve that stays under the place's running total.
     """
-    days = daily_cases(drop_totals(not_null(reports, DAY, "confirmed_change")))
+    days = case_series(drop_totals(not_null(reports, DAY, "confirmed_change")))
     return with_adjusted(days.withColumnRenamed("confirmed", "reported"))
 
 
@@ -77,7 +76,7 @@ def find_spikes(
     """The days with more than ``factor`` times the median of the place's reported days before."""
     before = F.collect_list("confirmed").over(over_days().rangeBetween(-baseline_days, -1))
     candidates = (
-        daily_cases(countable(reports))
+        case_series(countable(reports))
         .withColumn("before", before)
         .where((F.col("confirmed") >= min_cases) & (F.size("before") >= min_baseline_days))
     )
@@ -95,7 +94,7 @@ def spread_over_gaps(reports: DataFrame, days: DayRange) -> DataFrame:
     days_before, cases = F.col("days_before"), F.col("confirmed")
     extra = (days_before < cases % F.col("covered")).cast("long")
     return (
-        daily_cases(countable(reports, days))
+        case_series(countable(reports, days))
         .withColumn("covered", covered)
         .withColumn("days_before", F.explode(F.sequence(F.lit(0), F.col("covered") - 1)))
         .select(

@@ -1,16 +1,22 @@
 """What keeps the queries cheap on large data: pruned scans, few shuffles, bounded groups."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from caseatlas.catalog import all_queries
-from caseatlas.days import DayRange
+from caseatlas.dashboard.trends import smoothed_trends
+from caseatlas.days import DATED, DayRange
+from caseatlas.models.waves import find_waves
 from caseatlas.operators.joins import with_group_totals
-from caseatlas.operators.summaries import country_summary
+from caseatlas.operators.series import case_series
+from caseatlas.operators.summaries import country_summary, daily_cases
+from caseatlas.quality.timelines import apply_corrections, find_spikes, spread_over_gaps
 from caseatlas.sinks.day_table import DayTable
-from tests.samples import day, frame, report
+from tests.compare import rows_of
+from tests.samples import MAX_INT, day, frame, report
 
 
 @pytest.fixture
@@ -96,6 +102,38 @@ def test_one_huge_group_gets_its_totals_in_many_tasks(spark, settings):
     assert max(task["count"] for task in tasks) < 1500
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        partial(find_waves, days=DATED),
+        partial(smoothed_trends, days=DATED),
+        partial(spread_over_gaps, days=DATED),
+        apply_corrections,
+        find_spikes,
+    ],
+)
+def test_more_places_get_more_tasks_instead_of_larger_ones(spark, explain, operator):
+    reports = spark.range(50_000_000).select(
+        F.expr("string(id div 1000000)").alias("country_region"),
+        F.expr("string(id div 10000)").alias("admin_region_1"),
+        F.expr("string(id div 100)").alias("admin_region_2"),
+        F.date_add(F.lit(day(1)), F.expr("int(id % 100)")).alias("updated"),
+        F.lit(5).alias("confirmed_change"),
+        F.lit(0).alias("deaths_change"),
+    )
+    shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", explain(operator(reports)))
+    assert min(int(tasks) for tasks, _ in shuffles) >= 200
+    # Adaptive execution would merge the tasks of any other kind by their compressed size.
+    assert {kind for _, kind in shuffles} == {"REPARTITION_BY_NUM"}
+
+
+def test_a_series_sums_a_day_whose_reports_lie_in_many_partitions(spark):
+    rows = [report(1, MAX_INT, "A", None, None), report(1, 2, "A", "", None), report(2, None)] * 20
+    reports = frame(spark, [*rows, report(None, 3, None), report(1, -4)]).repartition(7)
+    series, sums = case_series(reports), daily_cases(reports)
+    assert (series.schema, rows_of(series)) == (sums.schema, rows_of(sums))
+
+
 def test_one_huge_day_is_written_by_many_tasks(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
     rows = spark.range(0, 1_600_000, numPartitions=8).withColumn("updated", F.lit(day(1)))
