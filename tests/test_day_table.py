@@ -201,6 +201,16 @@ def test_a_large_day_is_written_by_several_tasks_however_well_it_compresses(spar
     assert table.read().count() == 3_000_000
 
 
+def test_a_large_compaction_takes_more_tasks_than_the_session_offers(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    one_day_of_equal_rows(spark, 2_000_000).write.parquet(str(tmp_path), "append", "updated")
+    table = DayTable(spark, tmp_path, schema=None, sort_by=())
+    table.compact()
+    files = data_files(tmp_path)
+    assert len({file.name.split("-")[1] for file in files}) >= 3
+    assert (len(files), table.read().count()) == (8, 2_000_000)
+
+
 def test_the_files_of_an_append_are_moved_side_by_side(spark, table, monkeypatch):
     move_to, together = Location.move_to, threading.Barrier(3, timeout=60)
 

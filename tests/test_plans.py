@@ -2,7 +2,9 @@
 
 import re
 from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from caseatlas.models.waves import find_waves
 from caseatlas.operators.joins import with_group_totals
 from caseatlas.operators.series import case_series
 from caseatlas.operators.summaries import country_summary, daily_cases
+from caseatlas.plans.replay import monthly_deliveries
 from caseatlas.quality.timelines import apply_corrections, find_spikes, spread_over_gaps
+from caseatlas.session import shared_folder
 from caseatlas.sinks.day_table import DayTable
 from tests.compare import rows_of
 from tests.samples import MAX_INT, day, frame, report
@@ -134,6 +138,20 @@ def test_a_series_sums_a_day_whose_reports_lie_in_many_partitions(spark):
     assert (series.schema, rows_of(series)) == (sums.schema, rows_of(sums))
 
 
+def test_a_task_writes_its_deliveries_without_first_holding_all_their_rows(spark):
+    shared = Path(shared_folder(spark))
+    batch = pa.record_batch({"load_time": [day(1), day(40), None] * 10_000})
+
+    def reports(_):
+        # More than the buffers between Python and the writer hold.
+        yield from [batch] * 200
+        if not any(shared.glob("*/_temporary/**/delivery=*")):
+            raise RuntimeError("all rows were read before any was written")
+
+    rows = spark.range(1, numPartitions=1).mapInArrow(reports, "load_time date")
+    assert [delivery.count() for delivery in monthly_deliveries(rows)] == [2_000_000] * 3
+
+
 def test_one_huge_day_is_written_by_many_tasks(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
     rows = spark.range(0, 1_600_000, numPartitions=8).withColumn("updated", F.lit(day(1)))
