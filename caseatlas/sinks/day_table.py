stream_latest_reports: merge each batch only once

Symptom: Every batch read the stored reports of its days twice and shuffled them an extra time.
Evidence: DayTable.replace counts rows per day to size its write, and that count ran the scan and grouping of the merge again. On 3.8 million reports: 29,995,759 rows read, 19 exchanges, 846 MB shuffled, 2,257 CPU seconds a GB.
Fix: replace accepts an upper bound per day. The stream passes the arrived rows, counted while it lists their days, plus what the stored files can hold. Large days are still split over several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1577 -> 1226 s, shuffle 9.61 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.80 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7490 -> 5871 s, shuffle 59.31 -> 45.65 GB, spill 0.60 -> 0.20 GB, read 21.75 -> 17.87 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 1074 -> 1040 MB; with hot keys, at 1 GB of input CPU 1503 -> 1206 s, shuffle 9.58 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.79 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -15,16 +15,18 @@ A load that adds or widens a column also commits the table's new schema, which e
 ``_schemas``. The files of other days stay as they are.
 """
 
+import math
 import re
+from collections import Counter
 from collections.abc import Container, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseatlas.days import ALL_DAYS
-from caseatlas.functions.dates import format_day
+from caseatlas.functions.dates import day_literal, format_day
 from caseatlas.locations import Location, move_all, unique_name
 from caseatlas.operators.series import so_far, throughout
 from caseatlas.schema import DAY, PLACE, REPORT_SCHEMA, merged_schema
@@ -40,6 +42,7 @@ _DAY_FOLDER = re.compile(rf"\w+=({_UNDATED}|[+-]?[0-9]{{4,}}-[0-9]{{2}}-[0-9]{{2
 _PLAN, _SCHEMA = "_plan.json", "_schema.json"
 
 Days = Container[date | None]
+RowsPerDay = Counter[date | None]
 
 
 def _parse_day(text: str | None) -> date | None:
@@ -108,10 +111,21 @@ class DayTable:
         loaded = self._history.exists() or self._pending.exists()
         return loaded or bool(self._folders(self.root, ALL_DAYS))
 
-    def days_in(self, rows: DataFrame) -> set[date | None]:
-        """The days that ``rows`` would be stored under: one value per folder."""
-        days = rows.select(self.key).distinct().select(format_day(F.col(self.key)))
-        return {_parse_day(text) for (text,) in days.collect()}
+    def days_in(self, rows: DataFrame) -> RowsPerDay:
+        """The days that ``rows`` would be stored under, each with its number of rows."""
+        counts = rows.groupBy(self.key).count().select(format_day(F.col(self.key)), "count")
+        days = Counter()
+        for text, count in counts.collect():
+            days[_parse_day(text)] += count
+        return days
+
+    def capacity(self, days: Days) -> RowsPerDay:
+        """The most rows that the files stored for each of ``days`` can hold. None is opened."""
+        rows = Counter()
+        for name in self._folders(self.root, days):
+            files = (self.root / name).names(DATA_FILES)
+            rows[_folder_day(name)] += len(files) * self.max_rows_per_file
+        return rows
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         """The rows stored for ``days``. Read again after a load: the files will have moved."""
@@ -128,10 +142,16 @@ class DayTable:
         if load_id is None or not (self._history / load_id).exists():
             self._load(self._spread(rows), None, load_id or unique_name())
 
-    def replace(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
-        """Make ``rows`` the whole content of ``days``, also of those for which it has no rows."""
+    def replace(
+        self, rows: DataFrame, days: Days = ALL_DAYS, at_most: RowsPerDay | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of ``days``, also of those for which it has no rows.
+
+        ``rows`` are computed twice, first to count them, unless ``at_most`` says how many each day
+        can have. That only decides how many tasks write a day, never which rows are stored.
+        """
         self._complete_pending_load()
-        self._load(self._spread(rows), days, unique_name())
+        self._load(self._spread(rows, at_most), days, unique_name())
 
     def superseded(self) -> list[Location]:
         """The folders of replaced days. No reader and no restart needs them any more."""
@@ -162,7 +182,7 @@ class DayTable:
             (F.count("*").over(throughout(same_day)) > needed).alias("_too_many"),
         )
         files = materialize(files.where("_too_many"))
-        days = self.days_in(files)
+        days = set(self.days_in(files))
         if not days:
             return days
 
@@ -185,20 +205,36 @@ class DayTable:
     def _scan(self, parent: Location, folders: Sequence[str]) -> DataFrame:
         return read_folders(self.spark, parent, folders, self.schema).select(*self.schema.names)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def _spread(self, rows: DataFrame, at_most: RowsPerDay | None = None) -> DataFrame:
         """Gather each day's rows to avoid small files, in as many tasks as their number needs.
 
         Rows are counted because their bytes say little: equal rows compress to next to nothing.
         Those of one place are told apart by the partition that they come from.
         """
+        tasks = self._tasks_by_count(rows) if at_most is None else self._tasks_by_bound(at_most)
+        draw = F.xxhash64(F.spark_partition_id(), *self.sort_by)
+        # Null for a day that one task can write.
+        dealt = rows.withColumn("_task", F.pmod(draw, tasks))
+        return dealt.repartition(shuffle_partitions(self.spark), self.key, "_task").drop("_task")
+
+    def _tasks_by_count(self, rows: DataFrame) -> Column:
         day = F.xxhash64(self.key)
         counts = rows.groupBy(self.key).count().where(F.col("count") > _ROWS_PER_TASK)
         needs = F.struct(day, F.ceil(F.col("count") / _ROWS_PER_TASK))
         tasks = counts.select(F.map_from_entries(F.collect_list(needs))).scalar()
-        draw = F.xxhash64(F.spark_partition_id(), *self.sort_by)
-        # Null for a day that one task can write.
-        dealt = rows.withColumn("_task", F.pmod(draw, F.try_element_at(tasks, day)))
-        return dealt.repartition(shuffle_partitions(self.spark), self.key, "_task").drop("_task")
+        return F.try_element_at(tasks, day)
+
+    def _tasks_by_bound(self, at_most: RowsPerDay) -> Column:
+        needs = []
+        for day, count in at_most.items():
+            if count > _ROWS_PER_TASK:
+                large_day = day_literal(day) if day else F.lit(None)
+                needs += [F.xxhash64(large_day), F.lit(math.ceil(count / _ROWS_PER_TASK))]
+        tasks = F.create_map(needs).cast("map<long, long>")
+        # Mistyped years are counted under the extremes of Python's dates.
+        key, first, last = F.col(self.key), day_literal(date.min), day_literal(date.max)
+        counted_as = F.when(key < first, first).when(key > last, last).otherwise(key)
+        return F.try_element_at(tasks, F.xxhash64(counted_as))
 
     def _write(self, rows: DataFrame, staging: Location) -> None:
         writer = rows.sortWithinPartitions(self.key, *self.sort_by).write.partitionBy(self.key)

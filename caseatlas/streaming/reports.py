@@ -46,6 +46,8 @@ def follow_latest_reports(reports: DataFrame, latest: DayTable) -> DataStreamWri
 
     def merge(arrived: DataFrame) -> None:
         days = latest.days_in(arrived)
-        latest.replace(latest_reports(latest.read(days).unionByName(arrived), *CHANGES), days)
+        current = latest_reports(latest.read(days).unionByName(arrived), *CHANGES)
+        # A day keeps no more rows than it had and received. Counting them would merge twice.
+        latest.replace(current, days, at_most=latest.capacity(days) + days)
 
     return on_changes(drop_totals(not_null(reports, DAY)).select(*LATEST_COLUMNS), merge)

@@ -201,6 +201,24 @@ def test_a_large_day_is_written_by_several_tasks_however_well_it_compresses(spar
     assert table.read().count() == 3_000_000
 
 
+@pytest.mark.parametrize("large_day", ["2024-01-02", "20240-01-02", "0000-01-02", None])
+def test_bounds_split_only_the_large_day_whatever_its_date(spark, tmp_path, monkeypatch, large_day):
+    monkeypatch.setattr("caseatlas.sinks.day_table._ROWS_PER_TASK", 100)
+    large = one_day_of_equal_rows(spark, 800).withColumn("updated", F.lit(large_day).cast("date"))
+    rows = large.union(one_day_of_equal_rows(spark, 100))
+    table = DayTable(spark, tmp_path, schema=None, sort_by=())
+    table.replace(rows, at_most=table.days_in(rows))
+    small = set(tmp_path.glob("updated=2024-01-01/*.parquet"))
+    assert (len(small), table.read().count()) == (1, 900)
+    assert len(data_files(tmp_path) - small) >= 3
+
+
+def test_the_capacity_of_a_day_is_that_of_its_files(spark, tmp_path):
+    table = DayTable(spark, tmp_path, max_rows_per_file=10)
+    table.append(frame(spark, [report(1), *scrambled_reports(2, 21), *scrambled_reports(3, 10)]))
+    assert table.capacity(DayRange(day(2))) == {day(2): 30, day(3): 10}
+
+
 def test_a_large_compaction_takes_more_tasks_than_the_session_offers(spark, settings, tmp_path):
     settings({"spark.sql.shuffle.partitions": "1"})
     one_day_of_equal_rows(spark, 2_000_000).write.parquet(str(tmp_path), "append", "updated")

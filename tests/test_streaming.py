@@ -13,6 +13,7 @@ from caseatlas.streaming import alerts, reports, status, totals
 from caseatlas.streaming.runner import catch_up, read_arrivals, start
 from tests.compare import assert_rows
 from tests.samples import arrow_table, day, frame, moment, report, write_reports
+from tests.work import work_done
 
 
 class Feed:
@@ -99,6 +100,28 @@ def test_an_older_record_that_arrives_later_displaces_nothing(spark, tmp_path):
     assert_rows(table.read().select("id", "confirmed_change"), [(1, 1), (5, -5)])
 
 
+def test_a_batch_reads_the_stored_reports_of_its_days_once(spark, tmp_path):
+    table = reports.latest_table(spark, tmp_path / "latest")
+    feed = Feed(spark, tmp_path, lambda stream: reports.follow_latest_reports(stream, table))
+    feed.deliver(*(report(on, 1, "Arda", f"Shire {n}") for on in (1, 2) for n in range(1000)))
+    with work_done(spark) as work:
+        feed.deliver(report(1, 1, "Borea"))
+    assert 1000 < work["rows_read"] < 1100
+    assert table.read().count() == 2001
+
+
+def test_latest_reports_survive_nulls_copies_and_empty_or_repeated_batches(spark, tmp_path):
+    table = reports.latest_table(spark, tmp_path / "latest")
+    feed = Feed(spark, tmp_path, lambda stream: reports.follow_latest_reports(stream, table))
+    national, blank = report(1, None, "Arda", id=1), report(1, -2, "Arda", "", id=2)
+    feed.deliver(report(None, id=8), report(1, 1, None, id=9))
+    feed.deliver(national, national, blank, report(1, 3, "Arda", None, "", id=3))
+    feed.deliver()
+    newer = report(1, 4, "Arda", None, "", id=0, load_time=moment(2))
+    feed.deliver_with_crash_after(table, "replace", blank, newer)
+    assert_rows(table.read().select("id", "confirmed_change"), [(0, 4), (1, None), (2, -2)])
+
+
 def test_a_region_that_fell_out_of_the_ranking_returns_with_all_its_cases(spark, tmp_path):
     table = totals.ranking_table(spark, tmp_path / "ranking")
     feed = Feed(spark, tmp_path, lambda stream: totals.follow_top_regions(stream, table, k=1))
