@@ -11,10 +11,12 @@ from caseatlas.plans import maintenance
 from caseatlas.plans.refresh import backfill, load, refresh, refresh_daily
 from caseatlas.plans.tables import Warehouse
 from caseatlas.schema import COUNTRY, REGIONAL, SchemaError
+from caseatlas.session import side_by_side
 from caseatlas.sinks.database import Database
 from caseatlas.sinks.day_table import DayTable
 from tests.compare import assert_rows, rows_of
-from tests.samples import MAX_INT, NAN, day, frame, point, report
+from tests.samples import MAX_INT, NAN, day, frame, point, report, write_reports
+from tests.work import work_done
 
 
 def cases_by_day(warehouse: Warehouse) -> list[dict]:
@@ -59,6 +61,44 @@ def test_backfilling_one_day_touches_no_other_and_can_be_repeated(spark, warehou
     assert cases_by_day(warehouse) == in_all_tables({24: 1, 25: 7, 26: 1})
 
 
+def test_backfilling_one_day_scans_the_snapshot_once(spark, tmp_path):
+    source = write_reports(tmp_path / "source.parquet", [report(n % 100) for n in range(2000)])
+    warehouse = Warehouse.at(spark, tmp_path / "tables")
+    with work_done(spark) as work:
+        backfill(spark.read.parquet(str(source)), warehouse, day(25))
+    assert 2000 <= work["rows_read"] < 2200
+    assert cases_by_day(warehouse) == in_all_tables({25: 20})
+
+
+def test_serving_loads_start_from_finished_sums_and_leave_no_cache(spark, tmp_path, monkeypatch):
+    def filled_caches() -> set[int]:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        caches = context.getRDDStorageInfo()
+        return {one.id() for one in caches if one.numCachedPartitions() == one.numPartitions()}
+
+    def start_loads(*arguments):
+        assert len(filled_caches() - before) == 1
+        return side_by_side(*arguments)
+
+    before, warehouse = filled_caches(), Warehouse.at(spark, tmp_path)
+    monkeypatch.setattr("caseatlas.plans.refresh.side_by_side", start_loads)
+    backfill(snapshot(spark, {25: 7}), warehouse, day(25))
+    assert filled_caches() <= before
+    assert cases_by_day(warehouse) == in_all_tables({25: 7})
+
+
+def test_a_backfilled_day_keeps_copies_and_null_divisions_and_can_become_empty(spark, tmp_path):
+    warehouse = Warehouse.at(spark, tmp_path)
+    backfill(snapshot(spark, {24: 1, 25: 1, 26: 1}), warehouse)
+    copy = report(25, 2, "Arda", None, "Lake", id=9, latitude=NAN, longitude=None)
+    dropped = [report(None), report(25, None), report(25, 1, None), report(26, -1)]
+    for on in (25, 26):
+        backfill(frame(spark, [copy, copy, *dropped]), warehouse, day(on))
+    assert cases_by_day(warehouse) == in_all_tables({24: 1, 25: 4})
+    assert (day(25), "Arda, Lake", 0, 0, 0, 4) in rows_of(warehouse.regional.table.read())
+
+
 def test_a_full_backfill_replaces_everything_and_keeps_undated_rows_in_daily(spark, warehouse):
     for _ in range(2):
         backfill(snapshot(spark, {None: 5, 1: 7}), warehouse)
