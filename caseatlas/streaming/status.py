@@ -59,12 +59,14 @@ def _first_deliveries(reports: DataFrame) -> DataFrame:
     """Each id the first time that it comes, however long ago that was.
 
     Spark sends all copies of an id to one task to look them up, so they are thinned out before.
+    The rest leave in order of place, so that repeated names compress well in that shuffle.
     """
+    by_place = [(name, "ascending") for name in (*PLACE, DAY)]
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, first_copies = np.unique(batch["id"].to_numpy(), return_index=True)
-            yield batch.take(first_copies)
+            yield batch.take(first_copies).sort_by(by_place)
 
     return reports.mapInArrow(thin_out, reports.schema).dropDuplicates(["id"])
 
@@ -82,7 +84,8 @@ def follow_place_status(
         if (batch_id + 1) % compact_every == 0:
             log.compact()
 
-    records = _first_deliveries(countable(reports).select("id", DAY, *PLACE, "confirmed_change"))
+    # With the figures first, what neighbouring rows have in common is shuffled as one piece.
+    records = _first_deliveries(countable(reports).select(DAY, "confirmed_change", "id", *PLACE))
     last = F.max(F.struct(DAY, "id", "confirmed_change"))
     status = records.groupBy(*PLACE).agg(
         F.count("*").alias("records"),

@@ -1,5 +1,6 @@
 """The streaming jobs batch by batch: late rows, repeated rows, and batches that run twice."""
 
+from hashlib import sha256
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -157,6 +158,40 @@ def test_a_record_that_is_delivered_again_changes_no_status(spark, tmp_path):
     assert spark.read.parquet(str(log.root)).where("country_region = 'Borea'").count() == 1
 
 
+def test_names_compress_in_the_status_shuffle_when_reports_come_by_day(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    log = status.StatusLog(spark, tmp_path / "status")
+    feed = Feed(spark, tmp_path, lambda stream: status.follow_place_status(stream, log))
+    # Names made up for the test, which compress only where they repeat.
+    towns = [sha256(str(number).encode()).hexdigest() for number in range(1000)]
+    rows = [report(on, 1, "Arda", "North", town) for on in range(1, 9) for town in towns]
+    with work_done(spark) as work:
+        feed.deliver(*rows)
+    assert 0 < work["bytes_shuffled"] < sum(len(row["admin_region_2"]) for row in rows)
+    assert_rows(log.read().select("admin_region_2", "records"), [(town, 8) for town in towns])
+
+
+def test_the_status_keeps_null_divisions_apart_and_the_first_row_of_an_id(spark, tmp_path):
+    log = status.StatusLog(spark, tmp_path / "status")
+    feed = Feed(spark, tmp_path, lambda stream: status.follow_place_status(stream, log))
+    feed.deliver(report(None, id=1), report(1, None, id=2), report(1, 1, None, id=3))
+    feed.deliver(
+        report(2, 1, "Borea", id=1),
+        report(1, 9, "Arda", id=1),
+        report(2, 2, "Borea", "", id=2),
+        report(2, 4, "Borea", None, "", id=4),
+        report(2, 3, "Borea", None, "", id=3),
+    )
+    assert_rows(
+        log.read().drop("first_day", "last_day"),
+        [
+            ("Borea", None, None, 1, 1, 1),
+            ("Borea", "", None, 1, 2, 2),
+            ("Borea", None, "", 2, 7, 4),
+        ],
+    )
+
+
 def test_a_compacted_status_log_holds_one_row_per_place_and_loses_none(spark, tmp_path):
     log = status.StatusLog(spark, tmp_path / "status")
     feed = Feed(spark, tmp_path, lambda stream: status.follow_place_status(stream, log, 2))
